@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipgauge.operators.joins import lookup
+
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the greatest version for each key; works on streams too.
@@ -16,3 +18,17 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     values = [name for name in rows.columns if name not in keys]
     newest = F.max_by(F.struct(*values), F.struct(*version)).alias("newest")
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
+def superseding(
+    candidates: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The latest candidate of each key, unless the stored row is at least as new.
+
+    Stored rows without a version are older than any candidate. Those with one have unique keys.
+    """
+    applied = stored.where(F.isnotnull(version[0])).select(
+        *keys, F.struct(*version).alias("_applied")
+    )
+    is_newer = F.isnull("_applied") | (F.struct(*version) > F.col("_applied"))
+    return lookup(latest(candidates, keys, version), applied, keys).where(is_newer).drop("_applied")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 def month_end(year: int, month: int) -> date:
@@ -50,6 +50,9 @@ class Period:
     def intersect(self, other: Period) -> Period:
         return Period(max(self.start, other.start), min(self.end, other.end))
 
+    def everything_after(self) -> Period:
+        return Period(self.end + timedelta(days=1), date.max)
+
     def shifted(self, months: int) -> Period:
         """The same days some months later. A period that ends with its month still does."""
         end = add_months(self.end, months)

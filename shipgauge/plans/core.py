@@ -15,6 +15,16 @@ from shipgauge.operators.joins import lookup
 from shipgauge.sources.staging import Staging
 
 CORE_TABLES = ("orders", "order_items", "customers", "sellers", "products", "order_reviews")
+ORDER_COLUMNS = {
+    "order_id": "string",
+    "customer_id": "string",
+    "order_status": "string",
+    "purchase_ts": "timestamp_ntz",
+    "approved_ts": "timestamp_ntz",
+    "delivered_carrier_ts": "timestamp_ntz",
+    "delivered_customer_ts": "timestamp_ntz",
+    "estimated_delivery_date": "date",
+}
 
 UNKNOWN_CATEGORY = "unknown"
 # English names for the two categories that the translation table is known to lack.

@@ -12,13 +12,18 @@ from shipgauge.operators.frames import literal_table, stack
 from shipgauge.operators.joins import lookup
 from shipgauge.operators.ranking import with_standing
 from shipgauge.periods import Period
-from shipgauge.plans.measures import ALL_LATE_HANDOVERS, STANDINGS, TALLIES, formulas, inputs_of
-from shipgauge.plans.slicing import ATTRIBUTES, CHECKS, ITEMS, ORDERS, RELATED, Slice, attributes_of
+from shipgauge.plans.measures import (
+    ALL_LATE_HANDOVERS,
+    ROW_COUNTS,
+    STANDINGS,
+    TALLIES,
+    formulas,
+    inputs_of,
+)
+from shipgauge.plans.slicing import ATTRIBUTES, RELATED, Slice, attributes_of
 from shipgauge.plans.tallies import aggregates, tally, term_rows
 from shipgauge.sources.workspace import materialize
 
-_ROW_COUNTS = {ORDERS: "orders", ITEMS: "order_items", CHECKS: "dq_checks"}
-
 
 def measure(
     data: Slice, measures: Sequence[str], by: Sequence[str] = (), *, every_date: bool = False
@@ -148,7 +153,7 @@ def _tally_across(
     per_grain = defaultdict(list)
     for name in tallies:
         per_grain[_reaching(by, TALLIES[name].table)].append(name)
-    row_count = next(n for table, n in _ROW_COUNTS.items() if _reaching(by, table) == tuple(by))
+    row_count = next(n for table, n in ROW_COUNTS.items() if _reaching(by, table) == tuple(by))
     table = tally(data, per_grain.pop(tuple(by), [row_count]), by, every_date=every_date)
     for grain, coarser in per_grain.items():
         table = lookup(table, tally(data, coarser, grain), grain, nulls_match=True)

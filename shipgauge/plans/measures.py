@@ -65,6 +65,7 @@ TALLIES = {
     "priced_items": Tally(ITEMS, _known("price_brl")),
     "prior_revenue": Tally(ITEMS, "price_brl", looks_back=True),
     "freight": Tally(ITEMS, "freight_brl"),
+    "items_with_freight": Tally(ITEMS, _known("freight_brl")),
     # The struct makes a missing seller id count as one more supplier.
     "active_suppliers": Tally(ITEMS, "struct(seller_id)", distinct=True),
     "orders_with_items": Tally(ITEMS, "order_id", distinct=True),
@@ -80,6 +81,7 @@ TALLIES = {
     "dq_failed_rows": Tally(CHECKS, "failed_rows"),
     "dq_checked_rows": Tally(CHECKS, "total_rows"),
 }
+ROW_COUNTS = {ORDERS: "orders", ITEMS: "order_items", CHECKS: "dq_checks"}
 
 # Inputs that compare a supplier with its peers, and the tally by which they compare.
 STANDINGS = {

@@ -77,16 +77,10 @@ STAR_TABLES = {
 }
 
 FACTS = ("fact_orders", "fact_order_items")
+SEGMENT_COLUMNS = ("abc_segment", "otd_segment")
 
 # Stored alongside so that every analysis can run on the mart, but not in the published tables.
-SUPPORTING_COLUMNS = (
-    "approved_ts",
-    "delivered_carrier_ts",
-    "zip_prefix",
-    "abc_segment",
-    "otd_segment",
-    "purchase_year",
-)
+SUPPORTING_COLUMNS = ("approved_ts", "delivered_carrier_ts", "zip_prefix", "purchase_year")
 
 
 def columns_of(table: str) -> list[str]:

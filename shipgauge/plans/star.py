@@ -15,7 +15,14 @@ from shipgauge.plans.checks import run_checks
 from shipgauge.plans.core import Core
 from shipgauge.plans.dimensions import date_dimension, label_sellers
 from shipgauge.plans.facts import item_fact, order_fact
-from shipgauge.plans.schemas import FACTS, STAR_TABLES, SUPPORTING_COLUMNS, columns_of, ddl
+from shipgauge.plans.schemas import (
+    FACTS,
+    SEGMENT_COLUMNS,
+    STAR_TABLES,
+    SUPPORTING_COLUMNS,
+    columns_of,
+    ddl,
+)
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
@@ -97,11 +104,11 @@ class StoredStar(Star):
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        columns = STAR_TABLES[name] | ({"purchase_year": "int"} if name in FACTS else {})
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}")
+        stored = self._read(name)
+        return stored.drop(*SEGMENT_COLUMNS) if name == "dim_seller" else stored
 
     def labelled_sellers(self) -> DataFrame:
-        return self.table("dim_seller")
+        return self._read("dim_seller")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store a table. Facts are sorted by date within each file, so narrow ranges skip pages."""
@@ -112,7 +119,11 @@ class StoredStar(Star):
                 .sortWithinPartitions("purchase_year", "purchase_date")
                 .write.partitionBy("purchase_year")
             )
-        files.replace_parquet(writer, f"{self.folder}/{name}")
+        files.replace(writer, f"{self.folder}/{name}")
+
+    def _read(self, name: str) -> DataFrame:
+        columns = STAR_TABLES[name] | ({"purchase_year": "int"} if name in FACTS else {})
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}")
 
     def _date_filter(self, period: Period) -> Column:
         if period == ALL_DATES:

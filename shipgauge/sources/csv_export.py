@@ -7,6 +7,8 @@ same order. Only an empty field is null: ``NA``, leading zeros and outer spaces
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,15 @@ def _records(scan: DataFrame, with_file_name: bool) -> DataFrame:
     )
 
 
+def _header(spark: SparkSession, path: str) -> list[str] | None:
+    """The normalised names in the first line of the first file that has one."""
+    for file in files.data_files(spark, path):
+        not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
+        if line := spark.read.text(not_a_pattern).where("value != ''").first():
+            return [name.strip().lower() for name in next(csv.reader([line.value]))]
+    return None
+
+
 def read_csv(
     spark: SparkSession, path: str, *, with_file_name: bool = False, multi_line: bool = True
 ) -> DataFrame | None:
@@ -60,12 +71,11 @@ def read_csv(
     Returns None if there is no file. Line breaks in quoted values force one task per file; for
     very large files known to have none, ``multi_line=False`` lets Spark split them.
     """
-    sample = files.first_data_file(spark, path)
-    if sample is None:
+    header = _header(spark, path)
+    if header is None:
         return None
-    header = spark.read.options(**_dialect(multi_line)).csv(sample).columns
-    schema = _all_text([name.strip().lower() for name in header])
-    return _records(spark.read.options(**_dialect(multi_line)).csv(path, schema), with_file_name)
+    scan = spark.read.options(**_dialect(multi_line)).csv(path, _all_text(header))
+    return _records(scan, with_file_name)
 
 
 def read_csv_stream(
@@ -76,26 +86,42 @@ def read_csv_stream(
     return _records(reader.csv(folder, _all_text(columns)), with_file_name=True)
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write each row of an archive table to ``folder=<folder>/file_name=<file_name>/``."""
-    archive.write.partitionBy("folder", "file_name").text(folder)
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files that a reader would take from a folder."""
+    return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
 
 
-def locate_tables(spark: SparkSession, source: str, tables: Sequence[str]) -> dict[str, str]:
+def unpack_archive(archive: DataFrame, tables: Sequence[str], folder: str) -> dict[str, str]:
+    """Write the archived files of some tables below a folder, unless that was done before.
+
+    The executors write the files, each to ``folder=<table>/file_name=<name>/``. Returns the
+    folder of each table, which is empty if the table has no files.
+    """
+    spark = archive.sparkSession
+    if not files.is_complete(spark, folder):
+        wanted = archive.where(F.col("folder").isin(*tables))
+        files.replace(wanted.write.partitionBy("folder", "file_name"), folder, "text")
+    paths = {table: f"{folder}/folder={table}" for table in tables}
+    for path in paths.values():
+        files.make_folder(spark, path)
+    return paths
+
+
+def locate_tables(
+    spark: SparkSession, source: str, tables: Sequence[str], unpack_to: str | None = None
+) -> dict[str, str]:
     """The path at which the CSV files of each table are to be found, if it has any.
 
     The source folder holds a file ``<table>.csv`` or a folder ``<table>/`` for each table. An
-    export can also come packed as ``csv_files.parquet``, with one whole file per row; the wanted
-    tables are then unpacked into the shared work folder first.
+    export can also come packed as ``csv_files.parquet``, with one whole file per row. It is then
+    unpacked first, by default into the shared work folder.
     """
     names = files.child_names(spark, source)
     if not names:
         raise FileNotFoundError(f"there is no export in {source}")
     if ARCHIVE_TABLE in names:
-        unpacked = new_folder(spark, "export")
         archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{source}/{ARCHIVE_TABLE}")
-        unpack_archive(archive.where(F.col("folder").isin(*tables)), unpacked)
-        return {table: f"{unpacked}/folder={table}" for table in tables}
+        return unpack_archive(archive, tables, unpack_to or new_folder(spark, "export"))
     return {
         table: f"{source}/{table}.csv" if f"{table}.csv" in names else f"{source}/{table}"
         for table in tables

@@ -5,9 +5,11 @@ There is no delete among them: data is only ever replaced, and only by Spark's o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -17,15 +19,19 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, and without relative parts or a trailing slash."""
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.exists(location)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return file_system.isDirectory(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -36,20 +42,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """Some file at or below the path that is neither empty nor hidden from Spark's readers."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files at or below the path that Spark's readers see, listed only as far as needed."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
-    root = full_path(spark, path)
+        return
+    root = file_system.makeQualified(location).toString()
     listing = file_system.listFiles(location, True)
     while listing.hasNext():
-        status = listing.next()
-        found = status.getPath().toString()
-        hidden = any(part.startswith(("_", ".")) for part in found.removeprefix(root).split("/"))
-        if status.getLen() > 0 and not hidden:
-            return found
-    return None
+        found = listing.next().getPath().toString()
+        if not any(part.startswith(("_", ".")) for part in found.removeprefix(root).split("/")):
+            yield found
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -77,15 +80,21 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def replace_parquet(writer: DataFrameWriter, folder: str) -> None:
-    """Replace a Parquet table in full, whatever the session's defaults for overwriting are."""
+def replace(writer: DataFrameWriter, folder: str, file_format: str = "parquet") -> None:
+    """Replace a table in full, whatever the session's defaults for overwriting are."""
     options = {
         "partitionOverwriteMode": "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
-    writer.options(**options).parquet(folder, mode="overwrite")
+    writer.options(**options).save(folder, file_format, mode="overwrite")
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace a Parquet table with these rows and return the stored copy."""
+    replace(rows.write, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether ``replace_parquet`` ran to its end in this folder."""
+    """Whether ``replace`` ran to its end in this folder."""
     return exists(spark, f"{folder}/{_SUCCESS_MARKER}")

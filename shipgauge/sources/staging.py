@@ -36,7 +36,15 @@ STAGING_COLUMNS = {
     ),
     "sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
     "products": ("product_id", "product_category_name", "product_weight_g"),
-    "order_reviews": ("review_id", "order_id", "review_score"),
+    "order_reviews": (
+        "review_id",
+        "order_id",
+        "review_score",
+        "review_comment_title",
+        "review_comment_message",
+        "review_creation_date",
+        "review_answer_timestamp",
+    ),
     "order_payments": ("order_id",),
     "category_translation": ("product_category_name", "product_category_name_english"),
     "geolocation": ("geolocation_zip_code_prefix",),

@@ -5,14 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 from functools import cache
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from shipgauge.sources import files
 
-_checkpoint_setup = Lock()
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @cache
@@ -37,9 +36,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into the shared folder, and cut its lineage."""
-    spark = frame.sparkSession
-    with _checkpoint_setup:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    """Compute a frame once, as a Parquet table in the shared folder, and read it back.
+
+    This cuts the lineage like a checkpoint does. It also tells the optimizer the true size, so
+    the result is broadcast only when it really is small, and later steps read only their columns.
+    """
+    return files.store(frame, new_folder(frame.sparkSession, "step"))
