@@ -10,37 +10,45 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME_OF_DAY = r" \d\d:\d\d:\d\d(?:\.\d+)?"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"\d\d:\d\d:\d\d"
+_FRACTION = r"\.\d+"
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 
 
-def _if_shaped(text: str, shape: str, value: str) -> Column:
-    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{shape}\z' THEN {value} END")
+def _looks_like(text: str, shape: str) -> str:
+    return rf"{text} RLIKE r'\A *{shape} *\z'"
+
+
+def _guarded_cast(text: str, shape: str, data_type: str) -> Column:
+    return F.expr(f"CASE WHEN {_looks_like(text, shape)} THEN try_cast({text} AS {data_type}) END")
 
 
 def parse_time(column: str) -> Column:
-    """``yyyy-MM-dd[ HH:mm:ss[.fraction]]`` as a time without zone, to the nearest second."""
-    text = f"trim(`{column}`)"
-    whole_seconds = f"try_cast(substring({text}, 1, 19) AS timestamp_ntz)"
-    carry = f"if(substring({text}, 21, 1) >= '5', INTERVAL 1 SECOND, INTERVAL 0 SECOND)"
-    return _if_shaped(text, f"{_DATE}(?:{_TIME_OF_DAY})?", f"{whole_seconds} + {carry}")
+    """``yyyy-MM-dd[ HH:mm:ss[.fraction]]`` as a time without zone, to the nearest second.
+
+    Fractions are rare and rounding doubles the cost, so they get a branch of their own.
+    """
+    return F.expr(f"""
+        CASE WHEN {_looks_like(column, f"{_DATE}(?: {_TIME})?")}
+             THEN try_cast({column} AS timestamp_ntz)
+             WHEN {_looks_like(column, f"{_DATE} {_TIME}{_FRACTION}")}
+             THEN try_cast(substring_index({column}, '.', 1) AS timestamp_ntz)
+                  + INTERVAL 1 SECOND * int(substring_index({column}, '.', -1) >= '5')
+        END""")
 
 
 def parse_leading_date(column: str) -> Column:
     """The ``yyyy-MM-dd`` date with which the text starts, whatever follows it."""
-    text = f"substring(`{column}`, 1, 10)"
-    return _if_shaped(text, _DATE, f"try_cast({text} AS date)")
+    return _guarded_cast(f"substring({column}, 1, 10)", _DATE, "date")
 
 
 def parse_integer(column: str) -> Column:
     """A signed 32-bit integer: ``001`` is 1, while ``1.0`` is null."""
-    text = f"trim(`{column}`)"
-    return _if_shaped(text, _INTEGER, f"try_cast({text} AS int)")
+    return _guarded_cast(column, _INTEGER, "int")
 
 
 def parse_decimal(column: str, whole_digits: int = 10) -> Column:
     """A plain decimal number with two places; halves go away from zero."""
-    text = f"trim(`{column}`)"
-    return _if_shaped(text, _DECIMAL, f"try_cast({text} AS decimal({whole_digits + 2}, 2))")
+    return _guarded_cast(column, _DECIMAL, f"decimal({whole_digits + 2}, 2)")

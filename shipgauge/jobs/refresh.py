@@ -99,5 +99,5 @@ def refresh_report_tables(
         )
 
     summary = stack(run_concurrently(spark, store, page_of))
-    log = summary.selectExpr("*", "current_timestamp() AS refreshed_at").coalesce(1)
+    log = summary.selectExpr("*", "current_timestamp() AS refreshed_at")
     return files.store(log, f"{target}/refresh_log").drop("refreshed_at")

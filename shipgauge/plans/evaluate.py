@@ -21,7 +21,7 @@ from shipgauge.plans.measures import (
     inputs_of,
 )
 from shipgauge.plans.slicing import ATTRIBUTES, RELATED, Slice, attributes_of
-from shipgauge.plans.tallies import aggregates, tally, term_rows
+from shipgauge.plans.tallies import aggregates, group_labels, tally, term_rows
 from shipgauge.sources.workspace import materialize
 
 
@@ -94,7 +94,7 @@ def measure_with_subtotals(
             *aggregates(tallies),
         )
         .where(F.col("occurs") | F.col("grain").isin(totals))
-        .select("grain", *by, *formulas(measures, data.view.policy))
+        .select("grain", *group_labels(by), *formulas(measures, data.view.policy))
     )
 
 
@@ -166,6 +166,6 @@ def _with_all_late_handovers(
     """Add the late handovers of all suppliers, from their tallies if these are at hand."""
     grain = [name for name in by if ATTRIBUTES[name].dimension != "seller"]
     if everyone is None:
-        everyone = term_rows(data.seen_as(data.view.for_all_suppliers()), ["late_handovers"], grain)
+        everyone = tally(data.seen_as(data.view.for_all_suppliers()), ["late_handovers"], grain)
     totals = everyone.groupBy(*grain).agg(F.sum("late_handovers").alias(ALL_LATE_HANDOVERS))
     return lookup(table, totals, grain, nulls_match=True)

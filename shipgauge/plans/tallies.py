@@ -22,16 +22,31 @@ from shipgauge.view import View
 
 ROLLING_MONTHS = 3
 
+# Formatting a date costs more than tallying its row. These attributes are therefore grouped by the
+# first day that they stand for, and only the groups are formatted.
+_GROUPED_BY = {
+    "year_month": "month_start",
+    "month_label": "month_start",
+    "year_quarter": "quarter_start",
+}
 
-def attribute_columns(attributes: Sequence[str], view: View) -> list[Column]:
+
+def _group_keys(attributes: Sequence[str], view: View) -> list[Column]:
     """The attributes of rows that have a ``purchase_date`` and any dimension columns."""
 
-    def column(name: str) -> Column:
+    def key(name: str) -> Column:
         if name == "is_analysis_period":
             return falls_in(view.policy.analysis_period).alias(name)
-        return date_attribute(name) if name in DATE_ATTRIBUTES else F.col(name)
+        if name in DATE_ATTRIBUTES:
+            return date_attribute(_GROUPED_BY.get(name, name)).alias(name)
+        return F.col(name)
+
+    return [key(name) for name in attributes]
+
 
-    return [column(name) for name in attributes]
+def group_labels(attributes: Sequence[str]) -> list[Column]:
+    """The attributes as they are shown, for groups of ``term_rows``."""
+    return [date_attribute(n, day=n) if n in _GROUPED_BY else F.col(n) for n in attributes]
 
 
 def aggregates(tallies: Sequence[str]) -> list[Column]:
@@ -55,8 +70,8 @@ def tally(
     rows = term_rows(data, tallies, by)
     if every_date:
         days = days_of(data.star.spark, data.view.calendar)
-        rows = stack([rows, days.select(*attribute_columns(by, data.view))])
-    return rows.groupBy(*by).agg(*aggregates(tallies))
+        rows = stack([rows, days.select(*_group_keys(by, data.view))])
+    return rows.groupBy(*by).agg(*aggregates(tallies)).select(*group_labels(by), *tallies)
 
 
 def _terms_of(data: Slice, table: str, tallies: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -69,7 +84,7 @@ def _terms_of(data: Slice, table: str, tallies: Sequence[str], by: Sequence[str]
     else:
         rows = data.fact(table, by)
     columns = [F.expr(f"{term} AS {name}") for name, term in terms.items()]
-    return rows.select(*attribute_columns(by, data.view), *columns)
+    return rows.select(*_group_keys(by, data.view), *columns)
 
 
 def _with_copies_on(rows: DataFrame, later_days: str, view: View) -> DataFrame:
@@ -100,7 +115,7 @@ def _orders_and_trail(data: Slice, by: Sequence[str]) -> DataFrame:
            add_months(window_end, -{ROLLING_MONTHS}) + 1)"""
     windows = (
         days_of(data.star.spark, shown)
-        .groupBy(*attribute_columns(attributes_of(by, "date"), view))
+        .groupBy(*_group_keys(attributes_of(by, "date"), view))
         .agg(F.max("purchase_date").alias("window_end"))
         .selectExpr("window_end", f"explode(sequence({first_day}, window_end)) AS purchase_date")
         .groupBy("purchase_date")

@@ -100,6 +100,10 @@ def unpack_archive(archive: DataFrame, tables: Sequence[str], folder: str) -> di
     spark = archive.sparkSession
     if not files.is_complete(spark, folder):
         wanted = archive.where(F.col("folder").isin(*tables))
+        # Creating a file takes longer than reading its row, so no core should stay idle.
+        cores = spark.sparkContext.defaultParallelism
+        if archive.rdd.getNumPartitions() < cores:
+            wanted = wanted.repartition(cores, "file_name")
         files.replace(wanted.write.partitionBy("folder", "file_name"), folder, "text")
     paths = {table: f"{folder}/folder={table}" for table in tables}
     for path in paths.values():

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Skew is measured in bytes, and the tests' identical rows would compress to nothing.
+        "spark.shuffle.compress": "false",
         # A zone whose clocks skip midnight, since no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

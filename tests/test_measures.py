@@ -216,8 +216,13 @@ def test_all_measures_together_agree_with_the_single_reports(spark, odd_dir):
     assert len(catalogue()) == 34 and everything.columns == ["seller_id", *catalogue()]
     collected = everything.collect()
     rows = [row for row in collected if row.order_items]
-    sold_only_last_year = [row.revenue_yoy for row in collected if not row.order_items]
-    assert set(sold_only_last_year) == {-1}
+    sold_only_last_year = """
+        SELECT seller_id FROM result WHERE purchase_date BETWEEN '2016-01-01' AND '2018-08-31'
+        GROUP BY seller_id HAVING max(purchase_date) < '2017-01-01'"""
+    assert_rows(
+        [row[:1] for row in collected if not row.order_items],
+        sql_rows(odd_dir, "fact_order_items", sold_only_last_year),
+    )
     for name, columns in {
         "supplier_abc_ranking": ["seller_id", *scorecard.RANKING],
         "supplier_late_shares": ["seller_id", "late_share", "cumulative_late_share"],
