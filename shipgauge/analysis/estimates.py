@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.dates import date_attribute
 from shipgauge.functions.ratios import money, money_ratio
+from shipgauge.operators.quantiles import quantiles
 from shipgauge.operators.ranking import magnitude_band, with_standing
 from shipgauge.plans.measures import formulas
 from shipgauge.plans.slicing import Slice, open_slice
@@ -73,26 +74,13 @@ def approx_lead_time_quantiles(
     has no rank error at all.
     """
     orders = open_slice(spark, data_dir, view).orders("customer_state")
-    histogram = (
-        orders.where("lead_time_days IS NOT NULL")
-        .withColumnRenamed("customer_state", "state")
-        .groupBy("state", date_attribute("month_start"), "lead_time_days")
-        .agg(F.count("*").alias("frequency"))
-    )
-    cell = Window.partitionBy("state", "month_start")
-    accumulated = histogram.select(
-        "*",
-        F.sum("frequency").over(cell.orderBy("lead_time_days")).alias("at_most"),
-        F.sum("frequency").over(cell).alias("orders"),
-    )
-    quantiles = {
-        f"p{p}_days": f"min(if(at_most * 100 >= orders * {p}, lead_time_days, NULL))"
-        for p in percentiles
-    }
-    return (
-        accumulated.groupBy("state", "month_start", "orders")
-        .agg(*(F.expr(quantile).alias(name) for name, quantile in quantiles.items()))
-        .select("state", date_attribute("year_month", "month_start"), "orders", *quantiles)
+    shares = {f"p{percentile}_days": percentile / 100 for percentile in percentiles}
+    cells = orders.select("customer_state", date_attribute("month_start"), "lead_time_days")
+    return quantiles(cells, "lead_time_days", ["customer_state", "month_start"], shares).select(
+        F.col("customer_state").alias("state"),
+        date_attribute("year_month", "month_start"),
+        F.col("observations").alias("orders"),
+        *shares,
     )
 
 

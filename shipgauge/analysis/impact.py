@@ -1,7 +1,9 @@
-"""Following delay down the chain: from the supplier's handover to delivery and complaint."""
+"""Following delay down the chain: from handover to delivery, complaint and the next purchase."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,3 +88,33 @@ def lane_performance(spark: SparkSession, data_dir: str, view: View = DEFAULT_VI
         *(ratio(F.sum(flag), F.sum(f"known_{flag}")).alias(name) for name, flag in rates.items()),
         money(F.sum("freight")).alias("freight_brl"),
     )
+
+
+def repeat_purchase_after_delay(
+    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, within_days: int = 180
+) -> DataFrame:
+    """How often buyers come back, by whether their first order in the selection was punctual.
+
+    A buyer counts only if ``within_days`` remain after that order, so that all have equally long
+    to return. If several orders share the first day, one late delivery makes the start late.
+    """
+    days = (
+        open_slice(spark, data_dir, view.during(view.calendar))
+        .orders("customer_unique_id")
+        .where("customer_unique_id IS NOT NULL")
+        .groupBy("customer_unique_id", "purchase_date")
+        .agg(F.min("delivery_on_time").alias("first_on_time"))
+    )
+    history = Window.partitionBy("customer_unique_id").orderBy("purchase_date")  # one row per day
+    days_to_next = F.datediff(F.lead("purchase_date").over(history), "purchase_date")
+    last_start = view.calendar.end - timedelta(within_days)
+    return (
+        days.withColumns({"visit": F.row_number().over(history), "days_to_next": days_to_next})
+        .where((F.col("visit") == 1) & (F.col("purchase_date") <= last_start))
+        .groupBy("first_on_time")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if(F.col("days_to_next") <= within_days).alias("returning_buyers"),
+        )
+        .withColumn("return_rate", ratio("returning_buyers", "buyers"))
+    )

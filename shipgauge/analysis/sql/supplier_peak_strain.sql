@@ -8,7 +8,8 @@ SELECT seller_id,
        count(*) FILTER (NOT is_after) AS items_before, count(*) FILTER (is_after) AS items_after,
        avg(days) FILTER (NOT is_after) AS processing_before,
        avg(days) FILTER (is_after) AS processing_after,
-       avg(on_time) FILTER (NOT is_after) AS otd_before, avg(on_time) FILTER (is_after) AS otd_after,
+       avg(on_time) FILTER (NOT is_after) AS otd_before,
+       avg(on_time) FILTER (is_after) AS otd_after,
        coalesce(items_before < items_after AND processing_before < processing_after
                 AND otd_before > otd_after, false) AS is_strained
 FROM items GROUP BY seller_id HAVING count(*) >= 20

@@ -36,7 +36,8 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (import_module(f"shipgauge.{name}") for name in PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 if function.__module__ == module.name and _needs_only_a_folder(function):
                     found[name] = function
     return found
@@ -94,7 +95,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.expect:
         options["expectations"] = json.loads(args.expect.read_text(), parse_float=Decimal)
     if any(getattr(args, name) for name in _SELECTIONS):
-        options["view"] = _selected(accepted["view"].default if "view" in accepted else View(), args)
+        usual_view = accepted["view"].default if "view" in accepted else View()
+        options["view"] = _selected(usual_view, args)
     if unsupported := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"{args.name} takes no {' or '.join(unsupported)}")
 

@@ -1,7 +1,7 @@
 """A second, independent statement of each result in DuckDB's SQL, for checking it on a sample.
 
 The statements lie in the ``sql`` folder next to the code that they check, one file per result, and
-assume the default policy and view. A line ``-- uses: a, b`` names the statements that one builds on.
+assume the default policy and view. A line ``-- uses: a, b`` names the statements it builds on.
 """
 
 from __future__ import annotations

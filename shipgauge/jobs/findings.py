@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shipgauge.functions.dates import date_attribute
+from shipgauge.functions.ratios import ratio
+from shipgauge.operators.joins import lookup
 from shipgauge.plans.checks import failing_rows
 from shipgauge.plans.core import Core, clean_products
 from shipgauge.sources.staging import Staging
@@ -30,3 +34,25 @@ def dq_product_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     findings = failing_rows(Core(staging), "products", products)
     return findings.select("check_id", "product_id", "product_category_name", "category")
+
+
+def dq_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure rate of each order check per purchase month, to date a problem at the source.
+
+    Months and checks without a failure are left out. Undated orders form the null month.
+    """
+    core = Core(Staging(spark, data_dir))
+    orders = core.orders.select("*", date_attribute("month_start", "purchase_ts"))
+    failed = (
+        failing_rows(core, "orders", orders)
+        .groupBy("month_start", "check_id")
+        .agg(F.count("*").alias("failed_rows"))
+    )
+    totals = orders.groupBy("month_start").agg(F.count("*").alias("total_rows"))
+    return lookup(failed, totals, "month_start", nulls_match=True).select(
+        date_attribute("year_month", "month_start"),
+        "check_id",
+        "failed_rows",
+        "total_rows",
+        ratio("failed_rows", "total_rows").alias("failure_rate"),
+    )

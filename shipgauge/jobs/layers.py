@@ -1,4 +1,4 @@
-"""The core tables and the facts of a data folder, as DataFrames and as SQL views."""
+"""The core tables, dimensions and facts of a data folder, as DataFrames and as SQL views."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.operators.frames import labelled_rows, stack
 from shipgauge.plans.core import CORE_TABLES, Core
+from shipgauge.plans.facts import item_totals
 from shipgauge.plans.star import open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.session import run_concurrently
@@ -44,6 +45,26 @@ def core_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return Core(Staging(spark, data_dir)).order_reviews
 
 
+def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplier dimension: each listed seller once, with its city and state."""
+    return open_star(spark, data_dir).published("dim_seller")
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension: the buyer, city and state behind each order's customer id."""
+    return open_star(spark, data_dir).published("dim_customer")
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: each product's English category and weight."""
+    return open_star(spark, data_dir).published("dim_product")
+
+
+def order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items, value and freight under each order id, also under those that no order has."""
+    return item_totals(core_order_items(spark, data_dir))
+
+
 def fact_orders(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every order with its status flags, punctuality, lead time, complaint and item totals."""
     return open_star(spark, data_dir, policy).published("fact_orders")

@@ -1,15 +1,2 @@
--- uses: core_orders
-SELECT check_id::int AS check_id, order_id, order_status
-FROM (
-    SELECT order_id, order_status, unnest(range(1, 9)) AS check_id, unnest([
-        order_status = 'delivered' AND delivered_customer_ts IS NULL,
-        (order_id IN (SELECT order_id FROM raw_order_items)) IS NOT TRUE,
-        (order_id IN (SELECT order_id FROM raw_order_reviews)) IS NOT TRUE,
-        purchase_ts IS NULL,
-        delivered_carrier_ts < approved_ts,
-        delivered_carrier_ts < purchase_ts,
-        delivered_customer_ts < delivered_carrier_ts,
-        order_status != 'delivered' AND delivered_customer_ts IS NOT NULL]) AS fails
-    FROM core_orders
-)
-WHERE fails
+-- uses: order_verdicts
+SELECT check_id, order_id, order_status FROM order_verdicts WHERE fails AND update_id IS NULL

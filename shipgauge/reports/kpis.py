@@ -27,7 +27,9 @@ def measures_on_request(
     return measure(open_slice(spark, data_dir, view), measures, by)
 
 
-def calendar_activity(spark: SparkSession, data_dir: str, view: View = UNFILTERED_VIEW) -> DataFrame:
+def calendar_activity(
+    spark: SparkSession, data_dir: str, view: View = UNFILTERED_VIEW
+) -> DataFrame:
     """The date dimension with the orders and revenue of each day, quiet days included."""
     data = open_slice(spark, data_dir, view.during(view.calendar))
     return measure(data, ["orders", "revenue_brl"], columns_of("dim_date"), every_date=True)

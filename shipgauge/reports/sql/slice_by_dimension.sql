@@ -1,5 +1,7 @@
 -- uses: located_orders, located_items, dim_seller, core_products
-WITH slices(slice_name) AS (VALUES ('none'), ('date'), ('customer'), ('seller'), ('product'), ('all'))
+WITH slices(slice_name) AS (VALUES
+    ('none'), ('date'), ('customer'), ('seller'), ('product'), ('all')
+)
 SELECT * FROM slices, LATERAL (
     SELECT count(*) AS orders FROM located_orders
     WHERE (slice_name NOT IN ('date', 'all') OR purchase_date BETWEEN '2017-01-01' AND '2018-08-31')

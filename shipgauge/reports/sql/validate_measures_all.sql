@@ -23,7 +23,8 @@ WITH fractions(name, part, whole, scale) AS (
     SELECT 'avg_processing_days', sum(seller_processing_days), count(seller_processing_days), 100
     FROM fact_order_items
     UNION ALL
-    SELECT 'dq_score', coalesce(sum(total_rows - failed_rows), 1), coalesce(sum(total_rows), 1), 10000
+    SELECT 'dq_score', coalesce(sum(total_rows - failed_rows), 1),
+           coalesce(sum(total_rows), 1), 10000
     FROM dq_report WHERE total_rows > 0
 ), rounded AS (
     SELECT name, (2 * part * scale + whole) // nullif(2 * whole, 0) / scale AS figure FROM fractions

@@ -1,14 +1,6 @@
--- uses: typed_orders
-WITH verdicts AS (
-    SELECT changed_at::date AS change_date, unnest([1, 4, 5, 6, 7, 8]) AS check_id, unnest([
-        order_status = 'delivered' AND delivered_customer_ts IS NULL,
-        purchase_ts IS NULL,
-        delivered_carrier_ts < approved_ts,
-        delivered_carrier_ts < purchase_ts,
-        delivered_customer_ts < delivered_carrier_ts,
-        order_status != 'delivered' AND delivered_customer_ts IS NOT NULL]) AS fails
-    FROM (SELECT DISTINCT * FROM typed_orders WHERE update_id IS NOT NULL)
-)
-SELECT change_date, check_id, count(*) FILTER (fails) AS failed_rows, count(*) AS total_rows,
-       failed_rows / total_rows AS failure_rate
-FROM verdicts GROUP BY change_date, check_id
+-- uses: order_verdicts
+SELECT changed_at::date AS change_date, check_id,
+       count(DISTINCT update_id) FILTER (fails) AS failed_rows,
+       count(DISTINCT update_id) AS total_rows, failed_rows / total_rows AS failure_rate
+FROM order_verdicts WHERE update_id IS NOT NULL AND check_id NOT IN (2, 3)
+GROUP BY change_date, check_id

@@ -21,7 +21,8 @@ def least_connected(links: Iterable[Iterable[Hashable]]) -> dict:
 
 def parse_csv(text: str) -> tuple[list[str], list[tuple]]:
     """The normalised header and the records of one CSV file."""
-    header, *records = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
+    lines = io.StringIO(text.removeprefix("\ufeff"), newline="")
+    header, *records = filter(None, csv.reader(lines))
     rows = [tuple(field or None for field in record) for record in records]
     return [name.strip().lower() for name in header], rows
 

@@ -154,9 +154,10 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         review(make.mostly(key, ["o1", None], 0.3), pick(scores), make.mostly(f"r{n}", ["r", None]))
         for n, key in enumerate([*bought, *list(bought)[:200], "unlisted"])
     ]
+    changed = [pick(["o1", "o1", "unlisted", *list(bought)[:80]]) for _ in range(240)]
     updates = [
         (n, make.later(datetime(2018, 6, 1), 0, 8), *make.order(key, pick([*bought.values()])))
-        for n, key in enumerate(pick(["o1", "o1", "unlisted", *list(bought)[:80]]) for _ in range(240))
+        for n, key in enumerate(changed)
     ]
     updates += [updates[0]] * 100 + updates[:30]
     make.random.shuffle(updates)

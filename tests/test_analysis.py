@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from shipgauge.analysis import estimates, shared_orders
+from shipgauge.analysis import estimates, shared_orders, significance
 from tests.brute_force import least_connected
 from tests.compare import assert_rows, sql_rows
 from tests.marketplace import TOO_EARLY, customer, item, order
@@ -79,7 +79,8 @@ def test_stored_sketches_answer_other_periods(spark, staged, tmp_path):
     )
     estimates.approx_active_counts(spark, folder, target=str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/monthly_sketches")
-    assert_rows(estimates.combine_sketches(stored.where("quarter(month_start) = 1")), [(6, 3, 2, 0)])
+    first_quarter = estimates.combine_sketches(stored.where("quarter(month_start) = 1"))
+    assert_rows(first_quarter, [(6, 3, 2, 0)])
 
 
 def test_hot_spots_among_more_prefixes_than_counters(spark, staged):
@@ -114,3 +115,25 @@ def test_estimated_shares(spark, folder):
 def test_estimated_shares_of_similar_revenues(spark, staged, step):
     items = [item("o", f"s{n}", f"{100_000 + n * step:.2f}") for n in range(1500)]
     assert_shares_within_tolerance(spark, staged(orders=[order("o")], order_items=items))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_effects_add_up_to_the_change_of_the_rate(spark, request, data):
+    folder = request.getfixturevalue(data)
+    rate = dict(sql_rows(folder, "period_comparison", "SELECT period, customer_otd FROM result"))
+    states = significance.otd_change_attribution(spark, folder).collect()
+    explained = sum(row.rate_effect + row.mix_effect for row in states)
+    assert explained == pytest.approx(rate["2018 Jan-Aug"] - rate["2017 Jan-Aug"])
+
+
+def test_many_items_of_one_order_settle_no_light(spark, staged):
+    orders = [f"o{n}" for n in range(100)]
+    folder = staged(
+        orders=[order(key) for key in orders],
+        order_items=[item(key, "steady") for key in orders] + [item("o0", "once")] * 100,
+    )
+    lights = significance.supplier_otd_confidence(spark, folder)
+    assert_rows(
+        lights.selectExpr("seller_id", "round(otd_low, 4)", "otd_status", "is_settled"),
+        [("steady", 0.963, 1, True), ("once", 0.2065, 1, False)],
+    )

@@ -37,8 +37,8 @@ def test_measures_can_be_requested(spark, staged, tmp_path):
 def test_exit_status_tells_a_failed_reconciliation(staged, tmp_path, expected_orders, status):
     expectations = tmp_path / "totals.json"
     expectations.write_text(json.dumps({"stg.orders rows": expected_orders}))
-    folder = staged(orders=[order("o")])
-    assert main(["run", "reconcile_control_totals", folder, "--expect", str(expectations)]) == status
+    command = ["run", "reconcile_control_totals", staged(orders=[order("o")])]
+    assert main([*command, "--expect", str(expectations)]) == status
 
 
 def test_option_that_does_not_apply_is_refused(odd_dir):

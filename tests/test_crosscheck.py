@@ -9,7 +9,7 @@ from shipgauge.cli import entry_points
 from tests.compare import assert_matches_sql
 
 STATED = {name: run for name, run in entry_points().items() if name in crosscheck.names()}
-READ_THE_STAR = [name for name, run in STATED.items() if "view" in inspect.signature(run).parameters]
+READ_THE_STAR = [name for name in STATED if "view" in inspect.signature(STATED[name]).parameters]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])

@@ -25,7 +25,8 @@ def earning(staged):
 
 
 def items_of(seller_id, on_time, late, order_id="o"):
-    return [item(order_id, seller_id)] * on_time + [item(order_id, seller_id, limit=TOO_EARLY)] * late
+    punctual, overdue = item(order_id, seller_id), item(order_id, seller_id, limit=TOO_EARLY)
+    return [punctual] * on_time + [overdue] * late
 
 
 @pytest.mark.parametrize(
@@ -46,7 +47,8 @@ def test_abc_ranking(spark, earning, revenues, expected):
 
 def test_traffic_lights_and_volume_floor_follow_the_policy(spark, staged):
     items = [*items_of("green", 19, 1), *items_of("amber", 18, 2), *items_of("red", 17, 3)]
-    items += [*items_of("never", 0, 20), *items_of("small", 19, 0), *[item("o", None, limit=None)] * 20]
+    items += [*items_of("never", 0, 20), *items_of("small", 19, 0)]
+    items += [item("o", None, limit=None)] * 20
     folder = staged(orders=[order("o")], order_items=items)
 
     def lights(view):
@@ -109,7 +111,8 @@ def test_prior_year_looks_past_the_selection(spark, staged):
 
 def test_rolling_rate_pools_three_months_up_to_the_last_selected_day(spark, staged):
     punctual, late = ["2018-01-15", "2018-03-01"], ["2018-03-02", "2018-03-31", "2018-04-30"]
-    orders = [order("o", day) for day in punctual] + [order("o", d, promised=TOO_EARLY) for d in late]
+    orders = [order("o", day) for day in punctual]
+    orders += [order("o", day, promised=TOO_EARLY) for day in late]
     data = open_slice(spark, staged(orders=orders))
 
     def rolling(start, end, *by):
@@ -182,15 +185,19 @@ def test_one_supplier_can_be_requested(spark, two_regions):
 def test_slices_take_their_filters_as_parameters(spark, two_regions):
     slices = selections.slice_by_dimension(spark, two_regions, filters={"seller": "state = 'RJ'"})
     assert_rows(
-        slices, [("none", 3, 10, 100), ("date", 2, 10, 100), ("seller", 3, 6, 60), ("all", 2, 6, 60)]
+        slices,
+        [("none", 3, 10, 100), ("date", 2, 10, 100), ("seller", 3, 6, 60), ("all", 2, 6, 60)],
     )
-    assert selections.region_role_overview(spark, two_regions, state="SP ").first().revenue_brl == 10
+    padded_state = selections.region_role_overview(spark, two_regions, state="SP ")
+    assert padded_state.first().revenue_brl == 10
 
 
 def test_targets_follow_the_policy(spark, two_regions):
     targets = (Target("orders", ">=", 2), Target("late_handovers", "<=", 9))
     status = overview.kpi_target_status(spark, two_regions, View(Policy(targets=targets)))
-    assert_rows(status, [("orders", 2.0, ">=", 2.0, True), ("late_handovers", 10.0, "<=", 9.0, False)])
+    assert_rows(
+        status, [("orders", 2.0, ">=", 2.0, True), ("late_handovers", 10.0, "<=", 9.0, False)]
+    )
 
 
 @pytest.mark.parametrize(("suppliers", "top"), [(30, 3), (31, 4)])

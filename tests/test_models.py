@@ -8,7 +8,7 @@ import pytest
 
 from shipgauge import open_slice
 from shipgauge.models import late_risk
-from shipgauge.models.clusters import supplier_clusters
+from shipgauge.models.clusters import TRAITS, supplier_clusters
 from shipgauge.models.complaint_odds import complaint_driver_model
 from shipgauge.models.forecast import supplier_volume_forecast
 from tests.compare import assert_rows, sql_rows
@@ -44,7 +44,8 @@ def test_late_risk_ignores_what_happens_after_purchase(spark, odd_dir, staged):
         for row in tables["orders"]
     ]
     tables["order_items"] = [
-        (*row[:4], TOO_EARLY, *row[5:]) if row[0] in scored else row for row in tables["order_items"]
+        (*row[:4], TOO_EARLY, *row[5:]) if row[0] in scored else row
+        for row in tables["order_items"]
     ]
     again = late_risk.late_delivery_risk_model(spark, staged(**tables)).drop("is_late")
     assert dict(again.collect()) == pytest.approx({row[0]: row[2] for row in scores}, abs=1e-9)
@@ -87,9 +88,9 @@ def test_complaint_odds_without_a_unique_fit_still_list_the_terms(spark, staged,
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, request, data):
     folder = request.getfixturevalue(data)
     rows = supplier_clusters(spark, folder).collect()
-    select = "SELECT seller_id, supplier_otd, avg_processing_days, supplier_complaint_rate FROM result"
-    complete = [row for row in sql_rows(folder, "supplier_scorecard", select) if None not in row[1:]]
-    assert_rows([row[:4] for row in rows], complete)
+    select = f"SELECT seller_id, {', '.join(TRAITS)} FROM result"
+    relevant = sql_rows(folder, "supplier_scorecard", select)
+    assert_rows([row[:4] for row in rows], [row for row in relevant if None not in row[1:]])
 
     traits, labels = np.array([row[1:4] for row in rows]), np.array([row.cluster for row in rows])
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)

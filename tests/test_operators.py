@@ -56,8 +56,8 @@ def test_peak_overlap_across_blocks(spark):
     day = [datetime(2017, 1, 1) + timedelta(days=n) for n in range(400)]
     rows = [("touching", day[0], day[1]), ("touching", day[1], day[2]), ("open", day[0], None)]
     for _ in range(400):
-        start = draw.randrange(5, 300)
-        rows.append((draw.choice(["a", "a", "b", None]), day[start], day[start + draw.randint(-3, 90)]))
+        key, start = draw.choice(["a", "a", "b", None]), draw.randrange(5, 300)
+        rows.append((key, day[start], day[start + draw.randint(-3, 90)]))
 
     intervals = defaultdict(list)
     for key, start, end in rows:
@@ -100,7 +100,8 @@ def test_partners_are_exact_wherever_big_groups_begin(spark, small_size):
 
 def test_only_a_newer_version_supersedes(spark):
     schema = "key string, at int, number int"
-    stored = [("old", 1, 9), ("tie", 2, 1), ("same", 2, 2), ("new", 3, 0), *[("raw", None, None)] * 2]
+    stored = [("old", 1, 9), ("tie", 2, 1), ("same", 2, 2), ("new", 3, 0)]
+    stored += [("raw", None, None)] * 2
     keys = ["old", "tie", "same", "new", "raw", "absent"]
     candidates = [(key, at, 2) for key in keys for at in (1, 2, 2)]
     tables = literal_table(spark, candidates, schema), literal_table(spark, stored, schema)

@@ -62,10 +62,14 @@ def test_selection_reaches_the_scan_of_the_mart(spark, odd_mart):
 
 
 @pytest.mark.parametrize(
-    ("fact", "hot_table", "split_joins"),
-    [(fact_orders, "orders", 2), (fact_order_items, "orders", 2), (fact_order_items, "order_items", 1)],
+    ("fact", "hot_table", "splits"),
+    [
+        (fact_orders, "orders", 2),
+        (fact_order_items, "orders", 2),
+        (fact_order_items, "order_items", 1),
+    ],
 )
-def test_every_join_on_a_hot_order_is_split(spark, configure, tmp_path, fact, hot_table, split_joins):
+def test_every_join_on_a_hot_order_is_split(spark, configure, tmp_path, fact, hot_table, splits):
     rows = 60_000
     templates = {"orders": order(""), "order_items": item(""), "order_reviews": review("", "5")}
     for table, template in templates.items():
@@ -84,10 +88,10 @@ def test_every_join_on_a_hot_order_is_split(spark, configure, tmp_path, fact, ho
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         }
     )
-    result = fact(spark, str(tmp_path))
-    per_order = result.groupBy("order_id").agg(F.count("*").alias("n"), F.sum(F.hash("*")).alias("h"))
-    total = per_order.agg(F.sum("n"), F.max("h"))
-    assert final_plan(total).count("skew=true") == split_joins
+    all_columns = F.sum(F.hash("*")).alias("checksum")
+    per_order = fact(spark, str(tmp_path)).groupBy("order_id")
+    total = per_order.agg(F.count("*").alias("n"), all_columns).agg(F.sum("n"), F.max("checksum"))
+    assert final_plan(total).count("skew=true") == splits
     assert total.first()[0] == rows
 
 

@@ -14,7 +14,15 @@ from shipgauge.streaming.overdue_orders import stream_overdue_orders
 from shipgauge.streaming.supplier_otd import stream_supplier_otd
 from tests.brute_force import archived_records
 from tests.compare import assert_matches_sql, assert_rows
-from tests.marketplace import TOO_EARLY, odd_marketplace, order, review, table_path, update, write_table
+from tests.marketplace import (
+    TOO_EARLY,
+    odd_marketplace,
+    order,
+    review,
+    table_path,
+    update,
+    write_table,
+)
 
 STREAMED_TABLES = {
     stream_order_state: ["updates"],
