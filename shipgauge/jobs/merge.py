@@ -1,7 +1,8 @@
 """Keeping stored tables current from the change feed, without a full refresh.
 
-Only the changed orders are shuffled and only changed rows are written; the large tables are just
-scanned for them. Applying messages again, or in another order, or after a stop, changes nothing.
+Only changed rows are written. While the changed orders are few enough to broadcast, the large
+tables are scanned for them but not shuffled. Applying messages again, in another order or after a
+stop leads to the same tables.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ class MergedOrderFact:
 
     def apply(self, updates: DataFrame) -> None:
         """Replace all rows of each order that has a newer version by that one, or insert it."""
-        accepted = accepted_versions(updates, self._table.read())
+        batch = self._table.last_batch() + 1
+        accepted = accepted_versions(updates, self._table, batch)
 
         def of_accepted(table: str) -> DataFrame:
             order_ids = accepted.select("order_id")
@@ -52,7 +54,7 @@ class MergedOrderFact:
 
         items = clean_items(of_accepted("order_items"))
         reviews = reviews_per_order(of_accepted("order_reviews"))
-        self._table.upsert(self._fact(accepted, items, reviews), self._table.last_batch() + 1)
+        self._table.upsert(self._fact(accepted, items, reviews), batch)
 
     def read(self) -> DataFrame:
         """The fact, with the ``update_id`` of the applied version; null for untouched rows."""
@@ -101,10 +103,10 @@ class MergedSupplierMonths:
     def apply(self, updates: DataFrame) -> None:
         """Merge the groups that the updates change, and remove those left without items."""
         batch = self.next_batch()
-        counted = self._orders.read(before=batch)
-        accepted = with_order_rules(accepted_versions(updates, counted))
+        accepted = with_order_rules(accepted_versions(updates, self._orders, batch))
         self._orders.upsert(accepted, batch)
-        self._counts.apply(self._items_of(materialize(corrections(accepted, counted))), batch)
+        changed_orders = materialize(corrections(accepted, self._orders, batch))
+        self._counts.apply(self._items_of(changed_orders), batch)
 
     def read(self) -> DataFrame:
         return self._counts.read()

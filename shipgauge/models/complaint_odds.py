@@ -21,7 +21,9 @@ def _fit(cells: DataFrame) -> list[float]:
     examples = VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(
         cells.withColumn("label", ratio("complaints", "orders"))
     )
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="orders", tol=1e-8)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="orders", maxIter=100, tol=1e-10
+    )
     model = regression.fit(examples)
     return [model.intercept, *model.coefficients]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -37,6 +38,13 @@ class Period:
         first, last = (1, 12) if quarter is None else (3 * quarter - 2, 3 * quarter)
         return cls(date(year, first, 1), month_end(year, last))
 
+    @classmethod
+    def spanning(cls, periods: Collection[Period]) -> Period:
+        """The shortest period that holds all of these; empty if there are none."""
+        if not periods:
+            return cls.of("2000-01-02", "2000-01-01")
+        return cls(min(each.start for each in periods), max(each.end for each in periods))
+
     @property
     def days(self) -> int:
         return max(0, (self.end - self.start).days + 1)

@@ -41,6 +41,7 @@ class Check:
         return f"failed_{self.check_id}"
 
 
+# The number, quality dimension, table and wording under which reports list each check.
 CHECKS = (
     Check(1, "Completeness", "orders", "Delivered order without delivery date",
           fails_when="order_status = 'delivered' AND delivered_customer_ts IS NULL"),

@@ -109,7 +109,7 @@ def measure_periods(
     tallies = _plain_tallies(measures, ["calendar_date"])
     if any(TALLIES[name].distinct for name in tallies):
         raise ValueError("distinct counts cannot be added up from days")
-    span = Period(min(p.start for p in periods.values()), max(p.end for p in periods.values()))
+    span = Period.spanning(periods.values())
     daily = tally(data.seen_as(data.view.during(span)), tallies, ["calendar_date"])
 
     rows = [(*label, period.start, period.days) for label, period in periods.items()]

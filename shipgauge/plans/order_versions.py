@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.operators.joins import lookup
 from shipgauge.operators.versions import superseding
 from shipgauge.plans.core import clean_orders
 from shipgauge.sources.staging import UPDATE_VERSION
@@ -25,14 +24,15 @@ def versioned_orders(spark: SparkSession, folder: str, columns: Mapping[str, str
     return UpsertTable(spark, folder, {**versioned, **columns}, keys=("order_id",))
 
 
-def accepted_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The cleaned messages that change the stored orders: at most one for each order."""
+def accepted_versions(updates: DataFrame, orders: UpsertTable, batch: int) -> DataFrame:
+    """The cleaned messages that change the orders stored before the batch; at most one each."""
+    stored = orders.read(before=batch, matching=updates)
     newer = superseding(updates, stored, ["order_id"], UPDATE_VERSION)
     return materialize(clean_orders(newer, *UPDATE_VERSION))
 
 
-def corrections(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+def corrections(accepted: DataFrame, orders: UpsertTable, batch: int) -> DataFrame:
     """The accepted rows with ``weight`` 1, and the stored rows that they replace with -1."""
-    replaced = lookup(stored, accepted.select("order_id"), "order_id", "left_semi")
-    added = accepted.select(*stored.columns, F.lit(1).alias("weight"))
+    replaced = orders.read(before=batch, matching=accepted)
+    added = accepted.select(*replaced.columns, F.lit(1).alias("weight"))
     return added.unionByName(replaced.withColumn("weight", F.lit(-1)))

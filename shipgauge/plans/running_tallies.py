@@ -13,6 +13,7 @@ from shipgauge.plans.measures import ROW_COUNTS, TALLIES, formulas, inputs_of
 from shipgauge.plans.tallies import aggregates
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources.upsert_table import UpsertTable
+from shipgauge.sources.workspace import materialize
 
 # Sums of money, each with the count that tells "nothing to add" from a sum of zero.
 _AMOUNTS = {"revenue": "priced_items", "freight": "items_with_freight"}
@@ -44,8 +45,8 @@ class RunningTallies:
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Merge fact rows into the state before the batch, and remove the groups left empty."""
         is_change = " OR ".join(f"{name} != 0" for name in self._tallies)
-        deltas = self._tally(rows).where(is_change)
-        stored = self.table.read(before=batch).selectExpr(
+        deltas = materialize(self._tally(rows).where(is_change))
+        stored = self.table.read(before=batch, matching=deltas).selectExpr(
             *self._keys, *(f"{name} AS stored_{name}" for name in self._tallies)
         )
         merged = lookup(deltas, stored, self._keys, nulls_match=True).selectExpr(

@@ -11,8 +11,9 @@ import csv
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shipgauge.operators.census import column_named
@@ -22,14 +23,17 @@ from shipgauge.sources.workspace import new_folder
 ARCHIVE_TABLE = "csv_files.parquet"
 ARCHIVE_SCHEMA = "file_name string, folder string, csv_text string"
 
-# An unpacked file lies in a folder that carries its name; any other file carries its own.
-_FILE_NAME = r"""
-    coalesce(
-        url_decode(replace(url_decode(replace(
-            nullif(regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$'), ''),
-            '+', '%2B')), '+', '%2B')),
-        _metadata.file_name
-    ) AS file_name"""
+
+def _file_name() -> Column:
+    """The name of a record's file. That of an unpacked file is in the name of its folder."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    # The name was escaped twice: as a partition value, and then as part of a URI.
+    in_path = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
+    name = F.when(in_path != "", unescaped(unescaped(in_path)))
+    return F.coalesce(name, "_metadata.file_name").alias("file_name")
 
 
 def _dialect(multi_line: bool) -> dict[str, str | bool]:
@@ -48,7 +52,7 @@ def _records(scan: DataFrame, with_file_name: bool) -> DataFrame:
     is_blank_line = fields[0].eqNullSafe("\r") & (F.concat_ws("", *fields) == "\r")
     ending = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
     return scan.where(~is_blank_line).select(
-        *([F.expr(_FILE_NAME)] if with_file_name else []),
+        *([_file_name()] if with_file_name else []),
         *leading,
         F.nullif(ending, F.lit("")).alias(scan.columns[-1]),
     )
@@ -78,12 +82,10 @@ def read_csv(
     return _records(scan, with_file_name)
 
 
-def read_csv_stream(
-    spark: SparkSession, folder: str, columns: Sequence[str], files_per_batch: int
-) -> DataFrame:
+def read_csv_stream(reader: DataStreamReader, folder: str, columns: Sequence[str]) -> DataFrame:
     """The records of the files that land in a folder, each with its ``file_name``."""
-    reader = spark.readStream.options(**_dialect(True), maxFilesPerTrigger=files_per_batch)
-    return _records(reader.csv(folder, _all_text(columns)), with_file_name=True)
+    scan = reader.options(**_dialect(multi_line=True)).csv(folder, _all_text(columns))
+    return _records(scan, with_file_name=True)
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
@@ -102,7 +104,7 @@ def unpack_archive(archive: DataFrame, tables: Sequence[str], folder: str) -> di
         wanted = archive.where(F.col("folder").isin(*tables))
         # Creating a file takes longer than reading its row, so no core should stay idle.
         cores = spark.sparkContext.defaultParallelism
-        if archive.rdd.getNumPartitions() < cores:
+        if len(archive.inputFiles()) < cores:
             wanted = wanted.repartition(cores, "file_name")
         files.replace(wanted.write.partitionBy("folder", "file_name"), folder, "text")
     paths = {table: f"{folder}/folder={table}" for table in tables}

@@ -14,6 +14,7 @@ from shipgauge.operators.versions import latest
 from shipgauge.sources import files
 
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+_CHANGE_MARKS = {"_batch": "bigint", "_gone": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,17 @@ class UpsertTable:
         snapshot, change_sets = self._live_folders(None)
         return max((int(name.split("-")[0]) for name in snapshot + change_sets), default=-1)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch.
+
+        With ``matching``, only the rows whose keys occur in that frame. The filter sits right on
+        the scans, so if Spark finds the frame small, the table is not shuffled at all.
+        """
         snapshot, change_sets = self._live_folders(before)
-        rows = self._scan(snapshot, self.columns)
+        rows = self._scan(snapshot, self.columns, matching)
         if not change_sets:
             return rows
-        changes = self._scan(change_sets, {**self.columns, "_batch": "bigint", "_gone": "boolean"})
+        changes = self._scan(change_sets, {**self.columns, **_CHANGE_MARKS}, matching)
         newest = latest(changes, self.keys, ["_batch"]) if len(change_sets) > 1 else changes
         changed = newest.where("NOT _gone").drop("_batch", "_gone")
         if not snapshot:
@@ -71,11 +76,17 @@ class UpsertTable:
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         files.replace(rows.write, f"{self.folder}/{batch:012d}-{kind}")
 
-    def _scan(self, names: list[str], columns: Mapping[str, str]) -> DataFrame:
+    def _scan(
+        self, names: list[str], columns: Mapping[str, str], matching: DataFrame | None
+    ) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         if not names:
             return literal_table(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{n}" for n in names))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{n}" for n in names))
+        if matching is None:
+            return rows
+        wanted = matching.select(*self.keys).distinct()
+        return lookup(rows, wanted, self.keys, "left_semi", nulls_match=True)
 
     def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The newest complete snapshot, if any, and the complete change sets after it."""

@@ -3,5 +3,6 @@
 Each comes with three functions: ``start_*`` runs it on any streaming DataFrame, ``read_*`` reads
 what is stored, and ``stream_*`` backfills it from a data folder and returns the result.
 
-None of them uses a watermark: corrections come weeks late and must still count.
+None of them uses a watermark: corrections come weeks late and must still count. State is
+therefore at most one small row per order, and ``create_session`` keeps it on disk in RocksDB.
 """

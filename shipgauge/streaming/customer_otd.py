@@ -39,10 +39,9 @@ def start_customer_otd(updates: DataFrame, target: str, every: str | None = None
     orders = versioned_orders(spark, f"{target}/counted_orders", _CONTRIBUTION)
 
     def store(messages: DataFrame, batch: int) -> None:
-        counted = orders.read(before=batch)
-        accepted = with_order_rules(accepted_versions(messages, counted))
+        accepted = with_order_rules(accepted_versions(messages, orders, batch))
         orders.upsert(accepted, batch)
-        changes = corrections(accepted, counted)
+        changes = corrections(accepted, orders, batch)
         months.apply(changes.select("*", date_attribute("year_month")), batch)
 
     return start_batches(updates, store, target, every)

@@ -46,8 +46,8 @@ def start_dq_monitor(updates: DataFrame, target: str, every: str | None = None)
     per_check = ", ".join(f"{check.check_id}, {check.counter}" for check in MONITORED)
 
     def store(messages: DataFrame, batch: int) -> None:
-        unseen = lookup(_verdicts(messages), seen.read(before=batch), "update_id", "left_anti")
-        unseen = materialize(unseen)
+        repeated = seen.read(before=batch, matching=messages)
+        unseen = materialize(lookup(_verdicts(messages), repeated, "update_id", "left_anti"))
         seen.upsert(unseen, batch)
         results = unseen.selectExpr(
             "change_date",

@@ -10,7 +10,7 @@ from shipgauge.plans.schemas import ddl
 from shipgauge.sources.csv_export import count_files, locate_tables, read_csv_stream
 from shipgauge.sources.staging import STAGING_COLUMNS
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import MAX_FILES_PER_BATCH, files_per_batch, start
+from shipgauge.streaming.runner import MAX_FILES_PER_BATCH, file_stream, files_per_batch, start
 
 
 def start_order_files(
@@ -25,7 +25,7 @@ def start_order_files(
     The checkpoint records the files taken and the sink's log the files written, so output from
     an interrupted batch is never read.
     """
-    records = read_csv_stream(spark, landing, STAGING_COLUMNS["orders"], batch_size)
+    records = read_csv_stream(file_stream(spark, batch_size), landing, STAGING_COLUMNS["orders"])
     writer = clean_orders(records, "file_name").writeStream.format("parquet")
     return start(writer.option("path", f"{target}/orders"), target, every)
 

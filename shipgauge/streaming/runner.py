@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shipgauge.sources import files
 from shipgauge.sources.staging import ParquetTable
@@ -20,6 +20,11 @@ def files_per_batch(file_count: int) -> int:
     return max(1, min(MAX_FILES_PER_BATCH, ceil(file_count / MIN_BACKFILL_BATCHES)))
 
 
+def file_stream(spark: SparkSession, batch_size: int) -> DataStreamReader:
+    """A reader for any file that lands. By default Spark would skip those dated a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=batch_size, maxFileAge="36500d")
+
+
 def replay(table: ParquetTable, landing: str) -> DataFrame:
     """A stored table as a stream of several batches.
 
@@ -34,8 +39,7 @@ def replay(table: ParquetTable, landing: str) -> DataFrame:
             piece = max(1, ceil(rows.count() / MIN_BACKFILL_BATCHES))
             files.replace(rows.write.option("maxRecordsPerFile", piece), landing)
     backlog = len(ParquetTable(spark, folder, table.schema).read().inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(backlog)).parquet(folder)
+    return file_stream(spark, files_per_batch(backlog)).schema(table.schema).parquet(folder)
 
 
 def start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:

@@ -261,6 +261,13 @@ def test_groups_of_any_attribute_add_up_to_the_total(spark, odd_mart, attribute)
     assert sum(row[name] for row in groups) == measure(data, [name]).first()[name]
 
 
+def test_selection_without_any_day_gives_no_rows(spark, odd_mart):
+    nothing = View().in_year(2030)
+    assert selections.slice_year_quarter(spark, odd_mart, nothing).isEmpty()
+    assert overview.monthly_revenue_trend(spark, odd_mart, nothing).isEmpty()
+    assert overview.customer_otd_rolling(spark, odd_mart, nothing).isEmpty()
+
+
 def test_mistakes_in_a_request_are_named(spark, odd_mart):
     data = open_slice(spark, odd_mart)
     with pytest.raises(ValueError, match="unknown measure 'profit'"):

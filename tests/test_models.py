@@ -57,14 +57,12 @@ def test_late_risk_without_history_is_even(spark, staged, empty_dir):
     assert late_risk.late_delivery_risk_model(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
-def test_complaint_odds_maximise_the_likelihood(spark, request, data):
-    folder = request.getfixturevalue(data)
+def assert_maximum_likelihood(spark, folder):
     select = "SELECT is_complaint, 1, 1 - delivery_on_time, lead_time_days, item_count FROM result"
     rows = np.array([row for row in sql_rows(folder, "period_orders", select) if None not in row])
     outcome, terms, weights = rows[:, 0], rows[:, 1:].astype(float), np.zeros(4)
-    for _ in range(30):
-        chance = 1 / (1 + np.exp(-terms @ weights))
+    for _ in range(100):
+        chance = (1 + np.tanh(terms @ weights / 2)) / 2
         curvature = terms.T * (chance * (1 - chance)) @ terms
         weights += np.linalg.solve(curvature, terms.T @ (outcome - chance))
 
@@ -74,6 +72,20 @@ def test_complaint_odds_maximise_the_likelihood(spark, request, data):
         assert row[1:] == pytest.approx((weight, math.exp(weight), len(rows)), rel=1e-6)
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_complaint_odds_maximise_the_likelihood(spark, request, data):
+    assert_maximum_likelihood(spark, request.getfixturevalue(data))
+
+
+@pytest.mark.parametrize("score", ["1", "5"])
+def test_complaint_odds_converge_despite_one_enormous_order(spark, staged, score):
+    tables = odd_marketplace()
+    tables["orders"].append(order("enormous"))
+    tables["order_items"] += [item("enormous")] * 100_000
+    tables["order_reviews"].append(review("enormous", score))
+    assert_maximum_likelihood(spark, staged(**tables))
+
+
 @pytest.mark.parametrize("scores", [[], ["5", "5"], ["1", "5"]])
 def test_complaint_odds_without_a_unique_fit_still_list_the_terms(spark, staged, scores):
     folder = staged(
@@ -131,7 +143,8 @@ VOLUMES = """
     SELECT seller_id, month, count(*) FILTER (year_month = month),
            count(*) FILTER (year_month = '2018-05')
     FROM (SELECT *, unnest(['2018-06', '2018-07', '2018-08']) AS month FROM result)
-    WHERE seller_id IS NOT NULL GROUP BY ALL HAVING count(*) FILTER (year_month < '2018-06') >= 20"""
+    WHERE seller_id IS NOT NULL
+    GROUP BY ALL HAVING count(*) FILTER (year_month < '2018-06') >= 20"""
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])

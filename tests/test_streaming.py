@@ -1,5 +1,7 @@
 """Streams end in the batch result, although files land late and a batch is interrupted."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -114,14 +116,15 @@ def test_sample_order_files_equal_a_batch_read(spark, sample_dir, staged, tmp_pa
         assert_matches_sql(stored.drop("file_name"), parsed, "core_orders")
 
 
-def test_running_stream_takes_each_landed_file_once(spark, tmp_path):
+def test_running_stream_takes_each_file_once_however_old(spark, tmp_path):
     landing, target = tmp_path / "landing", f"{tmp_path}/target"
     landing.mkdir()
     text = ",".join(STAGING_COLUMNS["orders"]) + "\r\n" + ",".join(order("same"))
-    for name in ("first.csv", "second.csv"):
+    for name, modified in {"first.csv": 1_700_000_000, "older.csv": 1_500_000_000}.items():
         (landing / name).write_bytes(text.encode())
+        os.utime(landing / name, (modified, modified))
         query = start_order_files(spark, str(landing), target, every="100 milliseconds")
         query.processAllAvailable()
         query.stop()
     stored = read_order_files(spark, target).select("file_name", "order_id")
-    assert_rows(stored, [("first.csv", "same"), ("second.csv", "same")])
+    assert_rows(stored, [("first.csv", "same"), ("older.csv", "same")])
