@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shipgauge.functions.dates import falls_in
 from shipgauge.functions.grades import otd_status
 from shipgauge.functions.ratios import ratio
-from shipgauge.plans.slicing import ORDERS, open_slice
+from shipgauge.plans.schemas import ORDERS
+from shipgauge.plans.slicing import open_slice
 from shipgauge.view import DEFAULT_VIEW, View
 
 LATEST_YEAR = DEFAULT_VIEW.in_year(DEFAULT_VIEW.period.end.year)

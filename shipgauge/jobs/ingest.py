@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.operators.census import null_cells
 from shipgauge.operators.frames import literal_table
-from shipgauge.session import run_concurrently
+from shipgauge.session import map_concurrently
 from shipgauge.sources import files
 from shipgauge.sources.csv_export import locate_tables, read_csv
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging, text_schema
@@ -60,7 +60,7 @@ def stage_export(
         log.info("%s: %d rows in %.1f s", table, rows, time.monotonic() - started)
         return TableLoad(table, "loaded", rows, nulls, ",".join(records.columns))
 
-    return run_concurrently(spark, load, paths)
+    return map_concurrently(spark, load, paths)
 
 
 def load_report(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import money
 from shipgauge.operators.census import null_cells
 from shipgauge.operators.frames import stack
-from shipgauge.plans.schemas import STAR_TABLES
-from shipgauge.plans.star import (
-    MART_READY,
-    MART_STATUS_FILE,
-    DerivedStar,
-    Star,
-    StoredStar,
-    open_star,
-    segment_sellers,
-)
+from shipgauge.plans.core import Core
+from shipgauge.plans.facts import item_fact
+from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY, STAR_TABLES
+from shipgauge.plans.star import DerivedStar, Star, StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.session import run_concurrently
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.workspace import new_folder
 
-_REVENUE_COLUMNS = {"fact_orders": "order_value_brl", "fact_order_items": "price_brl"}
+_REVENUE_COLUMNS = {ORDERS: "order_value_brl", ITEMS: "price_brl"}
 
 
 def store_mart(staging: Staging, target: str, policy: Policy = DEFAULT_POLICY) -> StoredStar:
@@ -38,14 +34,17 @@ def store_mart(staging: Staging, target: str, policy: Policy = DEFAULT_POLICY) -
 
     def store(name: str) -> None:
         mart.replace(name, source.table(name))
-        if name == "fact_order_items":
-            # The supplier labels come from the stored items, which spares a second join.
-            mart.replace("dim_seller", segment_sellers(source.table("dim_seller"), mart))
-
-    status = f"{target}/{MART_STATUS_FILE}"
-    files.write_note(spark, status, "refreshing")
-    run_concurrently(spark, store, [name for name in STAR_TABLES if name != "dim_seller"])
-    files.write_note(spark, status, MART_READY)
+
+    def store_facts_and_sellers() -> None:
+        """Each builds on the stored copy of the one before, so that no join is done twice."""
+        items = Core(staging).order_items
+        mart.replace(ORDERS, source.fact(ORDERS, with_state=True))
+        mart.replace(ITEMS, item_fact(items, mart.fact(ORDERS, with_state=True)))
+        mart.replace("dim_seller", mart.with_segments(source.table("dim_seller")))
+
+    others = [partial(store, name) for name in (QUALITY, "dim_customer", "dim_product", "dim_date")]
+    with mart.refreshing():
+        run_concurrently(spark, [store_facts_and_sellers, *others])
     for name in STAR_TABLES:
         mart.publish(name)
     mart.labelled_sellers().createOrReplaceTempView("mart_supplier_segments")

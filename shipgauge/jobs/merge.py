@@ -16,7 +16,7 @@ from shipgauge.plans.core import Core, clean_items, reviews_per_order
 from shipgauge.plans.facts import handovers, order_fact, with_order_rules
 from shipgauge.plans.order_versions import accepted_versions, corrections, versioned_orders
 from shipgauge.plans.running_tallies import RunningTallies
-from shipgauge.plans.schemas import STAR_TABLES, SUPPORTING_COLUMNS, columns_of
+from shipgauge.plans.schemas import ORDERS, STAR_TABLES, SUPPORTING_COLUMNS, columns_of
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources.staging import UPDATE_VERSION, Staging
 from shipgauge.sources.workspace import materialize, new_folder
@@ -32,7 +32,7 @@ class MergedOrderFact:
     def __init__(self, staging: Staging, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         self._staging = staging
         self._policy = policy
-        self._table = versioned_orders(staging.spark, folder, STAR_TABLES["fact_orders"])
+        self._table = versioned_orders(staging.spark, folder, STAR_TABLES[ORDERS])
 
     def exists(self) -> bool:
         return self._table.last_batch() >= 0
@@ -58,7 +58,7 @@ class MergedOrderFact:
 
     def read(self) -> DataFrame:
         """The fact, with the ``update_id`` of the applied version; null for untouched rows."""
-        stored = self._table.read().select(*columns_of("fact_orders"), "update_id")
+        stored = self._table.read().select(*columns_of(ORDERS), "update_id")
         return stored.drop(*SUPPORTING_COLUMNS)
 
     def _fact(self, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:

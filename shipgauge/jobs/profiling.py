@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shipgauge.operators.census import column_named, count_surplus, count_unmatched, repeated_keys
 from shipgauge.operators.frames import labelled_rows, stack
 from shipgauge.plans.core import clean_orders
-from shipgauge.session import run_concurrently
+from shipgauge.session import map_concurrently
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging
 
 # The keys that are meant to be unique but that the export does not enforce.
@@ -104,7 +104,7 @@ def profile_text_widths(
         )
 
     width = f"least(greatest(ceil(longest * {WIDTH_HEADROOM}), {MIN_WIDTH}), {MAX_WIDTH})"
-    longest = stack(run_concurrently(spark, longest_values, tables))
+    longest = stack(map_concurrently(spark, longest_values, tables))
     return longest.selectExpr("*", f"int({width}) AS width")
 
 

@@ -15,7 +15,7 @@ from shipgauge.operators.frames import literal_table, stack
 from shipgauge.plans.star import StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.reports import delivery, detail, overview, quality, scorecard
-from shipgauge.session import run_concurrently
+from shipgauge.session import map_concurrently, run_concurrently
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.workspace import new_folder
@@ -73,7 +73,7 @@ def full_refresh_from_csv(
         totals = control_totals(staging, store_mart(staging, f"{target}/mart", policy))
         return files.store(totals, f"{target}/audit/control_totals")
 
-    totals, _ = run_concurrently(spark, lambda step: step(), [build, audit])
+    totals, _ = run_concurrently(spark, [build, audit])
     return totals if expectations is None else compare_totals(totals, expectations)
 
 
@@ -98,6 +98,6 @@ def refresh_report_tables(
             f"'{name}' AS result_name", f"'{page_of[report]}' AS page", "count(*) AS row_count"
         )
 
-    summary = stack(run_concurrently(spark, store, page_of))
+    summary = stack(map_concurrently(spark, store, page_of))
     log = summary.selectExpr("*", "current_timestamp() AS refreshed_at")
     return files.store(log, f"{target}/refresh_log").drop("refreshed_at")

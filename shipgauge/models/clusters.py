@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shipgauge.operators.joins import lookup
 from shipgauge.plans.slicing import open_slice
 from shipgauge.reports.scorecard import relevant_suppliers
-from shipgauge.session import run_concurrently
+from shipgauge.session import map_concurrently
 from shipgauge.sources.workspace import materialize
 from shipgauge.view import DEFAULT_VIEW, View
 
@@ -49,7 +49,7 @@ def _assigned(points: DataFrame, clusters: int) -> DataFrame:
         k = min(clusters, different)
         return KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster").fit(laid_out)
 
-    runs = run_concurrently(points.sparkSession, fit, SEEDS)
+    runs = map_concurrently(points.sparkSession, fit, SEEDS)
     best = min(runs, key=lambda model: round(model.summary.trainingCost / count, 9))
     return best.transform(laid_out).drop("features")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shipgauge.functions.ratios import or_zero
 from shipgauge.functions.rules import HANDOVER_RULES, ORDER_RULES, is_complaint, rule_columns
 from shipgauge.operators.joins import lookup
-from shipgauge.plans.schemas import columns_of
+from shipgauge.plans.schemas import CUSTOMER_STATE, ITEMS, ORDERS, columns_of
 from shipgauge.policy import Policy
 
 
@@ -58,11 +58,21 @@ def order_fact(
     return (
         lookup(outcomes, item_totals(items), "order_id")
         .withColumns(totals)
-        .selectExpr(*columns_of("fact_orders"), *keep)
+        .selectExpr(*columns_of(ORDERS), *keep)
     )
 
 
-def item_fact(orders: DataFrame, items: DataFrame, reviews: DataFrame, policy: Policy) -> DataFrame:
-    """One row per item of a known order, whatever the status and whoever the seller."""
-    outcomes = with_complaints(with_order_rules(orders), reviews, policy)
-    return handovers(items, outcomes).selectExpr(*columns_of("fact_order_items"))
+def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with the state of their customer; null if it is not listed."""
+    states = customers.select("customer_id", F.col("state").alias(CUSTOMER_STATE))
+    return lookup(orders, states, "customer_id")
+
+
+def item_fact(items: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """One row per core item of a known order, whatever the status and whoever the seller.
+
+    It takes the order's outcome from the order fact, and the customer's state if that has it.
+    """
+    state = [CUSTOMER_STATE] if CUSTOMER_STATE in fact_orders.columns else []
+    paired = handovers(items, fact_orders.drop("freight_brl"))
+    return paired.selectExpr(*columns_of(ITEMS), *state)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shipgauge.functions.grades import abc_class, is_relevant, otd_status
 from shipgauge.functions.ratios import growth, money, money_ratio, or_zero, ratio
 from shipgauge.functions.rules import IS_CANCELED
-from shipgauge.plans.slicing import CHECKS, ITEMS, ORDERS
+from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY
 from shipgauge.policy import DEFAULT_POLICY, Policy
 
 
@@ -76,12 +76,12 @@ TALLIES = {
     "known_processing_times": Tally(ITEMS, _known("seller_processing_days")),
     "complaint_items": Tally(ITEMS, "is_complaint"),
     "reviewed_items": Tally(ITEMS, _known("is_complaint")),
-    "dq_checks": Tally(CHECKS, "1"),
-    "dq_checks_failed": Tally(CHECKS, "int(failed_rows > 0)"),
-    "dq_failed_rows": Tally(CHECKS, "failed_rows"),
-    "dq_checked_rows": Tally(CHECKS, "total_rows"),
+    "dq_checks": Tally(QUALITY, "1"),
+    "dq_checks_failed": Tally(QUALITY, "int(failed_rows > 0)"),
+    "dq_failed_rows": Tally(QUALITY, "failed_rows"),
+    "dq_checked_rows": Tally(QUALITY, "total_rows"),
 }
-ROW_COUNTS = {ORDERS: "orders", ITEMS: "order_items", CHECKS: "dq_checks"}
+ROW_COUNTS = {ORDERS: "orders", ITEMS: "order_items", QUALITY: "dq_checks"}
 
 # Inputs that compare a supplier with its peers, and the tally by which they compare.
 STANDINGS = {

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+ORDERS = "fact_orders"
+ITEMS = "fact_order_items"
+QUALITY = "dq_checks"
+FACTS = (ORDERS, ITEMS)
+
 STAR_TABLES = {
-    "fact_orders": {
+    ORDERS: {
         "order_id": "string",
         "customer_id": "string",
         "order_status": "string",
@@ -25,7 +30,7 @@ STAR_TABLES = {
         "approved_ts": "timestamp_ntz",
         "delivered_carrier_ts": "timestamp_ntz",
     },
-    "fact_order_items": {
+    ITEMS: {
         "order_id": "string",
         "order_item_id": "int",
         "product_id": "string",
@@ -68,7 +73,7 @@ STAR_TABLES = {
         "iso_week": "int",
         "is_analysis_period": "boolean",
     },
-    "dq_checks": {
+    QUALITY: {
         "check_id": "int",
         "dimension": "string",
         "table_name": "string",
@@ -78,11 +83,15 @@ STAR_TABLES = {
     },
 }
 
-FACTS = ("fact_orders", "fact_order_items")
 SEGMENT_COLUMNS = ("abc_segment", "otd_segment")
 
+# There are as many customers as orders, and most reports want nothing of them but the state. The
+# mart keeps it on both facts, so that roles and groupings by state need no join.
+CUSTOMER_STATE = "customer_state"
+STORED_WITH_FACTS = {CUSTOMER_STATE: "string", "purchase_year": "int"}
+
 # Stored alongside so that every analysis can run on the mart, but not in the published tables.
-SUPPORTING_COLUMNS = ("approved_ts", "delivered_carrier_ts", "zip_prefix", "purchase_year")
+SUPPORTING_COLUMNS = ("approved_ts", "delivered_carrier_ts", "zip_prefix", *STORED_WITH_FACTS)
 
 
 def columns_of(table: str) -> list[str]:

@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 from shipgauge.functions.dates import DATE_ATTRIBUTES
 from shipgauge.operators.joins import lookup
 from shipgauge.periods import Period
+from shipgauge.plans.schemas import CUSTOMER_STATE, ITEMS, ORDERS, QUALITY, SEGMENT_COLUMNS
 from shipgauge.plans.star import Star, open_star
 from shipgauge.view import DEFAULT_VIEW, DIMENSIONS, View
 
-ORDERS = "fact_orders"
-ITEMS = "fact_order_items"
-CHECKS = "dq_checks"
-
 # The dimensions that each table is related to. "item" and "check" are the table's own columns.
 RELATED = {
     ORDERS: ("date", "customer"),
     ITEMS: ("date", "customer", "seller", "product", "item"),
-    CHECKS: ("check",),
+    QUALITY: ("check",),
 }
 
 
@@ -89,18 +86,26 @@ class Slice:
         return self.fact(ITEMS, attributes)
 
     def fact(
-        self, name: str, attributes: Sequence[str], also_during: Sequence[Period] = ()
+        self, name: str, attributes: Sequence[str] = (), also_during: Sequence[Period] = ()
     ) -> DataFrame:
         """The selected rows of a fact, and those that only miss the selection by their date.
 
         An unlisted key keeps its rows and gets null attributes, so groups add up to the total.
         """
-        rows = self.star.purchased_in(name, self.view.period, *also_during)
+        view = self.view
+        missing = [attribute for attribute in attributes if ATTRIBUTES[attribute].column]
+        wants_only_state = attributes_of(missing, "customer") == [CUSTOMER_STATE]
+        with_state = wants_only_state or view.role_state is not None
+        rows = self.star.fact(name, [view.period, *also_during], with_state=with_state)
+        if with_state:
+            missing = [attribute for attribute in missing if attribute != CUSTOMER_STATE]
+        if view.role_state is not None:
+            rows = rows.where(F.col(CUSTOMER_STATE) == view.role_state)
         if name == ITEMS:
             rows = self.picked(rows)
         for dimension in DIMENSIONS:
             if dimension in RELATED[name]:
-                rows = self._relate(rows, dimension, attributes)
+                rows = self._relate(rows, dimension, attributes_of(missing, dimension))
         return rows
 
     def members(self, dimension: str, *, labelled: bool = False) -> DataFrame:
@@ -126,14 +131,13 @@ class Slice:
         others = [name for name in rows.columns if name != "seller_id"]
         return lookup(rows, sellers, "seller_id").selectExpr("seller_id", *columns, *others)
 
-    def _relate(self, rows: DataFrame, dimension: str, attributes: Sequence[str]) -> DataFrame:
+    def _relate(self, rows: DataFrame, dimension: str, fetched: Sequence[str]) -> DataFrame:
         """Apply the filters on a dimension and fetch its attributes, in at most one join."""
         conditions = self.view.conditions_on(dimension)
-        fetched = [name for name in attributes_of(attributes, dimension) if ATTRIBUTES[name].column]
         if not conditions and not fetched:
             return rows
         key = f"{dimension}_id"
-        members = self.members(dimension, labelled=any(n.endswith("_segment") for n in fetched))
+        members = self.members(dimension, labelled=any(n in SEGMENT_COLUMNS for n in fetched))
         members = members.selectExpr(key, *(f"{ATTRIBUTES[n].column} AS {n}" for n in fetched))
         return lookup(rows, members, key, "inner" if conditions else "left")
 

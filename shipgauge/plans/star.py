@@ -3,33 +3,29 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.dates import falls_in
 from shipgauge.periods import ALL_DATES, Period
+from shipgauge.plans import schemas
 from shipgauge.plans.checks import run_checks
 from shipgauge.plans.core import Core
 from shipgauge.plans.dimensions import date_dimension, label_sellers
-from shipgauge.plans.facts import item_fact, order_fact
-from shipgauge.plans.schemas import (
-    FACTS,
-    SEGMENT_COLUMNS,
-    STAR_TABLES,
-    SUPPORTING_COLUMNS,
-    columns_of,
-    ddl,
-)
+from shipgauge.plans.facts import item_fact, order_fact, with_customer_state
+from shipgauge.plans.schemas import FACTS, ITEMS, ORDERS, QUALITY, columns_of
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 
 # A note in the mart's folder that says whether its last refresh ran to the end.
-MART_STATUS_FILE = "_MART_STATUS"
-MART_READY = "ready"
+_STATUS_FILE = "_MART_STATUS"
+_READY = "ready"
 
 
 class Star(ABC):
@@ -41,29 +37,33 @@ class Star(ABC):
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
-        """One of ``STAR_TABLES``."""
+        """One of ``STAR_TABLES``. The supplier dimension comes without its segments."""
+
+    @abstractmethod
+    def fact(
+        self, name: str, periods: Sequence[Period] = (ALL_DATES,), *, with_state: bool = False
+    ) -> DataFrame:
+        """The fact rows purchased in any of the periods, on request with ``customer_state``."""
 
     @abstractmethod
     def labelled_sellers(self) -> DataFrame:
-        """The supplier dimension with the two segments earned in the analysis period."""
+        """The supplier dimension with its two segments."""
+
+    def with_segments(self, sellers: DataFrame) -> DataFrame:
+        """Label sellers by this star's items of the analysis period."""
+        items = self.fact(ITEMS, [self.policy.analysis_period])
+        return label_sellers(sellers, items, self.policy).select(*columns_of("dim_seller"))
 
     def published(self, name: str) -> DataFrame:
         """A table as analysts see it."""
-        return self.table(name).drop(*SUPPORTING_COLUMNS)
+        return self.table(name).drop(*schemas.SUPPORTING_COLUMNS)
 
     def publish(self, name: str) -> DataFrame:
         """Make a table queryable in SQL as ``mart_<name>``, or as ``dq_checks``, and return it."""
         table = self.published(name)
-        table.createOrReplaceTempView(name if name == "dq_checks" else f"mart_{name}")
+        table.createOrReplaceTempView(name if name == QUALITY else f"mart_{name}")
         return table
 
-    def purchased_in(self, fact: str, *periods: Period) -> DataFrame:
-        """The rows of a fact that were purchased in any of the periods."""
-        return self.table(fact).where(reduce(or_, map(self._date_filter, periods)))
-
-    def _date_filter(self, period: Period) -> Column:
-        return falls_in(period)
-
 
 class DerivedStar(Star):
     """Views over staging: always current, but every query parses and joins again."""
@@ -75,10 +75,6 @@ class DerivedStar(Star):
     def table(self, name: str) -> DataFrame:
         core = self._core
         match name:
-            case "fact_orders":
-                return order_fact(core.orders, core.order_items, core.order_reviews, self.policy)
-            case "fact_order_items":
-                return item_fact(core.orders, core.order_items, core.order_reviews, self.policy)
             case "dim_customer":
                 return core.customers.select(*columns_of(name))
             case "dim_seller":
@@ -88,12 +84,27 @@ class DerivedStar(Star):
                 return core.products.select(*columns_of(name))
             case "dim_date":
                 return date_dimension(self.spark, self.policy)
-            case "dq_checks":
+            case schemas.QUALITY:
                 return run_checks(core)
+            case schemas.ORDERS | schemas.ITEMS:
+                return self.fact(name)
         raise KeyError(name)
 
+    def fact(
+        self, name: str, periods: Sequence[Period] = (ALL_DATES,), *, with_state: bool = False
+    ) -> DataFrame:
+        orders = self._orders.where(reduce(or_, map(falls_in, periods)))
+        if with_state:
+            orders = with_customer_state(orders, self._core.customers)
+        return orders if name == ORDERS else item_fact(self._core.order_items, orders)
+
     def labelled_sellers(self) -> DataFrame:
-        return segment_sellers(self.table("dim_seller"), self)
+        return self.with_segments(self.table("dim_seller"))
+
+    @cached_property
+    def _orders(self) -> DataFrame:
+        core = self._core
+        return order_fact(core.orders, core.order_items, core.order_reviews, self.policy)
 
 
 class StoredStar(Star):
@@ -104,12 +115,29 @@ class StoredStar(Star):
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        stored = self._read(name)
-        return stored.drop(*SEGMENT_COLUMNS) if name == "dim_seller" else stored
+        return self._read(name).drop(*schemas.SEGMENT_COLUMNS, *schemas.STORED_WITH_FACTS)
+
+    def fact(
+        self, name: str, periods: Sequence[Period] = (ALL_DATES,), *, with_state: bool = False
+    ) -> DataFrame:
+        rows = self._read(name)
+        if ALL_DATES not in periods:
+            span = Period.spanning(periods)
+            in_years = F.col("purchase_year").between(span.start.year, span.end.year)
+            rows = rows.where(in_years & reduce(or_, map(falls_in, periods)))
+        return rows.drop("purchase_year") if with_state else rows.drop(*schemas.STORED_WITH_FACTS)
 
     def labelled_sellers(self) -> DataFrame:
         return self._read("dim_seller")
 
+    @contextmanager
+    def refreshing(self) -> Iterator[None]:
+        """Close the mart to new readers. It opens again only if the block runs to its end."""
+        status = f"{self.folder}/{_STATUS_FILE}"
+        files.write_note(self.spark, status, "refreshing")
+        yield
+        files.write_note(self.spark, status, _READY)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store a table. Facts are sorted by date within each file, so narrow ranges skip pages."""
         writer = rows.write
@@ -122,26 +150,15 @@ class StoredStar(Star):
         files.replace(writer, f"{self.folder}/{name}")
 
     def _read(self, name: str) -> DataFrame:
-        columns = STAR_TABLES[name] | ({"purchase_year": "int"} if name in FACTS else {})
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}")
-
-    def _date_filter(self, period: Period) -> Column:
-        if period == ALL_DATES:
-            return falls_in(period)
-        return F.col("purchase_year").between(period.start.year, period.end.year) & falls_in(period)
-
-
-def segment_sellers(sellers: DataFrame, star: Star) -> DataFrame:
-    """The supplier dimension, labelled by the star's items of the analysis period."""
-    items = star.purchased_in("fact_order_items", star.policy.analysis_period)
-    return label_sellers(sellers, items, star.policy).select(*columns_of("dim_seller"))
+        columns = schemas.STAR_TABLES[name] | (schemas.STORED_WITH_FACTS if name in FACTS else {})
+        return self.spark.read.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{name}")
 
 
 def open_star(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Star:
     """The star schema in a folder that holds either a stored mart or staging tables."""
-    status = files.read_note(spark, f"{data_dir}/{MART_STATUS_FILE}")
+    status = files.read_note(spark, f"{data_dir}/{_STATUS_FILE}")
     if status is None:
         return DerivedStar(Staging(spark, data_dir), policy)
-    if status != MART_READY:
+    if status != _READY:
         raise RuntimeError(f"the refresh of the mart in {data_dir} has not finished")
     return StoredStar(spark, data_dir, policy)

@@ -17,7 +17,8 @@ from shipgauge.operators.frames import stack
 from shipgauge.periods import Period, add_months
 from shipgauge.plans.dimensions import days_of
 from shipgauge.plans.measures import TALLIES
-from shipgauge.plans.slicing import CHECKS, ITEMS, ORDERS, RELATED, Slice, attributes_of
+from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY
+from shipgauge.plans.slicing import RELATED, Slice, attributes_of
 from shipgauge.view import View
 
 ROLLING_MONTHS = 3
@@ -76,8 +77,8 @@ def tally(
 
 def _terms_of(data: Slice, table: str, tallies: Sequence[str], by: Sequence[str]) -> DataFrame:
     terms = {name: TALLIES[name].term for name in tallies}
-    if table == CHECKS:
-        rows = data.star.table(CHECKS)
+    if table == QUALITY:
+        rows = data.star.table(QUALITY)
     elif any(TALLIES[name].looks_back for name in tallies):
         rows = _items_and_prior_year(data, by) if table == ITEMS else _orders_and_trail(data, by)
         terms = {n: f"if(is_copy = {TALLIES[n].looks_back}, {t}, NULL)" for n, t in terms.items()}

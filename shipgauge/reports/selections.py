@@ -15,10 +15,11 @@ from shipgauge.operators.frames import stack
 from shipgauge.operators.joins import lookup
 from shipgauge.periods import ALL_DATES, Period
 from shipgauge.plans.evaluate import measure, measure_periods
-from shipgauge.plans.slicing import ITEMS, ORDERS, RELATED, open_slice
+from shipgauge.plans.schemas import ITEMS, ORDERS
+from shipgauge.plans.slicing import RELATED, open_slice
 from shipgauge.reports.overview import HEADLINE_CARDS, executive_summary
 from shipgauge.reports.scorecard import supplier_scorecard
-from shipgauge.view import DEFAULT_VIEW, View
+from shipgauge.view import DEFAULT_VIEW, DIMENSIONS, View
 
 DEFAULT_ROLE_STATE = "SP"
 DIMENSION_FILTERS = {
@@ -44,10 +45,12 @@ def slice_by_dimension(
     ``filters`` maps a dimension to a condition on it; the view's dates are the 'date' filter.
     Fact rows are marked with the filters that they pass, so all slices come from one scan.
     """
+    if unknown := sorted(set(filters) - set(DIMENSIONS)):
+        raise ValueError(f"unknown dimensions {unknown}; choose from {DIMENSIONS}")
     data = open_slice(spark, data_dir, view.during(ALL_DATES))
 
     def marked(fact: str) -> DataFrame:
-        rows = data.fact(fact, []).withColumn("passes_date", falls_in(view.period))
+        rows = data.fact(fact).withColumn("passes_date", falls_in(view.period))
         for dimension, condition in filters.items():
             key, passes = f"{dimension}_id", F.lit(True).alias(f"passes_{dimension}")
             if dimension in RELATED[fact]:
@@ -66,8 +69,6 @@ def slice_by_dimension(
             money(F.sum(F.when(remains, F.col("price_brl")))).alias("revenue_brl"),
         )
 
-    if unknown := set(filters) - set(DIMENSION_FILTERS):
-        raise ValueError(f"unknown dimensions {sorted(unknown)}")
     names = ["date", *filters]
     slices = {"none": [], **{name: [name] for name in names}, "all": names}
     results = F.array(*(remainder(name, applied) for name, applied in slices.items()))

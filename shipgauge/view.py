@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shipgauge.periods import ALL_DATES, Period
 from shipgauge.policy import DEFAULT_POLICY, Policy
@@ -30,6 +29,7 @@ class View:
 
     policy: Policy = DEFAULT_POLICY
     dates: Period | None = None
+    role_state: str | None = None
     filters: tuple[tuple[str, Column | str], ...] = ()
     seller_ids: tuple[str, ...] | None = None
     abc_segment: str | None = None
@@ -61,7 +61,7 @@ class View:
 
     def for_role(self, state: str) -> View:
         """See only the customers of one state. This is a filter, not access control."""
-        return self.where("customer", F.col("state") == state)
+        return replace(self, role_state=state)
 
     def for_suppliers(self, *seller_ids: str) -> View:
         """Pick suppliers by id."""

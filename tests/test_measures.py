@@ -164,6 +164,18 @@ def test_attribute_that_misses_a_table_repeats_its_total(spark, two_regions):
     assert_rows(measure(data, ["orders"], ["abc_segment"]), [("A", 2), ("B", 2), ("C", 2)])
 
 
+@pytest.mark.parametrize("data", ["odd_dir", "odd_mart"])
+@pytest.mark.parametrize("by", [[], ["customer_state"], ["customer_state", "customer_city"]])
+def test_role_is_a_filter_on_the_customer_state(spark, request, data, by):
+    def under(view):
+        seen = open_slice(spark, request.getfixturevalue(data), view)
+        return measure(seen, ["orders", "revenue_py_brl", "rolling_otd"], by).collect()
+
+    named_cities = View().where("customer", "city IS NOT NULL")
+    expected = under(named_cities.where("customer", "state = 'SP'"))
+    assert_rows(under(named_cities.for_role("SP")), expected)
+
+
 def test_seller_filter_narrows_the_field_but_a_pick_does_not(spark, two_regions):
     def standing(view):
         measures = ["revenue_rank", "cumulative_share", "late_share", "cumulative_late_share"]

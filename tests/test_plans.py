@@ -61,6 +61,12 @@ def test_selection_reaches_the_scan_of_the_mart(spark, odd_mart):
     assert "order_id" not in plan
 
 
+def test_roles_and_states_need_no_join_on_the_mart(spark, odd_mart):
+    under_role = final_plan(overview.executive_summary(spark, odd_mart, View().for_role("SP")))
+    assert "Join" not in under_role and "EqualTo(customer_state,SP)" in under_role
+    assert "Join" not in final_plan(delivery.delivery_summary(spark, odd_mart))
+
+
 @pytest.mark.parametrize(
     ("fact", "hot_table", "splits"),
     [
