@@ -81,7 +81,8 @@ def scan_review_csv(spark: SparkSession, source: str) -> DataFrame:
     Reviews carry free text, so they are where a damaged export shows first.
     """
     table = "order_reviews"
-    records = read_csv(spark, locate_tables(spark, source, [table])[table], with_file_name=True)
+    path = locate_tables(spark, source, [table], keep_names=True)[table]
+    records = read_csv(spark, path, with_file_name=True)
     if records is None:
         return literal_table(spark, [], f"file_name string, {text_schema(table)}")
     return records

@@ -11,7 +11,7 @@ from shipgauge.functions.ratios import money
 from shipgauge.operators.census import null_cells
 from shipgauge.operators.frames import stack
 from shipgauge.plans.core import Core
-from shipgauge.plans.facts import item_fact
+from shipgauge.plans.facts import item_fact, with_customer_state
 from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY, STAR_TABLES
 from shipgauge.plans.star import DerivedStar, Star, StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
@@ -37,9 +37,11 @@ def store_mart(staging: Staging, target: str, policy: Policy = DEFAULT_POLICY) -
 
     def store_facts_and_sellers() -> None:
         """Each builds on the stored copy of the one before, so that no join is done twice."""
-        items = Core(staging).order_items
-        mart.replace(ORDERS, source.fact(ORDERS, with_state=True))
-        mart.replace(ITEMS, item_fact(items, mart.fact(ORDERS, with_state=True)))
+        core = Core(staging)
+        # Should a customer file have been delivered twice, it must not multiply the facts.
+        states = core.customers.groupBy("customer_id").agg(F.min("state").alias("state"))
+        mart.replace(ORDERS, with_customer_state(source.fact(ORDERS), states))
+        mart.replace(ITEMS, item_fact(core.order_items, mart.fact(ORDERS, with_state=True)))
         mart.replace("dim_seller", mart.with_segments(source.table("dim_seller")))
 
     others = [partial(store, name) for name in (QUALITY, "dim_customer", "dim_product", "dim_date")]

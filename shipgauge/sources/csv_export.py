@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shipgauge.operators.census import column_named
 from shipgauge.sources import files
+from shipgauge.sources.staging import ALL_TABLES
 from shipgauge.sources.workspace import new_folder
 
 ARCHIVE_TABLE = "csv_files.parquet"
@@ -93,20 +94,25 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
 
 
-def unpack_archive(archive: DataFrame, tables: Sequence[str], folder: str) -> dict[str, str]:
+def unpack_archive(
+    archive: DataFrame, tables: Sequence[str], folder: str, keep_names: bool
+) -> dict[str, str]:
     """Write the archived files of some tables below a folder, unless that was done before.
 
-    The executors write the files, each to ``folder=<table>/file_name=<name>/``. Returns the
-    folder of each table, which is empty if the table has no files.
+    The executors write the files to ``folder=<table>/``. Spark names them itself, so a name can
+    only be kept as a subfolder ``file_name=<name>/``, which is slower to write and to list.
+    Returns the folder of each table; it is empty if the table has no files.
     """
     spark = archive.sparkSession
     if not files.is_complete(spark, folder):
+        layout = ["folder", "file_name"] if keep_names else ["folder"]
         wanted = archive.where(F.col("folder").isin(*tables))
         # Creating a file takes longer than reading its row, so no core should stay idle.
         cores = spark.sparkContext.defaultParallelism
         if len(archive.inputFiles()) < cores:
             wanted = wanted.repartition(cores, "file_name")
-        files.replace(wanted.write.partitionBy("folder", "file_name"), folder, "text")
+        writer = wanted.select(*layout, "csv_text").write.partitionBy(*layout)
+        files.replace(writer.option("maxRecordsPerFile", 1), folder, "text")
     paths = {table: f"{folder}/folder={table}" for table in tables}
     for path in paths.values():
         files.make_folder(spark, path)
@@ -114,21 +120,26 @@ def unpack_archive(archive: DataFrame, tables: Sequence[str], folder: str) -> di
 
 
 def locate_tables(
-    spark: SparkSession, source: str, tables: Sequence[str], unpack_to: str | None = None
+    spark: SparkSession,
+    source: str,
+    tables: Sequence[str],
+    *,
+    keep_names: bool = False,
+    unpack_to: str | None = None,
 ) -> dict[str, str]:
     """The path at which the CSV files of each table are to be found, if it has any.
 
     The source folder holds a file ``<table>.csv`` or a folder ``<table>/`` for each table. An
     export can also come packed as ``csv_files.parquet``, with one whole file per row. It is then
     unpacked first, by default into the shared work folder.
+
+    A folder with none of these is refused, lest a wrong path pass for an empty export.
     """
     names = files.child_names(spark, source)
-    if not names:
-        raise FileNotFoundError(f"there is no export in {source}")
     if ARCHIVE_TABLE in names:
         archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{source}/{ARCHIVE_TABLE}")
-        return unpack_archive(archive, tables, unpack_to or new_folder(spark, "export"))
-    return {
-        table: f"{source}/{table}.csv" if f"{table}.csv" in names else f"{source}/{table}"
-        for table in tables
-    }
+        return unpack_archive(archive, tables, unpack_to or new_folder(spark, "export"), keep_names)
+    found = {name.removesuffix(".csv"): name for name in sorted(names)}
+    if found.keys().isdisjoint(ALL_TABLES):
+        raise FileNotFoundError(f"there is no export in {source}")
+    return {table: f"{source}/{found.get(table, table)}" for table in tables}

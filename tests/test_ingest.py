@@ -115,6 +115,8 @@ def test_unusable_target_fails_before_the_source_is_touched(spark, tmp_path):
     assert (tmp_path / "a file").read_text() == "kept"
 
 
-def test_mistyped_source_is_an_error_and_not_an_empty_export(spark, tmp_path):
+@pytest.mark.parametrize("source", ["no such folder", "."])
+def test_wrong_source_is_an_error_and_not_an_empty_export(spark, tmp_path, source):
+    (tmp_path / "notes.csv").touch()
     with pytest.raises(FileNotFoundError):
-        stage_export(spark, str(tmp_path / "no such source"), str(tmp_path / "staging"))
+        stage_export(spark, str(tmp_path / source), str(tmp_path / "staging"))

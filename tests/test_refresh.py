@@ -12,7 +12,7 @@ from shipgauge.plans.star import StoredStar, open_star
 from shipgauge.sources.staging import STAGING_COLUMNS, STANDARD_TABLES
 from tests.brute_force import archived_records
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
-from tests.marketplace import item, order
+from tests.marketplace import customer, item, order, seller
 
 
 def write_export(folder, **tables) -> str:
@@ -49,6 +49,22 @@ def test_chain_forgets_tables_that_the_export_no_longer_has(spark, tmp_path):
     ]
 
 
+def test_dimensions_delivered_twice_do_not_multiply_the_facts(spark, tmp_path):
+    export = write_export(
+        tmp_path / "export",
+        orders=[order("a")],
+        order_items=[item("a")],
+        customers=[customer("c1"), customer("c1", "RJ")],
+        sellers=[seller("s1")] * 2,
+        products=[("p1", "casa", "1")] * 2,
+        category_translation=[("casa", None)] * 2,
+    )
+    totals = dict(full_refresh_from_csv(spark, export).collect())
+    assert totals["mart.fact_orders rows"] == totals["mart.fact_order_items rows"] == 1
+    unreviewed_orders, product_findings = 1, 2 * 2
+    assert totals["DQ failed rows (sum)"] == unreviewed_orders + product_findings
+
+
 def test_refresh_leaves_no_stale_years(spark, configure, staged, tmp_path):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     refresh_mart(spark, staged(orders=[order("old", "2016-05-01")]), str(tmp_path))
