@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shipgauge.concurrency import map_concurrently
 from shipgauge.operators.census import null_cells
 from shipgauge.operators.frames import literal_table
-from shipgauge.session import map_concurrently
 from shipgauge.sources import files
 from shipgauge.sources.csv_export import locate_tables, read_csv
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging, text_schema

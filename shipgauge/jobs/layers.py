@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipgauge.concurrency import map_concurrently
 from shipgauge.operators.frames import labelled_rows, stack
 from shipgauge.plans.core import CORE_TABLES, Core
 from shipgauge.plans.facts import item_totals
 from shipgauge.plans.star import open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
-from shipgauge.session import map_concurrently
 from shipgauge.sources import files
 from shipgauge.sources.staging import ALL_TABLES, Staging
 

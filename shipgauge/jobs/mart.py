@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipgauge.concurrency import run_concurrently
 from shipgauge.functions.ratios import money
 from shipgauge.operators.census import null_cells
 from shipgauge.operators.frames import stack
@@ -15,7 +16,6 @@ from shipgauge.plans.facts import item_fact, with_customer_state
 from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY, STAR_TABLES
 from shipgauge.plans.star import DerivedStar, Star, StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
-from shipgauge.session import run_concurrently
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.workspace import new_folder

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.operators.census import column_named, count_surplus, count_unmatched, repeated_keys
-from shipgauge.operators.frames import labelled_rows, stack
+from shipgauge.concurrency import map_concurrently
+from shipgauge.operators.census import count_surplus, count_unmatched, repeated_keys
+from shipgauge.operators.frames import column_named, labelled_rows, stack
 from shipgauge.plans.core import clean_orders
-from shipgauge.session import map_concurrently
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging
 
 # The keys that are meant to be unique but that the export does not enforce.

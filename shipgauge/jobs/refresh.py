@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipgauge.concurrency import map_concurrently, run_concurrently
 from shipgauge.jobs.ingest import load_report, stage_export
 from shipgauge.jobs.layers import publish_views
 from shipgauge.jobs.mart import store_mart
@@ -15,7 +16,6 @@ from shipgauge.operators.frames import literal_table, stack
 from shipgauge.plans.star import StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.reports import delivery, detail, overview, quality, scorecard
-from shipgauge.session import map_concurrently, run_concurrently
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.workspace import new_folder

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipgauge.concurrency import map_concurrently
 from shipgauge.operators.joins import lookup
 from shipgauge.plans.slicing import open_slice
 from shipgauge.reports.scorecard import relevant_suppliers
-from shipgauge.session import map_concurrently
 from shipgauge.sources.workspace import materialize
 from shipgauge.view import DEFAULT_VIEW, View
 

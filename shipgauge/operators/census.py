@@ -11,12 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import or_zero
-from shipgauge.operators.frames import stack
-
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots or spaces from a CSV header."""
-    return F.col("`" + name.replace("`", "``") + "`")
+from shipgauge.operators.frames import column_named, stack
 
 
 def null_cells(table: DataFrame) -> Column:

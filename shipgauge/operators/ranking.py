@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import or_zero
@@ -42,41 +42,38 @@ def ladder(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame
     """
     levels = (
         rows.groupBy(*within, or_zero(value).alias("level"))
-        .agg(F.count("*").alias("members"), F.sum(or_zero(value)).alias("total"))
-        .select("*", F.lit(1).alias("levels"), magnitude_band("level").alias("band"))
+        .agg(F.expr("count(*) AS members"), F.expr(f"coalesce(sum({value}), 0) AS total"))
+        .withColumns({"levels": F.lit(1), "band": magnitude_band("level")})
     )
     sums = ("levels", "members", "total")
-    group = Window.partitionBy(*within)
-    bands_above = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    group = f"PARTITION BY {', '.join(within)}" if within else ""
+    bands_above = f"{group} ORDER BY band DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     opening_balances = (
         levels.groupBy(*within, "band")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .select(
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+        .selectExpr(
             *within,
             "band",
-            *(F.sum(name).over(bands_above).alias(name) for name in sums),
-            F.sum("members").over(group).alias("group_members"),
-            F.sum("total").over(group).alias("group_total"),
+            f"sum(members) OVER ({group}) AS group_members",
+            f"sum(total) OVER ({group}) AS group_total",
+            *(f"sum({name}) OVER ({bands_above}) AS {name}" for name in sums),
         )
     )
     # An opening balance has no level and so sorts to the top of its band.
-    so_far = (
-        Window.partitionBy(*within, "band")
-        .orderBy(F.desc_nulls_first("level"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    value_type = rows.schema[value].dataType
+    band = ", ".join([*within, "band"])
+    so_far = f"(PARTITION BY {band} ORDER BY level DESC NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    value_type = rows.schema[value].dataType.simpleString()
     return (
         stack([levels, opening_balances])
-        .select(
+        .selectExpr(
             *within,
             "level",
-            F.sum("levels").over(so_far).alias("rank"),
+            f"sum(levels) OVER {so_far} AS rank",
             "members",
-            F.sum("members").over(so_far).alias("running_members"),
-            F.sum("total").over(so_far).cast(value_type).alias("running_total"),
-            F.first("group_members").over(so_far).alias("group_members"),
-            F.first("group_total").over(so_far).cast(value_type).alias("group_total"),
+            f"sum(members) OVER {so_far} AS running_members",
+            f"cast(sum(total) OVER {so_far} AS {value_type}) AS running_total",
+            f"first(group_members) OVER {so_far} AS group_members",
+            f"cast(first(group_total) OVER {so_far} AS {value_type}) AS group_total",
         )
         .where("level IS NOT NULL")
     )

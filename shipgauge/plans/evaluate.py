@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.operators.frames import literal_table, stack
@@ -14,6 +14,7 @@ from shipgauge.operators.ranking import with_standing
 from shipgauge.periods import Period
 from shipgauge.plans.measures import (
     ALL_LATE_HANDOVERS,
+    ROLLING,
     ROW_COUNTS,
     STANDINGS,
     TALLIES,
@@ -47,18 +48,15 @@ def measure(
     inputs = inputs_of(measures)
     tallies = list(dict.fromkeys(STANDINGS.get(n, n) for n in inputs if n != ALL_LATE_HANDOVERS))
     standings = [name for name in inputs if name in STANDINGS]
-    everyone = None
     if standings and "seller_id" in by:
-        field = data.seen_as(data.view.without_picks())
-        table = materialize(_tally_across(field, tallies, by))
-        everyone = None if data.view.conditions_on("seller") else table
-        peers = [name for name in by if name != "seller_id"]
-        for step, value in enumerate(dict.fromkeys(STANDINGS[name] for name in standings)):
-            table = with_standing(materialize(table) if step else table, value, peers)
-        table = data.picked(table)
+        # Suppliers are ranked in the whole field, and picked only afterwards.
+        field = materialize(_tally_across(data.seen_as(data.view.without_picks()), tallies, by))
+        table = data.picked(_with_standings(field, standings, by))
+        everyone = None if data.view.conditions_on("seller") else field
     else:
-        table = _tally_across(data, tallies, by, every_date)
-        table = table.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in standings))
+        no_standings = [f"bigint(NULL) AS {name}" for name in standings]
+        table = _tally_across(data, tallies, by, every_date).selectExpr("*", *no_standings)
+        everyone = None
     if ALL_LATE_HANDOVERS in inputs:
         table = _with_all_late_handovers(data, table, by, everyone)
     return table.select(*by, *formulas(measures, data.view.policy))
@@ -67,7 +65,7 @@ def measure(
 def measure_with_subtotals(
     data: Slice, measures: Sequence[str], grains: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """The measures at several named grains, from one scan. Not for comparisons among suppliers.
+    """The measures at several named grains, from one scan. Not for ranks or rolling rates.
 
     Column ``grain`` names the grain of a row; attributes outside it are null. A grain without
     attributes is the total, which is present even if nothing is selected.
@@ -80,19 +78,11 @@ def measure_with_subtotals(
 
     # Grouping sets give no total for an empty input, so one row without terms is always there.
     placeholder = literal_table(data.star.spark, [(False,)], "occurs boolean")
-    is_grain = {
-        grain: F.grouping_id() == sum(1 << i for i, a in enumerate(reversed(by)) if a not in own)
-        for grain, own in grains.items()
-    }
     totals = [grain for grain, own in grains.items() if not own]
     return (
         stack([rows.withColumn("occurs", F.lit(True)), placeholder])
         .groupingSets([list(own) for own in grains.values()], *by)
-        .agg(
-            F.coalesce(*(F.when(test, grain) for grain, test in is_grain.items())).alias("grain"),
-            F.max("occurs").alias("occurs"),
-            *aggregates(tallies),
-        )
+        .agg(_grain_name(grains, by), F.max("occurs").alias("occurs"), *aggregates(tallies))
         .where(F.col("occurs") | F.col("grain").isin(totals))
         .select("grain", *group_labels(by), *formulas(measures, data.view.policy))
     )
@@ -104,7 +94,7 @@ def measure_periods(
     """One row of measures per period. The periods replace the date selection and may overlap.
 
     The keys of ``periods`` label the rows, with the schema ``labels``. The facts are scanned once,
-    into daily tallies, so measures that count distinct values are not available here.
+    into daily tallies, so distinct counts, ranks and rolling rates are not available here.
     """
     tallies = _plain_tallies(measures, ["calendar_date"])
     if any(TALLIES[name].distinct for name in tallies):
@@ -137,15 +127,27 @@ def _reaching(by: Sequence[str], table: str) -> tuple[str, ...]:
 
 
 def _plain_tallies(measures: Sequence[str], by: Sequence[str]) -> list[str]:
-    """The inputs of the measures, all of which must be tallies that the attributes reach."""
+    """The inputs of the measures, which must all be tallies that roll up over the attributes."""
     _check_attributes(by)
+
+    def rolls_up(name: str) -> bool:
+        own = TALLIES.get(name)
+        return own is not None and own.window != ROLLING and _reaching(by, own.table) == tuple(by)
+
     for name in measures:
-        tables = [TALLIES[n].table if n in TALLIES else None for n in inputs_of([name])]
-        if any(table is None or _reaching(by, table) != tuple(by) for table in tables):
-            raise ValueError(f"{name} cannot be summed up over {', '.join(by)}")
+        if not all(map(rolls_up, inputs_of([name]))):
+            raise ValueError(f"{name} cannot be rolled up over {', '.join(by)}")
     return inputs_of(measures)
 
 
+def _grain_name(grains: Mapping[str, Sequence[str]], by: Sequence[str]) -> Column:
+    """The name of a row's grouping set, recognised by which attributes are rolled up."""
+    rolled_up = F.array(*(F.grouping(name) == 1 for name in by))
+    patterns = {grain: F.lit([name not in own for name in by]) for grain, own in grains.items()}
+    names = [F.when(rolled_up == pattern, grain) for grain, pattern in patterns.items()]
+    return F.coalesce(*names).alias("grain")
+
+
 def _tally_across(
     data: Slice, tallies: Sequence[str], by: Sequence[str], every_date: bool = False
 ) -> DataFrame:
@@ -160,6 +162,16 @@ def _tally_across(
     return table
 
 
+def _with_standings(field: DataFrame, standings: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Compare the suppliers of a materialized field by each tally that the standings need."""
+    peers = [name for name in by if name != "seller_id"]
+    first, *others = dict.fromkeys(STANDINGS[name] for name in standings)
+    compared = with_standing(field, first, peers)
+    for value in others:
+        compared = with_standing(materialize(compared), value, peers)
+    return compared
+
+
 def _with_all_late_handovers(
     data: Slice, table: DataFrame, by: Sequence[str], everyone: DataFrame | None
 ) -> DataFrame:

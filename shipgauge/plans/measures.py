@@ -19,20 +19,23 @@ from shipgauge.functions.rules import IS_CANCELED
 from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY
 from shipgauge.policy import DEFAULT_POLICY, Policy
 
+PRIOR_YEAR = "prior year"
+ROLLING = "rolling"
+
 
 class Tally(NamedTuple):
     """The sum of a SQL term over the rows of a table.
 
     Attributes:
         distinct: Count the distinct values of the term instead. Such tallies cannot be added up.
-        looks_back: Take the rows of other dates: for items those of one year earlier, for orders
-            those of the three months up to the last selected day.
+        window: Take the rows of other dates than the selected ones. Items offer ``PRIOR_YEAR``,
+            and orders ``ROLLING``: the three months up to the last selected day.
     """
 
     table: str
     term: str
     distinct: bool = False
-    looks_back: bool = False
+    window: str | None = None
 
 
 def _known(column: str, among: str = "true") -> str:
@@ -57,13 +60,13 @@ TALLIES = {
     "reviewed_late": Tally(ORDERS, _known("is_complaint", among=_LATE)),
     "complaints_on_time": Tally(ORDERS, f"if({_ON_TIME}, is_complaint, NULL)"),
     "reviewed_on_time": Tally(ORDERS, _known("is_complaint", among=_ON_TIME)),
-    "rolling_known": Tally(ORDERS, _known("delivery_on_time"), looks_back=True),
-    "rolling_on_time": Tally(ORDERS, "delivery_on_time", looks_back=True),
+    "rolling_known": Tally(ORDERS, _known("delivery_on_time"), window=ROLLING),
+    "rolling_on_time": Tally(ORDERS, "delivery_on_time", window=ROLLING),
     "order_items": Tally(ITEMS, "1"),
     "canceled_items": Tally(ITEMS, IS_CANCELED),
     "revenue": Tally(ITEMS, "price_brl"),
     "priced_items": Tally(ITEMS, _known("price_brl")),
-    "prior_revenue": Tally(ITEMS, "price_brl", looks_back=True),
+    "prior_revenue": Tally(ITEMS, "price_brl", window=PRIOR_YEAR),
     "freight": Tally(ITEMS, "freight_brl"),
     "items_with_freight": Tally(ITEMS, _known("freight_brl")),
     # The struct makes a missing seller id count as one more supplier.

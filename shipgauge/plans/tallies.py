@@ -16,7 +16,7 @@ from shipgauge.functions.dates import DATE_ATTRIBUTES, date_attribute, falls_in
 from shipgauge.operators.frames import stack
 from shipgauge.periods import Period, add_months
 from shipgauge.plans.dimensions import days_of
-from shipgauge.plans.measures import TALLIES
+from shipgauge.plans.measures import PRIOR_YEAR, ROLLING, TALLIES
 from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY
 from shipgauge.plans.slicing import RELATED, Slice, attributes_of
 from shipgauge.view import View
@@ -77,13 +77,18 @@ def tally(
 
 def _terms_of(data: Slice, table: str, tallies: Sequence[str], by: Sequence[str]) -> DataFrame:
     terms = {name: TALLIES[name].term for name in tallies}
+    windows = {TALLIES[name].window for name in tallies}
     if table == QUALITY:
         rows = data.star.table(QUALITY)
-    elif any(TALLIES[name].looks_back for name in tallies):
-        rows = _items_and_prior_year(data, by) if table == ITEMS else _orders_and_trail(data, by)
-        terms = {n: f"if(is_copy = {TALLIES[n].looks_back}, {t}, NULL)" for n, t in terms.items()}
+    elif PRIOR_YEAR in windows:
+        rows = _items_and_prior_year(data, by)
+    elif ROLLING in windows:
+        rows = _orders_and_trail(data, by)
     else:
         rows = data.fact(table, by)
+    if any(windows):
+        # Tallies with a window see only the re-dated copies, and all others only the originals.
+        terms = {n: f"if(is_copy = {bool(TALLIES[n].window)}, {t}, NULL)" for n, t in terms.items()}
     columns = [F.expr(f"{term} AS {name}") for name, term in terms.items()]
     return rows.select(*_group_keys(by, data.view), *columns)
 

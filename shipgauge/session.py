@@ -1,18 +1,11 @@
-"""Creating a Spark session, and running independent jobs on it side by side."""
+"""Creating a Spark session for the library."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # No result depends on these, but speed does: adaptive execution is what splits hot keys.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,8 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MAX_CONCURRENT_JOBS = 8
-
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,20 +30,3 @@ def create_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent jobs at once, so that small ones don't wait for big ones.
-
-    The jobs inherit the caller's job group and scheduler pool. The first failure is raised.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in running]
-
-
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run the same job for all items at once, and return its results in their order."""
-    return run_concurrently(spark, [partial(job, item) for item in items])

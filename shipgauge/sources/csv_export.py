@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shipgauge.operators.census import column_named
+from shipgauge.operators.frames import column_named
 from shipgauge.sources import files
 from shipgauge.sources.staging import ALL_TABLES
 from shipgauge.sources.workspace import new_folder

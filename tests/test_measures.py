@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from shipgauge import ALL_DATES, Period, Policy, Target, View, measure, open_slice
+from shipgauge.plans.evaluate import measure_periods, measure_with_subtotals
 from shipgauge.plans.measures import catalogue
 from shipgauge.plans.slicing import ATTRIBUTES
 from shipgauge.reports import delivery, detail, kpis, overview, scorecard, selections
@@ -288,6 +289,11 @@ def test_mistakes_in_a_request_are_named(spark, odd_mart):
         measure(data, ["orders"], ["colour"])
     with pytest.raises(ValueError, match="quality checks"):
         measure(data, ["orders"], ["check_id", "year"])
+    for name in ("rolling_otd", "abc_class"):
+        with pytest.raises(ValueError, match=f"{name} cannot be rolled up"):
+            measure_with_subtotals(data, [name], {"all": [], "month": ["year_month"]})
+    with pytest.raises(ValueError, match="distinct counts"):
+        measure_periods(data, ["active_suppliers"], {(2017,): Period.of_year(2017)}, "year int")
     with pytest.raises(ValueError, match="unknown dimension"):
         View().where("carrier", "true")
     with pytest.raises(ValueError, match="class_a_share"):
