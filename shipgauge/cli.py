@@ -18,7 +18,6 @@ from shipgauge.periods import ALL_DATES, Period
 from shipgauge.plans.measures import catalogue
 from shipgauge.plans.slicing import ATTRIBUTES
 from shipgauge.session import create_session
-from shipgauge.sources import files
 from shipgauge.view import ABC_SEGMENTS, OTD_SEGMENTS, View
 
 PACKAGES = ("jobs", "reports", "analysis", "streaming", "models")
@@ -52,8 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=sorted(entry_points()), metavar="NAME")
     run.add_argument("folder", help="a CSV export, a staging folder or a mart, as NAME needs")
     run.add_argument("--master", help="for example 'local[*]'; leave out under spark-submit")
+    run.add_argument("--conf", nargs=2, action="append", metavar=("SETTING", "VALUE"))
     run.add_argument("--target", help="where a job keeps its tables")
-    run.add_argument("--output", help="store the result here as Parquet")
+    run.add_argument("--output", help="store the result as Parquet in this new folder")
     run.add_argument("--show", type=int, default=50, help="how many rows to print")
     run.add_argument("--expect", type=Path, help="a JSON file with the expected control totals")
     run.add_argument("--measures", nargs="+", help="for measures_on_request")
@@ -102,7 +102,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
     result = function(spark, args.folder, **options)
     if args.output:
-        result = files.store(result, args.output)
+        result.write.parquet(args.output, mode="errorifexists")
+        result = spark.read.parquet(args.output)
     result.show(args.show, truncate=False)
     has_failures = "result" in result.columns and not result.where("result = 'FAIL'").isEmpty()
     return int(has_failures)
@@ -128,4 +129,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("--quarter needs --year")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shipgauge").setLevel(logging.INFO)
-    return _run(SparkSession.getActiveSession() or create_session(args.master), args)
+    spark = SparkSession.getActiveSession() or create_session(args.master, dict(args.conf or ()))
+    return _run(spark, args)

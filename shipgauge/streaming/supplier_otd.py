@@ -11,8 +11,9 @@ from shipgauge.plans.core import clean_items, clean_orders
 from shipgauge.plans.facts import handovers, with_order_rules
 from shipgauge.plans.running_tallies import RunningTallies
 from shipgauge.policy import DEFAULT_POLICY, Policy
+from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
-from shipgauge.sources.workspace import materialize, new_folder
+from shipgauge.sources.workspace import new_folder
 from shipgauge.streaming.runner import replay, start_batches
 
 MEASURES = (
@@ -42,10 +43,11 @@ def start_supplier_otd(
     table, because a query with state would turn off adaptive execution and its skew handling.
     """
     suppliers = _suppliers(raw_items.sparkSession, target)
-    orders = materialize(
+    orders = files.store(
         with_order_rules(clean_orders(raw_orders))
         .where(falls_in(policy.analysis_period))
-        .select("order_id", "approved_ts", "delivered_carrier_ts")
+        .select("order_id", "approved_ts", "delivered_carrier_ts"),
+        f"{target}/orders_of_period",
     )
 
     def store(items: DataFrame, batch: int) -> None:

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shipgauge.cli import main
 from tests.compare import assert_matches_sql, assert_rows
@@ -41,6 +42,13 @@ def test_exit_status_tells_a_failed_reconciliation(staged, tmp_path, expected_or
     assert main([*command, "--expect", str(expectations)]) == status
 
 
+def test_output_never_replaces_an_existing_folder(odd_dir, tmp_path):
+    (tmp_path / "precious.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["run", "core_orders", odd_dir, "--output", str(tmp_path)])
+    assert (tmp_path / "precious.txt").read_text() == "kept"
+
+
 def test_option_that_does_not_apply_is_refused(odd_dir):
     with pytest.raises(SystemExit, match="core_orders takes no view"):
         main(["run", "core_orders", odd_dir, "--role", "SP"])

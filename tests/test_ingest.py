@@ -10,6 +10,7 @@ import pytest
 from shipgauge.jobs.ingest import load_staging, scan_review_csv, stage_export
 from shipgauge.sources.csv_export import read_csv
 from shipgauge.sources.staging import ALL_TABLES, Staging
+from shipgauge.streaming.order_files import stream_order_files
 from tests.brute_force import archived_records
 from tests.compare import assert_rows
 
@@ -98,6 +99,14 @@ def test_sample_export_is_staged_and_reported(spark, sample_dir, tmp_path):
     assert_rows(report, expected)
 
 
+def test_archive_of_stray_files_has_only_missing_tables(spark, tmp_path):
+    archive = {"file_name": ["a.csv", "b.csv"], "folder": ["notes", "Orders"]}
+    pq.write_table(pa.table({**archive, "csv_text": ["x\n1"] * 2}), tmp_path / "csv_files.parquet")
+    assert {row.status for row in load_staging(spark, str(tmp_path)).collect()} == {"missing"}
+    assert scan_review_csv(spark, str(tmp_path)).isEmpty()
+    assert stream_order_files(spark, str(tmp_path)).isEmpty()
+
+
 def test_geolocation_is_loaded_only_on_request(spark, tmp_path, caplog):
     (tmp_path / "geolocation.csv").write_text("lat\n1\n")
     (tmp_path / "sellers.csv").write_text("seller_id,seller_city\n")
