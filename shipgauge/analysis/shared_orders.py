@@ -1,7 +1,8 @@
 """How far a supplier's on-time rate depends on other suppliers.
 
 An order has one carrier time. If it has several suppliers, the slowest makes all of them late.
-Items without a seller id are left out here, since they link nobody.
+Items without a seller id are left out here, since they link nobody. Suppliers are picked only at
+the end, so that they keep the partners that are not picked.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from shipgauge.view import DEFAULT_VIEW, View
 def _consignments(data: Slice) -> DataFrame:
     """One row per order and seller, with its items and their known and punctual handovers."""
     return materialize(
-        data.items()
+        data.seen_as(data.view.without_picks())
+        .items()
         .where("seller_id IS NOT NULL")
         .groupBy("order_id", "seller_id")
         .agg(
@@ -41,7 +43,8 @@ def shared_handover_exposure(
     spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW
 ) -> DataFrame:
     """For each supplier that shares orders: its punctuality in them and alone, and its partners."""
-    consignments = _consignments(open_slice(spark, data_dir, view))
+    data = open_slice(spark, data_dir, view)
+    consignments = _consignments(data)
     sized = lookup(consignments, materialize(_shared(consignments)), "order_id")
     is_shared = F.col("sellers").isNotNull()
     kinds = {"shared": is_shared, "solo": ~is_shared}
@@ -57,7 +60,7 @@ def shared_handover_exposure(
         "seller_id AS member", "order_id AS group", "sellers AS size"
     )
     partners = count_partners(materialize(memberships)).withColumnRenamed("member", "seller_id")
-    return lookup(suppliers, partners, "seller_id", "inner")
+    return lookup(data.picked(suppliers), partners, "seller_id", "inner")
 
 
 def shared_order_supplier_groups(
@@ -68,7 +71,8 @@ def shared_order_supplier_groups(
     The sellers of an order are linked to the least of them, not to each other. That connects the
     same sellers with one link each.
     """
-    consignments = _consignments(open_slice(spark, data_dir, view))
+    data = open_slice(spark, data_dir, view)
+    consignments = _consignments(data)
     hubs = (
         consignments.groupBy("order_id")
         .agg(F.min("seller_id").alias("hub"), F.count("*").alias("sellers"))
@@ -86,7 +90,7 @@ def shared_order_supplier_groups(
         F.count("*").alias("group_size"),
         ratio(F.sum("on_time"), F.sum("known")).alias("group_otd"),
     )
-    return lookup(suppliers.select("seller_id", "group_id"), groups, "group_id")
+    return lookup(data.picked(suppliers).select("seller_id", "group_id"), groups, "group_id")
 
 
 def late_handover_blame(
@@ -101,7 +105,8 @@ def late_handover_blame(
     """
     if iterations < 1:
         raise ValueError("blame needs at least one iteration")
-    timed = _consignments(open_slice(spark, data_dir, view)).where("known > 0")
+    data = open_slice(spark, data_dir, view)
+    timed = _consignments(data).where("known > 0")
     late = timed.where("on_time < known").select("order_id", "seller_id")
     suppliers = timed.groupBy("seller_id").agg(
         F.count("*").alias("orders"), F.expr("count_if(on_time < known) AS late_orders")
@@ -114,9 +119,8 @@ def late_handover_blame(
         estimates = materialize(_split_blame(contested, estimates))
 
     blame = F.coalesce("blame", F.col("late_orders").cast("double"))
-    return lookup(suppliers, estimates.select("seller_id", "blame"), "seller_id").withColumns(
-        {"blame": blame, "blame_rate": blame / F.col("orders")}
-    )
+    blamed = lookup(data.picked(suppliers), estimates.select("seller_id", "blame"), "seller_id")
+    return blamed.withColumns({"blame": blame, "blame_rate": blame / F.col("orders")})
 
 
 def _split_blame(contested: DataFrame, estimates: DataFrame) -> DataFrame:

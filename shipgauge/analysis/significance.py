@@ -14,8 +14,6 @@ from shipgauge.plans.schemas import ORDERS
 from shipgauge.plans.slicing import open_slice
 from shipgauge.view import DEFAULT_VIEW, View
 
-LATEST_YEAR = DEFAULT_VIEW.in_year(DEFAULT_VIEW.period.end.year)
-
 
 def supplier_otd_confidence(
     spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, confidence: float = 0.95
@@ -50,15 +48,17 @@ def supplier_otd_confidence(
 
 
 def otd_change_attribution(
-    spark: SparkSession, data_dir: str, view: View = LATEST_YEAR
+    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW
 ) -> DataFrame:
     """Each customer state's part in the change of the on-time rate since one year earlier.
 
+    The selected days of the last selected year are compared with the same days of the year before.
     ``rate_effect`` comes from the state being served better or worse, ``mix_effect`` from its
     share of the deliveries having moved. Over all states they add up to the whole change. A state
     seen in only one of the periods has only a mix effect.
     """
-    periods = {"before": view.calendar.shifted(-12), "after": view.calendar}
+    latest_year = view.in_year(view.calendar.end.year).period
+    periods = {"before": latest_year.shifted(-12), "after": latest_year}
     data = open_slice(spark, data_dir, view.during(periods["after"]))
     on_time = F.col("delivery_on_time")
     outcomes = {side: F.when(falls_in(period), on_time) for side, period in periods.items()}

@@ -18,6 +18,7 @@ from shipgauge.periods import ALL_DATES, Period
 from shipgauge.plans.measures import catalogue
 from shipgauge.plans.slicing import ATTRIBUTES
 from shipgauge.session import create_session
+from shipgauge.sources.staging import STANDARD_TABLES
 from shipgauge.view import ABC_SEGMENTS, OTD_SEGMENTS, View
 
 PACKAGES = ("jobs", "reports", "analysis", "streaming", "models")
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="store the result as Parquet in this new folder")
     run.add_argument("--show", type=int, default=50, help="how many rows to print")
     run.add_argument("--expect", type=Path, help="a JSON file with the expected control totals")
+    run.add_argument("--required", nargs="+", choices=STANDARD_TABLES, metavar="TABLE")
     run.add_argument("--measures", nargs="+", help="for measures_on_request")
     run.add_argument("--by", nargs="*", help="for measures_on_request")
 
@@ -90,7 +92,7 @@ def _selected(view: View, args: argparse.Namespace) -> View:
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     function = entry_points()[args.name]
     accepted = inspect.signature(function).parameters
-    options = {name: getattr(args, name) for name in ("target", "measures", "by")}
+    options = {name: getattr(args, name) for name in ("target", "required", "measures", "by")}
     options = {name: value for name, value in options.items() if value is not None}
     if args.expect:
         options["expectations"] = json.loads(args.expect.read_text(), parse_float=Decimal)

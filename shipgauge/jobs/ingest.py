@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,15 +38,19 @@ def stage_export(
     *,
     with_geolocation: bool = False,
     multi_line: bool = True,
+    required: Sequence[str] = (),
 ) -> list[TableLoad]:
     """Replace the staging tables in ``target`` with the export in ``source``.
 
     An unusable target fails before anything is read. A table without files is reported and
-    skipped. Each table takes one pass without a shuffle; its figures are observed on the way.
+    skipped, unless it is ``required``: then nothing is loaded. Each table takes one pass without
+    a shuffle; its figures are observed on the way.
     """
     files.write_note(spark, f"{target}/_SOURCE", source)
     staging = Staging(spark, target)
     paths = locate_tables(spark, source, ALL_TABLES if with_geolocation else STANDARD_TABLES)
+    if lacking := [table for table in required if not any(files.data_files(spark, paths[table]))]:
+        raise FileNotFoundError(f"the export in {source} lacks {', '.join(lacking)}")
 
     def load(table: str) -> TableLoad:
         started = time.monotonic()

@@ -11,8 +11,7 @@ from shipgauge.plans.core import CORE_TABLES, Core
 from shipgauge.plans.facts import item_totals
 from shipgauge.plans.star import open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
-from shipgauge.sources import files
-from shipgauge.sources.staging import ALL_TABLES, Staging
+from shipgauge.sources.staging import Staging
 
 
 def core_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def fact_order_items(
 def publish_views(staging: Staging) -> None:
     """Create or replace the views ``stg_<table>`` and ``core_<table>``. No data moves."""
     spark, core = staging.spark, Core(staging)
-    present = [name for name in ALL_TABLES if files.exists(spark, staging.table(name).path)]
+    present = staging.present_tables()
     for name, table in zip(present, map_concurrently(spark, staging.read_as_loaded, present)):
         table.createOrReplaceTempView(f"stg_{name}")
     for name in CORE_TABLES:

@@ -33,7 +33,9 @@ def store_mart(staging: Staging, target: str, policy: Policy = DEFAULT_POLICY) -
     source, mart = DerivedStar(staging, policy), StoredStar(spark, target, policy)
 
     def store(name: str) -> None:
-        mart.replace(name, source.table(name))
+        # Copies of a dimension row would multiply the facts in every report that joins it.
+        rows = source.table(name)
+        mart.replace(name, rows.distinct() if name in ("dim_customer", "dim_product") else rows)
 
     def store_facts_and_sellers() -> None:
         """Each builds on the stored copy of the one before, so that no join is done twice."""

@@ -11,7 +11,7 @@ from shipgauge.concurrency import map_concurrently
 from shipgauge.operators.census import count_surplus, count_unmatched, repeated_keys
 from shipgauge.operators.frames import column_named, labelled_rows, stack
 from shipgauge.plans.core import clean_orders
-from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging
+from shipgauge.sources.staging import STANDARD_TABLES, Staging
 
 # The keys that are meant to be unique but that the export does not enforce.
 UNENFORCED_KEYS = {"orders": "order_id", "order_reviews": "review_id", "sellers": "seller_id"}
@@ -89,11 +89,12 @@ def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(profile(staging) for profile in profiles)
 
 
-def profile_text_widths(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = ALL_TABLES
-) -> DataFrame:
+def profile_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value of each staged column, in code points, and a width with room to spare."""
     staging = Staging(spark, data_dir)
+    tables = staging.present_tables()
+    if not tables:
+        raise FileNotFoundError(f"there are no staging tables in {data_dir}")
 
     def longest_values(table: str) -> DataFrame:
         rows = staging.read_as_loaded(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,16 +51,20 @@ def full_refresh_from_csv(
     target: str | None = None,
     expectations: Expectations | None = None,
     policy: Policy = DEFAULT_POLICY,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Run the whole chain on an export and return its control totals.
 
     ``target`` receives the folders ``staging``, ``mart`` and ``audit``; the last holds the load
     report, the raw profile and the totals. With ``expectations`` each total is marked PASS or
     FAIL. Every step replaces its output in full, so the result never depends on an earlier run.
+
+    In particular, a table without files counts as empty. Name the tables that must not be missing
+    in ``required``, and an export without them is refused before anything is replaced.
     """
     target = target or new_folder(spark, "warehouse")
     staging = Staging(spark, f"{target}/staging")
-    loads = stage_export(spark, source, staging.folder)
+    loads = stage_export(spark, source, staging.folder, required=required)
     for table in (staging.table(load.table_name) for load in loads if load.status == "missing"):
         files.store(literal_table(spark, [], table.schema), table.path)
 

@@ -107,10 +107,13 @@ def slice_date_range(
     )
 
 
-def slice_segment(
-    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, abc: str = "A", otd: str = "Red"
-) -> DataFrame:
-    """The suppliers of one segment, month by month. Orders stay those of all suppliers."""
+def slice_segment(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
+    """The suppliers of the view's segment, or else the red ones of class A, month by month.
+
+    Orders stay those of all suppliers, since no supplier filter reaches them.
+    """
+    if not (view.abc_segment or view.otd_segment):
+        view = view.in_segment("A", "Red")
     measures = [
         "orders",
         "order_items",
@@ -120,19 +123,23 @@ def slice_segment(
         "supplier_otd",
         "supplier_complaint_rate",
     ]
-    data = open_slice(spark, data_dir, view.in_segment(abc, otd))
-    return measure(data, measures, ["year_month"], every_date=True)
+    return measure(open_slice(spark, data_dir, view), measures, ["year_month"], every_date=True)
+
+
+def _with_role(view: View, state: str | None) -> View:
+    """The view for the given state, or else for its own role, or else for the default one."""
+    return view.for_role(state or view.role_state or DEFAULT_ROLE_STATE)
 
 
 def region_role_overview(
-    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, state: str = DEFAULT_ROLE_STATE
+    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, state: str | None = None
 ) -> DataFrame:
     """The executive summary for the customers of one state, the prior year included."""
-    return executive_summary(spark, data_dir, view.for_role(state))
+    return executive_summary(spark, data_dir, _with_role(view, state))
 
 
 def region_role_scorecard(
-    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, state: str = DEFAULT_ROLE_STATE
+    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, state: str | None = None
 ) -> DataFrame:
     """The scorecard for the customers of one state, ranked and classed by their purchases alone."""
-    return supplier_scorecard(spark, data_dir, view.for_role(state))
+    return supplier_scorecard(spark, data_dir, _with_role(view, state))

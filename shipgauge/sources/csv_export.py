@@ -59,7 +59,7 @@ def _records(scan: DataFrame, with_file_name: bool) -> DataFrame:
     )
 
 
-def _header(spark: SparkSession, path: str) -> list[str] | None:
+def read_header(spark: SparkSession, path: str) -> list[str] | None:
     """The normalised names in the first line of the first file that has one."""
     for file in files.data_files(spark, path):
         not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
@@ -76,7 +76,7 @@ def read_csv(
     Returns None if there is no file. Line breaks in quoted values force one task per file; for
     very large files known to have none, ``multi_line=False`` lets Spark split them.
     """
-    header = _header(spark, path)
+    header = read_header(spark, path)
     if header is None:
         return None
     scan = spark.read.options(**_dialect(multi_line)).csv(path, _all_text(header))
@@ -84,7 +84,10 @@ def read_csv(
 
 
 def read_csv_stream(reader: DataStreamReader, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The records of the files that land in a folder, each with its ``file_name``."""
+    """The records of the files that land in a folder, each with its ``file_name``.
+
+    The columns are taken by position, since a stream needs its schema before any file is there.
+    """
     scan = reader.options(**_dialect(multi_line=True)).csv(folder, _all_text(columns))
     return _records(scan, with_file_name=True)
 

@@ -29,6 +29,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def version_of(spark: SparkSession, path: str) -> str | None:
+    """The size and modification time of a file, or None if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}@{status.getModificationTime()}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

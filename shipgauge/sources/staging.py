@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipgauge.sources import files
+
 # The tables of an export and the columns that the library expects; an export may have more.
 STAGING_COLUMNS = {
     "orders": (
@@ -91,6 +93,9 @@ class Staging:
         """The change feed, whose versions supersede the exported orders."""
         return ParquetTable(self.spark, f"{self.folder}/order_updates.parquet", UPDATES_SCHEMA)
 
+    def present_tables(self) -> list[str]:
+        return [name for name in ALL_TABLES if files.exists(self.spark, self.table(name).path)]
+
     def read(self, name: str) -> DataFrame:
         """The expected columns of a table."""
         return self.table(name).read()

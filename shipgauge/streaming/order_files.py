@@ -7,10 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipgauge.plans.core import ORDER_COLUMNS, clean_orders
 from shipgauge.plans.schemas import ddl
-from shipgauge.sources.csv_export import count_files, locate_tables, read_csv_stream
+from shipgauge.sources.csv_export import (
+    ARCHIVE_TABLE,
+    count_files,
+    locate_tables,
+    read_csv_stream,
+    read_header,
+)
 from shipgauge.sources.staging import STAGING_COLUMNS
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import MAX_FILES_PER_BATCH, file_stream, files_per_batch, start
+from shipgauge.streaming.runner import (
+    MAX_FILES_PER_BATCH,
+    file_stream,
+    files_per_batch,
+    pin_source,
+    start,
+)
 
 
 def start_order_files(
@@ -25,7 +37,10 @@ def start_order_files(
     The checkpoint records the files taken and the sink's log the files written, so output from
     an interrupted batch is never read.
     """
-    records = read_csv_stream(file_stream(spark, batch_size), landing, STAGING_COLUMNS["orders"])
+    columns, header = STAGING_COLUMNS["orders"], read_header(spark, landing)
+    if header and tuple(header[: len(columns)]) != columns:
+        raise ValueError(f"the files in {landing} must start with the columns {columns}")
+    records = read_csv_stream(file_stream(spark, batch_size), landing, columns)
     writer = clean_orders(records, "file_name").writeStream.format("parquet")
     return start(writer.option("path", f"{target}/orders"), target, every)
 
@@ -39,6 +54,7 @@ def read_order_files(spark: SparkSession, target: str) -> DataFrame:
 def stream_order_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Ingest the order files of an export as a stream, and return the stored table."""
     target = target or new_folder(spark, "order-files")
+    pin_source(spark, f"{source}/{ARCHIVE_TABLE}", f"{target}/landing")
     paths = locate_tables(spark, source, ["orders"], keep_names=True, unpack_to=f"{target}/landing")
     landing = paths["orders"]
     batch_size = files_per_batch(count_files(spark, landing))

@@ -25,6 +25,21 @@ def file_stream(spark: SparkSession, batch_size: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=batch_size, maxFileAge="36500d")
 
 
+def pin_source(spark: SparkSession, source: str, landing: str) -> None:
+    """Refuse to resume from a source that was rewritten, judging by one file noted at the start.
+
+    A stream knows its input by file name. It would count a rewritten folder twice and would not
+    notice a replaced file at all.
+    """
+    note = f"{landing}.source"
+    if pinned := files.read_note(spark, note):
+        version, file = pinned.split(" ", 1)
+        if files.version_of(spark, file) != version:
+            raise RuntimeError(f"{source} was rewritten since this stream began; use a new target")
+    elif file := next(files.data_files(spark, source), None):
+        files.write_note(spark, note, f"{files.version_of(spark, file)} {file}")
+
+
 def replay(table: ParquetTable, landing: str) -> DataFrame:
     """A stored table as a stream of several batches.
 
@@ -32,6 +47,7 @@ def replay(table: ParquetTable, landing: str) -> DataFrame:
     cannot be smaller than a file, so a table that is one file is first cut up into ``landing``.
     """
     spark, folder = table.spark, table.path
+    pin_source(spark, table.path, landing)
     if not files.is_folder(spark, folder):
         folder = landing
         if not files.is_complete(spark, landing):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +49,7 @@ def start_supplier_otd(
         with_order_rules(clean_orders(raw_orders))
         .where(falls_in(policy.analysis_period))
         .select("order_id", "approved_ts", "delivered_carrier_ts"),
-        f"{target}/orders_of_period",
+        f"{target}/orders_of_period/{uuid4().hex}",  # a running query may still read an older copy
     )
 
     def store(items: DataFrame, batch: int) -> None:

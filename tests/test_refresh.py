@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from shipgauge import View, measure, open_slice
 from shipgauge.jobs.mart import refresh_mart
+from shipgauge.jobs.profiling import profile_text_widths
 from shipgauge.jobs.reconcile import reconcile_control_totals, reconcile_layers
 from shipgauge.jobs.refresh import full_refresh_from_csv, refresh_report_tables
 from shipgauge.plans.star import StoredStar, open_star
@@ -54,15 +56,28 @@ def test_dimensions_delivered_twice_do_not_multiply_the_facts(spark, tmp_path):
         tmp_path / "export",
         orders=[order("a")],
         order_items=[item("a")],
-        customers=[customer("c1"), customer("c1", "RJ")],
+        customers=[customer("c1"), customer("c1"), customer("c1", "RJ", city="other")],
         sellers=[seller("s1")] * 2,
         products=[("p1", "casa", "1")] * 2,
         category_translation=[("casa", None)] * 2,
     )
-    totals = dict(full_refresh_from_csv(spark, export).collect())
+    totals = dict(full_refresh_from_csv(spark, export, str(tmp_path)).collect())
     assert totals["mart.fact_orders rows"] == totals["mart.fact_order_items rows"] == 1
     unreviewed_orders, product_findings = 1, 2 * 2
     assert totals["DQ failed rows (sum)"] == unreviewed_orders + product_findings
+    in_town = open_slice(spark, f"{tmp_path}/mart", View().where("customer", "city = 'town'"))
+    assert_rows(measure(in_town, ["order_items"], ["category"]), [("unknown", 1)])
+
+
+def test_export_without_a_required_table_replaces_nothing(spark, tmp_path):
+    target = f"{tmp_path}/target"
+    full_refresh_from_csv(spark, write_export(tmp_path / "whole", orders=[order("kept")]), target)
+    partial = write_export(tmp_path / "partial", sellers=[seller("s1")])
+    with pytest.raises(FileNotFoundError, match="lacks orders"):
+        full_refresh_from_csv(spark, partial, target, required=["sellers", "orders"])
+    widths = profile_text_widths(spark, f"{target}/staging").collect()
+    longest = {row[:2]: row.longest for row in widths}
+    assert longest["orders", "order_id"] == len("kept") and longest["sellers", "seller_id"] == 0
 
 
 def test_refresh_leaves_no_stale_years(spark, configure, staged, tmp_path):

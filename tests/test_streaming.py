@@ -82,6 +82,23 @@ def test_backfill_of_a_single_file_takes_several_batches_once(spark, odd_dir, tm
         assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
 
 
+@pytest.mark.parametrize("file", ["", "part.parquet"], ids=["one file", "folder"])
+def test_rewritten_source_is_not_resumed(spark, tmp_path, file):
+    feed = table_path(tmp_path, "updates") / file
+    write_table(feed, "updates", [update(1, "2018-04-01", order("a"))])
+    stream_order_state(spark, str(tmp_path), f"{tmp_path}/target")
+    write_table(feed, "updates", [update(2, "2018-04-02", order("b"))])
+    with pytest.raises(RuntimeError, match="was rewritten"):
+        stream_order_state(spark, str(tmp_path), f"{tmp_path}/target")
+
+
+def test_order_files_with_other_columns_are_refused(spark, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "a.csv").write_text(",".join(reversed(STAGING_COLUMNS["orders"])))
+    with pytest.raises(ValueError, match="must start with the columns"):
+        stream_order_files(spark, str(tmp_path))
+
+
 def test_order_becomes_overdue_by_the_clock_and_leaves_on_delivery(spark, tmp_path, land):
     def overdue_after(*message):
         land("updates", [update(*message)])

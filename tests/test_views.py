@@ -9,7 +9,7 @@ from shipgauge.cli import entry_points
 from tests.compare import assert_rows
 from tests.marketplace import odd_marketplace, write_staging
 
-# Quality scores and supplier segments always describe all data; the others bring their own role.
+# Quality scores and supplier segments always describe all data.
 NOT_RESTRICTED = {
     "dq_by_dimension",
     "dq_report",
@@ -17,8 +17,6 @@ NOT_RESTRICTED = {
     "measures_on_request",
     "validate_measures_all",
     "slice_segment",
-    "region_role_overview",
-    "region_role_scorecard",
 }
 REPORTS = {
     name: run
@@ -49,3 +47,36 @@ def test_rows_outside_the_view_never_matter(spark, odd_mart, only_selected_rows,
     selected = REPORTS[name](spark, odd_mart, view).drop("orders_without_items")
     expected = REPORTS[name](spark, only_selected_rows).drop("orders_without_items")
     assert_rows(selected, expected.collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "supplier_scorecard",
+        "supplier_abc_within_state",
+        "supplier_late_shares",
+        "supplier_quarterly_moves",
+        "approx_abc_classes",
+        "shared_handover_exposure",
+        "shared_order_supplier_groups",
+        "late_handover_blame",
+    ],
+)
+def test_picked_supplier_keeps_its_figures(spark, odd_mart, name):
+    among_all = REPORTS[name](spark, odd_mart).where("seller_id = 's1'").collect()
+    assert among_all
+    assert_rows(REPORTS[name](spark, odd_mart, View().for_suppliers("s1")), among_all)
+
+
+def test_role_segment_and_year_of_a_view_win_over_the_defaults(spark, odd_mart):
+    elsewhere = View().for_role("RJ")
+    summary = REPORTS["executive_summary"](spark, odd_mart, elsewhere).collect()
+    assert_rows(REPORTS["region_role_overview"](spark, odd_mart, elsewhere), summary)
+
+    class_b = View().in_segment(abc="B")
+    by_month, by_supplier = (
+        sum(row.order_items for row in REPORTS[name](spark, odd_mart, class_b).collect())
+        for name in ("slice_segment", "supplier_detail")
+    )
+    assert by_month == by_supplier > 0
+    assert not REPORTS["otd_change_attribution"](spark, odd_mart, View().in_year(2017)).isEmpty()
