@@ -8,6 +8,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipgauge.periods import ALL_DATES, Period
 from shipgauge.plans.measures import catalogue
 from shipgauge.plans.slicing import ATTRIBUTES
+from shipgauge.policy import Policy
 from shipgauge.session import create_session
 from shipgauge.sources.staging import STANDARD_TABLES
 from shipgauge.view import ABC_SEGMENTS, OTD_SEGMENTS, View
@@ -56,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="where a job keeps its tables")
     run.add_argument("--output", help="store the result as Parquet in this new folder")
     run.add_argument("--show", type=int, default=50, help="how many rows to print")
+    run.add_argument("--policy", type=Path, help="a JSON file with other limits and targets")
     run.add_argument("--expect", type=Path, help="a JSON file with the expected control totals")
     run.add_argument("--required", nargs="+", choices=STANDARD_TABLES, metavar="TABLE")
     run.add_argument("--measures", nargs="+", help="for measures_on_request")
@@ -89,20 +92,28 @@ def _selected(view: View, args: argparse.Namespace) -> View:
     return view.in_segment(args.abc, args.otd)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    function = entry_points()[args.name]
+def _options(function: Callable, args: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments for an entry point. An option that it cannot honour is an error."""
     accepted = inspect.signature(function).parameters
     options = {name: getattr(args, name) for name in ("target", "required", "measures", "by")}
     options = {name: value for name, value in options.items() if value is not None}
     if args.expect:
         options["expectations"] = json.loads(args.expect.read_text(), parse_float=Decimal)
-    if any(getattr(args, name) for name in _SELECTIONS):
-        usual_view = accepted["view"].default if "view" in accepted else View()
-        options["view"] = _selected(usual_view, args)
+    if args.policy:
+        options["policy"] = Policy.from_json(args.policy.read_text())
+    if "view" in accepted:
+        view = accepted["view"].default
+        options["view"] = _selected(replace(view, policy=options.pop("policy", view.policy)), args)
+    elif any(getattr(args, name) for name in _SELECTIONS):
+        raise SystemExit(f"{args.name} takes no view")
     if unsupported := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"{args.name} takes no {' or '.join(unsupported)}")
+    return options
+
 
-    result = function(spark, args.folder, **options)
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    function = entry_points()[args.name]
+    result = function(spark, args.folder, **_options(function, args))
     if args.output:
         result.write.parquet(args.output, mode="errorifexists")
         result = spark.read.parquet(args.output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Literal, NamedTuple
@@ -63,8 +64,24 @@ class Policy:
         if any(target.direction not in (">=", "<=") for target in self.targets):
             raise ValueError("the direction of a target must be '>=' or '<='")
 
+    @classmethod
+    def from_json(cls, text: str) -> Policy:
+        """The default policy with some values changed. A period or a target is a list."""
+        readers = {
+            "analysis_period": lambda ends: Period.of(*ends),
+            "calendar": lambda ends: Period.of(*ends),
+            "class_a_share": lambda share: Decimal(str(share)),
+            "class_b_share": lambda share: Decimal(str(share)),
+            "targets": lambda targets: tuple(Target(*target) for target in targets),
+        }
+        given = json.loads(text)
+        return cls(**{key: readers[key](v) if key in readers else v for key, v in given.items()})
+
     def target_of(self, kpi: str) -> float:
-        return {target.kpi: target.target for target in self.targets}[kpi]
+        for target in self.targets:
+            if target.kpi == kpi:
+                return target.target
+        raise ValueError(f"the policy sets no target for {kpi}")
 
 
 DEFAULT_POLICY = Policy()

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from shipgauge.cli import main
 from tests.compare import assert_matches_sql, assert_rows
-from tests.marketplace import item, order
+from tests.marketplace import item, order, review
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -34,6 +34,25 @@ def test_measures_can_be_requested(spark, staged, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(2016, 1), (2018, 1)])
 
 
+def test_policy_file_reaches_reports_and_jobs(spark, staged, tmp_path):
+    policy = {
+        "analysis_period": ["2024-01-01", "2024-12-31"],
+        "complaint_score": 3,
+        "class_a_share": 0.7,
+        "targets": [["complaint_rate", "<=", 0.5]],
+    }
+    (tmp_path / "policy.json").write_text(json.dumps(policy))
+    folder = staged(orders=[order("o", "2024-05-01")], order_reviews=[review("o", "3")])
+
+    def run(name):
+        output = f"{tmp_path}/{name}"
+        main(["run", name, folder, "--policy", f"{tmp_path}/policy.json", "--output", output])
+        return spark.read.parquet(output)
+
+    assert_rows(run("kpi_target_status"), [("complaint_rate", 1.0, "<=", 0.5, False)])
+    assert run("fact_orders").first().is_complaint == 1
+
+
 @pytest.mark.parametrize(("expected_orders", "status"), [(1, 0), (2, 1)])
 def test_exit_status_tells_a_failed_reconciliation(staged, tmp_path, expected_orders, status):
     expectations = tmp_path / "totals.json"
