@@ -57,7 +57,7 @@ def approx_active_counts(
     sketches = monthly_sketches(open_slice(spark, data_dir, view))
     stored = files.store(sketches, f"{target}/monthly_sketches")
     periods = stored.select("*", date_attribute("year_month", "month_start")).selectExpr(
-        "*", "explode(array(year_month, left(year_month, 4), 'all')) AS period"
+        "*", "explode(array_distinct(array(year_month, left(year_month, 4), 'all'))) AS period"
     )
     return combine_sketches(periods, "period")
 

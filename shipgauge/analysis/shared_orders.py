@@ -59,7 +59,7 @@ def shared_handover_exposure(
     memberships = sized.where(is_shared).selectExpr(
         "seller_id AS member", "order_id AS group", "sellers AS size"
     )
-    partners = count_partners(materialize(memberships)).withColumnRenamed("member", "seller_id")
+    partners = count_partners(memberships).withColumnRenamed("member", "seller_id")
     return lookup(data.picked(suppliers), partners, "seller_id", "inner")
 
 

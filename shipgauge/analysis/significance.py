@@ -20,21 +20,24 @@ def supplier_otd_confidence(
 ) -> DataFrame:
     """A Wilson interval around each supplier's on-time rate, and whether its light is settled.
 
-    The items of an order leave together, so the sample size is the supplier's orders and not its
-    items. The light is settled if both ends of the interval earn the same one.
+    The items of an order leave together, so the sample is the supplier's orders. They weigh by
+    their items, which makes Kish's ``effective_orders`` its size. The light is settled if both
+    ends of the interval earn the same one.
     """
     suppliers = (
         open_slice(spark, data_dir, view)
         .items()
         .where("handover_on_time IS NOT NULL")
+        .groupBy("seller_id", "order_id")
+        .agg(F.count("*").alias("items"), F.sum("handover_on_time").alias("on_time"))
         .groupBy("seller_id")
         .agg(
-            F.count_distinct("order_id").alias("timed_orders"),
-            F.avg("handover_on_time").alias("supplier_otd"),
+            F.expr("pow(sum(items), 2) / sum(pow(items, 2)) AS effective_orders"),
+            ratio(F.sum("on_time"), F.sum("items")).alias("supplier_otd"),
         )
     )
     z = NormalDist().inv_cdf((1 + confidence) / 2)
-    size, rate = F.col("timed_orders"), F.col("supplier_otd")
+    size, rate = F.col("effective_orders"), F.col("supplier_otd")
     centre = (size * rate + z**2 / 2) / (size + z**2)
     margin = z * F.sqrt(size * rate * (1 - rate) + z**2 / 4) / (size + z**2)
     low, high = F.greatest(centre - margin, F.lit(0.0)), F.least(centre + margin, F.lit(1.0))

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import or_zero
-from shipgauge.periods import Period, add_months, month_end
+from shipgauge.periods import add_months
 from shipgauge.plans.evaluate import measure
 from shipgauge.plans.slicing import open_slice
 from shipgauge.sources.workspace import materialize
 from shipgauge.view import DEFAULT_VIEW, View
 
-HISTORY = Period.of("2017-01-01", "2018-05-31")
 # How much of its weight a month keeps for each month that it ages.
 CANDIDATE_DECAYS = (0.3, 0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -49,23 +48,19 @@ def _best_decay(history: DataFrame, horizon: int, min_items: int) -> float:
 
 
 def supplier_volume_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    view: View = DEFAULT_VIEW,
-    history: Period = HISTORY,
-    horizon: int = 3,
+    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, horizon: int = 3
 ) -> DataFrame:
-    """The expected items of each relevant supplier in the months after the history.
+    """The expected items of each relevant supplier in the last selected months.
+
+    The months before them are the history. To look ahead, select dates that end in the future.
 
     Monthly volumes are small and noisy, so the forecast is a level without trend: exponential
     smoothing, with one decay for all suppliers that is chosen within the history. The actual
     items, and those of the last month as the naive forecast, are given for evaluation only.
     """
-    if history.end != month_end(history.end.year, history.end.month):
-        raise ValueError("the history must end with a whole month")
+    history, _ = view.calendar.split_last(horizon)
     last_month = history.end.replace(day=1)
-    span = Period(history.start, history.shifted(horizon).end)
-    data = open_slice(spark, data_dir, view.during(span))
+    data = open_slice(spark, data_dir, view.during(view.calendar))
     volumes = materialize(
         measure(data, ["order_items"], ["seller_id", "month_start"])
         .where("seller_id IS NOT NULL")

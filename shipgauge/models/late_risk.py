@@ -27,9 +27,6 @@ from shipgauge.view import DEFAULT_VIEW, View
 
 log = logging.getLogger(__name__)
 
-TRAINING_PERIOD = Period.of("2017-01-01", "2018-04-30")
-SCORING_PERIOD = Period.of("2018-05-01", "2018-08-31")
-
 # A supplier's record starts with this many imagined orders of typical speed.
 PRIOR_ORDERS = 5
 TYPICAL_PROCESSING_DAYS = 3.0
@@ -99,7 +96,7 @@ def _features(orders: DataFrame, consignments: DataFrame, records: DataFrame) ->
     )
 
 
-def train(data: Slice, folder: str, period: Period = TRAINING_PERIOD) -> None:
+def train(data: Slice, folder: str, period: Period) -> None:
     """Fit the model on the orders purchased and delivered in the period, and store it.
 
     An order id that is also purchased after the period is left out, so that no order that is
@@ -137,7 +134,7 @@ def train(data: Slice, folder: str, period: Period = TRAINING_PERIOD) -> None:
     model.write().overwrite().save(f"{folder}/regression")
 
 
-def score(data: Slice, folder: str, period: Period = SCORING_PERIOD) -> DataFrame:
+def score(data: Slice, folder: str, period: Period) -> DataFrame:
     """The ``late_probability`` of each order purchased in the period, by the stored model.
 
     ``is_late`` is the outcome where it is known already. It only serves evaluation.
@@ -170,17 +167,22 @@ def area_under_roc(scores: DataFrame) -> float | None:
 
 
 def late_delivery_risk_model(
-    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    view: View = DEFAULT_VIEW,
+    target: str | None = None,
+    scored_months: int = 4,
 ) -> DataFrame:
-    """Train on the past, then score the following months with the stored model.
+    """Score the orders of the last selected months, with a model of the months before them.
 
     ``target`` receives the ``model``, the ``scores`` and an ``evaluation.json`` with their area
     under the ROC curve, which is logged as well.
     """
     target = target or new_folder(spark, "late-risk")
     data = open_slice(spark, data_dir, view)
-    train(data, f"{target}/model")
-    scores = files.store(score(data, f"{target}/model"), f"{target}/scores")
+    past, recent = view.calendar.split_last(scored_months)
+    train(data, f"{target}/model", past)
+    scores = files.store(score(data, f"{target}/model", recent), f"{target}/scores")
     area = area_under_roc(scores)
     log.info("area under the ROC curve on the scored orders: %s", area)
     files.write_note(spark, f"{target}/evaluation.json", json.dumps({"area_under_roc": area}))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,9 @@ def lookup(
             raise TypeError(f"the join key {key!r} must have the same type on both sides")
 
     renamed = {key: f"_their_{key}" for key in keys}
-    seed = crc32(",".join(table.columns).encode())
+    # Equal tables get equal seeds and can share a shuffle. As text, the seed is not compiled into
+    # the generated code, which therefore stays reusable.
+    seed = f"'{table.semanticHash()}'"
     equals = "<=>" if nulls_match else "="
     conditions = [
         f"xxhash64({', '.join(keys)}, {seed}) = xxhash64({', '.join(renamed.values())}, {seed})",

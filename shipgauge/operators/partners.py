@@ -1,74 +1,69 @@
-"""Counting exactly how many others a member meets in its groups, without pairing up big groups.
+"""Counting exactly how many others a member meets in its groups, without pairing all of them up.
 
-The partners of a member are the union of its groups. That union is counted in three parts:
+The partners of a member are the union of its groups. Two things keep that union cheap:
 
-1. Its largest big group, the *anchor*, counts by its size. It is never listed.
-2. Its other big groups are listed once for a whole *cohort*: all members that belong to exactly
-   the same big groups. A few huge groups make only a few cohorts.
-3. Its small groups are listed for the member, at a fixed number of rows per membership.
+- The member's largest group, its *anchor*, counts by its size and is never listed.
+- The other groups are taken in *tiers* of similar size, largest first. A tier is listed once per
+  *cohort*: all members whose groups agree in this tier and above. So a huge group is listed once
+  for each combination of huge groups, however much its members differ in their smaller ones.
 
-Whatever is listed is checked against the earlier parts, so that nobody counts twice.
+Whoever is listed is checked against the anchor and the higher tiers, so nobody counts twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.operators.frames import stack
+from shipgauge.functions.ratios import or_zero
 from shipgauge.operators.joins import lookup
 from shipgauge.sources.workspace import materialize
 
-SMALL_GROUP_SIZE = 32
+# The groups of a tier differ in size by less than this factor: eight tiers reach 1e12 members.
+TIER_RATIO = 32
 
 
-def _cohorts(big: DataFrame) -> DataFrame:
-    """Each member of a big group with its anchor and cohort.
-
-    A cohort is identified by a 128-bit fingerprint of the groups, so they are never collected.
-    """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
-    return big.groupBy("member").agg(
-        F.max_by("group", F.struct("size", "group")).alias("anchor"),
-        F.max("size").alias("anchor_size"),
-        F.concat_ws(":", F.count("*"), *fingerprint).alias("cohort"),
-    )
+def _cohort(tier: int) -> Column:
+    """A 128-bit fingerprint of a member's groups from a tier up, which spares collecting them."""
+    halves = (f"bit_xor(if(tier >= {tier}, xxhash64({seed}, group), 0))" for seed in (1, 2))
+    return F.expr(f"concat_ws(':', {', '.join(halves)}) AS cohort_{tier}")
 
 
-def _listed(owners: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The distinct ``partner`` values that each owner finds in the groups given for it."""
+def _met_outside_anchor(owners: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each ``partner`` that an owner finds in the groups given for it, but not in its anchor."""
     rosters = memberships.selectExpr("group", "member AS partner")
-    return lookup(rosters, owners, "group", "inner").drop("group").distinct()
-
-
-def _outside_anchor(found: DataFrame, big: DataFrame) -> DataFrame:
-    rosters = big.selectExpr("group AS anchor", "member AS partner")
-    return lookup(found, rosters, ["anchor", "partner"], "left_anti")
+    found = lookup(rosters, owners, "group", "inner").drop("group").distinct()
+    anchors = rosters.withColumnRenamed("group", "anchor")
+    return lookup(found, anchors, ["anchor", "partner"], "left_anti")
 
 
-def count_partners(memberships: DataFrame, small_size: int = SMALL_GROUP_SIZE) -> DataFrame:
+def count_partners(memberships: DataFrame, tier_ratio: int = TIER_RATIO) -> DataFrame:
     """Each ``member`` with its number of ``partners``.
 
     ``memberships`` holds distinct pairs of ``member`` and ``group``, with the group's ``size``.
-    It is read several times, so it should be materialized.
     """
-    small = memberships.where(F.col("size") <= small_size)
-    big = memberships.where(F.col("size") > small_size)
-    met_in_small = _listed(small.select("member", "group"), small)
-    met_in_big = []
-
-    if not big.isEmpty():
-        members = materialize(_cohorts(big))
-        other_groups = lookup(big, members, "member").where("group != anchor")
-        listed = _listed(other_groups.select("cohort", "anchor", "group").distinct(), big)
-        met_by_cohort = materialize(_outside_anchor(listed, big).select("cohort", "partner"))
-        per_cohort = met_by_cohort.groupBy("cohort").agg(F.count("*").alias("beyond_anchor"))
-        met = "anchor_size + coalesce(beyond_anchor, 0) AS met"
-        met_in_big.append(lookup(members, per_cohort, "cohort").selectExpr("member", met))
-
-        met_in_small = _outside_anchor(lookup(met_in_small, members, "member"), big)
-        met_in_small = lookup(met_in_small, met_by_cohort, ["cohort", "partner"], "left_anti")
-
-    # Every member has met itself exactly once.
-    parts = stack([met_in_small.selectExpr("member", "1L AS met"), *met_in_big])
-    return parts.groupBy("member").agg((F.sum("met") - 1).alias("partners"))
+    tiered = materialize(memberships.selectExpr("*", f"floor(log({tier_ratio}, size)) AS tier"))
+    tiers = sorted(tiered.agg(F.collect_set("tier")).first()[0], reverse=True)
+    members = materialize(
+        tiered.groupBy("member").agg(
+            F.max_by("group", F.struct("size", "group")).alias("anchor"),
+            (F.max("size") - 1).alias("partners"),
+            *map(_cohort, tiers),
+        )
+    )
+    other_groups = lookup(tiered, members, "member").where("group != anchor")
+
+    counted, met_above = members, {}
+    for tier in tiers:
+        cohort = f"cohort_{tier}"
+        owners = other_groups.where(f"tier = {tier}").select(*met_above, cohort, "anchor", "group")
+        met = _met_outside_anchor(owners.distinct(), tiered)
+        for higher_cohort, known in met_above.items():
+            met = lookup(met, known, [higher_cohort, "partner"], "left_anti")
+        met_above[cohort] = materialize(met.select(cohort, "partner"))
+        counted = (
+            lookup(counted, met_above[cohort].groupBy(cohort).count(), cohort)
+            .withColumn("partners", F.col("partners") + or_zero("count"))
+            .drop("count")
+        )
+    return counted.select("member", "partners")

@@ -58,6 +58,13 @@ class Period:
     def intersect(self, other: Period) -> Period:
         return Period(max(self.start, other.start), min(self.end, other.end))
 
+    def split_last(self, months: int) -> tuple[Period, Period]:
+        """The days before the period's last calendar months, and the days within them."""
+        cut = add_months(self.end.replace(day=1), 1 - months)
+        if cut <= self.start:
+            raise ValueError(f"select more than {months} months, to have some to learn from")
+        return Period(self.start, cut - timedelta(days=1)), Period(cut, self.end)
+
     def everything_after(self) -> Period:
         return Period(self.end + timedelta(days=1), date.max)
 

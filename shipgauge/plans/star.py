@@ -99,6 +99,10 @@ class DerivedStar(Star):
         return orders if name == ORDERS else item_fact(self._core.order_items, orders)
 
     def labelled_sellers(self) -> DataFrame:
+        return self._labelled_sellers
+
+    @cached_property
+    def _labelled_sellers(self) -> DataFrame:
         return self.with_segments(self.table("dim_seller"))
 
     @cached_property

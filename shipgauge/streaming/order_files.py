@@ -16,13 +16,7 @@ from shipgauge.sources.csv_export import (
 )
 from shipgauge.sources.staging import STAGING_COLUMNS
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import (
-    MAX_FILES_PER_BATCH,
-    file_stream,
-    files_per_batch,
-    pin_source,
-    start,
-)
+from shipgauge.streaming.runner import file_stream, files_per_batch, pin_source, start
 
 
 def start_order_files(
@@ -30,7 +24,7 @@ def start_order_files(
     landing: str,
     target: str,
     every: str | None = None,
-    batch_size: int = MAX_FILES_PER_BATCH,
+    batch_size: int = 2000,
 ) -> StreamingQuery:
     """Ingest each file in the landing folder exactly once, ``batch_size`` files at a time.
 

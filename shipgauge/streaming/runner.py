@@ -11,13 +11,15 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from shipgauge.sources import files
 from shipgauge.sources.staging import ParquetTable
 
-MIN_BACKFILL_BATCHES = 3
-MAX_FILES_PER_BATCH = 2000
+BACKFILL_BATCHES = 3
 
 
 def files_per_batch(file_count: int) -> int:
-    """A batch size that makes a backlog resumable in several steps, none of them huge."""
-    return max(1, min(MAX_FILES_PER_BATCH, ceil(file_count / MIN_BACKFILL_BATCHES)))
+    """A batch size that makes a backlog resumable in a few steps.
+
+    Their number is fixed, because some streams scan a table of the backlog's size in each batch.
+    """
+    return max(1, ceil(file_count / BACKFILL_BATCHES))
 
 
 def file_stream(spark: SparkSession, batch_size: int) -> DataStreamReader:
@@ -52,7 +54,7 @@ def replay(table: ParquetTable, landing: str) -> DataFrame:
         folder = landing
         if not files.is_complete(spark, landing):
             rows = table.read()
-            piece = max(1, ceil(rows.count() / MIN_BACKFILL_BATCHES))
+            piece = max(1, ceil(rows.count() / BACKFILL_BATCHES))
             files.replace(rows.write.option("maxRecordsPerFile", piece), landing)
     backlog = len(ParquetTable(spark, folder, table.schema).read().inputFiles())
     return file_stream(spark, files_per_batch(backlog)).schema(table.schema).parquet(folder)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from shipgauge import ALL_DATES, View
 from shipgauge.analysis import estimates, shared_orders, significance
 from tests.brute_force import least_connected
 from tests.compare import assert_rows, sql_rows
@@ -83,6 +84,12 @@ def test_stored_sketches_answer_other_periods(spark, staged, tmp_path):
     assert_rows(first_quarter, [(6, 3, 2, 0)])
 
 
+def test_undated_items_are_counted_once(spark, staged):
+    folder = staged(orders=[order("o", None)], order_items=[item("o")])
+    counts = estimates.approx_active_counts(spark, folder, View(dates=ALL_DATES))
+    assert_rows(counts.select("period", "order_items"), [(None, 1), ("all", 1)])
+
+
 def test_hot_spots_among_more_prefixes_than_counters(spark, staged):
     prefixes = ["early"] * 40 + [f"{n:05d}" for n in range(1881)] + ["last"] * 40 + ["near"] * 39
     folder = staged(

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from shipgauge import open_slice
+from shipgauge import Period, open_slice
 from shipgauge.models import late_risk
 from shipgauge.models.clusters import TRAITS, supplier_clusters
 from shipgauge.models.complaint_odds import complaint_driver_model
@@ -27,7 +27,8 @@ def test_late_risk_separates_held_out_orders(spark, sample_dir, tmp_path):
     assert area >= 0.65
     reported = json.loads((tmp_path / "evaluation.json").read_text())["area_under_roc"]
     assert reported == pytest.approx(area, abs=0.005)
-    assert_rows(late_risk.score(open_slice(spark, sample_dir), f"{tmp_path}/model"), rows)
+    summer = Period.of("2018-05-01", "2018-08-31")
+    assert_rows(late_risk.score(open_slice(spark, sample_dir), f"{tmp_path}/model", summer), rows)
 
 
 def test_late_risk_ignores_what_happens_after_purchase(spark, odd_dir, staged):

@@ -8,13 +8,12 @@ from decimal import Decimal
 import pytest
 
 from shipgauge.operators.components import connected_components
-from shipgauge.operators.frames import literal_table
+from shipgauge.operators.frames import literal_table, stack
 from shipgauge.operators.joins import lookup
 from shipgauge.operators.overlap import peak_overlap
 from shipgauge.operators.partners import count_partners
 from shipgauge.operators.ranking import with_standing
 from shipgauge.operators.versions import superseding
-from shipgauge.sources.workspace import materialize
 from tests.brute_force import least_connected
 from tests.compare import assert_rows
 
@@ -83,8 +82,8 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark):
     assert_rows(connected_components(table, "a", "b"), expected)
 
 
-@pytest.mark.parametrize("small_size", [1, 5, 1000])
-def test_partners_are_exact_wherever_big_groups_begin(spark, small_size):
+@pytest.mark.parametrize("tier_ratio", [2, 5, 1000])
+def test_partners_are_exact_with_any_number_of_tiers(spark, tier_ratio):
     draw = random.Random(4)
     groups = [set(range(60)), set(range(40, 100)), set(range(40, 100)), {200, 201}]
     groups += [set(draw.sample(range(150), draw.choice([2, 2, 3, 5, 6, 12]))) for _ in range(80)]
@@ -93,9 +92,23 @@ def test_partners_are_exact_wherever_big_groups_begin(spark, small_size):
         for member in group:
             met[member] |= group
     rows = [(member, n, len(group)) for n, group in enumerate(groups) for member in group]
-    memberships = materialize(literal_table(spark, rows, "member int, group int, size bigint"))
+    memberships = literal_table(spark, rows, "member int, group int, size bigint")
     expected = [(member, len(others) - 1) for member, others in met.items()]
-    assert_rows(count_partners(memberships, small_size), expected)
+    assert_rows(count_partners(memberships, tier_ratio), expected)
+
+
+def test_partners_in_two_huge_groups_are_not_paired_up(spark):
+    """Ten billion pairs in each, and forty-member groups that split them into many kinds."""
+    numbers = spark.range(150_000).toDF("member")
+    memberships = stack(
+        [
+            numbers.where("member < 100000").selectExpr("*", "-1L AS group", "100000L AS size"),
+            numbers.where("member >= 50000").selectExpr("*", "-2L AS group", "100000L AS size"),
+            numbers.selectExpr("*", "member div 40 AS group", "40L AS size"),
+        ]
+    )
+    per_count = count_partners(memberships).groupBy("partners").count()
+    assert_rows(per_count, [(99_999, 100_000), (149_999, 50_000)])
 
 
 def test_only_a_newer_version_supersedes(spark):

@@ -29,3 +29,11 @@ def test_year_narrows_the_selection_but_a_range_replaces_it():
     assert View().in_year(2016).period.days == 0
     assert View().during(Period.of_year(2016)).period.days == 366
     assert View().during(ALL_DATES).in_year(2016, quarter=4).period.days == 92
+
+
+def test_last_months_are_split_off_for_evaluation():
+    past, recent = View().period.split_last(4)
+    assert past == Period.of("2017-01-01", "2018-04-30")
+    assert recent == Period.of("2018-05-01", "2018-08-31")
+    with pytest.raises(ValueError, match="more than 3 months"):
+        Period.of_year(2018, quarter=1).split_last(3)

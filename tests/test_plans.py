@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shipgauge import View
 from shipgauge.cli import entry_points
 from shipgauge.jobs.layers import fact_order_items, fact_orders
+from shipgauge.operators.joins import lookup
 from shipgauge.reports import delivery, detail, overview
 from shipgauge.sources.staging import STAGING_COLUMNS, Staging
 from shipgauge.sources.workspace import materialize, shared_folder
@@ -67,6 +68,28 @@ def test_roles_and_states_need_no_join_on_the_mart(spark, odd_mart):
     assert "Join" not in final_plan(delivery.delivery_summary(spark, odd_mart))
 
 
+@pytest.fixture
+def cluster_limits(configure):
+    """The size limits of a cluster, scaled down to the tests' tables."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "128",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+
+
+@pytest.mark.usefixtures("cluster_limits")
+def test_consecutive_filters_on_a_hot_key_are_both_split(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    for step in (1, 2):
+        rows = lookup(rows, spark.range(0, 60_000, step).distinct(), "id", "left_semi")
+    assert final_plan(rows.agg(F.count("*"))).count("skew=true") == 2
+
+
+@pytest.mark.usefixtures("cluster_limits")
 @pytest.mark.parametrize(
     ("fact", "hot_table", "splits"),
     [
@@ -75,7 +98,7 @@ def test_roles_and_states_need_no_join_on_the_mart(spark, odd_mart):
         (fact_order_items, "order_items", 1),
     ],
 )
-def test_every_join_on_a_hot_order_is_split(spark, configure, tmp_path, fact, hot_table, splits):
+def test_every_join_on_a_hot_order_is_split(spark, tmp_path, fact, hot_table, splits):
     rows = 60_000
     templates = {"orders": order(""), "order_items": item(""), "order_reviews": review("", "5")}
     for table, template in templates.items():
@@ -85,15 +108,6 @@ def test_every_join_on_a_hot_order_is_split(spark, configure, tmp_path, fact, ho
         made = spark.range(rows, numPartitions=8).withColumns(values)
         made.write.parquet(Staging(spark, str(tmp_path)).table(table).path)
 
-    # The limits of a cluster, scaled down to these tables.
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "128",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        }
-    )
     all_columns = F.sum(F.hash("*")).alias("checksum")
     per_order = fact(spark, str(tmp_path)).groupBy("order_id")
     total = per_order.agg(F.count("*").alias("n"), all_columns).agg(F.sum("n"), F.max("checksum"))
