@@ -14,7 +14,7 @@ WITH suppliers AS (
     FROM suppliers
 )
 SELECT seller_id, n AS effective_orders, p AS supplier_otd,
-       ends[1] AS otd_low, ends[2] AS otd_high,
+       greatest(ends[1], 0) AS otd_low, least(ends[2], 1) AS otd_high,
        3 - (p >= 0.90)::int - (p >= 0.95)::int AS otd_status,
        otd_high < 0.90 OR otd_low >= 0.95 OR (otd_low >= 0.90 AND otd_high < 0.95) AS is_settled
 FROM intervals
