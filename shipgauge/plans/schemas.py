@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 ORDERS = "fact_orders"
 ITEMS = "fact_order_items"
 QUALITY = "dq_checks"
@@ -96,8 +94,3 @@ SUPPORTING_COLUMNS = ("approved_ts", "delivered_carrier_ts", "zip_prefix", *STOR
 
 def columns_of(table: str) -> list[str]:
     return list(STAR_TABLES[table])
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Names and types as a schema text for Spark's readers."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

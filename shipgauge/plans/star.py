@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.dates import falls_in
+from shipgauge.operators.frames import ddl
 from shipgauge.periods import ALL_DATES, Period
 from shipgauge.plans import schemas
 from shipgauge.plans.checks import run_checks
@@ -155,7 +156,7 @@ class StoredStar(Star):
 
     def _read(self, name: str) -> DataFrame:
         columns = schemas.STAR_TABLES[name] | (schemas.STORED_WITH_FACTS if name in FACTS else {})
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}")
 
 
 def open_star(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Star:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.operators.frames import literal_table
+from shipgauge.operators.frames import ddl, literal_table
 from shipgauge.operators.joins import lookup
 from shipgauge.operators.versions import latest
 from shipgauge.sources import files
@@ -79,7 +79,7 @@ class UpsertTable:
     def _scan(
         self, names: list[str], columns: Mapping[str, str], matching: DataFrame | None
     ) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        schema = ddl(columns)
         if not names:
             return literal_table(self.spark, [], schema).limit(0)
         rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{n}" for n in names))

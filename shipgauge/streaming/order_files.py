@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shipgauge.operators.frames import ddl
 from shipgauge.plans.core import ORDER_COLUMNS, clean_orders
-from shipgauge.plans.schemas import ddl
 from shipgauge.sources.csv_export import (
     ARCHIVE_TABLE,
     count_files,
