@@ -1,3 +1,4 @@
+-- The overrides are the English names of the two categories that the translation table lacks.
 WITH overrides(product_category_name, fallback) AS (VALUES
     ('pc_gamer', 'pc_gamer'),
     ('portateis_cozinha_e_preparadores_de_alimentos', 'portable_kitchen_and_food_preparers')

@@ -1,3 +1,4 @@
+-- Each row names a control total, its signed-off value and how it is measured.
 -- uses: fact_orders, fact_order_items, dq_report, validate_measures_all
 WITH totals(test_name, expected, actual) AS (VALUES
     ('stg.orders rows', 99441, (SELECT count(*) FROM raw_orders)),

@@ -1,3 +1,4 @@
+-- The list gives the number, quality dimension, table and wording of each check.
 -- uses: dq_order_findings, dq_item_findings, dq_product_findings
 WITH checks(check_id, dimension, table_name, check_name) AS (VALUES
     (1, 'Completeness', 'orders', 'Delivered order without delivery date'),

@@ -1,3 +1,4 @@
+-- Each row names a measure, how it is taken and the default target for it.
 -- uses: period_orders, period_items, dq_by_dimension
 SELECT kpi, kpi_value, direction, goal::double AS target,
        if(direction = '>=', kpi_value >= target, kpi_value <= target) AS met

@@ -38,7 +38,12 @@ def _file_name() -> Column:
 
 
 def _dialect(multi_line: bool) -> dict[str, str | bool]:
-    options = {"header": True, "escape": '"', "recursiveFileLookup": True}
+    options = {
+        "header": True,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',  # the default swallows NUL characters near a quote
+        "recursiveFileLookup": True,
+    }
     # Left to detect the line end, Spark would rewrite CRLF inside quoted values.
     return {**options, "multiLine": True, "lineSep": "\n"} if multi_line else options
 

@@ -16,17 +16,19 @@ from tests.compare import assert_rows
 
 # Made-up fragments that tend to trip CSV readers.
 FRAGMENTS = ["a", " ", ",", '"', "\n", "\r\n", "\n\n", "\\", "#", "é", "😀", "\t", "NA", "007"]
+FRAGMENTS += ["null", "'", "\rx", "\x00", "\x85", "\u2028", "\ufeff", "e\u0301"]
 
 
 def random_file(draw: random.Random) -> tuple[str, list[tuple]]:
     """A well-formed file in a random dialect, and the records that it holds."""
     quote_all = draw.random() < 0.4
 
+    def field(value: str) -> str:
+        needs_quotes = quote_all or set(value) & set(',"\r\n')
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
     def line(values) -> str:
-        return ",".join(
-            '"' + value.replace('"', '""') + '"' if quote_all or set(value) & set(',"\n') else value
-            for value in values
-        )
+        return ",".join(map(field, values))
 
     def breaks(*counts: int) -> str:
         return draw.choice(["\n", "\r\n"]) * draw.choice(counts)
