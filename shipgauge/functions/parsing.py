@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _FRACTION = r"\.\d+"
+_LAST_SECOND = "9999-12-31 23:59:59"  # a common stand-in for "never"; no later time exists
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 
@@ -30,12 +31,14 @@ def parse_time(column: str) -> Column:
 
     Fractions are rare and rounding doubles the cost, so they get a branch of their own.
     """
+    from_half = f"substring_index({column}, '.', -1) >= '5'"
+    carries = f"{from_half} AND NOT contains({column}, '{_LAST_SECOND}')"
     return F.expr(f"""
         CASE WHEN {_looks_like(column, f"{_DATE}(?: {_TIME})?")}
              THEN try_cast({column} AS timestamp_ntz)
              WHEN {_looks_like(column, f"{_DATE} {_TIME}{_FRACTION}")}
              THEN try_cast(substring_index({column}, '.', 1) AS timestamp_ntz)
-                  + INTERVAL 1 SECOND * int(substring_index({column}, '.', -1) >= '5')
+                  + INTERVAL 1 SECOND * int({carries})
         END""")
 
 

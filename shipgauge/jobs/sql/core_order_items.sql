@@ -11,6 +11,7 @@ SELECT order_id,
        product_id, seller_id,
        CASE
            WHEN t LIKE '0000%' THEN NULL
+           WHEN regexp_full_match(t, '9999-12-31 23:59:59\.\d+') THEN t[:19]::timestamp
            WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?')
            THEN try_cast(t[:19] AS timestamp) + to_seconds(regexp_matches(t, '\.[5-9]')::int)
        END AS shipping_limit_ts,

@@ -148,6 +148,10 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         orders.append(order(key, str(crowded_day)))
         items += [make.item(key, crowded_day, f"t{n}") for n in sellers] * 4
     items += [item("crowded", "refunder", "-500"), item("crowded", "unpriced", None, limit=None)]
+    first, last = "0001-01-01", "9999-12-31 23:59:59.999"
+    orders += [order("first", first, delivered=last), order("last", last, promised=first)]
+    orders.append(order("endless", approved=first, carrier=last, delivered=last, promised=last))
+    items += [item("first", "s2"), item("last", "s2"), item("endless", "s2", limit=last)]
 
     scores = ["1", "2", "3", "4", "5", "5", "5", None, "x", "4.5", "0", "100", "05"]
     reviews = [

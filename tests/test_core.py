@@ -24,7 +24,7 @@ PARSED = {
         "2017-10-15 00:30:00": datetime(2017, 10, 15, 0, 30),  # skipped in the session's zone
         "0001-01-01": datetime(1, 1, 1),
         "1582-10-10 12:00:00": datetime(1582, 10, 10, 12),
-        "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
+        "9999-12-31 23:59:59.999": datetime(9999, 12, 31, 23, 59, 59),
         **dict.fromkeys(["0000-01-01", "2018-02-30", "2018-03", "2018-3-1", "2018-03-01T10:00:00"]),
         **dict.fromkeys(["2018-03-01 24:00:00", "2018-03-01 10:00:60", "2018-03-01 10:00"]),
         **dict.fromkeys(["2018-03-01 10:00:00.", "2018-03-01\n", "\t2018-03-01", "now", "", None]),
