@@ -20,6 +20,12 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Less fixed cost for each of the thousands of tiny queries.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # Skew is measured in bytes, and the tests' identical rows would compress to nothing.
         "spark.shuffle.compress": "false",
         # A zone whose clocks skip midnight, since no result may depend on the zone.
