@@ -14,7 +14,7 @@ from shipgauge.concurrency import map_concurrently
 from shipgauge.operators.census import null_cells
 from shipgauge.operators.frames import literal_table
 from shipgauge.sources import files
-from shipgauge.sources.csv_export import locate_tables, read_csv
+from shipgauge.sources.csv_export import locate_tables, read_csv, read_header
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging, text_schema
 from shipgauge.sources.workspace import new_folder
 
@@ -49,7 +49,7 @@ def stage_export(
     files.write_note(spark, f"{target}/_SOURCE", source)
     staging = Staging(spark, target)
     paths = locate_tables(spark, source, ALL_TABLES if with_geolocation else STANDARD_TABLES)
-    if lacking := [table for table in required if not any(files.data_files(spark, paths[table]))]:
+    if lacking := [table for table in required if read_header(spark, paths[table]) is None]:
         raise FileNotFoundError(f"the export in {source} lacks {', '.join(lacking)}")
 
     def load(table: str) -> TableLoad:
@@ -75,7 +75,10 @@ def load_report(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Stage a whole export, geolocation included, and report what was loaded or missing."""
+    """Stage a whole export and report what was loaded or missing.
+
+    This is ``stage_export`` with its geolocation switch, otherwise off, turned on.
+    """
     target = target or new_folder(spark, "staging")
     return load_report(spark, stage_export(spark, source, target, with_geolocation=True))
 

@@ -67,12 +67,17 @@ class Policy:
     @classmethod
     def from_json(cls, text: str) -> Policy:
         """The default policy with some values changed. A period or a target is a list."""
+
+        def with_targets(changed: list[list]) -> tuple[Target, ...]:
+            by_kpi = {target[0]: Target(*target) for target in (*cls.targets, *changed)}
+            return tuple(by_kpi.values())
+
         readers = {
             "analysis_period": lambda ends: Period.of(*ends),
             "calendar": lambda ends: Period.of(*ends),
             "class_a_share": lambda share: Decimal(str(share)),
             "class_b_share": lambda share: Decimal(str(share)),
-            "targets": lambda targets: tuple(Target(*target) for target in targets),
+            "targets": with_targets,
         }
         given = json.loads(text)
         return cls(**{key: readers[key](v) if key in readers else v for key, v in given.items()})

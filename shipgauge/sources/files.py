@@ -30,11 +30,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def version_of(spark: SparkSession, path: str) -> str | None:
-    """The size and modification time of a file, or None if it does not exist."""
+    """The size and modification time of a file, or the size of a folder; None if it is gone."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
     status = file_system.getFileStatus(location)
+    if status.isDirectory():
+        return str(file_system.getContentSummary(location).getLength())
     return f"{status.getLen()}@{status.getModificationTime()}"
 
 

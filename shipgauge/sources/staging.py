@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipgauge.sources import files
 
@@ -97,8 +98,17 @@ class Staging:
         return [name for name in ALL_TABLES if files.exists(self.spark, self.table(name).path)]
 
     def read(self, name: str) -> DataFrame:
-        """The expected columns of a table."""
-        return self.table(name).read()
+        """The expected columns of a table.
+
+        A missing table fails only the queries that really scan it. The facts are defined over
+        three tables, but most reports use fewer.
+        """
+        table = self.table(name)
+        if files.exists(self.spark, table.path):
+            return table.read()
+        fails = F.isnull(F.raise_error(f"the staging table {table.path} does not exist"))
+        columns = [f"string(id) AS {column}" for column in STAGING_COLUMNS[name]]
+        return self.spark.range(0, 1, numPartitions=1).where(fails).selectExpr(*columns)
 
     def read_as_loaded(self, name: str) -> DataFrame:
         """A table with all the columns that its export had."""

@@ -48,7 +48,7 @@ def read_order_files(spark: SparkSession, target: str) -> DataFrame:
 def stream_order_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Ingest the order files of an export as a stream, and return the stored table."""
     target = target or new_folder(spark, "order-files")
-    pin_source(spark, f"{source}/{ARCHIVE_TABLE}", f"{target}/landing")
+    pin_source(spark, f"{source}/{ARCHIVE_TABLE}", f"{target}/landing", may_grow=False)
     paths = locate_tables(spark, source, ["orders"], keep_names=True, unpack_to=f"{target}/landing")
     landing = paths["orders"]
     batch_size = files_per_batch(count_files(spark, landing))

@@ -27,29 +27,30 @@ def file_stream(spark: SparkSession, batch_size: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=batch_size, maxFileAge="36500d")
 
 
-def pin_source(spark: SparkSession, source: str, landing: str) -> None:
-    """Refuse to resume from a source that was rewritten, judging by one file noted at the start.
+def pin_source(spark: SparkSession, source: str, landing: str, *, may_grow: bool) -> None:
+    """Refuse to resume from a source that was rewritten.
 
     A stream knows its input by file name. It would count a rewritten folder twice and would not
-    notice a replaced file at all.
+    notice a replaced file at all. A source that may grow is judged by one of its first files.
     """
     note = f"{landing}.source"
     if pinned := files.read_note(spark, note):
         version, file = pinned.split(" ", 1)
         if files.version_of(spark, file) != version:
             raise RuntimeError(f"{source} was rewritten since this stream began; use a new target")
-    elif file := next(files.data_files(spark, source), None):
+    elif first_file := next(files.data_files(spark, source), None):
+        file = first_file if may_grow else source
         files.write_note(spark, note, f"{files.version_of(spark, file)} {file}")
 
 
 def replay(table: ParquetTable, landing: str) -> DataFrame:
-    """A stored table as a stream of several batches.
+    """A stored table as a stream, in batches of whole files.
 
-    A folder of files is streamed in place, so a later run picks up the files added since. A batch
-    cannot be smaller than a file, so a table that is one file is first cut up into ``landing``.
+    A folder is streamed in place, so a later run picks up the files added since. A table that is
+    a single file is first cut up into ``landing``, so that its backfill can be resumed too.
     """
     spark, folder = table.spark, table.path
-    pin_source(spark, table.path, landing)
+    pin_source(spark, table.path, landing, may_grow=True)
     if not files.is_folder(spark, folder):
         folder = landing
         if not files.is_complete(spark, landing):

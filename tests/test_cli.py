@@ -49,7 +49,8 @@ def test_policy_file_reaches_reports_and_jobs(spark, staged, tmp_path):
         main(["run", name, folder, "--policy", f"{tmp_path}/policy.json", "--output", output])
         return spark.read.parquet(output)
 
-    assert_rows(run("kpi_target_status"), [("complaint_rate", 1.0, "<=", 0.5, False)])
+    targets = run("kpi_target_status").collect()
+    assert len(targets) == 7 and ("complaint_rate", 1.0, "<=", 0.5, False) in targets
     assert run("fact_orders").first().is_complaint == 1
 
 

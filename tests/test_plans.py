@@ -14,7 +14,7 @@ from shipgauge.operators.joins import lookup
 from shipgauge.reports import delivery, detail, overview
 from shipgauge.sources.staging import STAGING_COLUMNS, Staging
 from shipgauge.sources.workspace import materialize, shared_folder
-from tests.marketplace import item, order, review
+from tests.marketplace import item, order, review, table_path, write_table
 
 REPORTS = {
     name: run
@@ -49,6 +49,13 @@ def test_only_the_needed_tables_are_scanned(spark, odd_dir):
     assert scanned_tables(delivery.complaint_lift(spark, odd_dir)) == ["order_reviews", "orders"]
 
 
+def test_missing_table_fails_only_the_reports_that_use_it(spark, tmp_path):
+    write_table(table_path(tmp_path, "orders"), "orders", [order("o")])
+    assert delivery.monthly_lead_time(spark, str(tmp_path)).where("is_slowest").count() == 1
+    with pytest.raises(Exception, match="raw_order_reviews.parquet does not exist"):
+        delivery.complaint_lift(spark, str(tmp_path)).collect()
+
+
 def test_comparisons_over_time_take_one_scan(spark, odd_dir):
     assert scanned_tables(detail.supplier_revenue_yoy(spark, odd_dir)) == ["order_items", "orders"]
     assert scanned_tables(overview.customer_otd_rolling(spark, odd_dir)) == ["customers", "orders"]

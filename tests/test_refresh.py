@@ -73,6 +73,7 @@ def test_export_without_a_required_table_replaces_nothing(spark, tmp_path):
     target = f"{tmp_path}/target"
     full_refresh_from_csv(spark, write_export(tmp_path / "whole", orders=[order("kept")]), target)
     partial = write_export(tmp_path / "partial", sellers=[seller("s1")])
+    (tmp_path / "partial" / "orders.csv").touch()
     with pytest.raises(FileNotFoundError, match="lacks orders"):
         full_refresh_from_csv(spark, partial, target, required=["sellers", "orders"])
     widths = profile_text_widths(spark, f"{target}/staging").collect()

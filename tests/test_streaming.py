@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shipgauge.operators.frames import literal_table
+from shipgauge.sources.csv_export import ARCHIVE_SCHEMA, ARCHIVE_TABLE
 from shipgauge.sources.staging import STAGING_COLUMNS
 from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.streaming.customer_otd import stream_customer_otd
@@ -92,6 +94,19 @@ def test_rewritten_source_is_not_resumed(spark, tmp_path, file):
         stream_order_state(spark, str(tmp_path), f"{tmp_path}/target")
 
 
+def test_archive_that_grew_is_not_resumed(spark, tmp_path):
+    def add_to_archive(name):
+        file = (name, "orders", ",".join(STAGING_COLUMNS["orders"]))
+        part = literal_table(spark, [file], ARCHIVE_SCHEMA)
+        part.write.parquet(f"{tmp_path}/{ARCHIVE_TABLE}", mode="append")
+
+    add_to_archive("a.csv")
+    stream_order_files(spark, str(tmp_path), f"{tmp_path}/target")
+    add_to_archive("b.csv")
+    with pytest.raises(RuntimeError, match="was rewritten"):
+        stream_order_files(spark, str(tmp_path), f"{tmp_path}/target")
+
+
 def test_order_files_with_other_columns_are_refused(spark, tmp_path):
     (tmp_path / "orders").mkdir()
     (tmp_path / "orders" / "a.csv").write_text(",".join(reversed(STAGING_COLUMNS["orders"])))
