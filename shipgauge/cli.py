@@ -24,6 +24,7 @@ from shipgauge.sources.staging import STANDARD_TABLES
 from shipgauge.view import ABC_SEGMENTS, OTD_SEGMENTS, View
 
 PACKAGES = ("jobs", "reports", "analysis", "streaming", "models")
+_PASSED_ON = ("target", "required", "with_updates", "measures", "by")
 _SELECTIONS = ("dates", "all_dates", "year", "role", "where", "supplier", "abc", "otd")
 
 
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--policy", type=Path, help="a JSON file with other limits and targets")
     run.add_argument("--expect", type=Path, help="a JSON file with the expected control totals")
     run.add_argument("--required", nargs="+", choices=STANDARD_TABLES, metavar="TABLE")
+    run.add_argument("--with-updates", action="store_true", default=None, help="for refresh_mart")
     run.add_argument("--measures", nargs="+", help="for measures_on_request")
     run.add_argument("--by", nargs="*", help="for measures_on_request")
 
@@ -95,7 +97,7 @@ def _selected(view: View, args: argparse.Namespace) -> View:
 def _options(function: Callable, args: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments for an entry point. An option that it cannot honour is an error."""
     accepted = inspect.signature(function).parameters
-    options = {name: getattr(args, name) for name in ("target", "required", "measures", "by")}
+    options = {name: getattr(args, name) for name in _PASSED_ON}
     options = {name: value for name, value in options.items() if value is not None}
     if args.expect:
         options["expectations"] = json.loads(args.expect.read_text(), parse_float=Decimal)

@@ -13,6 +13,7 @@ from shipgauge.operators.census import null_cells
 from shipgauge.operators.frames import stack
 from shipgauge.plans.core import Core
 from shipgauge.plans.facts import item_fact, with_customer_state
+from shipgauge.plans.order_versions import UpdatedStaging
 from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY, STAR_TABLES
 from shipgauge.plans.star import DerivedStar, Star, StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
@@ -73,11 +74,19 @@ def describe_tables(star: Star) -> DataFrame:
 
 
 def refresh_mart(
-    spark: SparkSession, data_dir: str, target: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    with_updates: bool = False,
 ) -> DataFrame:
-    """Fully refresh the mart from a staging folder, and describe what is then stored."""
+    """Fully refresh the mart from a staging folder, and describe what is then stored.
+
+    ``with_updates`` lets the latest versions in the change feed stand in for the exported orders.
+    """
+    staging = UpdatedStaging(spark, data_dir) if with_updates else Staging(spark, data_dir)
     target = target or new_folder(spark, "mart")
-    return describe_tables(store_mart(Staging(spark, data_dir), target, policy))
+    return describe_tables(store_mart(staging, target, policy))
 
 
 def supplier_segments(

@@ -1,4 +1,4 @@
-"""Working out what a batch of the change feed means for a stored table of orders.
+"""Working out what the change feed means for the exported or stored orders.
 
 A message is a whole version of an order. The version with the greatest ``changed_at``, then the
 greatest ``update_id``, is the true one, whenever and however often it arrives.
@@ -11,13 +11,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.operators.versions import superseding
+from shipgauge.operators.joins import lookup
+from shipgauge.operators.versions import latest, superseding
 from shipgauge.plans.core import clean_orders
-from shipgauge.sources.staging import UPDATE_VERSION
+from shipgauge.sources.staging import UPDATE_VERSION, Staging
 from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.sources.workspace import materialize
 
 
+class UpdatedStaging(Staging):
+    """A staging folder as if its orders had been exported after the last message of the feed."""
+
+    def read(self, name: str) -> DataFrame:
+        exported = super().read(name)
+        if name != "orders":
+            return exported
+        newest = latest(self.order_updates.read(), ["order_id"], UPDATE_VERSION)
+        untouched = lookup(exported, newest.select("order_id"), "order_id", "left_anti")
+        return untouched.unionByName(newest.drop(*UPDATE_VERSION))
+
+
 def versioned_orders(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> UpsertTable:
     """A table of orders that remembers which version each row came from; null for the export."""
     versioned = {"order_id": "string", "update_id": "bigint", "changed_at": "timestamp_ntz"}

@@ -89,6 +89,12 @@ def test_refresh_leaves_no_stale_years(spark, configure, staged, tmp_path):
     assert spark.table("dq_checks").count() == 13
 
 
+def test_mart_with_updates_equals_the_merged_fact(spark, odd_dir):
+    refresh_mart(spark, odd_dir, with_updates=True)
+    merged = sql_rows(odd_dir, "merge_order_updates", "SELECT * EXCLUDE (update_id) FROM result")
+    assert_rows(spark.table("mart_fact_orders"), merged)
+
+
 def test_half_refreshed_mart_is_refused_until_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
     replace = StoredStar.replace
 
