@@ -66,17 +66,26 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
             yield found
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file, creating its folder. Raises ``OSError`` if that fails."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Replace a small file, creating its folder, and return its full URI.
+
+    Raises ``OSError`` if that fails.
+    """
     try:
         file_system, location = _locate(spark, path)
         stream = file_system.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
     except Py4JJavaError as error:
         raise OSError(f"cannot write {path}: {error.java_exception.getMessage()}") from error
+    return file_system.makeQualified(location).toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file, creating its folder. Raises ``OSError`` if that fails."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
