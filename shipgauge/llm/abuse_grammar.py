@@ -36,7 +36,8 @@ class Word(str, Enum):
 
 # The built-in words of each class. Hostile words are English only; others are learned from labels.
 BUILT_IN_WORDS = {
-    Word.INSULT: "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk moron morons stupid",
+    Word.INSULT: "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk moron morons "
+    "stupid",
     Word.INTENSIFIER: "absolute complete damn filthy fucking such total utter",
     Word.VIOLENCE: "choke drown hurt kill lynch murder punch shoot stab strangle torture",
     Word.INTENT: "deserve going gonna i'll shall should wanna want we'll will",

@@ -89,7 +89,7 @@ def _apply(
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Each row's ``keep`` columns, ``n_tokens``, ``ids``, and whether decoding them ``is_lossless``.
+    """Each row's ``keep`` columns, ``n_tokens``, ``ids``, and whether decoding ``is_lossless``.
 
     Every row is encoded on its own and in full, also a repeated one or one without an id. A null
     or empty text has no ids. The strings of special tokens are ordinary text.
@@ -97,7 +97,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_i
 
     def work(bpe: ByteBpe, texts: pa.Array) -> list[pa.Array]:
         ids = bpe.encode_all(texts)
-        return [ids.value_lengths(), ids, pc.equal(texts, pa.array(bpe.decode_all(ids), texts.type))]
+        decoded = pa.array(bpe.decode_all(ids), texts.type)
+        return [ids.value_lengths(), ids, pc.equal(texts, decoded)]
 
     schema = "n_tokens bigint, ids array<int>, is_lossless boolean"
     return _apply(docs, whole_text(), ranks_path, work, schema, keep)

@@ -61,7 +61,7 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         if "" in self._controls or len({self.named, *self._roles}) <= len(self.markers):
-            raise ValueError("control strings must not be empty, and each role needs its own opener")
+            raise ValueError("no control string may be empty, and each role needs its own opener")
 
     @cached_property
     def _roles(self) -> dict[str, str]:
@@ -126,7 +126,8 @@ class ChatTemplate:
             raise MalformedChat(f"expected {self.begin} at the start")
         while position < len(sample):
             opener = next(controls, None)
-            if not opener or opener.start() > position or opener[0] not in (self.named, *self._roles):
+            is_next = opener is not None and opener.start() == position
+            if not is_next or opener[0] not in (self.named, *self._roles):
                 raise MalformedChat(f"expected a turn at {position}")
             position = opener.end()
             if opener[0] == self.named:

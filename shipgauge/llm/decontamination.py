@@ -77,7 +77,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _window_shingles(windows: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``shingle`` of each window, its ``offset`` and ``width``, and how many are ``needed``."""
+    """Each ``shingle`` of each window, its ``offset`` and ``width``, and the number ``needed``."""
     width = F.least(F.size("window"), F.lit(matching.shingle_words))
     n_shingles = F.size("window") - width + 1
     needed = F.greatest(F.ceil(F.round(n_shingles * matching.min_containment, 9)), F.lit(1))

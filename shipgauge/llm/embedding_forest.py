@@ -92,7 +92,7 @@ def _planes(forest: Forest, tree: int, dimension: int) -> np.ndarray:
 
 
 def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Equally long vectors and their norms, each scaled by a power of two so that none overflows."""
+    """Equally long vectors and their norms, each scaled by a power of two lest it overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.linalg.norm(matrix, axis=1)
@@ -128,7 +128,7 @@ def _met_before(leaves: pa.Array, ours: np.ndarray, theirs: np.ndarray, leaf: in
 
 
 def _link(members: pa.Table, is_first: np.ndarray | None, threshold: float) -> pa.Table:
-    """For the vectors that first meet a partner in this leaf: how many, and a link to their class."""
+    """For each vector that first meets partners in this leaf: how many, and a link to one."""
     matrix, norms = _matrix(members["embedding"].combine_chunks())
     units = (matrix / norms[:, None]).astype(np.float32)
     leaves, leaf = members["leaves"].combine_chunks(), members["leaf"][0].as_py()
@@ -198,7 +198,7 @@ def embedding_classes(
     forest = Forest.sized_for(nodes.count(), threshold, recall, leaf_size)
     route, carried = partial(_route, forest=forest), ["node", "copies", "embedding"]
     routed = map_column(nodes, F.col("embedding"), route, "leaves array<bigint>", carried)
-    members = routed.select("*", F.size("embedding").alias("size"), F.explode("leaves").alias("leaf"))
+    members = routed.selectExpr("*", "size(embedding) AS size", "explode(leaves) AS leaf")
     link, schema = partial(_link, threshold=threshold), "node binary, other binary, n_links bigint"
     links = materialize(compare_in_blocks(members, ["size", "leaf"], link, schema, block_size))
 

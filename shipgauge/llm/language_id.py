@@ -130,7 +130,8 @@ class LanguageModel:
         owners = np.arange(len(lengths)).repeat(n_segments)
         numbers = np.arange(len(owners)) - offsets_of(n_segments)[owners]
         starts = offsets_of(lengths)[owners] + numbers * lengths[owners] // n_segments[owners]
-        sums = [np.add.reduceat(sum(map(row.take, buckets)), starts) for row in self.log_probabilities]
+        per_ngram = (sum(map(row.take, buckets)) for row in self.log_probabilities)
+        sums = [np.add.reduceat(values, starts) for values in per_ngram]
         # The orders all describe the same letters, so they are averaged rather than added.
         return _Mixtures(np.array(sums) / len(ORDERS), n_segments)
 

@@ -34,7 +34,8 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
         *ROW_KEY, "n_lines", F.posexplode_outer("lines").alias("position", "line")
     )
     stripped = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
-    keys = stripped.where(F.length("line") >= min_chars).withColumn("key", ascii_lower(F.col("line")))
+    long_enough = stripped.where(F.length("line") >= min_chars)
+    keys = long_enough.withColumn("key", ascii_lower(F.col("line")))
     high, low = wide_hash("key")
     return keys.select(high.alias("high"), low.alias("low"), *ROW_KEY, "n_lines", "position")
 
@@ -109,4 +110,5 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     A text that loses every line becomes empty.
     """
     applied = apply_bitmaps(docs, keep_bitmaps(docs, min_chars))
-    return applied.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
+    shortened = applied.withColumn("row", F.col("row").withField("text", F.col("kept")))
+    return shortened.select("row.*")

@@ -71,7 +71,7 @@ def bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in 10-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in 10-word passages of which benchmark items."""
     overlap = benchmark_overlap(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
@@ -97,12 +97,14 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS n, unnest(list_transform(
-        range(1, greatest(len(words) - 8, 2)), lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
+        range(1, greatest(len(words) - 8, 2)),
+        lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
     FROM worded WHERE is_item AND len(words) > 0
 ), stretches AS (
     SELECT row_id, n, unnest(range(1, len(words) - n + 2)) AS first_word, unnest(list_transform(
         range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS phrase
-    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM windows)) AS n FROM worded WHERE NOT is_item)
+    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM windows)) AS n FROM worded)
+    WHERE NOT is_item
 ), hits AS (
     SELECT row_id, item_id, unnest(range(first_word, first_word + n)) AS word
     FROM stretches JOIN windows USING (n, phrase)
@@ -155,7 +157,8 @@ def kept_line_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 KEPT_LINE_DIGESTS_SQL = r"""
 WITH split AS MATERIALIZED (
-    SELECT doc_id, row_number() OVER () AS row_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT doc_id, row_number() OVER () AS row_id,
+        string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
     SELECT doc_id, row_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split
@@ -169,6 +172,7 @@ WITH split AS MATERIALIZED (
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY row_id, doc_id
 """

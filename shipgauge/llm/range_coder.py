@@ -159,7 +159,7 @@ class _Mixture:
 
 
 def _add_up(sums: np.ndarray) -> np.ndarray:
-    """Code words from 64-bit sums that each overlap the next by half, with all carries passed on."""
+    """Code words from 64-bit sums that each overlap the next by half, with carries passed on."""
     words = sums >> _WORD_BITS
     words[1:] += sums[:-1] & _WORD_MASK
     while (overflowing := np.flatnonzero(words > _WORD_MASK)).size:
@@ -192,7 +192,9 @@ def _encode_lanes(lanes: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndar
     return n_words, _add_up(sums[(np.arange(room) < n_words[:, None]).ravel()])
 
 
-def _decode_lanes(n_words: np.ndarray, words: np.ndarray, n_steps: int, alphabet: int) -> np.ndarray:
+def _decode_lanes(
+    n_words: np.ndarray, words: np.ndarray, n_steps: int, alphabet: int
+) -> np.ndarray:
     model = _Mixture(len(n_words), alphabet)
     places = offsets_of(n_words)[:-1] + 1
     codes = words[places - 1] << _WORD_BITS | words[places]

@@ -92,7 +92,8 @@ def hashed_spans(text: str, rule: SpanRule) -> Iterator[tuple[bytes, int, int]]:
     wordings = [" ".join(sentence.words).encode() for sentence in sentences]
     words_before = list(accumulate((len(sentence.words) for sentence in sentences), initial=0))
     for first in range(len(sentences)):
-        stop = bisect_left(words_before, words_before[first] + rule.min_words, first + rule.sentences)
+        enough = words_before[first] + rule.min_words
+        stop = bisect_left(words_before, enough, first + rule.sentences)
         if stop > len(sentences):
             break
         yield xxh3_128_digest(b" ".join(wordings[first:stop])), starts[first], starts[stop]
@@ -104,7 +105,8 @@ def _span_rows(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[li
         for row, text in enumerate(batch["text"].to_pylist()):
             first_starts: dict[bytes, int] = {}
             for digest, start, end in hashed_spans(text, rule):
-                rows.append((row, digest, start, end, first_starts.setdefault(digest, start) < start))
+                is_echo = first_starts.setdefault(digest, start) < start
+                rows.append((row, digest, start, end, is_echo))
         if rows:
             owners, digests, *places = zip(*rows)
             hashes = np.frombuffer(b"".join(digests), _SPAN_HASH)
@@ -113,7 +115,7 @@ def _span_rows(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[li
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """``doc_id``, ``text_key``, ``start`` and ``end`` of every span but the first of its wording."""
+    """``doc_id``, ``text_key``, ``start`` and ``end`` of each span whose wording came before."""
     texts = docs.select("doc_id", text_key(), whole_text().alias("text"))
     schema = (
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key bigint, "

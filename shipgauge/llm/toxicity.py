@@ -141,7 +141,8 @@ def _calibrate(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
         expected = (1 + np.tanh(inputs @ curve / 2)) / 2
         gradient = inputs.T @ (toxic - total * expected) + _PRIOR_STRENGTH * (prior - curve)
         variances = total * expected * (1 - expected)
-        step = np.linalg.solve(inputs.T * variances @ inputs + _PRIOR_STRENGTH * np.eye(2), gradient)
+        curvature = inputs.T * variances @ inputs + _PRIOR_STRENGTH * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
         curve = curve + step / max(np.abs(step).max(), 1)
     return replace(model, intercept=float(curve[0]), slope=float(curve[1]))
 

@@ -28,7 +28,8 @@ class Transducer:
             for arc in arcs.values():
                 if numbers.setdefault(arc.state, len(states)) == len(states):
                     states.append(arc.state)
-            self.arcs.append({on: arc._replace(state=numbers[arc.state]) for on, arc in arcs.items()})
+            numbered = {on: arc._replace(state=numbers[arc.state]) for on, arc in arcs.items()}
+            self.arcs.append(numbered)
 
     def then(self, other: Transducer) -> Transducer:
         """One transducer that does what ``other`` does to this one's output. Weights add up."""
