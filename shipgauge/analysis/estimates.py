@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.dates import date_attribute
-from shipgauge.functions.ratios import money, money_ratio
 from shipgauge.operators.quantiles import quantiles
-from shipgauge.operators.ranking import magnitude_band, with_standing
+from shipgauge.operators.ranking import with_standing
 from shipgauge.plans.measures import formulas
 from shipgauge.plans.slicing import Slice, open_slice
 from shipgauge.plans.tallies import tally
@@ -113,36 +112,14 @@ def approx_late_hot_spots(
     )
 
 
-def approx_abc_classes(
-    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, tolerance: float = 0.005
-) -> DataFrame:
-    """The class of each supplier with positive revenue, from a share within ``tolerance``.
+def approx_abc_classes(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
+    """The class of each supplier with positive revenue, by its cumulative share among those.
 
-    Suppliers whose revenues differ by less than 0.1 % count as tied. The shares then come from a
-    histogram of fixed size, and the suppliers are neither sorted nor shuffled again. The histogram
-    also bounds the error; if revenues crowd so much that it is too large, they are ranked exactly.
+    The shares start from a histogram of fixed size and are refined within each of its bands. That
+    needs no global sort, and leaves no error at all.
     """
     data = open_slice(spark, data_dir, view)
     revenues = tally(data.seen_as(view.without_picks()), ["revenue"], ["seller_id"])
-    suppliers = materialize(revenues.where("revenue > 0"))
-    banded = suppliers.withColumn("band", magnitude_band("revenue"))
-    histogram = materialize(
-        banded.groupBy("band").agg(
-            money(F.sum("revenue")).alias("revenue"),
-            (F.min("revenue") < F.max("revenue")).alias("is_mixed"),
-        )
-    )
-    worst_error = money_ratio(F.expr("max(if(is_mixed, revenue, 0))"), F.sum("revenue"))
-    if (histogram.agg(worst_error).first()[0] or 0) <= tolerance:
-        from_the_top = Window.orderBy(F.desc("band"))
-        whole = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        shares = histogram.select(
-            "band",
-            F.sum("revenue").over(from_the_top).alias("revenue_running"),
-            F.sum("revenue").over(whole).alias("revenue_total"),
-        )
-        standing = banded.join(F.broadcast(shares), "band")  # fewer than 50,000 bands exist
-    else:
-        standing = with_standing(suppliers, "revenue")
+    standing = with_standing(materialize(revenues.where("revenue > 0")), "revenue")
     measures = formulas(["revenue_brl", "cumulative_share", "abc_class"], view.policy)
     return data.picked(standing).select("seller_id", *measures)

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from math import ceil
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.concurrency import map_concurrently
 from shipgauge.operators.joins import lookup
+from shipgauge.operators.kmeans import with_clusters
 from shipgauge.plans.slicing import open_slice
 from shipgauge.reports.scorecard import relevant_suppliers
 from shipgauge.sources.workspace import materialize
 from shipgauge.view import DEFAULT_VIEW, View
 
 TRAITS = ("supplier_otd", "avg_processing_days", "supplier_complaint_rate")
-SEEDS = (1, 2, 3)
-POINTS_PER_TASK = 1_000_000
 
 
 def _standardised(suppliers: DataFrame) -> DataFrame:
@@ -31,29 +25,6 @@ def _standardised(suppliers: DataFrame) -> DataFrame:
     return lookup(suppliers, moments, []).select(*suppliers.columns, F.array(scores).alias("point"))
 
 
-def _assigned(points: DataFrame, clusters: int) -> DataFrame:
-    """Add the ``cluster`` that the best of a few k-means runs gives to each point."""
-    count, different = points.agg(F.count("*"), F.count_distinct("point")).first()
-    if different < 2:
-        return points.withColumn("cluster", F.lit(0))
-    # K-means draws its start per partition. A layout that depends only on the data makes the
-    # groups the same however the input was split into files.
-    laid_out = (
-        points.repartition(ceil(count / POINTS_PER_TASK), "seller_id")
-        .sortWithinPartitions("seller_id")
-        .withColumn("features", array_to_vector(F.col("point")))
-    )
-
-    def fit(seed: int) -> KMeansModel:
-        # The fit fails unless its start finds k different points; each step finds at least one.
-        k = min(clusters, different)
-        return KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster").fit(laid_out)
-
-    runs = map_concurrently(points.sparkSession, fit, SEEDS)
-    best = min(runs, key=lambda model: round(model.summary.trainingCost / count, 9))
-    return best.transform(laid_out).drop("features")
-
-
 def supplier_clusters(
     spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW, clusters: int = 4
 ) -> DataFrame:
@@ -62,7 +33,8 @@ def supplier_clusters(
     ``distance`` is how far a supplier lies from the mean of its cluster, in standard deviations.
     """
     suppliers = relevant_suppliers(open_slice(spark, data_dir, view), TRAITS).dropna(subset=TRAITS)
-    points = _assigned(materialize(_standardised(materialize(suppliers))), clusters)
+    standardised = materialize(_standardised(materialize(suppliers)))
+    points = with_clusters(standardised, "seller_id", clusters)
     axes = range(len(TRAITS))
     centres = points.groupBy("cluster").agg(
         F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre")

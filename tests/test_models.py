@@ -26,7 +26,7 @@ def test_late_risk_separates_held_out_orders(spark, sample_dir, tmp_path):
     area = (np.sign(np.subtract.outer(late, punctual)).mean() + 1) / 2
     assert area >= 0.65
     reported = json.loads((tmp_path / "evaluation.json").read_text())["area_under_roc"]
-    assert reported == pytest.approx(area, abs=0.005)
+    assert reported == pytest.approx(area, abs=1e-9)
     summer = Period.of("2018-05-01", "2018-08-31")
     assert_rows(late_risk.score(open_slice(spark, sample_dir), f"{tmp_path}/model", summer), rows)
 
