@@ -1,69 +1,72 @@
 """Counting exactly how many others a member meets in its groups, without pairing all of them up.
 
-The partners of a member are the union of its groups. Two things keep that union cheap:
-
-- The member's largest group, its *anchor*, counts by its size and is never listed.
-- The other groups are taken in *tiers* of similar size, largest first. A tier is listed once per
-  *cohort*: all members whose groups agree in this tier and above. So a huge group is listed once
-  for each combination of huge groups, however much its members differ in their smaller ones.
-
-Whoever is listed is checked against the anchor and the higher tiers, so nobody counts twice.
+The partners of a member are the union of its groups. Large groups are never listed: their members
+get dense numbers, each roster becomes a few bitmaps, and a union is a bitwise or. It is taken once
+per *cohort*, which is all members that have the same large groups. Small groups are listed, at a
+bounded number of rows per membership, and whoever is met there counts unless its bit is set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipgauge.functions.ratios import or_zero
+from shipgauge.operators.frames import stack
 from shipgauge.operators.joins import lookup
 from shipgauge.sources.workspace import materialize
 
-# The groups of a tier differ in size by less than this factor: eight tiers reach 1e12 members.
-TIER_RATIO = 32
+MAX_LISTED = 32
+BITMAP_BITS = 32_768
+
+_HAS_BIT = "getbit(int(conv(hex(substring(bitmap, int(bit div 8) + 1, 1)), 16, 10)), bit % 8) = 1"
 
 
-def _cohort(tier: int) -> Column:
-    """A 128-bit fingerprint of a member's groups from a tier up, which spares collecting them."""
-    halves = (f"bit_xor(if(tier >= {tier}, xxhash64({seed}, group), 0))" for seed in (1, 2))
-    return F.expr(f"concat_ws(':', {', '.join(halves)}) AS cohort_{tier}")
+def _numbered_members(large: DataFrame) -> DataFrame:
+    """Each ``member`` of a large group with its ``cohort``, and its ``bit`` on a ``page``."""
+    # A 128-bit fingerprint of a member's groups spares collecting them.
+    halves = (f"bit_xor(xxhash64({seed}, group))" for seed in (1, 2))
+    cohort = F.expr(f"concat_ws(':', {', '.join(halves)}) AS cohort")
+    members = materialize(large.groupBy("member").agg(cohort))
+    # Members are numbered per hash bucket. Should one overflow its page, it goes on to another.
+    buckets = 1 + members.count() // (BITMAP_BITS * 9 // 10)
+    bucket = F.pmod(F.xxhash64("member"), buckets)
+    number = F.row_number().over(Window.partitionBy(bucket).orderBy("member")) - 1
+    page = bucket + buckets * F.floor(number / BITMAP_BITS)
+    return materialize(members.withColumns({"page": page, "bit": number % BITMAP_BITS}))
 
 
-def _met_outside_anchor(owners: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each ``partner`` that an owner finds in the groups given for it, but not in its anchor."""
-    rosters = memberships.selectExpr("group", "member AS partner")
-    found = lookup(rosters, owners, "group", "inner").drop("group").distinct()
-    anchors = rosters.withColumnRenamed("group", "anchor")
-    return lookup(found, anchors, ["anchor", "partner"], "left_anti")
+def _cohort_bitmaps(large: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``cohort`` and ``page``, the ``bitmap`` of everyone in the cohort's large groups."""
+    placed = lookup(large, members, "member", "inner")
+    rosters = placed.groupBy("group", "page").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    joined = lookup(placed.select("cohort", "group").distinct(), rosters, "group", "inner")
+    return joined.groupBy("cohort", "page").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
-def count_partners(memberships: DataFrame, tier_ratio: int = TIER_RATIO) -> DataFrame:
+def _met_only_in_small(small: DataFrame, members: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """One row for each ``member`` and each partner that it meets in no large group."""
+    rosters = small.selectExpr("group", "member AS partner")
+    met = lookup(small, rosters, "group", "inner").where("member != partner")
+    cohorts = members.select("member", "cohort")
+    pairs = lookup(met.select("member", "partner").distinct(), cohorts, "member")
+    pairs = lookup(pairs, members.selectExpr("member AS partner", "page", "bit"), "partner")
+    return lookup(pairs, bitmaps, ["cohort", "page"]).where(f"({_HAS_BIT}) IS NOT TRUE")
+
+
+def count_partners(memberships: DataFrame, max_listed: int = MAX_LISTED) -> DataFrame:
     """Each ``member`` with its number of ``partners``.
 
-    ``memberships`` holds distinct pairs of ``member`` and ``group``, with the group's ``size``.
+    ``memberships`` holds distinct pairs of ``member`` and ``group``, with the group's ``size``,
+    which is at least 2. ``max_listed`` is the size up to which a group is small; it has no effect
+    on the result.
     """
-    tiered = materialize(memberships.selectExpr("*", f"floor(log({tier_ratio}, size)) AS tier"))
-    tiers = sorted(tiered.agg(F.collect_set("tier")).first()[0], reverse=True)
-    members = materialize(
-        tiered.groupBy("member").agg(
-            F.max_by("group", F.struct("size", "group")).alias("anchor"),
-            (F.max("size") - 1).alias("partners"),
-            *map(_cohort, tiers),
-        )
-    )
-    other_groups = lookup(tiered, members, "member").where("group != anchor")
-
-    counted, met_above = members, {}
-    for tier in tiers:
-        cohort = f"cohort_{tier}"
-        owners = other_groups.where(f"tier = {tier}").select(*met_above, cohort, "anchor", "group")
-        met = _met_outside_anchor(owners.distinct(), tiered)
-        for higher_cohort, known in met_above.items():
-            met = lookup(met, known, [higher_cohort, "partner"], "left_anti")
-        met_above[cohort] = materialize(met.select(cohort, "partner"))
-        counted = (
-            lookup(counted, met_above[cohort].groupBy(cohort).count(), cohort)
-            .withColumn("partners", F.col("partners") + or_zero("count"))
-            .drop("count")
-        )
-    return counted.select("member", "partners")
+    memberships = materialize(memberships)
+    is_large = F.col("size") > max_listed
+    members = _numbered_members(memberships.where(is_large))
+    bitmaps = _cohort_bitmaps(memberships.where(is_large), members)
+
+    reach = bitmaps.groupBy("cohort").agg((F.sum(F.bitmap_count("bitmap")) - 1).alias("met"))
+    in_large = lookup(members, reach, "cohort", "inner").select("member", "met")
+    in_small = _met_only_in_small(memberships.where(~is_large), members, bitmaps)
+    met = stack([in_large, in_small.selectExpr("member", "1L AS met")])
+    return met.groupBy("member").agg(F.sum("met").alias("partners"))

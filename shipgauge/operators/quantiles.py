@@ -1,4 +1,4 @@
-"""Exact quantiles of a value that takes few different values, such as a number of days."""
+"""Exact quantiles from histograms, for groups of any size."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipgauge.operators.joins import lookup
+
 
 def quantiles(
     rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
     """Per group: its non-null ``observations``, and the least value that covers each named share.
 
-    The rows shrink to a histogram before the shuffle, so the size of a group does not matter.
+    The value should take few different values, such as a number of days. The rows then shrink to a
+    histogram before the shuffle, so the size of a group does not matter.
     """
     histogram = rows.where(F.isnotnull(value)).groupBy(*by, value).count()
     group = Window.partitionBy(*by)
@@ -28,3 +31,34 @@ def quantiles(
         .groupBy(*by, "observations")
         .agg(*least_covering)
     )
+
+
+def medians(rows: DataFrame, value: str, by: Sequence[str], cell_width: float) -> DataFrame:
+    """The exact ``median`` of a continuous value per group; an even count averages the middle two.
+
+    A histogram with cells of ``cell_width`` tells in which one or two cells the middle lies, and
+    only the distinct values in those are sorted. No group is ever gathered in one task. ``rows``
+    is read twice, so it should be materialized. Null values and null groups are left out.
+    """
+    values = rows.dropna(subset=[*by, value]).withColumn("cell", F.floor(F.col(value) / cell_width))
+    group = Window.partitionBy(*by)
+    total, count = F.sum("count").over(group), F.col("count")
+    histogram = values.groupBy(*by, "cell").count()
+    places = {
+        "before": F.sum("count").over(group.orderBy("cell")) - count,
+        "lower": F.floor((total - 1) / 2),
+        "upper": F.floor(total / 2),
+    }
+    holds_middle = (F.col("before") <= F.col("upper")) & (F.col("before") + count > F.col("lower"))
+    middle_cells = histogram.withColumns(places).where(holds_middle).drop("count")
+
+    inside = lookup(values, middle_cells, [*by, "cell"], "inner")
+    in_cell = Window.partitionBy(*by, "cell").orderBy(value)
+    return (
+        inside.groupBy(*middle_cells.columns, value)
+        .count()
+        .withColumn("before", F.col("before") + F.sum("count").over(in_cell) - count)
+        .where(holds_middle)
+        .groupBy(*by)
+        .agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+    )

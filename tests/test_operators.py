@@ -1,17 +1,21 @@
 """The distributed operators against brute force in plain Python."""
 
 import random
+import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
+from shipgauge.operators import partners
 from shipgauge.operators.components import connected_components
 from shipgauge.operators.frames import literal_table, stack
 from shipgauge.operators.joins import lookup
+from shipgauge.operators.kmeans import with_clusters
 from shipgauge.operators.overlap import peak_overlap
 from shipgauge.operators.partners import count_partners
+from shipgauge.operators.quantiles import medians
 from shipgauge.operators.ranking import with_standing
 from shipgauge.operators.versions import superseding
 from tests.brute_force import least_connected
@@ -82,8 +86,8 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark):
     assert_rows(connected_components(table, "a", "b"), expected)
 
 
-@pytest.mark.parametrize("tier_ratio", [2, 5, 1000])
-def test_partners_are_exact_with_any_number_of_tiers(spark, tier_ratio):
+@pytest.mark.parametrize("max_listed", [1, 5, 1000])
+def test_partners_are_exact_whichever_groups_are_listed(spark, max_listed):
     draw = random.Random(4)
     groups = [set(range(60)), set(range(40, 100)), set(range(40, 100)), {200, 201}]
     groups += [set(draw.sample(range(150), draw.choice([2, 2, 3, 5, 6, 12]))) for _ in range(80)]
@@ -94,7 +98,7 @@ def test_partners_are_exact_with_any_number_of_tiers(spark, tier_ratio):
     rows = [(member, n, len(group)) for n, group in enumerate(groups) for member in group]
     memberships = literal_table(spark, rows, "member int, group int, size bigint")
     expected = [(member, len(others) - 1) for member, others in met.items()]
-    assert_rows(count_partners(memberships, tier_ratio), expected)
+    assert_rows(count_partners(memberships, max_listed), expected)
 
 
 def test_partners_in_two_huge_groups_are_not_paired_up(spark):
@@ -111,6 +115,45 @@ def test_partners_in_two_huge_groups_are_not_paired_up(spark):
     assert_rows(per_count, [(99_999, 100_000), (149_999, 50_000)])
 
 
+def test_partners_in_many_overlapping_groups_are_not_written_as_pairs(spark, monkeypatch):
+    draw, written, materialize = random.Random(5), [], partners.materialize
+
+    def record(step):
+        written.append(materialize(step))
+        return written[-1]
+
+    monkeypatch.setattr(partners, "materialize", record)
+    groups = [set(draw.sample(range(2000), 500)) for _ in range(20)]
+    rows = [(member, n, 500) for n, group in enumerate(groups) for member in group]
+    counted = count_partners(literal_table(spark, rows, "member int, group int, size bigint"))
+    met = {member: set().union(*(g for g in groups if member in g)) for member, _, _ in rows}
+    assert_rows(counted, [(member, len(others) - 1) for member, others in met.items()])
+    assert max(table.count() for table in written) <= len(rows)
+
+
+@pytest.mark.parametrize("cell_width", [0.01, 1000])
+def test_medians_are_exact_whatever_the_cells(spark, cell_width):
+    draw = random.Random(6)
+    groups = {n: [round(draw.gauss(0, 1), n % 3 * 4) for _ in range(n)] for n in range(1, 30)}
+    groups[0] = [draw.random() for _ in range(1000)]
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    table = literal_table(spark, [*rows, (None, 1.0), (-1, None)], "key int, value double")
+    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    assert_rows(medians(table, "value", ["key"], cell_width), expected)
+
+
+def test_clusters_are_found_alike_on_any_number_of_partitions(spark):
+    def clustered(partitions):
+        point = "array(id % 4 * 10 + sin(id), cos(id)) AS point"
+        points = spark.range(2000, numPartitions=partitions).selectExpr("id", point)
+        found = with_clusters(points, "id", 4)
+        assert found.rdd.getNumPartitions() == partitions
+        return {(row.id % 4, row.cluster) for row in found.collect()}
+
+    pairs = clustered(7)
+    assert pairs == clustered(2) and sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3]
+
+
 def test_only_a_newer_version_supersedes(spark):
     schema = "key string, at int, number int"
     stored = [("old", 1, 9), ("tie", 2, 1), ("same", 2, 2), ("new", 3, 0)]
