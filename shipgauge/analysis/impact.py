@@ -98,16 +98,16 @@ def repeat_purchase_after_delay(
     A buyer counts only if ``within_days`` remain after that order, so that all have equally long
     to return. If several orders share the first day, one late delivery makes the start late.
     """
+    data = open_slice(spark, data_dir, view).dated()
     days = (
-        open_slice(spark, data_dir, view.during(view.calendar))
-        .orders("customer_unique_id")
+        data.orders("customer_unique_id")
         .where("customer_unique_id IS NOT NULL")
         .groupBy("customer_unique_id", "purchase_date")
         .agg(F.min("delivery_on_time").alias("first_on_time"))
     )
     history = Window.partitionBy("customer_unique_id").orderBy("purchase_date")  # one row per day
     days_to_next = F.datediff(F.lead("purchase_date").over(history), "purchase_date")
-    last_start = view.calendar.end - timedelta(within_days)
+    last_start = data.calendar.end - timedelta(within_days)
     return (
         days.withColumns({"visit": F.row_number().over(history), "days_to_next": days_to_next})
         .where((F.col("visit") == 1) & (F.col("purchase_date") <= last_start))

@@ -60,13 +60,17 @@ def otd_change_attribution(
     share of the deliveries having moved. Over all states they add up to the whole change. A state
     seen in only one of the periods has only a mix effect.
     """
-    latest_year = view.in_year(view.calendar.end.year).period
+    data = open_slice(spark, data_dir, view).dated()
+    latest_year = data.view.in_year(data.calendar.end.year).period
     periods = {"before": latest_year.shifted(-12), "after": latest_year}
-    data = open_slice(spark, data_dir, view.during(periods["after"]))
-    on_time = F.col("delivery_on_time")
-    outcomes = {side: F.when(falls_in(period), on_time) for side, period in periods.items()}
+    data = data.seen_as(view.during(latest_year))
+    orders = data.fact(ORDERS, ["customer_state"], also_during=[periods["before"]])
+    is_after = falls_in(latest_year)
+    counts_on = F.add_months("purchase_date", F.when(is_after, 0).otherwise(12))
+    side = F.when(is_after, "after").otherwise("before")
+    outcomes = {name: F.when(F.col("side") == name, F.col("delivery_on_time")) for name in periods}
     states = (
-        data.fact(ORDERS, ["customer_state"], also_during=[periods["before"]])
+        data.on_selected_days(orders.withColumns({"side": side, "purchase_date": counts_on}))
         .where("delivery_on_time IS NOT NULL")
         .groupBy(F.col("customer_state").alias("state"))
         .agg(

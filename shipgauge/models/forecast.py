@@ -58,9 +58,9 @@ def supplier_volume_forecast(
     smoothing, with one decay for all suppliers that is chosen within the history. The actual
     items, and those of the last month as the naive forecast, are given for evaluation only.
     """
-    history, _ = view.calendar.split_last(horizon)
+    data = open_slice(spark, data_dir, view).dated()
+    history, _ = data.calendar.split_last(horizon)
     last_month = history.end.replace(day=1)
-    data = open_slice(spark, data_dir, view.during(view.calendar))
     volumes = materialize(
         measure(data, ["order_items"], ["seller_id", "month_start"])
         .where("seller_id IS NOT NULL")

@@ -162,7 +162,9 @@ def area_under_roc(scores: DataFrame) -> float | None:
     known = scores.where("is_late IS NOT NULL")
     if known.select("is_late").distinct().count() < 2:
         return None
-    metric = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="is_late")
+    metric = BinaryClassificationEvaluator(
+        rawPredictionCol="late_probability", labelCol="is_late", numBins=0
+    )
     return metric.evaluate(known)
 
 
@@ -180,7 +182,7 @@ def late_delivery_risk_model(
     """
     target = target or new_folder(spark, "late-risk")
     data = open_slice(spark, data_dir, view)
-    past, recent = view.calendar.split_last(scored_months)
+    past, recent = data.calendar.split_last(scored_months)
     train(data, f"{target}/model", past)
     scores = files.store(score(data, f"{target}/model", recent), f"{target}/scores")
     area = area_under_roc(scores)

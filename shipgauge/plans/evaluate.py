@@ -21,13 +21,19 @@ from shipgauge.plans.measures import (
     formulas,
     inputs_of,
 )
+from shipgauge.plans.schemas import ITEMS
 from shipgauge.plans.slicing import ATTRIBUTES, RELATED, Slice, attributes_of
 from shipgauge.plans.tallies import aggregates, group_labels, tally, term_rows
 from shipgauge.sources.workspace import materialize
 
 
 def measure(
-    data: Slice, measures: Sequence[str], by: Sequence[str] = (), *, every_date: bool = False
+    data: Slice,
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    *,
+    within: Sequence[str] = (),
+    every_date: bool = False,
 ) -> DataFrame:
     """The measures for each combination of the attributes that occurs, or in total.
 
@@ -35,7 +41,9 @@ def measure(
     repeat the same count for every category, just as a product filter would leave it unchanged.
 
     Ranks, cumulative shares and classes need ``seller_id`` among the attributes and are null
-    without it. A supplier is compared with those that share the row's other attributes.
+    without it. A supplier is compared with all others in the same year, category or whatever else
+    splits its sales. Attributes that only describe it, such as its state, change nothing, unless
+    they are named in ``within``.
 
     With ``every_date``, for date attributes only, dates without activity get a row as well.
     """
@@ -44,6 +52,8 @@ def measure(
     _check_attributes(by)
     if every_date and attributes_of(by, "date") != list(by):
         raise ValueError("every_date needs a grouping by date attributes only")
+    if not set(within) <= set(by):
+        raise ValueError("suppliers can be ranked only within attributes that they are grouped by")
 
     inputs = inputs_of(measures)
     tallies = list(dict.fromkeys(STANDINGS.get(n, n) for n in inputs if n != ALL_LATE_HANDOVERS))
@@ -51,7 +61,8 @@ def measure(
     if standings and "seller_id" in by:
         # Suppliers are ranked in the whole field, and picked only afterwards.
         field = materialize(_tally_across(data.seen_as(data.view.without_picks()), tallies, by))
-        table = data.picked(_with_standings(field, standings, by))
+        peers = [name for name in by if ATTRIBUTES[name].dimension != "seller" or name in within]
+        table = data.picked(_with_standings(field, standings, peers))
         everyone = None if data.view.conditions_on("seller") else field
     else:
         no_standings = [f"bigint(NULL) AS {name}" for name in standings]
@@ -65,25 +76,29 @@ def measure(
 def measure_with_subtotals(
     data: Slice, measures: Sequence[str], grains: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """The measures at several named grains, from one scan. Not for ranks or rolling rates.
+    """The measures at several named grains, all from the finest. Not for ranks or rolling rates.
 
     Column ``grain`` names the grain of a row; attributes outside it are null. A grain without
     attributes is the total, which is present even if nothing is selected.
     """
     by = list(dict.fromkeys(name for attributes in grains.values() for name in attributes))
     tallies = _plain_tallies(measures, by)
-    rows = term_rows(data, tallies, by)
-    if not any(TALLIES[name].distinct for name in tallies):
-        rows = rows.groupBy(*by).agg(*aggregates(tallies))
-
-    # Grouping sets give no total for an empty input, so one row without terms is always there.
-    placeholder = literal_table(data.star.spark, [(False,)], "occurs boolean")
-    totals = [grain for grain, own in grains.items() if not own]
+    distinct = [name for name in tallies if TALLIES[name].distinct]
+    additive = [name for name in tallies if name not in distinct] or [ROW_COUNTS[ITEMS]]
+    finest = term_rows(data, additive, by).groupBy(*by).agg(*aggregates(additive))
+    parts = [finest.select(F.array(F.struct(*by)).alias("cells"), *additive)]
+    parts += [_values_per_cells(data, name, by) for name in distinct]
+
+    def groups_of(cell: Column) -> Column:
+        return F.array(*(_group_at(grain, own, cell, by) for grain, own in grains.items()))
+
+    groups = F.array_distinct(F.flatten(F.transform("cells", groups_of)))
+    totals = [(grain,) for grain, own in grains.items() if not own]
+    spread = stack(parts).select(F.inline(groups), *tallies)
     return (
-        stack([rows.withColumn("occurs", F.lit(True)), placeholder])
-        .groupingSets([list(own) for own in grains.values()], *by)
-        .agg(_grain_name(grains, by), F.max("occurs").alias("occurs"), *aggregates(tallies))
-        .where(F.col("occurs") | F.col("grain").isin(totals))
+        stack([spread, literal_table(data.star.spark, totals, "grain string")])
+        .groupBy("grain", *by)
+        .agg(*(F.sum(name).alias(name) for name in tallies))
         .select("grain", *group_labels(by), *formulas(measures, data.view.policy))
     )
 
@@ -140,12 +155,20 @@ def _plain_tallies(measures: Sequence[str], by: Sequence[str]) -> list[str]:
     return inputs_of(measures)
 
 
-def _grain_name(grains: Mapping[str, Sequence[str]], by: Sequence[str]) -> Column:
-    """The name of a row's grouping set, recognised by which attributes are rolled up."""
-    rolled_up = F.array(*(F.grouping(name) == 1 for name in by))
-    patterns = {grain: F.lit([name not in own for name in by]) for grain, own in grains.items()}
-    names = [F.when(rolled_up == pattern, grain) for grain, pattern in patterns.items()]
-    return F.coalesce(*names).alias("grain")
+def _values_per_cells(data: Slice, name: str, by: Sequence[str]) -> DataFrame:
+    """For each set of finest groups, how many values of a distinct tally occur in just these.
+
+    Counted once for every group that holds any of those ``cells``, such numbers do add up.
+    """
+    values = term_rows(data, [name], by).where(F.isnotnull(name)).groupBy(name)
+    placed = values.agg(F.sort_array(F.collect_set(F.struct(*by))).alias("cells"))
+    return placed.groupBy("cells").agg(F.count("*").alias(name))
+
+
+def _group_at(grain: str, own: Sequence[str], cell: Column, by: Sequence[str]) -> Column:
+    """The group of a grain that holds a cell; attributes that are not the grain's own are null."""
+    attributes = (F.when(F.lit(name in own), cell[name]).alias(name) for name in by)
+    return F.struct(F.lit(grain).alias("grain"), *attributes)
 
 
 def _tally_across(
@@ -162,9 +185,8 @@ def _tally_across(
     return table
 
 
-def _with_standings(field: DataFrame, standings: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _with_standings(field: DataFrame, standings: Sequence[str], peers: Sequence[str]) -> DataFrame:
     """Compare the suppliers of a materialized field by each tally that the standings need."""
-    peers = [name for name in by if name != "seller_id"]
     first, *others = dict.fromkeys(STANDINGS[name] for name in standings)
     compared = with_standing(field, first, peers)
     for value in others:

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.dates import DATE_ATTRIBUTES
+from shipgauge.functions.dates import DATE_ATTRIBUTES, date_attribute, falls_in
 from shipgauge.operators.joins import lookup
-from shipgauge.periods import Period
+from shipgauge.periods import ALL_DATES, Period, month_end
+from shipgauge.plans.dimensions import days_of
 from shipgauge.plans.schemas import CUSTOMER_STATE, ITEMS, ORDERS, QUALITY, SEGMENT_COLUMNS
 from shipgauge.plans.star import Star, open_star
-from shipgauge.view import DEFAULT_VIEW, DIMENSIONS, View
+from shipgauge.view import DEFAULT_VIEW, DIMENSIONS, NO_SEGMENT, View
 
-# The dimensions that each table is related to. "item" and "check" are the table's own columns.
+# The dimensions that each table is related to. "order", "item" and "check" are its own columns.
 RELATED = {
-    ORDERS: ("date", "customer"),
-    ITEMS: ("date", "customer", "seller", "product", "item"),
+    ORDERS: ("date", "customer", "order"),
+    ITEMS: ("date", "customer", "seller", "product", "order", "item"),
     QUALITY: ("check",),
 }
 
@@ -47,8 +50,10 @@ ATTRIBUTES = {
     "product_id": Attribute("product"),
     "category": Attribute("product", "category"),
     "weight_g": Attribute("product", "weight_g"),
+    "order_status": Attribute("order"),
+    "delivery_on_time": Attribute("order"),
+    "is_complaint": Attribute("order"),
     "handover_on_time": Attribute("item"),
-    "delivery_on_time": Attribute("item"),
     "check_id": Attribute("check"),
     "check_name": Attribute("check"),
     "dimension": Attribute("check"),
@@ -77,6 +82,41 @@ class Slice:
     def seen_as(self, view: View) -> Slice:
         return Slice(self.star, view)
 
+    @cached_property
+    def purchase_months(self) -> list[date]:
+        """The first day of each month in which the star has an order, whatever the view."""
+        months = self.star.fact(ORDERS).select(date_attribute("month_start")).dropna().distinct()
+        return sorted(month for (month,) in months.collect())
+
+    @property
+    def calendar(self) -> Period:
+        """The span of a time axis: the selected range, or else that of all months with orders."""
+        if self.view.period != ALL_DATES:
+            return self.view.period
+        months = [Period(day, month_end(day.year, day.month)) for day in self.purchase_months]
+        return Period.spanning(months)
+
+    def dated(self) -> Slice:
+        """The same slice with its calendar as the range, and so without undated rows."""
+        return self.seen_as(self.view.during(self.calendar))
+
+    def days(self) -> DataFrame:
+        """Each selected ``purchase_date`` of the calendar, with or without activity."""
+        return self.on_selected_days(days_of(self.star.spark, self.calendar))
+
+    def on_selected_days(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``purchase_date`` meets the view's conditions on date attributes."""
+        conditions = self.view.conditions_on("date")
+        if not conditions:
+            return rows
+        dated = self.with_date_attributes(rows.where("purchase_date IS NOT NULL"))
+        return _where_all(dated, conditions).select(rows.columns)
+
+    def with_date_attributes(self, rows: DataFrame) -> DataFrame:
+        """Add all attributes of the ``purchase_date``; they are computed, which spares a join."""
+        in_analysis = falls_in(self.view.policy.analysis_period).alias("is_analysis_period")
+        return rows.select("*", *map(date_attribute, DATE_ATTRIBUTES), in_analysis)
+
     def orders(self, *attributes: str) -> DataFrame:
         """The selected rows of the order fact, with the named dimension attributes."""
         return self.fact(ORDERS, attributes)
@@ -88,15 +128,19 @@ class Slice:
     def fact(
         self, name: str, attributes: Sequence[str] = (), also_during: Sequence[Period] = ()
     ) -> DataFrame:
-        """The selected rows of a fact, and those that only miss the selection by their date.
+        """The selected rows of a fact.
 
         An unlisted key keeps its rows and gets null attributes, so groups add up to the total.
+        With ``also_during``, all days of those periods and of the selected range are included, and
+        it is up to the caller to apply ``on_selected_days``.
         """
         view = self.view
         missing = [attribute for attribute in attributes if ATTRIBUTES[attribute].column]
         wants_only_state = attributes_of(missing, "customer") == [CUSTOMER_STATE]
         with_state = wants_only_state or view.role_state is not None
         rows = self.star.fact(name, [view.period, *also_during], with_state=with_state)
+        if not also_during:
+            rows = self.on_selected_days(rows)
         if with_state:
             missing = [attribute for attribute in missing if attribute != CUSTOMER_STATE]
         if view.role_state is not None:
@@ -110,20 +154,26 @@ class Slice:
 
     def members(self, dimension: str, *, labelled: bool = False) -> DataFrame:
         """The rows of a dimension that pass the view's filters on it."""
-        table = self.star.labelled_sellers() if labelled else self.star.table(f"dim_{dimension}")
-        return _where_all(table, self.view.conditions_on(dimension))
+        conditions = self.view.conditions_on(dimension)
+        # Labelling takes a pass over the items unless it is stored, so it is done only if needed.
+        names_segment = any(name in str(conditions).lower() for name in SEGMENT_COLUMNS)
+        if dimension == "seller" and (labelled or names_segment):
+            return _where_all(self.star.labelled_sellers(), conditions)
+        return _where_all(self.star.table(f"dim_{dimension}"), conditions)
 
     def picked(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``seller_id`` the view picks by id or segment; all, if it picks none."""
         view = self.view
         if view.seller_ids is not None:
             rows = rows.where(F.col("seller_id").isin(list(view.seller_ids)))
-        segments = {"abc_segment": view.abc_segment, "otd_segment": view.otd_segment}
-        conditions = [F.col(name) == label for name, label in segments.items() if label]
-        if conditions:
-            sellers = _where_all(self.star.labelled_sellers(), conditions)
-            rows = lookup(rows, sellers.select("seller_id"), "seller_id", "left_semi")
-        return rows
+        segments = zip(SEGMENT_COLUMNS, (view.abc_segments, view.otd_segments))
+        conditions = [F.nvl(name, F.lit(NO_SEGMENT)).isin(*own) for name, own in segments if own]
+        if not conditions:
+            return rows
+        labels = self.star.labelled_sellers().select("seller_id", *SEGMENT_COLUMNS)
+        own_labels = [name for name in SEGMENT_COLUMNS if name in rows.columns]
+        labelled = lookup(rows, labels.drop(*own_labels), "seller_id")
+        return _where_all(labelled, conditions).select(rows.columns)
 
     def with_seller(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Put columns of the supplier dimension behind the ``seller_id`` of aggregated rows."""

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.dates import DATE_ATTRIBUTES, date_attribute, falls_in
 from shipgauge.operators.frames import stack
-from shipgauge.periods import Period, add_months
-from shipgauge.plans.dimensions import days_of
+from shipgauge.periods import ALL_DATES, Period, add_months
 from shipgauge.plans.measures import PRIOR_YEAR, ROLLING, TALLIES
 from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY
 from shipgauge.plans.slicing import RELATED, Slice, attributes_of
@@ -70,8 +69,7 @@ def tally(
     """One row of tallies per group; a sum is null where it had nothing to add."""
     rows = term_rows(data, tallies, by)
     if every_date:
-        days = days_of(data.star.spark, data.view.calendar)
-        rows = stack([rows, days.select(*_group_keys(by, data.view))])
+        rows = stack([rows, data.days().select(*_group_keys(by, data.view))])
     return rows.groupBy(*by).agg(*aggregates(tallies)).select(*group_labels(by), *tallies)
 
 
@@ -93,42 +91,47 @@ def _terms_of(data: Slice, table: str, tallies: Sequence[str], by: Sequence[str]
     return rows.select(*_group_keys(by, data.view), *columns)
 
 
-def _with_copies_on(rows: DataFrame, later_days: str, view: View) -> DataFrame:
+def _with_copies_on(rows: DataFrame, later_days: str, data: Slice) -> DataFrame:
     """The selected rows, and copies of all rows dated to the later days that look back at them.
 
     Re-dated copies can be selected and grouped like any other row, in the same scan.
     """
     days = F.expr(f"concat(array(purchase_date), {later_days})")
     is_copy = F.col("copy_no") > 0
-    return (
+    return data.on_selected_days(
         rows.select("*", F.posexplode(days).alias("copy_no", "counts_on"))
         .withColumns({"purchase_date": F.col("counts_on"), "is_copy": is_copy})
-        .where(F.when(is_copy, falls_in(view.calendar)).otherwise(falls_in(view.period)))
+        .where(F.when(is_copy, falls_in(data.calendar)).otherwise(falls_in(data.view.period)))
     )
 
 
 def _items_and_prior_year(data: Slice, by: Sequence[str]) -> DataFrame:
-    items = data.fact(ITEMS, by, also_during=[data.view.calendar.shifted(-12)])
-    return _with_copies_on(items, "array(add_months(purchase_date, 12))", data.view)
+    period = data.view.period
+    items = data.fact(ITEMS, by, [period if period == ALL_DATES else period.shifted(-12)])
+    return _with_copies_on(items, "array(add_months(purchase_date, 12))", data)
 
 
 def _orders_and_trail(data: Slice, by: Sequence[str]) -> DataFrame:
     """Orders, with a copy on the last selected day of each date group whose window holds them."""
-    view, shown = data.view, data.view.calendar
+    days, period = data.days(), data.view.period
+    if period == ALL_DATES:
+        # One stray date can stretch the calendar over centuries, in which no window holds an order.
+        years = {month.year + later for month in data.purchase_months for later in (0, 1)}
+        days, run_up = days.where(F.year("purchase_date").isin(sorted(years))), period
+    else:
+        run_up = Period(add_months(period.start, -ROLLING_MONTHS), period.start)
     first_day = f"""
         if(window_end = last_day(window_end),
            add_months(window_end + 1, -{ROLLING_MONTHS}),
            add_months(window_end, -{ROLLING_MONTHS}) + 1)"""
     windows = (
-        days_of(data.star.spark, shown)
-        .groupBy(*_group_keys(attributes_of(by, "date"), view))
+        days.groupBy(*_group_keys(attributes_of(by, "date"), data.view))
         .agg(F.max("purchase_date").alias("window_end"))
         .selectExpr("window_end", f"explode(sequence({first_day}, window_end)) AS purchase_date")
         .groupBy("purchase_date")
         .agg(F.collect_list("window_end").alias("window_ends"))
     )
-    run_up = Period(add_months(shown.start, -ROLLING_MONTHS), shown.start)
     orders = data.fact(ORDERS, by, also_during=[run_up])
     # One row per day of the calendar, and a day lies in at most 92 windows.
     dated = orders.join(F.broadcast(windows), "purchase_date", "left")
-    return _with_copies_on(dated, "coalesce(window_ends, array())", view)
+    return _with_copies_on(dated, "coalesce(window_ends, array())", data)

@@ -12,6 +12,7 @@ from shipgauge.functions.ratios import or_zero, ratio
 from shipgauge.operators.ranking import ladder
 from shipgauge.plans.evaluate import measure, measure_with_subtotals
 from shipgauge.plans.slicing import open_slice
+from shipgauge.plans.tallies import tally
 from shipgauge.sources.workspace import materialize
 from shipgauge.view import DEFAULT_VIEW, View
 
@@ -32,14 +33,20 @@ def late_handover_pareto(
     The seller id breaks ties for the position only; tied suppliers have the same share.
     """
     data = open_slice(spark, data_dir, view)
+    counts = tally(data.seen_as(view.without_picks()), ["late_handovers"], ["seller_id"])
+    field = counts.where("late_handovers > 0")
+    # n different counts add up to at least n * n / 2, so even 1e12 late items have few levels.
+    levels = field.groupBy("late_handovers").agg(F.sum("late_handovers").alias("total"))
+    from_the_top = Window.orderBy(F.desc("late_handovers"))
+    whole = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = ratio(F.sum("total").over(from_the_top), F.sum("total").over(whole))
+    shares = levels.select("late_handovers", share.alias("cumulative_late_share"))
+
     worst_first = [F.desc("late_handovers"), F.asc_nulls_last("seller_id")]
-    return (
-        measure(data, ["late_handovers", "cumulative_late_share"], ["seller_id"])
-        .where("late_handovers > 0")
-        .orderBy(*worst_first)
-        .limit(top)
-        .select(F.row_number().over(Window.orderBy(*worst_first)).alias("position"), "*")
-    )
+    position = F.row_number().over(Window.orderBy(*worst_first)).alias("position")
+    worst = data.picked(field).orderBy(*worst_first).limit(top)
+    listed = shares.join(F.broadcast(worst), "late_handovers")
+    return listed.select(position, "seller_id", *shares.columns)
 
 
 def late_handover_concentration(

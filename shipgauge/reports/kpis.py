@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.functions.ratios import ratio
+from shipgauge.periods import ALL_DATES
 from shipgauge.plans.evaluate import measure, measure_with_subtotals
 from shipgauge.plans.measures import catalogue
 from shipgauge.plans.schemas import columns_of
@@ -22,16 +23,18 @@ def measures_on_request(
     view: View = DEFAULT_VIEW,
     measures: Sequence[str] = tuple(catalogue()),
     by: Sequence[str] = ("seller_id", "year"),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Any measures by any attributes under any view; by default all, per supplier and year."""
-    return measure(open_slice(spark, data_dir, view), measures, by)
+    return measure(open_slice(spark, data_dir, view), measures, by, within=within)
 
 
 def calendar_activity(
     spark: SparkSession, data_dir: str, view: View = UNFILTERED_VIEW
 ) -> DataFrame:
     """The date dimension with the orders and revenue of each day, quiet days included."""
-    data = open_slice(spark, data_dir, view.during(view.calendar))
+    days = view.policy.calendar if view.period == ALL_DATES else view.period
+    data = open_slice(spark, data_dir, view.during(days))
     return measure(data, ["orders", "revenue_brl"], columns_of("dim_date"), every_date=True)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shipgauge.functions.dates import date_attribute
 from shipgauge.functions.extremes import is_lowest
 from shipgauge.functions.ratios import or_zero, ratio
 from shipgauge.operators.frames import literal_table, stack
@@ -105,10 +106,11 @@ def customer_otd_rolling(
         )
         .where("grain = 'all' OR orders > 0")
     )
-    months = F.lit([f"{first:%Y-%m}" for first in view.calendar.months()]).cast("array<string>")
+    months = data.days().select(date_attribute("year_month")).agg(F.collect_set("year_month"))
     window = F.try_element_at("per_month", "year_month")
     known, on_time = or_zero(window["rolling_known"]), or_zero(window["rolling_on_time"])
-    return series.withColumn("year_month", F.explode(months)).select(
+    completed = series.withColumn("months", months.scalar())
+    return completed.withColumn("year_month", F.explode("months")).select(
         "grain",
         "state",
         "year_month",

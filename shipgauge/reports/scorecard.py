@@ -15,7 +15,7 @@ from shipgauge.functions.grades import abc_class
 from shipgauge.functions.ratios import money, money_ratio, or_zero, ratio
 from shipgauge.operators.frames import literal_table, stack
 from shipgauge.operators.joins import lookup
-from shipgauge.operators.ranking import with_standing
+from shipgauge.operators.ranking import ladder, with_standing
 from shipgauge.plans.dimensions import label_sellers
 from shipgauge.plans.evaluate import measure
 from shipgauge.plans.measures import formulas
@@ -108,13 +108,27 @@ def supplier_abc_within_state(
     return data.picked(lookup(in_state, overall, "seller_id", nulls_match=True))
 
 
+def _classed_levels(data: Slice) -> DataFrame:
+    """Rows of an ``abc_class`` with a number of ``suppliers`` and their ``revenue``."""
+    if data.view.has_picks:
+        suppliers = measure(data, ["revenue_brl", "abc_class"], ["seller_id"])
+        return suppliers.selectExpr("abc_class", "1L AS suppliers", "revenue_brl AS revenue")
+    # With all suppliers counted, the levels of revenue need not find their way back to them.
+    revenues = materialize(tally(data, ["revenue"], ["seller_id"]).select("revenue"))
+    levels = ladder(revenues.where("revenue IS NOT NULL"), "revenue").select(
+        abc_class("running_total", "group_total", data.view.policy).alias("abc_class"),
+        F.col("members").alias("suppliers"),
+        money(F.col("members") * F.col("level")).alias("revenue"),
+    )
+    return stack([levels, revenues.where("revenue IS NULL").selectExpr("1L AS suppliers")])
+
+
 def abc_summary(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
     """How few suppliers earn most of the revenue: count, revenue and both shares per class."""
-    data = open_slice(spark, data_dir, view)
     classes = (
-        measure(data, ["revenue_brl", "abc_class"], ["seller_id"])
+        _classed_levels(open_slice(spark, data_dir, view))
         .groupBy("abc_class")
-        .agg(F.count("*").alias("suppliers"), money(F.sum("revenue_brl")).alias("revenue_brl"))
+        .agg(F.sum("suppliers").alias("suppliers"), money(F.sum("revenue")).alias("revenue_brl"))
     )
     all_classes = Window.partitionBy()  # at most four rows
     return classes.select(

@@ -42,16 +42,20 @@ def slice_by_dimension(
 ) -> DataFrame:
     """What remains of both facts under no filter, under each filter alone, and under all.
 
-    ``filters`` maps a dimension to a condition on it; the view's dates are the 'date' filter.
-    Fact rows are marked with the filters that they pass, so all slices come from one scan.
+    ``filters`` maps a dimension to a condition on it. The 'date' filter is the view's range of
+    dates, narrowed by the condition on 'date' if there is one. Fact rows are marked with the
+    filters that they pass, so all slices come from one scan.
     """
-    if unknown := sorted(set(filters) - set(DIMENSIONS)):
-        raise ValueError(f"unknown dimensions {unknown}; choose from {DIMENSIONS}")
+    if unknown := sorted(set(filters) - {"date", *DIMENSIONS}):
+        raise ValueError(f"unknown dimensions {unknown}; choose 'date' or from {DIMENSIONS}")
     data = open_slice(spark, data_dir, view.during(ALL_DATES))
+    others = {dimension: own for dimension, own in filters.items() if dimension != "date"}
+    on_date = filters.get("date", "true")
+    passes_date = falls_in(view.period) & (F.expr(on_date) if isinstance(on_date, str) else on_date)
 
     def marked(fact: str) -> DataFrame:
-        rows = data.fact(fact).withColumn("passes_date", falls_in(view.period))
-        for dimension, condition in filters.items():
+        rows = data.with_date_attributes(data.fact(fact)).withColumn("passes_date", passes_date)
+        for dimension, condition in others.items():
             key, passes = f"{dimension}_id", F.lit(True).alias(f"passes_{dimension}")
             if dimension in RELATED[fact]:
                 members = data.members(dimension).where(condition)
@@ -69,7 +73,7 @@ def slice_by_dimension(
             money(F.sum(F.when(remains, F.col("price_brl")))).alias("revenue_brl"),
         )
 
-    names = ["date", *filters]
+    names = ["date", *others]
     slices = {"none": [], **{name: [name] for name in names}, "all": names}
     results = F.array(*(remainder(name, applied) for name, applied in slices.items()))
     both_facts = stack([marked(ORDERS), marked(ITEMS)])
@@ -78,14 +82,15 @@ def slice_by_dimension(
 
 def slice_year_quarter(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
     """The headline cards for each quarter and each year ('all') of the selected dates."""
-    shown = view.calendar
+    data = open_slice(spark, data_dir, view)
+    shown = data.calendar
     choices = {
         (year, f"Q{quarter}" if quarter else "all"): shown.intersect(Period.of_year(year, quarter))
         for year in range(shown.start.year, shown.end.year + 1)
         for quarter in (1, 2, 3, 4, None)
     }
     return measure_periods(
-        open_slice(spark, data_dir, view),
+        data,
         list(dict.fromkeys(["orders", *HEADLINE_CARDS])),
         {label: period for label, period in choices.items() if period.days},
         labels="year int, quarter string",
@@ -112,7 +117,7 @@ def slice_segment(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW)
 
     Orders stay those of all suppliers, since no supplier filter reaches them.
     """
-    if not (view.abc_segment or view.otd_segment):
+    if not (view.abc_segments or view.otd_segments):
         view = view.in_segment("A", "Red")
     measures = [
         "orders",

@@ -53,10 +53,11 @@ def validate_measures_period(
 ) -> DataFrame:
     """The headline measures of the selected dates and the growth of another period, in one row."""
     totals, rates = ["orders", "revenue_brl"], ["customer_otd", "supplier_otd", "complaint_rate"]
+    data = open_slice(spark, data_dir, view)
     both = measure_periods(
-        open_slice(spark, data_dir, view),
+        data,
         [*totals, *rates, "revenue_yoy"],
-        {(False,): view.calendar, (True,): growth_period},
+        {(False,): data.calendar, (True,): growth_period},
         labels="for_growth boolean",
     )
     snapshot = both.agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -12,6 +13,14 @@ from shipgauge.policy import DEFAULT_POLICY, Policy
 DIMENSIONS = ("customer", "seller", "product")
 ABC_SEGMENTS = ("A", "B", "C")
 OTD_SEGMENTS = ("Green", "Amber", "Red")
+NO_SEGMENT = "none"
+
+
+def _labels(chosen: str | Sequence[str] | None, known: Sequence[str]) -> tuple[str, ...]:
+    labels = (chosen,) if isinstance(chosen, str) else tuple(chosen or ())
+    if not {*known, NO_SEGMENT}.issuperset(labels):
+        raise ValueError(f"the segments are {', '.join(known)} and {NO_SEGMENT}")
+    return labels
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,6 +28,7 @@ class View:
     """An immutable selection that every report accepts. Each method returns a changed copy::
 
         View().for_role("SP").in_year(2018, quarter=1).where("product", "weight_g >= 1000")
+        View().where("date", "quarter IN ('Q1', 'Q2')").in_segment(abc=["A", "B"])
 
     Date and customer filters reach both facts. Seller and product filters reach only the item
     fact, since an order has no single seller or product. No filter reaches the quality checks.
@@ -32,21 +42,16 @@ class View:
     role_state: str | None = None
     filters: tuple[tuple[str, Column | str], ...] = ()
     seller_ids: tuple[str, ...] | None = None
-    abc_segment: str | None = None
-    otd_segment: str | None = None
+    abc_segments: tuple[str, ...] = ()
+    otd_segments: tuple[str, ...] = ()
 
     @property
     def period(self) -> Period:
         """The selected purchase dates."""
         return self.dates or self.policy.analysis_period
 
-    @property
-    def calendar(self) -> Period:
-        """The days that a time axis shows: the selected ones, or else the date dimension."""
-        return self.policy.calendar if self.period == ALL_DATES else self.period
-
     def during(self, period: Period) -> View:
-        """Replace the date selection. The analysis period does not cut the new one."""
+        """Replace the range of dates. The analysis period does not cut the new one."""
         return replace(self, dates=period)
 
     def in_year(self, year: int, quarter: int | None = None) -> View:
@@ -54,9 +59,12 @@ class View:
         return self.during(self.period.intersect(Period.of_year(year, quarter)))
 
     def where(self, dimension: str, condition: Column | str) -> View:
-        """Keep the facts whose row in a dimension meets a condition; unlisted keys never do."""
-        if dimension not in DIMENSIONS:
-            raise ValueError(f"unknown dimension {dimension!r}; choose from {DIMENSIONS}")
+        """Keep the facts whose row in a dimension meets a condition; unlisted keys never do.
+
+        A condition on 'date' is one on the attributes of the purchase date, within the range.
+        """
+        if dimension not in ("date", *DIMENSIONS):
+            raise ValueError(f"unknown dimension {dimension!r}; choose 'date' or from {DIMENSIONS}")
         return replace(self, filters=(*self.filters, (dimension, condition)))
 
     def for_role(self, state: str) -> View:
@@ -67,18 +75,26 @@ class View:
         """Pick suppliers by id."""
         return replace(self, seller_ids=seller_ids)
 
-    def in_segment(self, abc: str | None = None, otd: str | None = None) -> View:
-        """Pick suppliers by the labels that they earned over the whole analysis period."""
-        if abc not in (None, *ABC_SEGMENTS) or otd not in (None, *OTD_SEGMENTS):
-            raise ValueError(f"the segments are {ABC_SEGMENTS} and {OTD_SEGMENTS}")
-        return replace(self, abc_segment=abc, otd_segment=otd)
+    def in_segment(
+        self, abc: str | Sequence[str] | None = None, otd: str | Sequence[str] | None = None
+    ) -> View:
+        """Pick suppliers by the labels that they earned over the whole analysis period.
+
+        Each takes one label or several; 'none' stands for a supplier that has no such label.
+        """
+        abc, otd = _labels(abc, ABC_SEGMENTS), _labels(otd, OTD_SEGMENTS)
+        return replace(self, abc_segments=abc, otd_segments=otd)
+
+    @property
+    def has_picks(self) -> bool:
+        return self.seller_ids is not None or bool(self.abc_segments or self.otd_segments)
 
     def conditions_on(self, dimension: str) -> list[Column | str]:
         return [condition for name, condition in self.filters if name == dimension]
 
     def without_picks(self) -> View:
         """The field in which the picked suppliers are ranked."""
-        return replace(self, seller_ids=None, abc_segment=None, otd_segment=None)
+        return replace(self, seller_ids=None, abc_segments=(), otd_segments=())
 
     def for_all_suppliers(self) -> View:
         """The same selection without any restriction on suppliers."""

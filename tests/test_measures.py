@@ -7,8 +7,8 @@ import pytest
 
 from shipgauge import ALL_DATES, Period, Policy, Target, View, measure, open_slice
 from shipgauge.plans.evaluate import measure_periods, measure_with_subtotals
-from shipgauge.plans.measures import catalogue
-from shipgauge.plans.slicing import ATTRIBUTES
+from shipgauge.plans.measures import ROW_COUNTS, catalogue
+from shipgauge.plans.slicing import ATTRIBUTES, RELATED
 from shipgauge.reports import delivery, detail, kpis, overview, scorecard, selections
 from tests.compare import assert_rows, sql_rows
 from tests.marketplace import TOO_EARLY, customer, item, order, review, seller
@@ -267,11 +267,90 @@ def test_default_request_ranks_suppliers_within_each_year(spark, odd_dir):
 
 @pytest.mark.parametrize("attribute", ATTRIBUTES)
 def test_groups_of_any_attribute_add_up_to_the_total(spark, odd_mart, attribute):
-    name = "dq_failed_rows" if ATTRIBUTES[attribute].dimension == "check" else "order_items"
+    dimension = ATTRIBUTES[attribute].dimension
+    names = [count for table, count in ROW_COUNTS.items() if dimension in RELATED[table]]
+    names += ["dq_failed_rows"] if dimension == "check" else []
     data = open_slice(spark, odd_mart, View().during(ALL_DATES))
-    groups = measure(data, [name], [attribute]).collect()
+    groups = measure(data, names, [attribute]).collect()
     assert len(groups) > 1
-    assert sum(row[name] for row in groups) == measure(data, [name]).first()[name]
+    assert_rows(measure(data, names), [[sum(row[name] for row in groups) for name in names]])
+
+
+def test_complaint_rate_by_punctuality_is_that_of_the_lift(spark, odd_mart):
+    rates = measure(open_slice(spark, odd_mart), ["complaint_rate"], ["delivery_on_time"])
+    lift = delivery.complaint_lift(spark, odd_mart).first()
+    assert_rows(rates.dropna(), [(0, lift.complaint_rate_late), (1, lift.complaint_rate_on_time)])
+
+
+def test_describing_a_supplier_does_not_reclass_it(spark, two_regions):
+    def ranks(**options):
+        by = ["seller_id", "seller_state"]
+        return kpis.measures_on_request(spark, two_regions, View(), ["revenue_rank"], by, **options)
+
+    assert_rows(ranks(), [("big", "RJ", 1), ("mid", "SP", 2), ("tiny", "SP", 3)])
+    in_state = ranks(within=["seller_state"])
+    assert_rows(in_state, [("big", "RJ", 1), ("mid", "SP", 1), ("tiny", "SP", 2)])
+
+
+def test_segments_can_be_selected_several_at_once(spark, staged):
+    prices = {"a": "80", "b": "15", "c": "5", "unpriced": None, "unlisted": None}
+    folder = staged(
+        orders=[order("o")],
+        order_items=[item("o", key, price) for key, price in prices.items()],
+        sellers=[seller(key) for key in prices if key != "unlisted"],
+    )
+
+    def suppliers(view):
+        rows = measure(open_slice(spark, folder, view), ["order_items"], ["seller_id"]).collect()
+        return {row.seller_id for row in rows}
+
+    assert suppliers(View().in_segment(["A", "B"], ["Green", "Red"])) == {"a", "b"}
+    assert suppliers(View().where("seller", "abc_segment IN ('A', 'C')")) == {"a", "c"}
+    assert suppliers(View().in_segment(["B", "none"])) == {"b", "unpriced", "unlisted"}
+
+
+@pytest.fixture
+def three_springs(staged):
+    days = ["2018-03-20", "2019-03-20", "2019-05-01", "2020-03-10"]
+    orders = [order(day, day) for day in days]
+    orders[2] = order(days[2], days[2], promised=TOO_EARLY)
+    return staged(orders=[*orders, order("undated", None)], order_items=[*map(item, days)])
+
+
+def test_all_dates_reach_as_far_as_the_facts(spark, three_springs):
+    data = open_slice(spark, three_springs, View(dates=ALL_DATES))
+    months = measure(data, ["revenue_brl", "revenue_py_brl", "rolling_otd"], ["year_month"])
+    assert_rows(
+        months.where("revenue_brl IS NOT NULL").drop("revenue_brl"),
+        [
+            ("2018-03", None, 1.0),
+            ("2019-03", 10, 1.0),
+            ("2019-05", None, 0.5),
+            ("2020-03", 10, 1.0),
+        ],
+    )
+    trend = overview.monthly_revenue_trend(spark, three_springs, data.view)
+    assert trend.where("year_month IS NOT NULL").count() == 25
+
+
+def test_all_dates_cope_with_the_first_and_last_possible_day(spark, odd_mart):
+    data = open_slice(spark, odd_mart, View(dates=ALL_DATES))
+    years = measure(data, ["orders", "revenue_py_brl", "rolling_otd"], ["year"]).collect()
+    assert {1, 2, 9999} <= {row.year for row in years}
+
+
+def test_date_attributes_select_days_but_not_what_those_look_back_at(spark, three_springs):
+    view = View(dates=ALL_DATES).where("date", "year IN (2019, 2020) AND quarter = 'Q1'")
+    measures = ["orders", "revenue_brl", "revenue_py_brl"]
+    assert_rows(measure(open_slice(spark, three_springs, view), measures), [(2, 20, 20)])
+    assert overview.monthly_revenue_trend(spark, three_springs, view).count() == 6
+
+    may = View(dates=ALL_DATES).where("date", "year_month = '2019-05'")
+    rolling = overview.customer_otd_rolling(spark, three_springs, may).where("grain = 'all'")
+    assert_rows(rolling, [("all", None, "2019-05", 2, 1, 0.5)])
+    filters = {"date": "month_no = 3"}
+    slices = selections.slice_by_dimension(spark, three_springs, View(dates=ALL_DATES), filters)
+    assert_rows(slices, [("none", 5, 4, 40), ("date", 3, 3, 30), ("all", 3, 3, 30)])
 
 
 def test_selection_without_any_day_gives_no_rows(spark, odd_mart):
