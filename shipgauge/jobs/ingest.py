@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from shipgauge.concurrency import map_concurrently
 from shipgauge.operators.census import null_cells
-from shipgauge.operators.frames import literal_table
+from shipgauge.operators.frames import literal_table, stack
 from shipgauge.sources import files
-from shipgauge.sources.csv_export import locate_tables, read_csv, read_header
+from shipgauge.sources.csv_export import Manifest, locate_listed, locate_tables
+from shipgauge.sources.csv_text import read_csv
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging, text_schema
-from shipgauge.sources.workspace import new_folder
+from shipgauge.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,41 +32,63 @@ class TableLoad(NamedTuple):
     column_names: str | None = None
 
 
+def _read_tables(
+    spark: SparkSession,
+    paths: Mapping[str, Sequence[str]],
+    single_line: Collection[str],
+    with_file_name: bool = False,
+) -> dict[str, DataFrame | None]:
+    """The records of each table, once the headers and quotes of all files have been checked."""
+
+    def read(table: str) -> DataFrame | None:
+        multi_line = table not in single_line
+        return read_csv(spark, paths[table], with_file_name=with_file_name, multi_line=multi_line)
+
+    return dict(zip(paths, map_concurrently(spark, read, paths)))
+
+
+def _store(staging: Staging, table: str, records: DataFrame | None) -> TableLoad:
+    """Replace a staging table, and observe its figures on the way."""
+    if records is None:
+        log.warning("%s: no files, skipped", table)
+        return TableLoad(table, "missing")
+    started, seen = time.monotonic(), Observation()
+    figures = F.count("*").alias("rows"), null_cells(records).alias("nulls")
+    files.replace(records.observe(seen, *figures).write, staging.table(table).path)
+    rows, nulls = seen.get["rows"], seen.get["nulls"]
+    log.info("%s: %d rows in %.1f s", table, rows, time.monotonic() - started)
+    return TableLoad(table, "loaded", rows, nulls, ",".join(records.columns))
+
+
 def stage_export(
     spark: SparkSession,
     source: str,
     target: str,
     *,
     with_geolocation: bool = False,
-    multi_line: bool = True,
+    single_line: Collection[str] = (),
     required: Sequence[str] = (),
+    manifest: Manifest | None = None,
 ) -> list[TableLoad]:
     """Replace the staging tables in ``target`` with the export in ``source``.
 
-    An unusable target fails before anything is read. A table without files is reported and
-    skipped, unless it is ``required``: then nothing is loaded. Each table takes one pass without
-    a shuffle; its figures are observed on the way.
+    An unusable target fails before anything is read, and files that disagree in their header fail
+    before anything is replaced. A table without files is reported and skipped, unless it is
+    ``required``: then nothing is loaded. Files are found by the ``manifest``, or else by their
+    names. The ``single_line`` tables have no line breaks in their values, and load without a
+    shuffle.
     """
     files.write_note(spark, f"{target}/_SOURCE", source)
-    staging = Staging(spark, target)
-    paths = locate_tables(spark, source, ALL_TABLES if with_geolocation else STANDARD_TABLES)
-    if lacking := [table for table in required if read_header(spark, paths[table]) is None]:
+    tables = ALL_TABLES if with_geolocation else STANDARD_TABLES
+    if manifest is None:
+        paths = locate_tables(spark, source, tables)
+    else:
+        paths = locate_listed(spark, source, manifest, tables)
+    records = _read_tables(spark, paths, single_line)
+    if lacking := [table for table in required if records[table] is None]:
         raise FileNotFoundError(f"the export in {source} lacks {', '.join(lacking)}")
-
-    def load(table: str) -> TableLoad:
-        started = time.monotonic()
-        records = read_csv(spark, paths[table], multi_line=multi_line)
-        if records is None:
-            log.warning("%s: no files, skipped", table)
-            return TableLoad(table, "missing")
-        seen = Observation()
-        figures = F.count("*").alias("rows"), null_cells(records).alias("nulls")
-        files.replace(records.observe(seen, *figures).write, staging.table(table).path)
-        rows, nulls = seen.get["rows"], seen.get["nulls"]
-        log.info("%s: %d rows in %.1f s", table, rows, time.monotonic() - started)
-        return TableLoad(table, "loaded", rows, nulls, ",".join(records.columns))
-
-    return map_concurrently(spark, load, paths)
+    staging = Staging(spark, target)
+    return map_concurrently(spark, lambda table: _store(staging, table, records[table]), tables)
 
 
 def load_report(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
@@ -74,13 +97,71 @@ def load_report(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
     return literal_table(spark, loads, f"table_name string, status string, {figures}")
 
 
-def load_staging(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Stage a whole export and report what was loaded or missing.
+def load_staging(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    with_geolocation: bool = False,
+    single_line: Collection[str] = (),
+    manifest: Manifest | None = None,
+) -> DataFrame:
+    """Stage an export and report what was loaded or missing; see ``stage_export``."""
+    loads = stage_export(
+        spark,
+        source,
+        target or new_folder(spark, "staging"),
+        with_geolocation=with_geolocation,
+        single_line=single_line,
+        manifest=manifest,
+    )
+    return load_report(spark, loads)
+
+
+def load_whole_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stage an export with its geolocation, and report what was loaded or missing."""
+    return load_staging(spark, source, target, with_geolocation=True)
+
+
+def load_by_manifest(
+    spark: SparkSession,
+    source: str,
+    manifest: Manifest | None = None,
+    target: str | None = None,
+    with_geolocation: bool = False,
+    single_line: Collection[str] = (),
+) -> DataFrame:
+    """Stage a flat folder of freely named files, and account for every file in it or listed.
 
-    This is ``stage_export`` with its geolocation switch, otherwise off, turned on.
+    A file is 'unlisted' if the manifest does not name it, 'not_requested' if it is geolocation
+    and that is off, 'missing' if the folder lacks it, and else 'loaded', with the number of its
+    records and null fields. Only tables with a loaded file are replaced.
     """
-    target = target or new_folder(spark, "staging")
-    return load_report(spark, stage_export(spark, source, target, with_geolocation=True))
+    manifest, staging = manifest or {}, Staging(spark, target or new_folder(spark, "staging"))
+    files.write_note(spark, f"{staging.folder}/_SOURCE", source)
+    tables = ALL_TABLES if with_geolocation else STANDARD_TABLES
+    present = set(files.child_names(spark, source))
+    paths = locate_listed(spark, source, manifest, tables)
+    found = _read_tables(spark, paths, single_line, with_file_name=True)
+
+    def load(table: str) -> DataFrame:
+        values = found[table].drop("file_name")
+        _store(staging, table, values)
+        figures = F.count("*").alias("row_count"), null_cells(values).alias("null_cells")
+        return materialize(found[table].groupBy("file_name").agg(*figures))
+
+    def entry(name: str) -> tuple:
+        table = manifest.get(name)
+        if table in tables and name in present:
+            return name, table, "loaded", 0, 0
+        status = "unlisted" if table is None else "missing" if table in tables else "not_requested"
+        log.warning("%s: %s, skipped", name, status)
+        return name, table, status, None, None
+
+    counts = map_concurrently(spark, load, [name for name in tables if found[name] is not None])
+    schema = "file_name string, table_name string, status string, row_count long, null_cells long"
+    entries = literal_table(spark, map(entry, sorted(present | manifest.keys())), schema)
+    per_file = stack([entries, *counts]).groupBy("file_name")
+    return per_file.agg(*(F.max(name).alias(name) for name in entries.columns[1:]))
 
 
 def scan_review_csv(spark: SparkSession, source: str) -> DataFrame:
@@ -89,8 +170,8 @@ def scan_review_csv(spark: SparkSession, source: str) -> DataFrame:
     Reviews carry free text, so they are where a damaged export shows first.
     """
     table = "order_reviews"
-    path = locate_tables(spark, source, [table], keep_names=True)[table]
-    records = read_csv(spark, path, with_file_name=True)
+    paths = locate_tables(spark, source, [table], keep_names=True)[table]
+    records = read_csv(spark, paths, with_file_name=True)
     if records is None:
         return literal_table(spark, [], f"file_name string, {text_schema(table)}")
     return records

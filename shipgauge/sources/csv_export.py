@@ -1,22 +1,14 @@
-"""Reading CSV exports as pure text, from a folder of files or from an archive table.
-
-Files are comma-separated UTF-8 with a header. They may differ in byte-order mark, line ends,
-quoting and the spelling of the header, but the files of one table have the same columns in the
-same order. Only an empty field is null: ``NA``, leading zeros and outer spaces are data.
-"""
+"""Finding the CSV files of each table of an export: by their names, a manifest or an archive."""
 
 from __future__ import annotations
 
-import csv
-import re
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from shipgauge.operators.frames import column_named
 from shipgauge.sources import files
 from shipgauge.sources.staging import ALL_TABLES
 from shipgauge.sources.workspace import new_folder
@@ -24,82 +16,10 @@ from shipgauge.sources.workspace import new_folder
 ARCHIVE_TABLE = "csv_files.parquet"
 ARCHIVE_SCHEMA = "file_name string, folder string, csv_text string"
 
+# Exact file names, each with the table that the file belongs to.
+Manifest = Mapping[str, str]
 
-def _file_name() -> Column:
-    """The name of a record's file. That of an unpacked file is in the name of its folder."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    # The name was escaped twice: as a partition value, and then as part of a URI.
-    in_path = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    name = F.when(in_path != "", unescaped(unescaped(in_path)))
-    return F.coalesce(name, "_metadata.file_name").alias("file_name")
-
-
-def _dialect(multi_line: bool) -> dict[str, str | bool]:
-    options = {
-        "header": True,
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',  # the default swallows NUL characters near a quote
-        "recursiveFileLookup": True,
-    }
-    # Left to detect the line end, Spark would rewrite CRLF inside quoted values.
-    return {**options, "multiLine": True, "lineSep": "\n"} if multi_line else options
-
-
-def _all_text(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
-
-
-def _records(scan: DataFrame, with_file_name: bool) -> DataFrame:
-    """Remove what splitting at LF leaves of CRLF: blank lines and a CR after the last field."""
-    *leading, last = fields = [column_named(name) for name in scan.columns]
-    is_blank_line = fields[0].eqNullSafe("\r") & (F.concat_ws("", *fields) == "\r")
-    ending = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
-    return scan.where(~is_blank_line).select(
-        *([_file_name()] if with_file_name else []),
-        *leading,
-        F.nullif(ending, F.lit("")).alias(scan.columns[-1]),
-    )
-
-
-def read_header(spark: SparkSession, path: str) -> list[str] | None:
-    """The normalised names in the first line of the first file that has one."""
-    for file in files.data_files(spark, path):
-        not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
-        if line := spark.read.text(not_a_pattern).where("value != ''").first():
-            return [name.strip().lower() for name in next(csv.reader([line.value]))]
-    return None
-
-
-def read_csv(
-    spark: SparkSession, path: str, *, with_file_name: bool = False, multi_line: bool = True
-) -> DataFrame | None:
-    """All records in a file or folder, named by the trimmed and lower-cased header.
-
-    Returns None if there is no file. Line breaks in quoted values force one task per file; for
-    very large files known to have none, ``multi_line=False`` lets Spark split them.
-    """
-    header = read_header(spark, path)
-    if header is None:
-        return None
-    scan = spark.read.options(**_dialect(multi_line)).csv(path, _all_text(header))
-    return _records(scan, with_file_name)
-
-
-def read_csv_stream(reader: DataStreamReader, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The records of the files that land in a folder, each with its ``file_name``.
-
-    The columns are taken by position, since a stream needs its schema before any file is there.
-    """
-    scan = reader.options(**_dialect(multi_line=True)).csv(folder, _all_text(columns))
-    return _records(scan, with_file_name=True)
-
-
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files that a reader would take from a folder."""
-    return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+log = logging.getLogger(__name__)
 
 
 def unpack_archive(
@@ -117,7 +37,7 @@ def unpack_archive(
         wanted = archive.where(F.col("folder").isin(*tables))
         # Creating a file takes longer than reading its row, so no core should stay idle.
         cores = spark.sparkContext.defaultParallelism
-        if len(archive.inputFiles()) < cores:
+        if files.count_input_files(archive) < cores:
             wanted = wanted.repartition(cores, "file_name")
         writer = wanted.select(*layout, "csv_text").write.partitionBy(*layout)
         files.replace(writer.option("maxRecordsPerFile", 1), folder, "text")
@@ -134,20 +54,47 @@ def locate_tables(
     *,
     keep_names: bool = False,
     unpack_to: str | None = None,
-) -> dict[str, str]:
-    """The path at which the CSV files of each table are to be found, if it has any.
+) -> dict[str, list[str]]:
+    """The paths at which the CSV files of each table are to be found; none if it has no files.
 
     The source folder holds a file ``<table>.csv`` or a folder ``<table>/`` for each table. An
     export can also come packed as ``csv_files.parquet``, with one whole file per row. It is then
     unpacked first, by default into the shared work folder.
 
-    A folder with none of these is refused, lest a wrong path pass for an empty export.
+    A folder with none of these is refused, lest a wrong path pass for an empty export. CSV files
+    whose names start with ``_`` or ``.`` count as unfinished; they are skipped with a warning.
     """
     names = files.child_names(spark, source)
     if ARCHIVE_TABLE in names:
         archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{source}/{ARCHIVE_TABLE}")
-        return unpack_archive(archive, tables, unpack_to or new_folder(spark, "export"), keep_names)
-    found = {name.removesuffix(".csv"): name for name in sorted(names)}
-    if found.keys().isdisjoint(ALL_TABLES):
+        folder = unpack_to or new_folder(spark, "export")
+        unpacked = unpack_archive(archive, tables, folder, keep_names)
+        return {table: [path] for table, path in unpacked.items()}
+    found = {table: sorted({table, f"{table}.csv"}.intersection(names)) for table in ALL_TABLES}
+    if not any(found.values()):
         raise FileNotFoundError(f"there is no export in {source}")
-    return {table: f"{source}/{found.get(table, table)}" for table in tables}
+    for table in set(tables).intersection(names):
+        for path in files.matching_paths(spark, f"{source}/{table}", "[_.]*.csv"):
+            log.warning("%s: the hidden file %s is skipped", table, path)
+    return {table: [f"{source}/{name}" for name in found[table]] for table in tables}
+
+
+def locate_listed(
+    spark: SparkSession, source: str, manifest: Manifest, tables: Sequence[str]
+) -> dict[str, list[str]]:
+    """For each table, the paths of those of its files in the manifest that the folder has."""
+    if unknown := sorted(set(manifest.values()) - set(ALL_TABLES)):
+        raise ValueError(f"unknown tables {unknown} in the manifest; choose from {ALL_TABLES}")
+    if not files.is_folder(spark, source):
+        raise FileNotFoundError(f"there is no folder {source}")
+
+    def readable(name: str) -> str:
+        """Spark's readers pass over a hidden file even if it is named, so they get a copy."""
+        if not files.is_hidden(name):
+            return f"{source}/{name}"
+        copy = f"{new_folder(spark, 'export')}/file_name={quote(name, safe='')}/copy.csv"
+        files.copy(spark, f"{source}/{name}", copy)
+        return copy
+
+    present = sorted(manifest.keys() & files.child_names(spark, source))
+    return {table: [readable(n) for n in present if manifest[n] == table] for table in tables}

@@ -5,6 +5,7 @@ There is no delete among them: data is only ever replaced, and only by Spark's o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,22 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The path with everything escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same from any working directory."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -53,6 +70,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def count_input_files(frame: DataFrame) -> int:
+    """The number of files that a frame reads, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a path that is not taken yet."""
+    keep_source_and_target = False, False, spark._jsc.hadoopConfiguration()
+    ends = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, *keep_source_and_target)
+
+
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The files at or below the path that Spark's readers see, listed only as far as needed."""
     file_system, location = _locate(spark, path)
@@ -62,7 +97,7 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     listing = file_system.listFiles(location, True)
     while listing.hasNext():
         found = listing.next().getPath().toString()
-        if not any(part.startswith(("_", ".")) for part in found.removeprefix(root).split("/")):
+        if not any(map(is_hidden, found.removeprefix(root).split("/"))):
             yield found
 
 
@@ -80,7 +115,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
             stream.close()
     except Py4JJavaError as error:
         raise OSError(f"cannot write {path}: {error.java_exception.getMessage()}") from error
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shipgauge.operators.frames import ddl
 from shipgauge.plans.core import ORDER_COLUMNS, clean_orders
-from shipgauge.sources.csv_export import (
-    ARCHIVE_TABLE,
-    count_files,
-    locate_tables,
-    read_csv_stream,
-    read_header,
-)
+from shipgauge.sources.csv_export import ARCHIVE_TABLE, locate_tables
+from shipgauge.sources.csv_text import read_csv_stream, read_header
+from shipgauge.sources.files import count_input_files
 from shipgauge.sources.staging import STAGING_COLUMNS
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import file_stream, files_per_batch, pin_source, start
+from shipgauge.streaming.runner import MIN_BATCHES, file_stream, pin_source, start
+
+BATCH_FILES = 2000
 
 
 def start_order_files(
@@ -24,7 +24,7 @@ def start_order_files(
     landing: str,
     target: str,
     every: str | None = None,
-    batch_size: int = 2000,
+    batch_size: int = BATCH_FILES,
 ) -> StreamingQuery:
     """Ingest each file in the landing folder exactly once, ``batch_size`` files at a time.
 
@@ -45,12 +45,17 @@ def read_order_files(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{target}/orders")
 
 
-def stream_order_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Ingest the order files of an export as a stream, and return the stored table."""
+def stream_order_files(
+    spark: SparkSession, source: str, target: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """Ingest the order files of an export, up to ``batch_files`` at once, and return the table."""
     target = target or new_folder(spark, "order-files")
     pin_source(spark, f"{source}/{ARCHIVE_TABLE}", f"{target}/landing", may_grow=False)
     paths = locate_tables(spark, source, ["orders"], keep_names=True, unpack_to=f"{target}/landing")
-    landing = paths["orders"]
-    batch_size = files_per_batch(count_files(spark, landing))
+    if len(paths["orders"]) != 1:
+        raise FileNotFoundError(f"the orders of {source} must all be in one folder")
+    (landing,) = paths["orders"]
+    backlog = count_input_files(spark.read.text(landing, recursiveFileLookup=True))
+    batch_size = min(batch_files, ceil(backlog / MIN_BATCHES)) or batch_files
     start_order_files(spark, landing, target, batch_size=batch_size).awaitTermination()
     return read_order_files(spark, target)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shipgauge.sources import files
 from shipgauge.sources.staging import ParquetTable
 
-BACKFILL_BATCHES = 3
+BATCH_ROWS = 500_000_000
+# Even a small backlog is taken in steps, so that it runs and resumes just like a large one.
+MIN_BATCHES = 3
 
-
-def files_per_batch(file_count: int) -> int:
-    """A batch size that makes a backlog resumable in a few steps.
-
-    Their number is fixed, because some streams scan a table of the backlog's size in each batch.
-    """
-    return max(1, ceil(file_count / BACKFILL_BATCHES))
+_FILE_PATH = "_metadata.file_path"
 
 
 def file_stream(spark: SparkSession, batch_size: int) -> DataStreamReader:
@@ -43,22 +41,42 @@ def pin_source(spark: SparkSession, source: str, landing: str, *, may_grow: bool
         files.write_note(spark, note, f"{files.version_of(spark, file)} {file}")
 
 
-def replay(table: ParquetTable, landing: str) -> DataFrame:
-    """A stored table as a stream, in batches of whole files.
+def _cut_up(table: ParquetTable, landing: str, rows_per_batch: int) -> list[str]:
+    """Copy a backlog whose files are too large for a batch into ``landing``, and name those files.
 
-    A folder is streamed in place, so a later run picks up the files added since. A table that is
-    a single file is first cut up into ``landing``, so that its backfill can be resumed too.
+    This is decided at the first start; files that arrive later are taken as they come.
+    """
+    spark, note, rows = table.spark, f"{landing}.cut", table.read()
+    if decided := files.read_note(spark, note):
+        return json.loads(decided)
+    is_large = F.col("count") > (rows_per_batch if files.is_folder(spark, table.path) else 0)
+    large = [path for path, _ in rows.groupBy(_FILE_PATH).count().where(is_large).collect()]
+    pieces = rows.where(F.col(_FILE_PATH).isin(large)).write
+    files.replace(pieces.option("maxRecordsPerFile", rows_per_batch), landing)
+    files.write_note(spark, note, json.dumps(large))
+    return large
+
+
+def replay(table: ParquetTable, landing: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """A stored table as a stream of whole files, in batches of about ``batch_rows`` or fewer.
+
+    A folder is streamed in place, so a later run picks up the files added since. Files with more
+    rows than a batch, like a table that is a single file, are first cut up into ``landing``.
     """
-    spark, folder = table.spark, table.path
+    spark = table.spark
     pin_source(spark, table.path, landing, may_grow=True)
-    if not files.is_folder(spark, folder):
-        folder = landing
-        if not files.is_complete(spark, landing):
-            rows = table.read()
-            piece = max(1, ceil(rows.count() / BACKFILL_BATCHES))
-            files.replace(rows.write.option("maxRecordsPerFile", piece), landing)
-    backlog = len(ParquetTable(spark, folder, table.schema).read().inputFiles())
-    return file_stream(spark, files_per_batch(backlog)).schema(table.schema).parquet(folder)
+    backlog = max(table.read().count(), 1)
+    rows_per_batch = min(batch_rows, ceil(backlog / MIN_BATCHES))
+    cut = _cut_up(table, landing, rows_per_batch)
+
+    def stream(folder: str) -> DataFrame:
+        n_files = files.count_input_files(ParquetTable(spark, folder, table.schema).read())
+        batch_size = max(n_files * rows_per_batch // backlog, 1)
+        return file_stream(spark, batch_size).schema(table.schema).parquet(folder)
+
+    if not files.is_folder(spark, table.path):
+        return stream(landing)
+    return stream(landing).union(stream(table.path).where(~F.col(_FILE_PATH).isin(cut)))
 
 
 def start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:

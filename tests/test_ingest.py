@@ -7,8 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shipgauge.jobs.ingest import load_staging, scan_review_csv, stage_export
-from shipgauge.sources.csv_export import read_csv
+from shipgauge.jobs.ingest import (
+    load_by_manifest,
+    load_staging,
+    load_whole_export,
+    scan_review_csv,
+    stage_export,
+)
+from shipgauge.sources.csv_text import read_csv, read_csv_stream
 from shipgauge.sources.staging import ALL_TABLES, Staging
 from shipgauge.streaming.order_files import stream_order_files
 from tests.brute_force import archived_records
@@ -16,7 +22,7 @@ from tests.compare import assert_rows
 
 # Made-up fragments that tend to trip CSV readers.
 FRAGMENTS = ["a", " ", ",", '"', "\n", "\r\n", "\n\n", "\\", "#", "é", "😀", "\t", "NA", "007"]
-FRAGMENTS += ["null", "'", "\rx", "\x00", "\x85", "\u2028", "\ufeff", "e\u0301"]
+FRAGMENTS += ["null", "'", "\r", "\r", "\uffff", "\x00", "\x85", "\u2028", "\ufeff", "e\u0301"]
 
 
 def random_file(draw: random.Random) -> tuple[str, list[tuple]]:
@@ -37,7 +43,8 @@ def random_file(draw: random.Random) -> tuple[str, list[tuple]]:
         ["".join(draw.choices(FRAGMENTS, k=draw.choice([0, 1, 2, 5]))) for _ in range(3)]
         for _ in range(draw.choice([0, 1, 12]))
     ]
-    text = draw.choice(["", "\ufeff"]) + line(draw.choice(["abc", "ABC", [" A ", " b", "c "]]))
+    text = draw.choice(["", "\ufeff"]) + breaks(0, 0, 1)
+    text += line(draw.choice(["abc", "ABC", [" A ", " b", "c "]]))
     text += "".join(breaks(1, 1, 2) + line(record) for record in records) + breaks(0, 1, 2)
     return text, [tuple(value or None for value in record) for record in records]
 
@@ -61,6 +68,77 @@ def test_any_dialect_survives_the_round_trip(spark, tmp_path, packed):
     assert_rows(scanned, [(name, *row) for name, (_, rows) in made.items() for row in rows])
 
 
+def test_records_survive_splits_at_any_byte_and_streaming(spark, configure, tmp_path):
+    draw, records = random.Random(6), [("\r", None, None), ("x" * 500, "\n" * 500, "x\r")]
+    (tmp_path / "in").mkdir()
+    tricky = "\r\n" * 200 + f'a,b,c\n"\r",,\n{records[1][0]},"{records[1][1]}","x\r"'
+    (tmp_path / "in" / "tricky.csv").write_bytes(tricky.encode())
+    for name in range(25):
+        text, own = random_file(draw)
+        (tmp_path / "in" / f"{name}.csv").write_bytes(text.encode())
+        records += own
+
+    stream = read_csv_stream(spark.readStream, f"{tmp_path}/in", "abc").drop("file_name")
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), records)
+    configure({"spark.sql.files.maxPartitionBytes": "53", "spark.sql.files.openCostInBytes": "1"})
+    assert_rows(read_csv(spark, f"{tmp_path}/in"), records)
+
+
+@pytest.mark.parametrize(
+    ("second_file", "multi_line", "complaint"),
+    [
+        ("b,a\n1,2", True, "has the header"),
+        ("b,a\n1,2", False, "has the header"),
+        ('a,b\n1,"2', True, "unclosed quote"),
+        ('a,b\n1,"2\n"', False, "line break"),
+        ('a,b\n1,"2\r"', False, "line break"),
+        ("a,b\n1,2,3", True, "more fields"),
+    ],
+)
+def test_file_that_would_be_misread_is_refused(spark, tmp_path, second_file, multi_line, complaint):
+    (tmp_path / "1.csv").write_text("a,b\n1,2")
+    (tmp_path / "2.csv").write_bytes(second_file.encode())
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), multi_line=multi_line).collect()
+
+
+def test_hidden_file_is_reported(spark, tmp_path, caplog):
+    (tmp_path / "sellers").mkdir()
+    for name in ("1.csv", "_3.csv"):
+        (tmp_path / "sellers" / name).write_text("seller_id\ns")
+    loads = stage_export(spark, str(tmp_path), f"{tmp_path}/staging")
+    assert ("sellers", "loaded", 1, 0, "seller_id") in loads and "_3.csv is skipped" in caplog.text
+
+
+def test_manifest_accounts_for_every_file(spark, tmp_path):
+    source, staging = tmp_path / "in", Staging(spark, f"{tmp_path}/staging")
+    source.mkdir()
+    texts = {"orders.csv": "A,b\n1,\n1,", "_x y%.txt": "a,B\n2,2", "[bare]": "a,b", "zero": ""}
+    for name, text in {**texts, "sellers.csv": "x\n1", "points": "lat\n1"}.items():
+        (source / name).write_text(text)
+    manifest = dict.fromkeys(texts, "sellers") | {"points": "geolocation", "gone": "orders"}
+    assert_rows(
+        load_by_manifest(spark, str(source), manifest, staging.folder),
+        [
+            ("orders.csv", "sellers", "loaded", 2, 2),
+            ("_x y%.txt", "sellers", "loaded", 1, 0),
+            ("[bare]", "sellers", "loaded", 0, 0),
+            ("zero", "sellers", "loaded", 0, 0),
+            ("sellers.csv", None, "unlisted", None, None),
+            ("points", "geolocation", "not_requested", None, None),
+            ("gone", "orders", "missing", None, None),
+        ],
+    )
+    assert staging.present_tables() == ["sellers"] and len(list(source.iterdir())) == 6
+    assert_rows(staging.read_as_loaded("sellers"), [("1", None), ("1", None), ("2", "2")])
+    load_staging(spark, str(source), staging.folder, with_geolocation=True, manifest=manifest)
+    assert staging.present_tables() == ["sellers", "geolocation"]
+    with pytest.raises(ValueError, match="unknown tables"):
+        load_by_manifest(spark, str(source), {"points": "places"})
+
+
 @pytest.mark.parametrize("name", ["plain.csv", "a, [b] {c}*.csv"])
 def test_header_is_found_whatever_the_file_is_called(spark, tmp_path, name):
     (tmp_path / "empty.csv").touch()
@@ -88,7 +166,7 @@ def test_sample_reviews_are_read_as_written(spark, sample_dir):
 
 def test_sample_export_is_staged_and_reported(spark, sample_dir, tmp_path):
     load_staging(spark, sample_dir, str(tmp_path))
-    report = load_staging(spark, sample_dir, str(tmp_path))
+    report = load_whole_export(spark, sample_dir, str(tmp_path))
     expected = []
     for table in ALL_TABLES:
         header, rows = archived_records(sample_dir, table)
