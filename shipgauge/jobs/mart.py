@@ -14,42 +14,50 @@ from shipgauge.operators.frames import stack
 from shipgauge.plans.core import Core
 from shipgauge.plans.facts import item_fact, with_customer_state
 from shipgauge.plans.order_versions import UpdatedStaging
-from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY, STAR_TABLES
-from shipgauge.plans.star import DerivedStar, Star, StoredStar, open_star
+from shipgauge.plans.schemas import ITEMS, ORDERS, QUALITY, REVENUE_COLUMNS, STAR_TABLES
+from shipgauge.plans.star import DerivedStar, Star, StoredStar, next_generation, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.workspace import new_folder
 
-_REVENUE_COLUMNS = {ORDERS: "order_value_brl", ITEMS: "price_brl"}
 
+def write_mart(
+    staging: Staging, target: str, policy: Policy = DEFAULT_POLICY, trust_keys: bool = True
+) -> StoredStar:
+    """Replace all seven tables of the mart in ``target`` at once.
 
-def store_mart(staging: Staging, target: str, policy: Policy = DEFAULT_POLICY) -> StoredStar:
-    """Replace all seven tables of the mart in ``target`` and publish them by name.
-
-    The mart counts as unfinished from the first write to the last, and cannot be opened in that
-    state. A refresh that stopped halfway is therefore never read, and is repaired by a rerun.
+    They are written as a new generation, so readers keep the old one until all are complete, and
+    for good if the refresh fails. Without ``trust_keys``, customers and products that were
+    delivered twice are merged lest they multiply the facts, at the price of three more shuffles.
     """
-    spark = staging.spark
-    source, mart = DerivedStar(staging, policy), StoredStar(spark, target, policy)
+    source, core = DerivedStar(staging, policy), Core(staging)
 
-    def store(name: str) -> None:
-        # Copies of a dimension row would multiply the facts in every report that joins it.
-        rows = source.table(name)
-        mart.replace(name, rows.distinct() if name in ("dim_customer", "dim_product") else rows)
+    def store(mart: StoredStar, name: str) -> None:
+        may_repeat = not trust_keys and name in ("dim_customer", "dim_product")
+        mart.replace(name, source.table(name).distinct() if may_repeat else source.table(name))
 
-    def store_facts_and_sellers() -> None:
+    def store_facts_and_sellers(mart: StoredStar) -> None:
         """Each builds on the stored copy of the one before, so that no join is done twice."""
-        core = Core(staging)
-        # Should a customer file have been delivered twice, it must not multiply the facts.
-        states = core.customers.groupBy("customer_id").agg(F.min("state").alias("state"))
-        mart.replace(ORDERS, with_customer_state(source.fact(ORDERS), states))
+        states = core.customers
+        if not trust_keys:
+            states = states.groupBy("customer_id").agg(F.min("state").alias("state"))
+        mart.replace(ORDERS, with_customer_state(source.table(ORDERS), states))
         mart.replace(ITEMS, item_fact(core.order_items, mart.fact(ORDERS, with_state=True)))
         mart.replace("dim_seller", mart.with_segments(source.table("dim_seller")))
 
-    others = [partial(store, name) for name in (QUALITY, "dim_customer", "dim_product", "dim_date")]
-    with mart.refreshing():
-        run_concurrently(spark, [store_facts_and_sellers, *others])
+    with next_generation(staging.spark, target, policy) as mart:
+        others = (QUALITY, "dim_customer", "dim_product", "dim_date")
+        jobs = [partial(store_facts_and_sellers, mart), *(partial(store, mart, n) for n in others)]
+        run_concurrently(staging.spark, jobs)
+    return mart
+
+
+def store_mart(
+    staging: Staging, target: str, policy: Policy = DEFAULT_POLICY, trust_keys: bool = True
+) -> StoredStar:
+    """``write_mart``, after which the session's views show the new tables."""
+    mart = write_mart(staging, target, policy, trust_keys)
     for name in STAR_TABLES:
         mart.publish(name)
     mart.labelled_sellers().createOrReplaceTempView("mart_supplier_segments")
@@ -62,9 +70,9 @@ def describe_tables(star: Star) -> DataFrame:
     def describe(name: str) -> DataFrame:
         table = star.published(name)
         figures = [F.count("*").alias("row_count"), null_cells(table).alias("null_cells")]
-        if name in _REVENUE_COLUMNS:
+        if name in REVENUE_COLUMNS:
             figures += [
-                money(F.sum(_REVENUE_COLUMNS[name])).alias("revenue_brl"),
+                money(F.sum(REVENUE_COLUMNS[name])).alias("revenue_brl"),
                 F.min("purchase_date").alias("first_date"),
                 F.max("purchase_date").alias("last_date"),
             ]
@@ -79,14 +87,16 @@ def refresh_mart(
     target: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     with_updates: bool = False,
+    trust_keys: bool = True,
 ) -> DataFrame:
     """Fully refresh the mart from a staging folder, and describe what is then stored.
 
     ``with_updates`` lets the latest versions in the change feed stand in for the exported orders.
+    Turn off ``trust_keys`` if customer or product ids may repeat.
     """
     staging = UpdatedStaging(spark, data_dir) if with_updates else Staging(spark, data_dir)
     target = target or new_folder(spark, "mart")
-    return describe_tables(store_mart(staging, target, policy))
+    return describe_tables(store_mart(staging, target, policy, trust_keys))
 
 
 def supplier_segments(

@@ -112,13 +112,13 @@ def reconcile_layers(spark: SparkSession, data_dir: str, mart_dir: str | None =
         [
             core.orders.selectExpr("1 AS staged_orders"),
             core.order_items.selectExpr("1 AS staged_items", "price_brl AS staged_revenue"),
-            star.table("fact_orders").selectExpr(
+            star.fact("fact_orders").selectExpr(
                 "1 AS orders",
                 "item_count AS items_of_orders",
                 "order_value_brl AS revenue_of_orders",
                 "freight_brl AS freight_of_orders",
             ),
-            star.table("fact_order_items").selectExpr(
+            star.fact("fact_order_items").selectExpr(
                 "1 AS items", "price_brl AS revenue", "freight_brl AS freight"
             ),
         ]

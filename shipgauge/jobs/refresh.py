@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from shipgauge.plans.star import StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.reports import delivery, detail, overview, quality, scorecard
 from shipgauge.sources import files
+from shipgauge.sources.csv_export import Manifest
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.workspace import new_folder
 from shipgauge.view import DEFAULT_VIEW, View
@@ -52,6 +53,9 @@ def full_refresh_from_csv(
     expectations: Expectations | None = None,
     policy: Policy = DEFAULT_POLICY,
     required: Sequence[str] = (),
+    single_line: Collection[str] = (),
+    manifest: Manifest | None = None,
+    trust_keys: bool = False,
 ) -> DataFrame:
     """Run the whole chain on an export and return its control totals.
 
@@ -60,11 +64,14 @@ def full_refresh_from_csv(
     FAIL. Every step replaces its output in full, so the result never depends on an earlier run.
 
     In particular, a table without files counts as empty. Name the tables that must not be missing
-    in ``required``, and an export without them is refused before anything is replaced.
+    in ``required``, and an export without them is refused before anything is replaced. The other
+    options are those of ``stage_export`` and ``write_mart``.
     """
     target = target or new_folder(spark, "warehouse")
     staging = Staging(spark, f"{target}/staging")
-    loads = stage_export(spark, source, staging.folder, required=required)
+    loads = stage_export(
+        spark, source, staging.folder, required=required, single_line=single_line, manifest=manifest
+    )
     for table in (staging.table(load.table_name) for load in loads if load.status == "missing"):
         files.store(literal_table(spark, [], table.schema), table.path)
 
@@ -74,7 +81,7 @@ def full_refresh_from_csv(
         publish_views(staging)
 
     def build() -> DataFrame:
-        totals = control_totals(staging, store_mart(staging, f"{target}/mart", policy))
+        totals = control_totals(staging, store_mart(staging, f"{target}/mart", policy, trust_keys))
         return files.store(totals, f"{target}/audit/control_totals")
 
     totals, _ = run_concurrently(spark, [build, audit])

@@ -3,35 +3,42 @@
 The customer's view needs one row per order and the supplier's one row per item. Neither can stand
 in for the other: orders without items, most of them canceled, do not exist at item grain.
 
-Reviews and items are reduced to one row per order before they meet the orders. That keeps the
-grain, and lets Spark drop either join, with its scan, from a query that does not use it.
+Reviews and items are reduced to one row per order before they meet the orders, which keeps the
+grain. For the whole fact they are reduced together, so that the wide order rows move only once.
+Reports join them apart, which lets Spark drop either join, with its scan, if it is not used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipgauge.functions.parsing import parse_integer
 from shipgauge.functions.ratios import or_zero
 from shipgauge.functions.rules import HANDOVER_RULES, ORDER_RULES, is_complaint, rule_columns
+from shipgauge.operators.frames import stack
 from shipgauge.operators.joins import lookup
+from shipgauge.plans.core import Core
 from shipgauge.plans.schemas import CUSTOMER_STATE, ITEMS, ORDERS, columns_of
 from shipgauge.policy import Policy
 
+SUMMARY_COLUMNS = {
+    "order_id": "string",
+    "item_count": "bigint",
+    "order_value_brl": "decimal(22,2)",
+    "freight_brl": "decimal(22,2)",
+    "review_score_min": "int",
+    "review_count": "bigint",
+}
+
 
 def with_order_rules(orders: DataFrame) -> DataFrame:
     """Core orders with their dates, status flags, punctuality and durations."""
     return orders.select("*", *rule_columns(ORDER_RULES))
 
 
-def with_complaints(orders: DataFrame, reviews: DataFrame, policy: Policy) -> DataFrame:
-    """Orders with their worst review score and whether it is a complaint."""
-    scored = lookup(orders, reviews.select("order_id", "review_score_min"), "order_id")
-    return scored.withColumn(
-        "is_complaint", is_complaint("review_score_min", policy.complaint_score)
-    )
-
-
 def item_totals(items: DataFrame) -> DataFrame:
     """The number, value and freight of the core items of each order."""
     return items.groupBy("order_id").agg(
@@ -41,6 +48,24 @@ def item_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def order_summaries(core: Core) -> DataFrame:
+    """What the items and the reviews say about each order id, from one shuffle."""
+    items = core.order_items.selectExpr("order_id", "price_brl", "freight_brl", "true AS is_item")
+    score = parse_integer("review_score").alias("score")
+    reviews = core.staging.read("order_reviews").select("order_id", score)
+    return (
+        stack([items, reviews])
+        .groupBy("order_id")
+        .agg(
+            F.count("is_item").alias("item_count"),
+            F.sum("price_brl").alias("order_value_brl"),
+            F.sum("freight_brl").alias("freight_brl"),
+            F.min("score").alias("review_score_min"),
+            F.count_if(F.isnull("is_item")).alias("review_count"),
+        )
+    )
+
+
 def handovers(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each core item with every row of its order, and how its handover to the carrier went.
 
@@ -50,16 +75,18 @@ def handovers(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_fact(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, policy: Policy, *keep: str
+    orders: DataFrame, summaries: Sequence[DataFrame], policy: Policy, *keep: str
 ) -> DataFrame:
-    """One row per core order row, followed by its columns named in ``keep``."""
-    outcomes = with_complaints(with_order_rules(orders), reviews, policy)
-    totals = {name: or_zero(name) for name in ("item_count", "order_value_brl", "freight_brl")}
-    return (
-        lookup(outcomes, item_totals(items), "order_id")
-        .withColumns(totals)
-        .selectExpr(*columns_of(ORDERS), *keep)
-    )
+    """One row per core order row, followed by the columns named in ``keep``.
+
+    Between them, the ``summaries`` have the columns of ``order_summaries``.
+    """
+    rows = with_order_rules(orders)
+    for summary in summaries:
+        rows = lookup(rows, summary, "order_id")
+    derived = {name: or_zero(name) for name in ("item_count", "order_value_brl", "freight_brl")}
+    derived["is_complaint"] = is_complaint("review_score_min", policy.complaint_score)
+    return rows.withColumns(derived).selectExpr(*columns_of(ORDERS), *keep)
 
 
 def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ ORDERS = "fact_orders"
 ITEMS = "fact_order_items"
 QUALITY = "dq_checks"
 FACTS = (ORDERS, ITEMS)
+REVENUE_COLUMNS = {ORDERS: "order_value_brl", ITEMS: "price_brl"}
 
 STAR_TABLES = {
     ORDERS: {

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
 from operator import or_
@@ -18,15 +19,27 @@ from shipgauge.plans import schemas
 from shipgauge.plans.checks import run_checks
 from shipgauge.plans.core import Core
 from shipgauge.plans.dimensions import date_dimension, label_sellers
-from shipgauge.plans.facts import item_fact, order_fact, with_customer_state
+from shipgauge.plans.facts import (
+    item_fact,
+    item_totals,
+    order_fact,
+    order_summaries,
+    with_customer_state,
+)
 from shipgauge.plans.schemas import FACTS, ITEMS, ORDERS, QUALITY, columns_of
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 
-# A note in the mart's folder that says whether its last refresh ran to the end.
-_STATUS_FILE = "_MART_STATUS"
-_READY = "ready"
+# A mart is kept in two copies that are refreshed in turn. The note of each holds its generation and
+# settings once it is complete, and is empty until then.
+_COPIES = ("copy-a", "copy-b")
+_NOTE = "_MART.json"
+
+# The settings of the policy that are built into stored columns.
+_IN_FACTS = ("complaint_score",)
+_IN_SEGMENTS = ("analysis_period", "class_a_share", "class_b_share", "green_otd", "amber_otd")
+_IN_DATES = ("analysis_period", "calendar")
 
 
 class Star(ABC):
@@ -87,7 +100,9 @@ class DerivedStar(Star):
                 return date_dimension(self.spark, self.policy)
             case schemas.QUALITY:
                 return run_checks(core)
-            case schemas.ORDERS | schemas.ITEMS:
+            case schemas.ORDERS:
+                return order_fact(core.orders, [order_summaries(core)], self.policy)
+            case schemas.ITEMS:
                 return self.fact(name)
         raise KeyError(name)
 
@@ -109,17 +124,40 @@ class DerivedStar(Star):
     @cached_property
     def _orders(self) -> DataFrame:
         core = self._core
-        return order_fact(core.orders, core.order_items, core.order_reviews, self.policy)
+        summaries = [core.order_reviews, item_totals(core.order_items)]
+        return order_fact(core.orders, summaries, self.policy)
+
+
+def _built_in(policy: Policy) -> dict[str, float | str]:
+    """The settings that a mart has built in, as its note records them."""
+    settings = {name: getattr(policy, name) for name in (*_IN_FACTS, *_IN_SEGMENTS, *_IN_DATES)}
+    return {
+        name: f"{value.start} to {value.end}" if isinstance(value, Period) else float(value)
+        for name, value in settings.items()
+    }
 
 
 class StoredStar(Star):
-    """The mart: the star schema as Parquet tables, with the facts partitioned by purchase year."""
+    """One copy of a mart: Parquet tables, with the facts partitioned by purchase year.
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
+    A policy is refused as soon as it asks for a stored column that other settings have produced.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, copy: str, built_with: Mapping, policy: Policy
+    ) -> None:
         super().__init__(spark, policy)
         self.folder = folder
+        self.copy = copy
+        self._built_with = built_with
+        self._require_same(_IN_FACTS)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{self.copy}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        if name == "dim_date":
+            self._require_same(_IN_DATES)
         return self._read(name).drop(*schemas.SEGMENT_COLUMNS, *schemas.STORED_WITH_FACTS)
 
     def fact(
@@ -133,16 +171,9 @@ class StoredStar(Star):
         return rows.drop("purchase_year") if with_state else rows.drop(*schemas.STORED_WITH_FACTS)
 
     def labelled_sellers(self) -> DataFrame:
+        self._require_same(_IN_SEGMENTS)
         return self._read("dim_seller")
 
-    @contextmanager
-    def refreshing(self) -> Iterator[None]:
-        """Close the mart to new readers. It opens again only if the block runs to its end."""
-        status = f"{self.folder}/{_STATUS_FILE}"
-        files.write_note(self.spark, status, "refreshing")
-        yield
-        files.write_note(self.spark, status, _READY)
-
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store a table. Facts are sorted by date within each file, so narrow ranges skip pages."""
         writer = rows.write
@@ -152,18 +183,47 @@ class StoredStar(Star):
                 .sortWithinPartitions("purchase_year", "purchase_date")
                 .write.partitionBy("purchase_year")
             )
-        files.replace(writer, f"{self.folder}/{name}")
+        files.replace(writer, self.path(name))
 
     def _read(self, name: str) -> DataFrame:
         columns = schemas.STAR_TABLES[name] | (schemas.STORED_WITH_FACTS if name in FACTS else {})
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(ddl(columns)).parquet(self.path(name))
+
+    def _require_same(self, names: Sequence[str]) -> None:
+        wanted, stored = _built_in(self.policy), self._built_with
+        differing = [f"{name} {stored[name]}" for name in names if wanted[name] != stored[name]]
+        if differing:
+            raise ValueError(
+                f"the mart in {self.folder} was built with {', '.join(differing)}; "
+                "refresh it under this policy, or read the staging folder"
+            )
+
+
+def _notes(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """The note of each copy that was ever begun, newest first; empty for an unfinished one."""
+    texts = {copy: files.read_note(spark, f"{folder}/{copy}/{_NOTE}") for copy in _COPIES}
+    notes = {copy: json.loads(text or "{}") for copy, text in texts.items() if text is not None}
+    return dict(sorted(notes.items(), key=lambda item: -item[1].get("generation", 0)))
+
+
+@contextmanager
+def next_generation(spark: SparkSession, folder: str, policy: Policy) -> Iterator[StoredStar]:
+    """The copy of a mart that is not in use. Readers switch to it if the block runs to its end."""
+    in_use, note = next(iter(_notes(spark, folder).items()), (None, {}))
+    spare = next(copy for copy in _COPIES if copy != in_use)
+    path, settings = f"{folder}/{spare}/{_NOTE}", _built_in(policy)
+    files.write_note(spark, path, "")
+    yield StoredStar(spark, folder, spare, settings, policy)
+    generation = note.get("generation", 0) + 1
+    files.write_note(spark, path, json.dumps({"generation": generation, "settings": settings}))
 
 
 def open_star(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Star:
     """The star schema in a folder that holds either a stored mart or staging tables."""
-    status = files.read_note(spark, f"{data_dir}/{_STATUS_FILE}")
-    if status is None:
+    notes = _notes(spark, data_dir)
+    if not notes:
         return DerivedStar(Staging(spark, data_dir), policy)
-    if status != _READY:
-        raise RuntimeError(f"the refresh of the mart in {data_dir} has not finished")
-    return StoredStar(spark, data_dir, policy)
+    copy, note = next(iter(notes.items()))
+    if not note:
+        raise RuntimeError(f"the first refresh of the mart in {data_dir} has not finished")
+    return StoredStar(spark, data_dir, copy, note["settings"], policy)

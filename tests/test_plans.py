@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from shipgauge import View
 from shipgauge.cli import entry_points
 from shipgauge.jobs.layers import fact_order_items, fact_orders
+from shipgauge.jobs.mart import refresh_mart
 from shipgauge.operators.joins import lookup
-from shipgauge.reports import delivery, detail, overview
+from shipgauge.plans.star import StoredStar
+from shipgauge.reports import delivery, detail, kpis, overview
 from shipgauge.sources.staging import STAGING_COLUMNS, Staging
 from shipgauge.sources.workspace import materialize, shared_folder
 from tests.marketplace import item, order, review, table_path, write_table
@@ -75,6 +77,27 @@ def test_roles_and_states_need_no_join_on_the_mart(spark, odd_mart):
     assert "Join" not in final_plan(delivery.delivery_summary(spark, odd_mart))
 
 
+def test_order_fact_needs_few_shuffles(spark, configure, odd_dir, monkeypatch):
+    def shuffles(frame) -> int:
+        return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hash")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, replace = {}, StoredStar.replace
+
+    def record(mart, name, rows):
+        stored[name] = rows
+        replace(mart, name, rows)
+
+    monkeypatch.setattr(StoredStar, "replace", record)
+    refresh_mart(spark, odd_dir)
+    assert shuffles(fact_orders(spark, odd_dir)) <= 3
+    assert shuffles(stored["fact_orders"]) <= 5 and shuffles(stored["dim_customer"]) == 0
+
+
+def test_distinct_counts_with_subtotals_do_not_multiply_the_facts(spark, odd_mart):
+    assert "Expand" not in final_plan(kpis.volume_kpis(spark, odd_mart))
+
+
 @pytest.fixture
 def cluster_limits(configure):
     """The size limits of a cluster, scaled down to the tests' tables."""
@@ -100,7 +123,7 @@ def test_consecutive_filters_on_a_hot_key_are_both_split(spark):
 @pytest.mark.parametrize(
     ("fact", "hot_table", "splits"),
     [
-        (fact_orders, "orders", 2),
+        (fact_orders, "orders", 1),
         (fact_order_items, "orders", 2),
         (fact_order_items, "order_items", 1),
     ],

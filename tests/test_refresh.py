@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from shipgauge import View, measure, open_slice
+from shipgauge import Policy, View, measure, open_slice
 from shipgauge.jobs.mart import refresh_mart
 from shipgauge.jobs.profiling import profile_text_widths
 from shipgauge.jobs.reconcile import reconcile_control_totals, reconcile_layers
@@ -111,6 +111,48 @@ def test_half_refreshed_mart_is_refused_until_a_rerun(spark, odd_dir, tmp_path,
     assert_matches_sql(refresh_mart(spark, odd_dir, str(tmp_path)), odd_dir, "refresh_mart")
 
 
+def test_failed_refresh_leaves_the_old_mart_readable(spark, staged, tmp_path, monkeypatch):
+    def stored_orders():
+        orders = open_star(spark, str(tmp_path)).fact("fact_orders")
+        return [row.order_id for row in orders.collect()]
+
+    def stop(*_):
+        raise InterruptedError
+
+    refresh_mart(spark, staged(orders=[order("old")]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredStar, "with_segments", stop)
+        refresh_mart(spark, staged(orders=[order("lost")]), str(tmp_path))
+    assert stored_orders() == ["old"]
+    for name in ("new", "newer"):
+        refresh_mart(spark, staged(orders=[order(name)]), str(tmp_path))
+        assert stored_orders() == [name] and len(list(tmp_path.iterdir())) == 2
+
+
+def test_policy_that_contradicts_the_mart_is_refused(spark, odd_mart):
+    with pytest.raises(ValueError, match="built with complaint_score 2"):
+        open_slice(spark, odd_mart, View(Policy(complaint_score=3)))
+    stricter = open_slice(spark, odd_mart, View(Policy(green_otd=0.99)))
+    assert measure(stricter, ["otd_status"]).collect()
+    with pytest.raises(ValueError, match="built with green_otd 0.95"):
+        measure(stricter, ["order_items"], ["otd_segment"])
+
+
+@pytest.mark.parametrize("single_line", [[], ["orders"]])
+def test_one_large_file_is_loaded_by_several_tasks(spark, configure, tmp_path, single_line):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "50k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+        }
+    )
+    export = write_export(tmp_path / "export", orders=[order(f"o{n}") for n in range(3000)])
+    totals = full_refresh_from_csv(spark, export, str(tmp_path), single_line=single_line)
+    assert dict(totals.collect())["mart.fact_orders rows"] == 3000
+    staged_orders = spark.read.parquet(f"{tmp_path}/staging/raw_orders.parquet")
+    assert staged_orders.select("_metadata.file_name").distinct().count() > 2
+
+
 def test_stored_report_tables_hold_the_reports(spark, odd_dir, odd_mart, tmp_path):
     for row in refresh_report_tables(spark, odd_mart, str(tmp_path)).collect():
         stored = spark.read.parquet(f"{tmp_path}/reports/{row.result_name}")
