@@ -1,25 +1,36 @@
 """Keeping stored tables current from the change feed, without a full refresh.
 
-Only changed rows are written. While the changed orders are few enough to broadcast, the large
-tables are scanned for them but not shuffled. Applying messages again, in another order or after a
-stop leads to the same tables.
+Only new files of the feed are read, and only changed rows are written. Whatever a change needs to
+know about an order is stored by order id, and only the buckets of changed orders are read. Applying
+messages again, in another order or after a stop leads to the same tables.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipgauge.concurrency import run_concurrently
 from shipgauge.functions.dates import date_attribute
 from shipgauge.operators.joins import lookup
-from shipgauge.plans.core import Core, clean_items, reviews_per_order
-from shipgauge.plans.facts import handovers, order_fact, with_order_rules
-from shipgauge.plans.order_versions import accepted_versions, corrections, versioned_orders
+from shipgauge.plans.core import Core
+from shipgauge.plans.facts import (
+    SUMMARY_COLUMNS,
+    handovers,
+    order_fact,
+    order_summaries,
+    with_order_rules,
+)
+from shipgauge.plans.order_versions import revise, versioned_orders
 from shipgauge.plans.running_tallies import RunningTallies
 from shipgauge.plans.schemas import ORDERS, STAR_TABLES, SUPPORTING_COLUMNS, columns_of
 from shipgauge.policy import DEFAULT_POLICY, Policy
+from shipgauge.sources.feed_files import FeedFiles
 from shipgauge.sources.staging import UPDATE_VERSION, Staging
-from shipgauge.sources.workspace import materialize, new_folder
+from shipgauge.sources.upsert_table import UpsertTable
+from shipgauge.sources.workspace import new_folder
 
 
 def _exported_orders(core: Core) -> DataFrame:
@@ -30,39 +41,36 @@ class MergedOrderFact:
     """The order fact of a staging folder, stored in ``folder`` and open to order updates."""
 
     def __init__(self, staging: Staging, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        self._staging = staging
+        spark = staging.spark
+        self.feed = FeedFiles(staging.order_updates, f"{folder}/applied_files")
+        self._core = Core(staging)
         self._policy = policy
-        self._table = versioned_orders(staging.spark, folder, STAR_TABLES[ORDERS])
+        self._table = versioned_orders(spark, f"{folder}/fact", STAR_TABLES[ORDERS])
+        self._summaries = UpsertTable(spark, f"{folder}/summaries", SUMMARY_COLUMNS, ("order_id",))
 
     def exists(self) -> bool:
         return self._table.last_batch() >= 0
 
     def rebuild(self) -> None:
         """Store the fact as the export alone has it."""
-        core = Core(self._staging)
-        fact = self._fact(_exported_orders(core), core.order_items, core.order_reviews)
+        self.feed.forget()
+        self._summaries.replace(order_summaries(self._core), self._summaries.last_batch() + 1)
+        fact = self._fact(_exported_orders(self._core), self._summaries.read())
         self._table.replace(fact, self._table.last_batch() + 1)
 
     def apply(self, updates: DataFrame) -> None:
         """Replace all rows of each order that has a newer version by that one, or insert it."""
         batch = self._table.last_batch() + 1
-        accepted = accepted_versions(updates, self._table, batch)
-
-        def of_accepted(table: str) -> DataFrame:
-            order_ids = accepted.select("order_id")
-            return lookup(self._staging.read(table), order_ids, "order_id", "left_semi")
-
-        items = clean_items(of_accepted("order_items"))
-        reviews = reviews_per_order(of_accepted("order_reviews"))
-        self._table.upsert(self._fact(accepted, items, reviews), batch)
+        accepted = revise(updates, self._table, batch).accepted
+        self._table.upsert(self._fact(accepted, self._summaries.read(matching=accepted)), batch)
 
     def read(self) -> DataFrame:
         """The fact, with the ``update_id`` of the applied version; null for untouched rows."""
         stored = self._table.read().select(*columns_of(ORDERS), "update_id")
         return stored.drop(*SUPPORTING_COLUMNS)
 
-    def _fact(self, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-        return order_fact(orders, items, reviews, self._policy, *UPDATE_VERSION)
+    def _fact(self, orders: DataFrame, summaries: DataFrame) -> DataFrame:
+        return order_fact(orders, [summaries], self._policy, *UPDATE_VERSION)
 
 
 class MergedSupplierMonths:
@@ -80,10 +88,18 @@ class MergedSupplierMonths:
         "approved_ts": "timestamp_ntz",
         "delivered_carrier_ts": "timestamp_ntz",
     }
+    ITEM_COLUMNS = {
+        "order_id": "string",
+        "seller_id": "string",
+        "shipping_limit_ts": "timestamp_ntz",
+        "price_brl": "decimal(12,2)",
+    }
 
     def __init__(self, staging: Staging, folder: str) -> None:
         spark = staging.spark
+        self.feed = FeedFiles(staging.order_updates, f"{folder}/applied_files")
         self._core = Core(staging)
+        self._items = UpsertTable(spark, f"{folder}/items", self.ITEM_COLUMNS, ("order_id",))
         self._counts = RunningTallies(spark, f"{folder}/counts", self.KEYS, self.MEASURES)
         self._orders = versioned_orders(spark, f"{folder}/counted_orders", self.ORDER_COLUMNS)
 
@@ -96,17 +112,22 @@ class MergedSupplierMonths:
     def rebuild(self) -> None:
         """Store the counts as the export alone has them."""
         batch = self.next_batch()
-        self._orders.replace(with_order_rules(_exported_orders(self._core)), batch)
+        self.feed.forget()
+        copies = [
+            partial(self._orders.replace, with_order_rules(_exported_orders(self._core)), batch),
+            partial(self._items.replace, self._core.order_items, batch),
+        ]
+        run_concurrently(self._core.staging.spark, copies)
         orders = self._orders.read().withColumn("weight", F.lit(1))
-        self._counts.replace(self._items_of(orders), batch)
+        self._counts.replace(self._dated(self._items.read(), orders), batch)
 
     def apply(self, updates: DataFrame) -> None:
         """Merge the groups that the updates change, and remove those left without items."""
         batch = self.next_batch()
-        accepted = with_order_rules(accepted_versions(updates, self._orders, batch))
-        self._orders.upsert(accepted, batch)
-        changed_orders = materialize(corrections(accepted, self._orders, batch))
-        self._counts.apply(self._items_of(changed_orders), batch)
+        revision = revise(updates, self._orders, batch)
+        self._orders.upsert(with_order_rules(revision.accepted), batch)
+        items = self._items.read(before=batch, matching=revision.accepted)
+        self._counts.apply(self._dated(items, revision.corrections()), batch)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -119,8 +140,9 @@ class MergedSupplierMonths:
         is_restated = ~figures.eqNullSafe(F.col("earlier"))
         return compared.withColumn("is_restated", is_restated).drop("earlier")
 
-    def _items_of(self, orders: DataFrame) -> DataFrame:
-        return handovers(self._core.order_items, orders).select("*", date_attribute("year_month"))
+    @staticmethod
+    def _dated(items: DataFrame, orders: DataFrame) -> DataFrame:
+        return handovers(items, orders).select("*", date_attribute("year_month"))
 
 
 def merge_order_updates(
@@ -131,7 +153,7 @@ def merge_order_updates(
     fact = MergedOrderFact(staging, target or new_folder(spark, "order-fact"), policy)
     if not fact.exists():
         fact.rebuild()
-    fact.apply(staging.order_updates.read())
+    fact.feed.apply_new(fact.apply)
     return fact.read()
 
 
@@ -144,5 +166,5 @@ def merge_supplier_months(
     if not months.exists():
         months.rebuild()
     batch = months.next_batch()
-    months.apply(staging.order_updates.read())
+    months.feed.apply_new(months.apply)
     return months.restatements(since=batch)

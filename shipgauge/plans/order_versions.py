@@ -7,6 +7,7 @@ greatest ``update_id``, is the true one, whenever and however often it arrives.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shipgauge.operators.joins import lookup
 from shipgauge.operators.versions import latest, superseding
 from shipgauge.plans.core import clean_orders
+from shipgauge.plans.facts import with_order_rules
 from shipgauge.sources.staging import UPDATE_VERSION, Staging
 from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.sources.workspace import materialize
@@ -37,15 +39,26 @@ def versioned_orders(spark: SparkSession, folder: str, columns: Mapping[str, str
     return UpsertTable(spark, folder, {**versioned, **columns}, keys=("order_id",))
 
 
-def accepted_versions(updates: DataFrame, orders: UpsertTable, batch: int) -> DataFrame:
-    """The cleaned messages that change the orders stored before the batch; at most one each."""
-    stored = orders.read(before=batch, matching=updates)
-    newer = superseding(updates, stored, ["order_id"], UPDATE_VERSION)
-    return materialize(clean_orders(newer, *UPDATE_VERSION))
+class Revision(NamedTuple):
+    """What a batch of messages does to stored orders.
+
+    Attributes:
+        accepted: The cleaned messages that change an order; at most one each.
+        replaced: The stored rows of those orders.
+    """
+
+    accepted: DataFrame
+    replaced: DataFrame
 
+    def corrections(self) -> DataFrame:
+        """The accepted rows with ``weight`` 1, and the rows that they replace with -1."""
+        added = with_order_rules(self.accepted).select(*self.replaced.columns, F.lit(1))
+        return self.replaced.withColumn("weight", F.lit(-1)).union(added)
 
-def corrections(accepted: DataFrame, orders: UpsertTable, batch: int) -> DataFrame:
-    """The accepted rows with ``weight`` 1, and the stored rows that they replace with -1."""
-    replaced = orders.read(before=batch, matching=accepted)
-    added = accepted.select(*replaced.columns, F.lit(1).alias("weight"))
-    return added.unionByName(replaced.withColumn("weight", F.lit(-1)))
+
+def revise(updates: DataFrame, orders: UpsertTable, batch: int) -> Revision:
+    """Hold the messages against the orders as stored before the batch, which are searched once."""
+    stored = materialize(orders.read(before=batch, matching=updates))
+    newer = superseding(updates, stored, ["order_id"], UPDATE_VERSION)
+    accepted = materialize(clean_orders(newer, *UPDATE_VERSION))
+    return Revision(accepted, lookup(stored, accepted.select("order_id"), "order_id", "left_semi"))

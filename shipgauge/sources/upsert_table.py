@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipgauge.operators.frames import ddl, literal_table
 from shipgauge.operators.joins import lookup
 from shipgauge.operators.versions import latest
 from shipgauge.sources import files
 
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+BUCKETS = 4096
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_SNAPSHOT_FOLDERS = 3
+_BATCH_MARKER = "_batch-"
 _CHANGE_MARKS = {"_batch": "bigint", "_gone": "boolean"}
+_ROWS_PER_PAGE = {"parquet.page.row.count.limit": "2000"}
+
+
+class _Part(NamedTuple):
+    """A complete folder. Within one batch, a snapshot sorts after the changes that it includes."""
+
+    batch: int
+    kind: str
+    name: str
 
 
 @dataclass(frozen=True)
@@ -25,34 +39,38 @@ class UpsertTable:
     folder is complete, and writing the same batch number again replaces it, so a job can stop at
     any point and simply be rerun. Null is a key value like any other.
 
-    After ``max_change_sets`` batches the changes are folded into a new snapshot to keep reads
-    cheap. Folders older than the newest complete snapshot only serve reads of earlier states.
+    Rows are stored in order of a hash bucket of their keys, so that a search for a few keys skips
+    the row groups and pages of all other buckets. After ``max_change_sets`` batches the changes
+    are folded into a new snapshot. Folders are used again in turn, which bounds their number and
+    keeps the states since the snapshot before last readable.
     """
 
     spark: SparkSession
     folder: str
     columns: Mapping[str, str]
     keys: tuple[str, ...]
-    max_change_sets: int = 20
+    max_change_sets: int = 10
 
     def last_batch(self) -> int:
         """The number of the newest complete batch; -1 for a table that was never written."""
-        snapshot, change_sets = self._live_folders(None)
-        return max((int(name.split("-")[0]) for name in snapshot + change_sets), default=-1)
+        return max((part.batch for part in self._parts()), default=-1)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
-        With ``matching``, only the rows whose keys occur in that frame. The filter sits right on
-        the scans, so if Spark finds the frame small, the table is not shuffled at all.
+        With ``matching``, only the rows whose keys occur in that frame. Only their buckets are
+        read, and if Spark finds the frame small, those are not shuffled at all.
         """
         snapshot, change_sets = self._live_folders(before)
-        rows = self._scan(snapshot, self.columns, matching)
+        rows = self._scan(snapshot, self.columns)
+        changes = self._scan(change_sets, {**self.columns, **_CHANGE_MARKS})
+        if matching is not None and (snapshot or change_sets):
+            rows, changes = self._narrowed(matching, rows, changes)
+        rows, changes = rows.drop("_bucket"), changes.drop("_bucket")
         if not change_sets:
             return rows
-        changes = self._scan(change_sets, {**self.columns, **_CHANGE_MARKS}, matching)
         newest = latest(changes, self.keys, ["_batch"]) if len(change_sets) > 1 else changes
-        changed = newest.where("NOT _gone").drop("_batch", "_gone")
+        changed = newest.where("NOT _gone").select(*self.columns)
         if not snapshot:
             return changed
         changed_keys = changes.select(*self.keys)
@@ -61,41 +79,64 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make these rows the whole table. They may repeat keys."""
-        self._write(rows.selectExpr(*self._typed_columns()), batch, "snapshot")
+        self._write(self._bucketed(rows).hint("rebalance", "_bucket"), batch, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, batch: int, remove_when: str = "false") -> None:
         """Apply one row per key. A row that meets ``remove_when`` removes its key instead."""
         if len(self._live_folders(batch)[1]) >= self.max_change_sets:
             self.replace(self.read(before=batch), batch - 1)
         marks = [f"bigint({batch}) AS _batch", f"({remove_when}) IS TRUE AS _gone"]
-        self._write(rows.selectExpr(*self._typed_columns(), *marks), batch, "changes")
+        self._write(self._bucketed(rows, *marks), batch, _CHANGES)
 
-    def _typed_columns(self) -> list[str]:
-        return [f"cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self.columns[key]) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), BUCKETS).cast("int")
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        files.replace(rows.write, f"{self.folder}/{batch:012d}-{kind}")
+    def _bucketed(self, rows: DataFrame, *marks: str) -> DataFrame:
+        typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        return rows.selectExpr(*typed, *marks).withColumn("_bucket", self._bucket())
 
-    def _scan(
-        self, names: list[str], columns: Mapping[str, str], matching: DataFrame | None
-    ) -> DataFrame:
-        schema = ddl(columns)
+    def _narrowed(self, matching: DataFrame, *scans: DataFrame) -> list[DataFrame]:
+        buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
+        is_touched = f"_bucket IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})"
+        wanted = matching.select(*self.keys).distinct()
+        touched = (scan.where(is_touched) for scan in scans)
+        return [lookup(rows, wanted, self.keys, "left_semi", nulls_match=True) for rows in touched]
+
+    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+        """Write to the batch's own folder, or else an unused one, or else the oldest."""
+        count = _SNAPSHOT_FOLDERS if kind == _SNAPSHOT else 2 * self.max_change_sets
+        held = {f"{number:02d}-{kind}": -1 for number in range(count)}
+        held |= {part.name: part.batch for part in self._parts() if part.kind == kind}
+        path = f"{self.folder}/{min(held, key=lambda name: (held[name] != batch, held[name]))}"
+        files.replace(rows.sortWithinPartitions("_bucket").write.options(**_ROWS_PER_PAGE), path)
+        files.write_note(self.spark, f"{path}/{_BATCH_MARKER}{batch}", "")
+
+    def _scan(self, names: list[str], columns: Mapping[str, str]) -> DataFrame:
+        schema = ddl({**columns, "_bucket": "int"})
         if not names:
             return literal_table(self.spark, [], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{n}" for n in names))
-        if matching is None:
-            return rows
-        wanted = matching.select(*self.keys).distinct()
-        return lookup(rows, wanted, self.keys, "left_semi", nulls_match=True)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{n}" for n in names))
+
+    def _parts(self) -> list[_Part]:
+        """The complete folders, newest first."""
+        markers = files.matching_paths(self.spark, self.folder, f"*/{_BATCH_MARKER}*")
+        parts = [
+            _Part(int(marker.removeprefix(_BATCH_MARKER)), name.split("-")[1], name)
+            for *_, name, marker in (path.split("/") for path in markers)
+        ]
+        return sorted(parts, reverse=True)
 
     def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The newest complete snapshot, if any, and the complete change sets after it."""
-        change_sets = []
-        for name in sorted(files.child_names(self.spark, self.folder), reverse=True):
-            parts = _FOLDER_NAME.fullmatch(name)
-            is_wanted = parts and (before is None or int(parts[1]) < before)
-            if is_wanted and files.is_complete(self.spark, f"{self.folder}/{name}"):
-                if parts[2] == "snapshot":
-                    return [name], change_sets
-                change_sets.append(name)
+        """The newest snapshot before a batch, if any, and the change sets between the two."""
+        change_sets, later_snapshots = [], 0
+        for part in self._parts():
+            if before is not None and part.batch >= before:
+                later_snapshots += part.kind == _SNAPSHOT
+                if later_snapshots > 1:
+                    raise LookupError(f"{self.folder} no longer goes back to batch {before}")
+            elif part.kind == _SNAPSHOT:
+                return [part.name], change_sets
+            else:
+                change_sets.append(part.name)
         return [], change_sets

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipgauge.functions.dates import date_attribute
 from shipgauge.plans.facts import with_order_rules
-from shipgauge.plans.order_versions import accepted_versions, corrections, versioned_orders
+from shipgauge.plans.order_versions import revise, versioned_orders
 from shipgauge.plans.running_tallies import RunningTallies
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import replay, start_batches
+from shipgauge.streaming.runner import BATCH_ROWS, replay, start_batches
 
 MEASURES = ("orders", "canceled_orders", "late_orders", "customer_otd", "avg_lead_time_days")
 # What has to be remembered of an order to withdraw it from its month later.
@@ -39,10 +39,9 @@ def start_customer_otd(updates: DataFrame, target: str, every: str | None = None
     orders = versioned_orders(spark, f"{target}/counted_orders", _CONTRIBUTION)
 
     def store(messages: DataFrame, batch: int) -> None:
-        accepted = with_order_rules(accepted_versions(messages, orders, batch))
-        orders.upsert(accepted, batch)
-        changes = corrections(accepted, orders, batch)
-        months.apply(changes.select("*", date_attribute("year_month")), batch)
+        revision = revise(messages, orders, batch)
+        orders.upsert(with_order_rules(revision.accepted), batch)
+        months.apply(revision.corrections().select("*", date_attribute("year_month")), batch)
 
     return start_batches(updates, store, target, every)
 
@@ -52,9 +51,11 @@ def read_customer_otd(spark: SparkSession, target: str) -> DataFrame:
     return _months(spark, target).read()
 
 
-def stream_customer_otd(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_customer_otd(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Stream the stored change feed into the monthly table, and return that."""
     target = target or new_folder(spark, "customer-otd")
-    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing")
+    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing", batch_rows)
     start_customer_otd(updates, target).awaitTermination()
     return read_customer_otd(spark, target)

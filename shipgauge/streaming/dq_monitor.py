@@ -12,7 +12,7 @@ from shipgauge.plans.running_tallies import RunningTallies
 from shipgauge.sources.staging import UPDATE_VERSION, Staging
 from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.sources.workspace import materialize, new_folder
-from shipgauge.streaming.runner import replay, start_batches
+from shipgauge.streaming.runner import BATCH_ROWS, replay, start_batches
 
 MONITORED = tuple(check for check in CHECKS if check.table == "orders" and check.fails_when)
 _COLUMNS = {
@@ -65,9 +65,11 @@ def read_dq_monitor(spark: SparkSession, target: str) -> DataFrame:
     return _days(spark, target).read().withColumnsRenamed(_COLUMNS)
 
 
-def stream_dq_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_dq_monitor(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Stream the stored change feed through the checks, and return the daily counts."""
     target = target or new_folder(spark, "dq-monitor")
-    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing")
+    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing", batch_rows)
     start_dq_monitor(updates, target).awaitTermination()
     return read_dq_monitor(spark, target)

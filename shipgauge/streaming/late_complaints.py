@@ -15,7 +15,7 @@ from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import replay, start_batches
+from shipgauge.streaming.runner import BATCH_ROWS, replay, start_batches
 
 
 def _cases(spark: SparkSession, target: str) -> UpsertTable:
@@ -54,12 +54,16 @@ def read_late_complaints(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_late_complaints(
-    spark: SparkSession, data_dir: str, target: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Stream the staged orders and reviews, and return the cases."""
     target = target or new_folder(spark, "late-complaints")
     staging = Staging(spark, data_dir)
-    orders = replay(staging.table("orders"), f"{target}/landing/orders")
-    reviews = replay(staging.table("order_reviews"), f"{target}/landing/reviews")
+    orders = replay(staging.table("orders"), f"{target}/landing/orders", batch_rows)
+    reviews = replay(staging.table("order_reviews"), f"{target}/landing/reviews", batch_rows)
     start_late_complaints(orders, reviews, target, policy=policy).awaitTermination()
     return read_late_complaints(spark, target)

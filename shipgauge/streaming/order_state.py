@@ -11,7 +11,7 @@ from shipgauge.plans.order_versions import versioned_orders
 from shipgauge.sources.staging import UPDATE_VERSION, Staging
 from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import replay, start_batches
+from shipgauge.streaming.runner import BATCH_ROWS, replay, start_batches
 
 
 def _table(spark: SparkSession, target: str) -> UpsertTable:
@@ -32,9 +32,11 @@ def read_order_state(spark: SparkSession, target: str) -> DataFrame:
     return _table(spark, target).read()
 
 
-def stream_order_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_order_state(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Stream the stored change feed into the order state, and return that."""
     target = target or new_folder(spark, "order-state")
-    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing")
+    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing", batch_rows)
     start_order_state(updates, target).awaitTermination()
     return read_order_state(spark, target)

@@ -16,7 +16,7 @@ from shipgauge.plans.order_versions import versioned_orders
 from shipgauge.sources.staging import UPDATE_VERSION, Staging
 from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import replay, start_batches
+from shipgauge.streaming.runner import BATCH_ROWS, replay, start_batches
 
 _PROGRESS = {"order_status": "string", "estimated_delivery_date": "date", "waiting_on": "string"}
 _IS_OPEN = "delivered_customer_ts IS NULL AND is_delivered = 0 AND is_canceled = 0"
@@ -78,10 +78,10 @@ def read_overdue_orders(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_overdue_orders(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Stream the stored change feed, and return the orders that are overdue at its end."""
     target = target or new_folder(spark, "overdue-orders")
-    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing")
+    updates = replay(Staging(spark, data_dir).order_updates, f"{target}/landing", batch_rows)
     start_overdue_orders(updates, target).awaitTermination()
     return read_overdue_orders(spark, target)

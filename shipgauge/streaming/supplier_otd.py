@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +11,10 @@ from shipgauge.plans.core import clean_items, clean_orders
 from shipgauge.plans.facts import handovers, with_order_rules
 from shipgauge.plans.running_tallies import RunningTallies
 from shipgauge.policy import DEFAULT_POLICY, Policy
-from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
+from shipgauge.sources.upsert_table import UpsertTable
 from shipgauge.sources.workspace import new_folder
-from shipgauge.streaming.runner import replay, start_batches
+from shipgauge.streaming.runner import BATCH_ROWS, replay, start_batches
 
 MEASURES = (
     "order_items",
@@ -26,6 +24,11 @@ MEASURES = (
     "otd_status",
     "is_relevant",
 )
+_ORDER_COLUMNS = {
+    "order_id": "string",
+    "approved_ts": "timestamp_ntz",
+    "delivered_carrier_ts": "timestamp_ntz",
+}
 
 
 def _suppliers(spark: SparkSession, target: str) -> RunningTallies:
@@ -41,19 +44,19 @@ def start_supplier_otd(
 ) -> StreamingQuery:
     """Add a stream of items to their suppliers, if a fixed order dates them to the analysis period.
 
-    The orders are parsed once. The join runs inside each batch, and the totals live in the stored
-    table, because a query with state would turn off adaptive execution and its skew handling.
+    The orders are parsed once and stored by key, so that a batch reads only those near its own.
+    The join runs inside each batch, and the totals live in the stored table, because a query with
+    state would turn off adaptive execution and its skew handling.
     """
-    suppliers = _suppliers(raw_items.sparkSession, target)
-    orders = files.store(
-        with_order_rules(clean_orders(raw_orders))
-        .where(falls_in(policy.analysis_period))
-        .select("order_id", "approved_ts", "delivered_carrier_ts"),
-        f"{target}/orders_of_period/{uuid4().hex}",  # a running query may still read an older copy
-    )
+    spark = raw_items.sparkSession
+    suppliers = _suppliers(spark, target)
+    orders = UpsertTable(spark, f"{target}/orders_of_period", _ORDER_COLUMNS, keys=("order_id",))
+    of_period = with_order_rules(clean_orders(raw_orders)).where(falls_in(policy.analysis_period))
+    orders.replace(of_period, orders.last_batch() + 1)
 
     def store(items: DataFrame, batch: int) -> None:
-        suppliers.apply(handovers(clean_items(items), orders).withColumn("weight", F.lit(1)), batch)
+        paired = handovers(clean_items(items), orders.read(matching=items))
+        suppliers.apply(paired.withColumn("weight", F.lit(1)), batch)
 
     return start_batches(raw_items, store, target, every)
 
@@ -66,11 +69,15 @@ def read_supplier_otd(
 
 
 def stream_supplier_otd(
-    spark: SparkSession, data_dir: str, target: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Stream the staged items against the staged orders, and return the supplier table."""
     target = target or new_folder(spark, "supplier-otd")
     staging = Staging(spark, data_dir)
-    items = replay(staging.table("order_items"), f"{target}/landing")
+    items = replay(staging.table("order_items"), f"{target}/landing", batch_rows)
     start_supplier_otd(items, staging.read("orders"), target, policy=policy).awaitTermination()
     return read_supplier_otd(spark, target, policy)

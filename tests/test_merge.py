@@ -5,10 +5,11 @@ import pytest
 from shipgauge.jobs.merge import MergedOrderFact, MergedSupplierMonths, merge_supplier_months
 from shipgauge.operators.frames import literal_table
 from shipgauge.plans.running_tallies import RunningTallies
+from shipgauge.sources.feed_files import FeedFiles
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.upsert_table import UpsertTable
 from tests.compare import assert_matches_sql, assert_rows
-from tests.marketplace import item, order, update
+from tests.marketplace import item, order, table_path, update, write_table
 
 
 @pytest.fixture
@@ -46,6 +47,44 @@ def test_failed_upsert_is_invisible(spark, table):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_folders_are_used_again_and_lost_states_are_refused(spark, table, tmp_path):
+    for batch in range(50):
+        table.upsert(rows(spark, (f"key {batch % 7}", batch)), batch)
+    assert len(list(tmp_path.iterdir())) == 7
+    assert_rows(table.read(), [(f"key {batch % 7}", batch) for batch in range(43, 50)])
+    assert_rows(table.read(before=47), [(f"key {batch % 7}", batch) for batch in range(40, 47)])
+    with pytest.raises(LookupError, match="no longer"):
+        table.read(before=40)
+
+
+def test_search_for_one_key_reads_a_small_part_of_the_table(spark, configure, table):
+    table.replace(spark.range(400_000).selectExpr("string(id) AS key", "id AS value"), 0)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.read(matching=rows(spark, ("123456", 0)))
+    assert_rows(found, [("123456", 123456)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 40_000
+
+
+def test_feed_files_are_applied_only_once(spark, tmp_path):
+    feed = FeedFiles(Staging(spark, str(tmp_path)).order_updates, f"{tmp_path}/ledger")
+
+    def new_after(**landed):
+        for name, ids in landed.items():
+            messages = [update(n, "2018-04-01", order("a")) for n in ids]
+            file = table_path(tmp_path, "updates") / f"{name} [1].parquet"
+            write_table(file, "updates", messages)
+        seen = []
+        feed.apply_new(lambda messages: seen.extend(row.update_id for row in messages.collect()))
+        return sorted(seen)
+
+    assert new_after(first=[1], second=[2]) == [1, 2]
+    assert new_after() == []
+    assert new_after(second=[2, 3], third=[4]) == [2, 3, 4]
+    feed.forget()
+    assert new_after() == [1, 2, 3, 4]
+
+
 def batches_of(staging: Staging) -> list:
     """The feed with its newest messages first, then one part again, then nothing."""
     feed = staging.order_updates.read()

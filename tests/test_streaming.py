@@ -84,6 +84,14 @@ def test_backfill_of_a_single_file_takes_several_batches_once(spark, odd_dir, tm
         assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
 
 
+@pytest.mark.parametrize(("options", "batches"), [({}, 3), ({"batch_rows": 2}, 5)])
+def test_folder_of_one_file_takes_several_batches(spark, tmp_path, land, options, batches):
+    land("updates", [update(n, "2018-04-01", order(f"o{n}")) for n in range(9)])
+    state = stream_order_state(spark, str(tmp_path), f"{tmp_path}/target", **options)
+    assert state.count() == 9
+    assert len(list(tmp_path.glob("target/checkpoint/commits/[0-9]*"))) == batches
+
+
 @pytest.mark.parametrize("file", ["", "part.parquet"], ids=["one file", "folder"])
 def test_rewritten_source_is_not_resumed(spark, tmp_path, file):
     feed = table_path(tmp_path, "updates") / file
@@ -114,6 +122,16 @@ def test_order_files_with_other_columns_are_refused(spark, tmp_path):
         stream_order_files(spark, str(tmp_path))
 
 
+def test_later_file_with_other_columns_stops_the_stream(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    query = start_order_files(spark, f"{tmp_path}/landing", str(tmp_path), every="100 milliseconds")
+    swapped = ",".join(reversed(STAGING_COLUMNS["orders"])) + "\n" + ",".join(order("a"))
+    (tmp_path / "a.csv").write_text(swapped)
+    os.link(tmp_path / "a.csv", tmp_path / "landing" / "a.csv")
+    with pytest.raises(StreamingQueryException, match="must start with the columns"):
+        query.awaitTermination(60)
+
+
 def test_order_becomes_overdue_by_the_clock_and_leaves_on_delivery(spark, tmp_path, land):
     def overdue_after(*message):
         land("updates", [update(*message)])
