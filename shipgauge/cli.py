@@ -20,11 +20,14 @@ from shipgauge.plans.measures import catalogue
 from shipgauge.plans.slicing import ATTRIBUTES
 from shipgauge.policy import Policy
 from shipgauge.session import create_session
-from shipgauge.sources.staging import STANDARD_TABLES
-from shipgauge.view import ABC_SEGMENTS, OTD_SEGMENTS, View
+from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES
+from shipgauge.view import ABC_SEGMENTS, NO_SEGMENT, OTD_SEGMENTS, View
 
 PACKAGES = ("jobs", "reports", "analysis", "streaming", "models")
-_PASSED_ON = ("target", "required", "with_updates", "measures", "by")
+_PASSED_ON = (
+    *("target", "namespace", "required", "single_line", "with_geolocation", "with_updates"),
+    *("trust_keys", "min_score", "batch_rows", "batch_files", "measures", "by", "within"),
+)
 _SELECTIONS = ("dates", "all_dates", "year", "role", "where", "supplier", "abc", "otd")
 
 
@@ -61,10 +64,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=50, help="how many rows to print")
     run.add_argument("--policy", type=Path, help="a JSON file with other limits and targets")
     run.add_argument("--expect", type=Path, help="a JSON file with the expected control totals")
-    run.add_argument("--required", nargs="+", choices=STANDARD_TABLES, metavar="TABLE")
-    run.add_argument("--with-updates", action="store_true", default=None, help="for refresh_mart")
     run.add_argument("--measures", nargs="+", help="for measures_on_request")
     run.add_argument("--by", nargs="*", help="for measures_on_request")
+    run.add_argument("--within", nargs="+", help="supplier attributes to rank suppliers within")
+
+    job = run.add_argument_group("loading and refreshing")
+    job.add_argument("--manifest", type=Path, help="a JSON file that maps file names to tables")
+    job.add_argument("--required", nargs="+", choices=STANDARD_TABLES, metavar="TABLE")
+    job.add_argument("--single-line", nargs="+", choices=ALL_TABLES, metavar="TABLE")
+    job.add_argument("--with-geolocation", action="store_true", default=None)
+    job.add_argument("--with-updates", action="store_true", default=None, help="for refresh_mart")
+    job.add_argument("--trust-keys", action=argparse.BooleanOptionalAction)
+    job.add_argument("--namespace", help="for publish_catalog")
+    job.add_argument("--days", nargs=2, metavar=("FIRST", "LAST"), help="for gated_daily_load")
+    job.add_argument("--min-score", type=Decimal, help="for gated_daily_load")
+    job.add_argument("--batch-rows", type=int, help="for the streams of stored tables")
+    job.add_argument("--batch-files", type=int, help="for stream_order_files")
 
     view = run.add_argument_group("selection")
     dates = view.add_mutually_exclusive_group()
@@ -75,8 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--role", metavar="STATE", help="see only the customers of this state")
     view.add_argument("--where", nargs=2, action="append", metavar=("DIMENSION", "CONDITION"))
     view.add_argument("--supplier", nargs="+", metavar="ID")
-    view.add_argument("--abc", choices=ABC_SEGMENTS)
-    view.add_argument("--otd", choices=OTD_SEGMENTS)
+    view.add_argument("--abc", nargs="+", choices=(*ABC_SEGMENTS, NO_SEGMENT))
+    view.add_argument("--otd", nargs="+", choices=(*OTD_SEGMENTS, NO_SEGMENT))
     return parser
 
 
@@ -101,6 +116,10 @@ def _options(function: Callable, args: argparse.Namespace) -> dict[str, object]:
     options = {name: value for name, value in options.items() if value is not None}
     if args.expect:
         options["expectations"] = json.loads(args.expect.read_text(), parse_float=Decimal)
+    if args.manifest:
+        options["manifest"] = json.loads(args.manifest.read_text())
+    if args.days:
+        options["days"] = Period.of(*args.days)
     if args.policy:
         options["policy"] = Policy.from_json(args.policy.read_text())
     if "view" in accepted:

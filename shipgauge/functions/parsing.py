@@ -55,3 +55,10 @@ def parse_integer(column: str) -> Column:
 def parse_decimal(column: str, whole_digits: int = 10) -> Column:
     """A plain decimal number with two places; halves go away from zero."""
     return _guarded_cast(column, _DECIMAL, f"decimal({whole_digits + 2}, 2)")
+
+
+def parse_degrees(column: str, limit: int) -> Column:
+    """A plain decimal number of at most ``limit`` in magnitude, as a double."""
+    unrounded = _guarded_cast(column, _DECIMAL, "decimal(38,35)")
+    is_in_range = F.abs(unrounded) <= F.lit(limit).cast("decimal(38,35)")
+    return F.when(is_in_range, F.col(column).try_cast("double"))

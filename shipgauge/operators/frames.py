@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, which may hold dots or spaces from a CSV header."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -6,10 +6,10 @@ To add a check, add an entry to ``CHECKS``. The counts and the lists of failing
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.operators.census import count_surplus, count_unmatched
@@ -129,3 +129,21 @@ def failing_rows(
             unlisted = lookup(rows, listed, check.key, "left_anti")
             findings.append(unlisted.withColumn("check_id", F.lit(check.check_id)))
     return stack(findings)
+
+
+def failed_checks(table: str, is_listed_in: Mapping[str, Column]) -> Column:
+    """The ids of the row and link checks that a core row of a table fails.
+
+    ``is_listed_in`` tells, for each table that a link check names, whether that has the row's key.
+    """
+
+    def fails(check: Check) -> Column:
+        if check.listed_in:
+            return ~F.coalesce(is_listed_in[check.listed_in], F.lit(False))
+        return F.expr(check.fails_when)
+
+    return F.array_compact(F.array(*(F.when(fails(c), c.check_id) for c in checks_on(table))))
+
+
+def checks_on(table: str) -> list[Check]:
+    return [check for check in CHECKS if check.table == table]

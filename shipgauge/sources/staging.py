@@ -48,9 +48,9 @@ STAGING_COLUMNS = {
         "review_creation_date",
         "review_answer_timestamp",
     ),
-    "order_payments": ("order_id",),
+    "order_payments": ("order_id", "payment_value"),
     "category_translation": ("product_category_name", "product_category_name_english"),
-    "geolocation": ("geolocation_zip_code_prefix",),
+    "geolocation": ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"),
 }
 
 ALL_TABLES = tuple(STAGING_COLUMNS)

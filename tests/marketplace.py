@@ -105,6 +105,10 @@ class _Generator:
     def later(self, moment: datetime, least_days: int, most_days: int) -> datetime:
         return moment + timedelta(hours=12 * self.random.randint(2 * least_days, 2 * most_days))
 
+    def degrees(self):
+        odd = [None, "0", "-23,5", "1e1", " -90 ", "90.000001", "179.5", "-180.1"]
+        return self.mostly(f"{self.random.gauss(-25, 5):.{self.random.choice([0, 8])}f}", odd, 0.2)
+
     def order(self, order_id, bought: datetime) -> tuple:
         statuses = ["canceled", "unavailable", "shipped", " Delivered ", "delivered\t", None]
         return order(
@@ -188,7 +192,13 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
             for n in range(30)
         ],
         "category_translation": [("casa", "home"), ("jogos", "home"), ("sem_nome", None)],
-        "order_payments": [("o1",), ("o1",), (None,)],
-        "geolocation": [(None,)],
+        "order_payments": [
+            (make.mostly(key, ["o1", "paid only", None], 0.3), make.mostly("22.50", ODD_AMOUNTS))
+            for key in bought
+        ],
+        "geolocation": [
+            (pick(["01000", "02000", f"{n // 4:05d}", None]), make.degrees(), make.degrees())
+            for n in range(800)
+        ],
         "updates": updates,
     }

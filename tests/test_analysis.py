@@ -1,15 +1,16 @@
 """Iterative and estimated results against brute force over the same item rows."""
 
+import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
 from shipgauge import ALL_DATES, View
-from shipgauge.analysis import estimates, shared_orders, significance
+from shipgauge.analysis import distance, estimates, shared_orders, significance
 from tests.brute_force import least_connected
 from tests.compare import assert_rows, sql_rows
-from tests.marketplace import TOO_EARLY, customer, item, order
+from tests.marketplace import TOO_EARLY, customer, item, order, seller
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -107,7 +108,7 @@ def assert_shares_within_tolerance(spark, folder):
     assert_rows([row[:2] for row in rows], revenue.items())
     for _, own, share, abc_class in rows:
         exact = sum(amount for amount in revenue.values() if amount >= own) / sum(revenue.values())
-        assert 0 <= share <= 1 and share == pytest.approx(float(exact), abs=0.005)
+        assert 0 <= share <= 1 and share == pytest.approx(float(exact))
         assert abc_class == ("A" if share <= 0.8 else "B" if share <= 0.95 else "C")
     levels = sorted({(-row.revenue_brl, row.cumulative_share) for row in rows})
     shares = [share for _, share in levels]
@@ -144,3 +145,28 @@ def test_many_items_of_one_order_settle_no_light(spark, staged):
         lights.selectExpr("seller_id", "round(otd_low, 4)", "otd_status", "is_settled"),
         [("steady", 0.963, 1, True), ("once", 0.2065, 1, False)],
     )
+
+
+def test_distance_bands_rest_on_median_places(spark, staged):
+    points = [("02000", lat, "0") for lat in ("-1", "0", "0", "80")]
+    points += [("far", "2", "0"), ("far", "4", "0"), ("far", "9", "x"), ("far", "90.001", "0")]
+    prefixes = {"near": "02000", "far": "far", "lost": "2000"}
+    folder = staged(
+        geolocation=points,
+        sellers=[seller("s1")] * 2,
+        customers=[customer(key, zip_prefix=prefix) for key, prefix in prefixes.items()],
+        orders=[order(key, customer=key) for key in prefixes],
+        order_items=[
+            *map(item, prefixes),
+            item("far", limit=TOO_EARLY, freight="2"),
+            item("far", "unlisted"),
+        ],
+    )
+    assert_rows(
+        distance.delivery_by_distance(spark, folder),
+        [
+            (0, 1, 0.0, 9.0, 1.0, 1.0, 1.0),
+            (250, 2, math.radians(3) * 6371, 9.0, 0.5, 1.0, 1.5),
+            (None, 2, None, 9.0, 1.0, 1.0, 1.0),
+        ],
+    )
