@@ -83,10 +83,12 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _splits(lines: DataFrame) -> DataFrame:
     """Per split of a file: the odd lines in and before it, and the header if it holds that."""
+    filled_place = F.when(_is_filled(F.col("line")), F.col("place"))
     counts = lines.groupBy("path", "split").agg(
         F.sum("odd").alias("odd_within"),
         F.bool_or(F.col("line").like("%\r_%")).alias("has_inner_return"),
-        F.min_by("line", F.when(_is_filled(F.col("line")), F.col("place"))).alias("first_line"),
+        F.min_by("line", filled_place).alias("first_line"),
+        F.min(filled_place).alias("first_place"),
     )
     in_file = Window.partitionBy("path").orderBy("split")  # one row per split
     header = F.when(F.count("first_line").over(in_file) == 1, _names(F.col("first_line")))
@@ -110,22 +112,22 @@ def _common_header(splits: DataFrame, multi_line: bool) -> list[str] | None:
 
 
 def _multi_line_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    so_far = Window.partitionBy("path", "split").orderBy("place")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_filled = _is_filled(F.col("line"))
-    openings = splits.selectExpr("path", "split", "odd_before", "header IS NOT NULL AS has_header")
-    counted = lookup(lines, openings, ["path", "split"]).withColumns(
-        {
-            "odd_before": F.col("odd_before") + F.sum("odd").over(so_far) - F.col("odd"),
-            "is_header": F.col("has_header") & (F.count_if(is_filled).over(so_far) == 1),
-        }
+    """Only the splits that a record of several lines touches are shuffled, to count quotes."""
+    openings = splits.selectExpr(
+        "path", "split", "odd_before", "odd_within", "nvl2(header, first_place, -1) AS header_place"
     )
+    body = lookup(lines, openings, ["path", "split"], "inner").where("place != header_place")
+    is_plain = (F.col("odd_within") == 0) & (F.col("odd_before") % 2 == 0)
+    so_far = Window.partitionBy("path", "split").orderBy("place")
+    odd_before = F.col("odd_before") + F.sum("odd").over(so_far) - F.col("odd")
+    counted = body.where(~is_plain).withColumn("odd_before", odd_before)
+
     is_whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
-    whole = counted.where(is_whole & is_filled & ~F.col("is_header")).select("path", "line")
+    whole = body.where(is_plain).union(counted.where(is_whole)).where(_is_filled(F.col("line")))
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
     pieced = counted.where(~is_whole).groupBy("path", F.expr("odd_before div 2"))
     rejoined = pieced.agg(F.array_join(in_order["line"], "\n").alias("record"))
-    return rejoined.select("path", "record").union(whole)
+    return rejoined.select("path", "record").union(whole.select("path", "line"))
 
 
 def _single_line_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -145,13 +147,14 @@ def read_csv(
     """All records in some files or folders, named by the trimmed and lower-cased header.
 
     Returns None if no file has a header. A first pass checks the header and the quotes of every
-    file. For a table without line breaks in its values, ``multi_line=False`` spares the shuffle
-    that finds the records; a file that has one all the same is refused.
+    file. For a table without line breaks in its values, ``multi_line=False`` spares the working
+    copy of its lines; a file that has one all the same is refused.
     """
     paths = [paths] if isinstance(paths, str) else paths
     if not paths:
         return None
-    lines = _lines(spark, paths)
+    # Where Spark splits a file depends on the executors at hand, so two scans may well differ.
+    lines = materialize(_lines(spark, paths)) if multi_line else _lines(spark, paths)
     splits = materialize(_splits(lines))
     header = _common_header(splits, multi_line)
     if header is None:
