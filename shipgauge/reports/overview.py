@@ -106,11 +106,11 @@ def customer_otd_rolling(
         )
         .where("grain = 'all' OR orders > 0")
     )
-    months = data.days().select(date_attribute("year_month")).agg(F.collect_set("year_month"))
+    selected = data.days().select(date_attribute("year_month")).distinct().collect()
+    months = F.lit([month for (month,) in selected]).cast("array<string>")
     window = F.try_element_at("per_month", "year_month")
     known, on_time = or_zero(window["rolling_known"]), or_zero(window["rolling_on_time"])
-    completed = series.withColumn("months", months.scalar())
-    return completed.withColumn("year_month", F.explode("months")).select(
+    return series.withColumn("year_month", F.explode(months)).select(
         "grain",
         "state",
         "year_month",
