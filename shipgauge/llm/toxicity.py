@@ -25,8 +25,10 @@ from shipgauge.sources.workspace import materialize
 MIN_PRECISION = 0.9
 # if that cannot be chance at this many standard deviations,
 MIN_DEVIATIONS = 3.0
-# and if it is the best such sign in this many documents.
+# and if it is the best such sign in this many documents,
 MIN_VOTES = 2
+# or is a whole word that accompanies this many different best signs.
+MIN_COMPANIONS = 5
 
 _COUNTS_PER_FLUSH = 500_000
 _PRIOR_STRENGTH = 0.2
@@ -111,21 +113,27 @@ def _suspects(examples: DataFrame, max_entries: int) -> list[str]:
     return [row.entry for row in ranked.limit(max_entries).collect()]
 
 
-def _best_signs(texts: pa.Array, ranks: Mapping[str, int]) -> list[list[str | None]]:
-    found = (ranks.keys() & _entries_in(text) for text in texts.to_pylist())
-    return [[min(entries, key=ranks.get, default=None) for entries in found]]
+def _ranked_signs(texts: pa.Array, ranks: Mapping[str, int]) -> list[list[list[str]]]:
+    found = (filter(ranks.__contains__, _entries_in(text)) for text in texts.to_pylist())
+    return [[sorted(entries, key=ranks.get) for entries in found]]
 
 
 def _learn_insults(examples: DataFrame, lexicon: Lexicon, max_entries: int) -> Lexicon:
-    """Add the suspects that explain toxic documents better than any other does.
+    """Add the suspects that explain toxic documents best, or that turn up in many kinds of them.
 
-    The vote keeps out innocent words that merely share a much-copied document with an insult.
+    This keeps out innocent words that merely share a much-copied document with an insult.
     """
     suspects = _suspects(examples, max_entries)
     eligible = (one for one in suspects if lexicon.entries.get(one, Word.INSULT) is Word.INSULT)
-    vote = partial(_best_signs, ranks={entry: rank for rank, entry in enumerate(eligible)})
-    votes = map_column(examples.where("toxic = 1"), F.col("text"), vote, "entry string", [])
-    elected = votes.dropna().groupBy("entry").count().where(F.col("count") >= MIN_VOTES)
+    rank = partial(_ranked_signs, ranks={entry: place for place, entry in enumerate(eligible)})
+    signs = map_column(examples.where("toxic = 1"), F.col("text"), rank, "signs array<string>", [])
+    has_varied_company = (F.col("kinds") >= MIN_COMPANIONS) & ~F.col("entry").endswith(STEM_MARK)
+    elected = (
+        signs.selectExpr("get(signs, 0) AS best", "explode(signs) AS entry")
+        .groupBy("entry")
+        .agg(F.expr("count_if(entry = best) AS votes"), F.count_distinct("best").alias("kinds"))
+        .where((F.col("votes") >= MIN_VOTES) | has_varied_company)
+    )
     return Lexicon({**lexicon.entries, **{row.entry: Word.INSULT for row in elected.collect()}})
 
 

@@ -90,6 +90,15 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_document(spark):
     assert scores[0] > 0.9 and 0.5 > scores[1] > scores[2] == scores[3]
 
 
+def test_insult_that_is_never_alone_is_learned_from_its_varied_company(spark):
+    draw, common = random.Random(4), ["ur", "us", "ut", "uv", "uw"]
+    texts = [prose(draw, 9, "abc") for _ in range(400)]
+    texts += common * 8 + [f"{insult} rare" for insult in common]
+    labels = literal_table(spark, [(n, int(n >= 400)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(frame(spark, [*enumerate(texts)]), labels)
+    assert model.lexicon.entries.keys() - Lexicon().entries.keys() == {*common, "rare"}
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, sample_dir, tmp_path):
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
     rows = toxicity_scores(spark, sample_dir).collect()
