@@ -8,6 +8,8 @@ gives an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from shipgauge.llm.line_dedup import drop_repeated_lines
 from shipgauge.llm.queries import RANKS_FILE, read_table
 from shipgauge.llm.simhash import drop_near_duplicates
 from shipgauge.llm.vocabularies import vocabulary_path
+from shipgauge.session import create_session
 from shipgauge.sources.workspace import materialize
 
 
@@ -74,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(create_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
