@@ -1,19 +1,16 @@
 """Removing repeated passages by sliding spans of consecutive sentences.
 
 Every sentence starts a span of several sentences. Spans are hashed and joined across the whole
-corpus, and each sentence that lies in a span seen before is removed. Only hashes and positions are
-joined; the texts meet their positions once, at the end.
+corpus, and each sentence that lies in a span seen before is removed. Only hashes and span numbers
+are joined; the texts meet the numbers of their lost spans once, at the end.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from shipgauge.llm.arrays import list_view, offsets_of
 from shipgauge.llm.columns import ROW_KEY, text_key, whole_text, with_decisions
 from shipgauge.llm.tasks import map_column, map_partitions
 from shipgauge.operators.joins import lookup
 
-# A sentence ends at a line break, at a full-width stop, or at a stop that white space follows.
-_SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]?\s+|[\n。！？]\s*")
-_WORD = re.compile(r"(\S+)\s*")
-_CLAUSE_MARKS = ",;:"
-_WORDS_PER_ANCHOR = 8
+_PLAIN, _BLANK, _STOP, _WIDE_STOP, _CLOSER, _CLAUSE_MARK = range(6)
+_MARKS = {_STOP: ".!?…", _WIDE_STOP: "。！？", _CLOSER: "\"'”’»)]", _CLAUSE_MARK: ",;:"}
+_KIND_OF = {mark: kind for kind, marks in _MARKS.items() for mark in marks}
+_KINDS = np.array(
+    [_BLANK if one.isspace() else _KIND_OF.get(one, _PLAIN) for one in map(chr, range(1 << 16))],
+    np.uint8,
+)
+# One word in eight is an anchor, after which a run-on sentence is cut.
+_ANCHOR_MULTIPLIER = np.uint32(0x9E3779B1)
+_ANCHOR_LIMIT = (1 << 32) // 8
 # 96 bits keep even trillions of spans apart, and are a quarter less to shuffle than all 128.
 _SPAN_HASH = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
 
@@ -53,101 +56,129 @@ class SpanRule:
             raise ValueError("all counts of a span rule must be at least 1")
 
 
-class Sentence(NamedTuple):
-    """Where a sentence starts in its text, and its words. It lasts until the next one starts."""
-
-    start: int
-    words: list[str]
-
-
-def _clauses(text: str, start: int, end: int) -> Iterator[Sentence]:
-    words = []
-    for match in _WORD.finditer(text, start, end):
-        word = match[1]
-        words.append(word)
-        if word[-1] in _CLAUSE_MARKS or zlib.crc32(word.encode()) % _WORDS_PER_ANCHOR == 0:
-            yield Sentence(start, words)
-            start, words = match.end(), []
-    if words:
-        yield Sentence(start, words)
-
-
-def split_sentences(text: str, run_on_words: int) -> list[Sentence]:
-    """The sentences of a text, none of them without a word."""
-    ends = [match.end() for match in _SENTENCE_END.finditer(text)]
-    sentences = []
-    for start, end in zip([0, *ends], [*ends, len(text)]):
-        words = text[start:end].split()
-        if len(words) > run_on_words:
-            sentences += _clauses(text, start, end)
-        elif words:
-            sentences.append(Sentence(start, words))
-    return sentences
-
-
-def hashed_spans(text: str, rule: SpanRule) -> Iterator[tuple[bytes, int, int]]:
-    """The hash of the words of each span, and where it starts and ends in the text."""
-    sentences = split_sentences(text, rule.run_on_words)
-    starts = [sentence.start for sentence in sentences] + [len(text)]
-    wordings = [" ".join(sentence.words).encode() for sentence in sentences]
-    words_before = list(accumulate((len(sentence.words) for sentence in sentences), initial=0))
-    for first in range(len(sentences)):
-        enough = words_before[first] + rule.min_words
-        stop = bisect_left(words_before, enough, first + rule.sentences)
-        if stop > len(sentences):
-            break
-        yield xxh3_128_digest(b" ".join(wordings[first:stop])), starts[first], starts[stop]
+class Sentences(NamedTuple):
+    """The sentences of several texts. Each has a word, and lasts until the next one starts.
+
+    Attributes:
+        rows, starts, ends: Each sentence's text, and its place in that.
+        words_before: The number of words ahead of each sentence, and at last that of all words.
+        wording: The code points of all words, with the top bit set on the last of each.
+        wording_before: Like ``words_before``, for those code points.
+    """
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    words_before: np.ndarray
+    wording: np.ndarray
+    wording_before: np.ndarray
+
+
+def split_sentences(texts: Sequence[str], run_on_words: int) -> Sentences:
+    """A sentence ends at a line break, at a full-width stop, or at a stop that ends its word."""
+    offsets = offsets_of([len(text) + 1 for text in texts])
+    points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
+    kinds = _KINDS.take(points, mode="clip")
+    is_solid = kinds != _BLANK
+    is_last = is_solid & (~np.roll(is_solid, -1) | (kinds == _WIDE_STOP))
+    lasts = np.flatnonzero(is_last)
+    firsts = np.flatnonzero(is_solid & np.roll(is_last | ~is_solid, 1))
+    wording, word_offsets = points[is_solid], offsets_of(lasts - firsts + 1)
+    word_sums = np.add.reduceat(wording, word_offsets[:-1], dtype=np.uint32)
+    is_anchor = word_sums * _ANCHOR_MULTIPLIER < _ANCHOR_LIMIT
+    wording[word_offsets[1:] - 1] |= 1 << 31
+
+    mark = np.where(kinds[lasts] == _CLOSER, kinds[lasts - 1], kinds[lasts])
+    is_cut = np.r_[True, (mark == _STOP) | (mark == _WIDE_STOP)]
+    is_cut[np.searchsorted(lasts, np.flatnonzero(points == ord("\n")))] = True
+    lengths = np.diff(np.flatnonzero(is_cut))
+    is_cut[1:] |= (lengths > run_on_words).repeat(lengths) & (is_anchor | (mark == _CLAUSE_MARK))
+
+    cuts = np.flatnonzero(is_cut)
+    starts = firsts[cuts[:-1]]
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    ends = np.minimum(np.append(starts, len(points))[1:], offsets[rows + 1] - 1)
+    origins = offsets[rows]
+    return Sentences(rows, starts - origins, ends - origins, cuts, wording, word_offsets[cuts])
+
+
+class Spans(NamedTuple):
+    """The spans of several texts.
+
+    Attributes:
+        rows, numbers: Each span's text, and how many spans of that come before it.
+        starts, ends: Its place in the text.
+        hashes: The hash of its words.
+        is_echo: Whether the same text has those words earlier.
+    """
+
+    rows: np.ndarray
+    numbers: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    is_echo: np.ndarray
+
+
+def hash_spans(texts: Sequence[str], rule: SpanRule) -> Spans:
+    found = split_sentences(texts, rule.run_on_words)
+    enough_words = np.searchsorted(found.words_before, found.words_before[:-1] + rule.min_words)
+    stops = np.maximum(enough_words, np.arange(len(found.rows)) + rule.sentences)
+    firsts = np.flatnonzero(stops <= np.searchsorted(found.rows, found.rows, side="right"))
+    rows, stops = found.rows[firsts], stops[firsts]
+
+    wording = memoryview(found.wording)
+    bounds = zip(found.wording_before[firsts].tolist(), found.wording_before[stops].tolist())
+    digests = b"".join([xxh3_128_digest(wording[start:end]) for start, end in bounds])
+    hashes = np.frombuffer(digests, _SPAN_HASH)
+    is_echo = np.ones(len(rows), bool)
+    is_echo[np.unique(hashes["high"] + rows, return_index=True)[1]] = False
+    numbers = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return Spans(rows, numbers, found.starts[firsts], found.ends[stops - 1], hashes, is_echo)
 
 
 def _span_rows(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[list]:
+    """The first span of each wording in each row. Echoes are settled without a join."""
     for batch in batches:
-        rows = []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            first_starts: dict[bytes, int] = {}
-            for digest, start, end in hashed_spans(text, rule):
-                is_echo = first_starts.setdefault(digest, start) < start
-                rows.append((row, digest, start, end, is_echo))
-        if rows:
-            owners, digests, *places = zip(*rows)
-            hashes = np.frombuffer(b"".join(digests), _SPAN_HASH)
-            keys = batch.select(ROW_KEY).take(np.array(owners)).columns
-            yield [*keys, hashes["high"], hashes["low"], *places]
-
-
-def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """``doc_id``, ``text_key``, ``start`` and ``end`` of each span whose wording came before."""
+        spans = hash_spans(batch["text"].to_pylist(), rule)
+        firsts = Spans(*(column[~spans.is_echo] for column in spans))
+        keys = batch.select(ROW_KEY).take(firsts.rows).columns
+        yield [*keys, firsts.hashes["high"], firsts.hashes["low"], firsts.numbers]
+
+
+def _lost_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """For each text, the numbers of the spans that it has ``lost`` to an earlier document."""
     texts = docs.select("doc_id", text_key(), whole_text().alias("text"))
-    schema = (
-        f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key bigint, "
-        "high bigint, low int, start int, end int, is_echo boolean"
-    )
+    schema = "doc_id bigint, text_key bigint, high bigint, low int, number int"
     spans = map_partitions(texts, partial(_span_rows, rule=rule), schema)
     wordings = spans.groupBy("high", "low").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("occurrences")
     )
     repeated = wordings.where("occurrences > 1").drop("occurrences")
-    is_late = F.col("is_echo") | ~F.col("doc_id").eqNullSafe(F.col("first_doc"))
-    joined = lookup(spans, repeated, ["high", "low"], "inner")
-    return joined.where(is_late).select(*ROW_KEY, "start", "end")
+    late = lookup(spans, repeated, ["high", "low"], "inner").where("NOT doc_id <=> first_doc")
+    return late.groupBy(*ROW_KEY).agg(F.collect_set("number").alias("lost"))
+
 
+def _cut(rows: pa.StructArray, rule: SpanRule) -> list[list]:
+    """Each text without its lost spans and echoes, and the stretches that those merge into."""
+    texts = rows.field("text").to_pylist()
+    spans, (lost, offsets) = hash_spans(texts, rule), list_view(rows.field("lost"))
+    first_spans = np.searchsorted(spans.rows, np.arange(len(texts)))
+    goes = spans.is_echo.copy()
+    goes[first_spans.repeat(np.diff(offsets)) + lost.to_numpy()] = True
 
-def _without(text: str, spans: list[dict[str, int]]) -> tuple[str, list[dict[str, int]]]:
-    """The text without the sorted spans, and the stretches that those merge into."""
-    stretches: list[dict[str, int]] = []
-    for span in spans:
-        if stretches and span["start"] <= stretches[-1]["end"]:
-            stretches[-1]["end"] = max(stretches[-1]["end"], span["end"])
-        else:
-            stretches.append(span)
-    starts = [0, *(stretch["end"] for stretch in stretches)]
-    ends = [*(stretch["start"] for stretch in stretches), len(text)]
-    return "".join(text[start:end] for start, end in zip(starts, ends)), stretches
+    removed: list[list[tuple[int, int]]] = [[] for _ in texts]
+    for row, start, end in np.column_stack([spans.rows, spans.starts, spans.ends])[goes].tolist():
+        if removed[row] and start <= removed[row][-1][1]:
+            start, _ = removed[row].pop()
+        removed[row].append((start, end))
 
+    def rest(text: str, stretches: list[tuple[int, int]]) -> str:
+        bounds = [0, *chain(*stretches), len(text)]
+        return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
 
-def _cut(rows: pa.Array) -> list[tuple]:
-    texts, removed = zip(*(_without(row["text"], row["spans"] or []) for row in rows.to_pylist()))
-    lengths = tuple(sum(one["end"] - one["start"] for one in stretches) for stretches in removed)
-    return [texts, lengths, removed]
+    kept = list(map(rest, texts, removed))
+    return [kept, [len(text) - len(left) for text, left in zip(texts, kept)], removed]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -159,9 +190,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     rows without an id come last. A null text is returned empty, and one shorter than a span whole.
     Positions count code points of the original text, from zero and without the ``end``.
     """
-    covered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    losses = repeated_spans(docs, rule).groupBy(*ROW_KEY).agg(covered)
-    joined = with_decisions(docs.select("doc_id", "text"), losses)
-    source = F.struct(whole_text("row.text").alias("text"), "spans")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    joined = with_decisions(texts, _lost_spans(texts, rule))
+    source = F.struct(whole_text("row.text").alias("text"), "lost")
     schema = "text string, removed_chars bigint, removed_spans array<struct<start: int, end: int>>"
-    return map_column(joined, source, _cut, schema, ["doc_id"])
+    return map_column(joined, source, partial(_cut, rule=rule), schema, ["doc_id"])

@@ -16,19 +16,20 @@ def spelled(names: str) -> str:
     return "".join(map(SENTENCES.get, names))
 
 
+def sentences_of(text: str) -> list[tuple[int, int]]:
+    found = split_sentences([text], SpanRule().run_on_words)
+    return list(zip(found.starts.tolist(), found.ends.tolist()))
+
+
 def remaining_texts(rows, rule=SpanRule()):
     """One pass over the corpus in order, remembering every span in full."""
     seen = set()
     for doc_id, text in sorted(rows):
-        sentences, removed = split_sentences(text, rule.run_on_words), set()
-        ends = [sentence.start for sentence in sentences[1:]] + [len(text)]
-        for first in range(len(sentences)):
-            words = ()
-            for last in range(first, len(sentences)):
-                words += tuple(sentences[last].words)
-                if last - first + 1 >= rule.sentences and len(words) >= rule.min_words:
-                    if words in seen:
-                        removed.update(range(sentences[first].start, ends[last]))
+        sentences, removed = sentences_of(text), set()
+        for first, (start, _) in enumerate(sentences):
+            for _, end in sentences[first + rule.sentences - 1 :]:
+                if len(words := tuple(text[start:end].split())) >= rule.min_words:
+                    removed.update(range(start, end) if words in seen else ())
                     seen.add(words)
                     break
         yield doc_id, "".join(c for at, c in enumerate(text) if at not in removed), len(removed)
@@ -36,8 +37,8 @@ def remaining_texts(rows, rule=SpanRule()):
 
 def test_sentences_end_at_stops_and_line_breaks():
     text = ' Pi is 3.14! "Is it?" Yes\n\nso。好'
-    found = [(one.start, " ".join(one.words)) for one in split_sentences(text, 16)]
-    assert found == [(0, "Pi is 3.14!"), (13, '"Is it?"'), (22, "Yes"), (27, "so。"), (30, "好")]
+    found = [(start, text[start:end].strip()) for start, end in sentences_of(text)]
+    assert found == [(1, "Pi is 3.14!"), (13, '"Is it?"'), (22, "Yes"), (27, "so。"), (30, "好")]
 
 
 @pytest.mark.parametrize(
