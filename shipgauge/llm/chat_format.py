@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from shipgauge.llm.chat_template import ChatTemplate, MalformedChat, Turn
 from shipgauge.llm.columns import whole_text
 from shipgauge.llm.tasks import map_rows
+from shipgauge.operators.frames import stack
 from shipgauge.operators.joins import lookup
 from shipgauge.sources.workspace import materialize
 
 SAMPLES = (
-    "conv_id bigint, section bigint, part int, n_turns bigint, n_escaped bigint, text string, "
-    "loss_spans array<struct<start: int, end: int>>"
+    "conv_id bigint, section bigint, part int, is_whole boolean, n_turns bigint, n_escaped bigint, "
+    "text string, loss_spans array<struct<start: int, end: int>>"
 )
 DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -47,7 +48,7 @@ def _parts(
 def _samples(
     rows: Iterator[dict], template: ChatTemplate, loss_roles: Collection[str], max_chars: int
 ) -> Iterator[tuple]:
-    for key, section in groupby(rows, itemgetter("conv_id", "section")):
+    for (*key, is_long), section in groupby(rows, itemgetter("conv_id", "section", "is_long")):
         sources = (Turn(row["role"], row["text"]) for row in section)
         for number, part in enumerate(_parts(sources, template, max_chars)):
             turns, renderings, escapes = zip(*part)
@@ -56,7 +57,8 @@ def _samples(
             if tuple(one.turn for one in parsed) != turns:
                 raise MalformedChat("the template's markers run into each other between turns")
             spans = [(one.start, one.end) for one in parsed if one.turn.role in loss_roles]
-            yield *key, number, len(turns), sum(escapes), text, spans
+            is_whole = not is_long and number == 0 and len(text) < max_chars
+            yield *key, number, is_whole, len(turns), sum(escapes), text, spans
 
 
 def format_conversations(
@@ -69,9 +71,9 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``SAMPLES``.
 
     ``loss_spans`` are the code points of a sample's ``text`` that hold the escaped texts of the
-    ``loss_roles``. A conversation is normally one sample. One of more than ``max_turns`` rows is
-    cut into sections of that many turn numbers, which any tasks may render, and a section goes on
-    in a further part after ``max_chars``. No turn is ever cut or left out.
+    ``loss_roles``. A conversation is normally one sample, which then ``is_whole``. One of more than
+    ``max_turns`` rows is cut into sections of that many turn numbers, which any tasks may render,
+    and a section goes on in a further part after ``max_chars``. No turn is ever cut or left out.
 
     A null role or text is empty. Turns with the same number, repeated rows included, all stay, in
     the order of role and text, and turns without a number come last. Rows without a ``conv_id``
@@ -83,11 +85,11 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    lengths = rows.groupBy("conv_id").agg(F.count("*").alias("n_rows"))
-    too_long = materialize(lengths.where(F.col("n_rows") > max_turns))
+    lengths = rows.groupBy("conv_id").agg((F.count("*") > max_turns).alias("is_long"))
+    too_long = materialize(lengths.where("is_long"))
     by_number = F.coalesce(F.expr(f"turn div {max_turns}"), F.lit(_LAST_SECTION))
     sections = lookup(rows, too_long, "conv_id", nulls_match=True).withColumn(
-        "section", F.when(F.col("n_rows").isNull(), 0).otherwise(by_number)
+        "section", F.when(F.col("is_long"), by_number).otherwise(0)
     )
     ordered = sections.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "section", F.col("turn").asc_nulls_last(), "role", "text"
@@ -117,8 +119,10 @@ def read_back(samples: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
 
     ``turns_sha256`` covers each parsed role and text, each followed by a line feed. The loss
     figures cover the unescaped text under the mask. A digest has to see its input in order, so the
-    samples of a conversation stream through one task, one sample at a time.
+    samples of a conversation that is not whole stream through one task, one sample at a time.
     """
-    ordered = samples.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    parts = ordered.select("conv_id", "text", "loss_spans")
-    return map_rows(parts, partial(_digests, template=template), DIGESTS)
+    order = "conv_id", "section", "part"
+    pieces = samples.where("NOT is_whole").repartition("conv_id").sortWithinPartitions(*order)
+    digest, needed = partial(_digests, template=template), ["conv_id", "text", "loss_spans"]
+    both = samples.where("is_whole"), pieces
+    return stack(map_rows(some.select(needed), digest, DIGESTS) for some in both)
