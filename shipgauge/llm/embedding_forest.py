@@ -2,8 +2,11 @@
 
 Each node of a tree splits its vectors by a random hyperplane through the origin, and passes those
 close to the plane to both children. The planes follow from a seed, so every task can walk the
-whole forest on its own, and nothing has to be fitted or broadcast. Vectors that share a leaf are
-compared, and what passes the exact cosine is joined into classes.
+whole forest on its own, and nothing has to be fitted or broadcast.
+
+A vector reaches many leaves, so at first only its sketch of 32 bytes goes there to be compared.
+Vectors whose sketch meets a close one are shortlisted. They alone go through the trees in full,
+and what passes the exact cosine is joined into classes.
 
 Links are never listed. Each is counted in the first leaf that its two vectors share, and only as
 many leave a leaf as it takes to connect the same vectors.
@@ -12,7 +15,8 @@ many leave a leaf as it takes to connect the same vectors.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
 import numpy as np
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.llm.arrays import list_array, list_view, offsets_of
+from shipgauge.llm.arrays import binary_array, byte_view, list_array, list_view, offsets_of
 from shipgauge.llm.columns import wide_hash
 from shipgauge.llm.linking import UnionFind, compare_in_blocks, least_reachable
 from shipgauge.llm.tasks import map_column
@@ -28,11 +32,14 @@ from shipgauge.operators.joins import lookup
 from shipgauge.sources.workspace import materialize
 
 MIN_TREES = 8
+SKETCH_BITS = 256
 
 _PLANES_PER_LEVEL = 4
 _ROWS_PER_STRIP = 512
 # The screening in single precision lets through whatever rounding could have pushed below the bar.
 _SCREENING_SLACK = 1e-3
+# Of the misses that a recall allows, the sketches may cause this share and the trees the rest.
+_SKETCH_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -53,19 +60,23 @@ class Forest:
         How often a plane parts two vectors depends on their angle alone, so the ``recall`` holds
         for any data, and is higher for closer pairs.
         """
-        shrinkage = 2 / (1 + math.erf(spill / math.sqrt(2)))
-        depth = max(math.ceil(math.log(max(n_vectors, 1) / leaf_size, shrinkage)), 1)
+        depth = _depth_for(n_vectors, leaf_size, spill)
         missed = 1 - (1 - _parting_chance(threshold, spill)) ** depth
         trees = math.ceil(math.log(1 - recall, missed)) if missed else 1
         return cls(max(trees, MIN_TREES), depth, spill)
 
+    def pruned_for(self, n_vectors: int, leaf_size: int) -> Forest:
+        """The same trees, cut short for fewer vectors. Those that shared a leaf still do."""
+        return replace(self, depth=min(self.depth, _depth_for(n_vectors, leaf_size, self.spill)))
+
     def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row of unit vectors and a leaf that it reaches, as two arrays."""
         all_rows, all_leaves = [], []
         for tree in range(self.trees):
-            sides = units @ _planes(self, tree, units.shape[1])
+            sides = _project(units, self.depth * _PLANES_PER_LEVEL, (self.seed, 1, tree))
             rows, nodes = np.arange(len(units)), np.full(len(units), tree)
             for level in range(self.depth):
+                # The nodes of a level take turns using a few planes.
                 side = sides[rows, level * _PLANES_PER_LEVEL + nodes % _PLANES_PER_LEVEL]
                 left, right = side < self.spill, side >= -self.spill
                 rows = np.concatenate([rows[left], rows[right]])
@@ -74,6 +85,25 @@ class Forest:
             all_leaves.append(nodes)
         return np.concatenate(all_rows), np.concatenate(all_leaves)
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """For each vector a row of bytes: its side of each of some planes that no tree uses."""
+        return np.packbits(_project(units, SKETCH_BITS, (self.seed, 2)) > 0, axis=1)
+
+
+def sketch_radius(cosine: float, miss: float) -> int:
+    """The number of bits that sketches at this cosine exceed only with the chance ``miss``."""
+    differs, beyond = math.acos(cosine) / math.pi, 0.0
+    for n in range(SKETCH_BITS, 1, -1):
+        beyond += math.comb(SKETCH_BITS, n) * differs**n * (1 - differs) ** (SKETCH_BITS - n)
+        if beyond > miss:
+            return n
+    return 1
+
+
+def _depth_for(n_vectors: int, leaf_size: int, spill: float) -> int:
+    shrinkage = 2 / (1 + math.erf(spill / math.sqrt(2)))
+    return max(math.ceil(math.log(max(n_vectors, 1) / leaf_size, shrinkage)), 1)
+
 
 def _parting_chance(cosine: float, spill: float) -> float:
     """How likely one of two unit vectors projects above ``spill`` and the other below minus it."""
@@ -85,10 +115,13 @@ def _parting_chance(cosine: float, spill: float) -> float:
 
 
 @lru_cache(64)
-def _planes(forest: Forest, tree: int, dimension: int) -> np.ndarray:
-    """The normals of a tree's planes; the nodes of a level take turns using a few of them."""
-    random = np.random.default_rng([forest.seed, tree, dimension])
-    return random.standard_normal((dimension, forest.depth * _PLANES_PER_LEVEL))
+def _normals(n_planes: int, dimension: int, seed: tuple[int, ...]) -> np.ndarray:
+    return np.random.default_rng([dimension, *seed]).standard_normal((n_planes, dimension))
+
+
+def _project(units: np.ndarray, n_planes: int, seed: tuple[int, ...]) -> np.ndarray:
+    """Each vector's projections on the first normals of the sequence that the seed stands for."""
+    return units @ _normals(n_planes, units.shape[1], seed).T
 
 
 def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,17 +132,65 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _route(vectors: pa.Array, forest: Forest) -> list[pa.Array]:
-    """The leaves of each vector."""
+    """The leaves and the sketch of each vector."""
     dimensions = vectors.value_lengths().to_numpy()
-    owners, leaves = [], []
+    owners, leaves, sketches = [], [], np.empty((len(vectors), SKETCH_BITS // 8), np.uint8)
     for dimension in np.unique(dimensions):
         alike = np.flatnonzero(dimensions == dimension)
         matrix, norms = _matrix(vectors.take(alike))
-        rows, reached = forest.leaves(matrix / norms[:, None])
+        units = matrix / norms[:, None]
+        rows, reached = forest.leaves(units)
         owners.append(alike[rows])
         leaves.append(reached)
+        sketches[alike] = forest.sketches(units)
     owners, leaves = np.concatenate(owners), np.concatenate(leaves)
-    return [list_array(leaves[owners.argsort(kind="stable")], offsets_of(np.bincount(owners)))]
+    return [
+        list_array(leaves[owners.argsort(kind="stable")], offsets_of(np.bincount(owners))),
+        binary_array(sketches.ravel(), np.arange(len(vectors) + 1) * sketches.shape[1]),
+    ]
+
+
+def _members(nodes: DataFrame, forest: Forest, carried: list[str]) -> DataFrame:
+    """A row for each ``leaf`` of each node, with its ``size``, ``leaves`` and ``sketch``."""
+    sized, route = nodes.withColumn("size", F.size("embedding")), partial(_route, forest=forest)
+    schema = "leaves array<bigint>, sketch binary"
+    routed = map_column(sized, F.col("embedding"), route, schema, ["node", "size", *carried])
+    return routed.withColumn("leaf", F.explode("leaves"))
+
+
+def _strips(n_rows: int, is_first: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few rows at a time, the rows to compare them with, and which of those pairs count."""
+    rows = np.arange(n_rows)
+    left = rows if is_first is None else rows[is_first]
+    for start in range(0, len(left), _ROWS_PER_STRIP):
+        strip = left[start : start + _ROWS_PER_STRIP]
+        if is_first is None:
+            yield strip, rows[start:], strip[:, None] < rows[start:]
+        else:
+            yield strip, rows[~is_first], np.True_
+
+
+def _screen(members: pa.Table, is_first: np.ndarray | None, radius: int) -> pa.Table:
+    """The nodes whose sketch is within the radius of another one in this leaf."""
+    packed, _ = byte_view(members["sketch"].combine_chunks())
+    signs = np.unpackbits(packed).reshape(-1, SKETCH_BITS).astype(np.float32) * 2 - 1
+    has_partner = np.zeros(len(signs), bool)
+    for strip, right, counts in _strips(len(signs), is_first):
+        is_close = counts & (signs[strip] @ signs[right].T >= SKETCH_BITS - 2 * radius)
+        has_partner[strip] |= is_close.any(axis=1)
+        has_partner[right] |= is_close.any(axis=0)
+    return members.select(["node"]).filter(has_partner)
+
+
+def shortlist(nodes: DataFrame, forest: Forest, radius: int, block_size: int) -> DataFrame:
+    """The rows of ``node`` and ``embedding`` that share a leaf with one whose sketch is close."""
+    # Half a name will do: a collision only puts one vector too many on the list.
+    short_name = F.xxhash64("node")
+    members = _members(nodes.withColumn("node", short_name), forest, []).drop("leaves")
+    screen = partial(_screen, radius=radius)
+    met = compare_in_blocks(members, ["size", "leaf"], screen, "node bigint", block_size)
+    names = met.select(F.col("node").alias("short_name")).distinct()
+    return nodes.join(materialize(names), short_name == F.col("short_name"), "left_semi")
 
 
 def _met_before(leaves: pa.Array, ours: np.ndarray, theirs: np.ndarray, leaf: int) -> np.ndarray:
@@ -132,15 +213,11 @@ def _link(members: pa.Table, is_first: np.ndarray | None, threshold: float) -> p
     matrix, norms = _matrix(members["embedding"].combine_chunks())
     units = (matrix / norms[:, None]).astype(np.float32)
     leaves, leaf = members["leaves"].combine_chunks(), members["leaf"][0].as_py()
-    copies, rows = members["copies"].to_numpy(), np.arange(len(matrix))
-    left, right = (rows, rows) if is_first is None else (rows[is_first], rows[~is_first])
+    copies = members["copies"].to_numpy()
 
-    n_links, classes = np.zeros(len(rows), np.int64), UnionFind(len(rows))
-    for start in range(0, len(left), _ROWS_PER_STRIP):
-        strip = left[start : start + _ROWS_PER_STRIP]
-        is_close = units[strip] @ units[right].T >= threshold - _SCREENING_SLACK
-        if is_first is None:
-            is_close &= strip[:, None] < right
+    n_links, classes = np.zeros(len(matrix), np.int64), UnionFind(len(matrix))
+    for strip, right, counts in _strips(len(matrix), is_first):
+        is_close = counts & (units[strip] @ units[right].T >= threshold - _SCREENING_SLACK)
         in_strip, in_right = is_close.any(axis=1), is_close.any(axis=0)
         if not in_strip.any():
             continue
@@ -195,10 +272,12 @@ def embedding_classes(
             F.first("embedding").alias("embedding"),
         )
     )
-    forest = Forest.sized_for(nodes.count(), threshold, recall, leaf_size)
-    route, carried = partial(_route, forest=forest), ["node", "copies", "embedding"]
-    routed = map_column(nodes, F.col("embedding"), route, "leaves array<bigint>", carried)
-    members = routed.selectExpr("*", "size(embedding) AS size", "explode(leaves) AS leaf")
+    sketch_miss = _SKETCH_SHARE * (1 - recall)
+    forest = Forest.sized_for(nodes.count(), threshold, recall + sketch_miss, leaf_size)
+    radius = sketch_radius(threshold, sketch_miss)
+    listed = materialize(shortlist(nodes, forest, radius, block_size))
+    pruned = forest.pruned_for(listed.count(), leaf_size)
+    members = _members(listed, pruned, ["copies", "embedding"]).drop("sketch")
     link, schema = partial(_link, threshold=threshold), "node binary, other binary, n_links bigint"
     links = materialize(compare_in_blocks(members, ["size", "leaf"], link, schema, block_size))
 

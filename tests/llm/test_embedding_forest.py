@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shipgauge.llm.embedding_forest import Forest, embedding_classes
+from shipgauge.llm.embedding_forest import Forest, embedding_classes, shortlist, sketch_radius
 from shipgauge.llm.queries import embedding_components
 from tests.compare import assert_rows
 from tests.llm.by_definition import least_ids
@@ -42,6 +42,35 @@ def test_forest_of_any_size_reaches_its_recall_at_the_threshold(n_vectors):
     assert len({row for row, _ in reached[0] & reached[1]}) >= 0.995 * len(ones)
 
 
+def test_pruned_trees_lead_to_the_ancestors_of_the_leaves():
+    units = unit(np.random.default_rng(3).standard_normal((300, 16)))
+    forest = Forest(trees=5, depth=9)
+    pruned = forest.pruned_for(n_vectors=2000, leaf_size=512)
+    rows, leaves = forest.leaves(units)
+    assert pruned.depth == 3
+    assert set(zip(rows, leaves >> 6)) == set(zip(*pruned.leaves(units)))
+
+
+@pytest.mark.parametrize("cosine", [0.8, 0.95, 0.999])
+def test_sketches_miss_no_more_pairs_than_allowed(cosine):
+    draw, forest = np.random.default_rng(4), Forest(trees=1, depth=1)
+    ones = unit(draw.standard_normal((20_000, 64)))
+    differences = forest.sketches(ones) ^ forest.sketches(turned(draw, ones, cosine))
+    distances, radius = np.bitwise_count(differences).sum(axis=1), sketch_radius(cosine, 0.01)
+    assert np.mean(distances > radius) < 0.012 < np.mean(distances > radius - 2)
+
+
+@pytest.mark.parametrize("block_size", [2048, 200])
+def test_only_vectors_with_a_partner_are_shortlisted(spark, block_size):
+    draw = np.random.default_rng(5)
+    base = unit(draw.standard_normal((1000, 64)))
+    vectors = np.vstack([turned(draw, base[:20], 0.95), base])
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    nodes = table.selectExpr("vec_id AS node", "embedding")
+    listed = shortlist(nodes, Forest(trees=8, depth=2), sketch_radius(0.95, 1e-5), block_size)
+    assert_rows(listed.select("node"), [(n,) for n in range(40)])
+
+
 @pytest.mark.parametrize(("leaf_size", "block_size"), [(512, 2048), (128, 100)])
 def test_links_are_counted_once_however_often_vectors_meet(spark, leaf_size, block_size):
     draw = np.random.default_rng(2)
