@@ -31,9 +31,8 @@ _KINDS = np.array(
     [_BLANK if one.isspace() else _KIND_OF.get(one, _PLAIN) for one in map(chr, range(1 << 16))],
     np.uint8,
 )
-# One word in eight is an anchor, after which a run-on sentence is cut.
-_ANCHOR_MULTIPLIER = np.uint32(0x9E3779B1)
-_ANCHOR_LIMIT = (1 << 32) // 8
+_WORD_MULTIPLIER = np.uint32(0x9E3779B1)
+_WORD_HASH_BITS = 24
 # 96 bits keep even trillions of spans apart, and are a quarter less to shuffle than all 128.
 _SPAN_HASH = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
 
@@ -43,18 +42,28 @@ class SpanRule:
     """A span is the shortest run that has at least ``sentences`` sentences and ``min_words`` words.
 
     The floor on words keeps short sentences from matching by chance. A sentence of more than
-    ``run_on_words`` words counts as several, cut at clause marks and at words that a hash selects.
-    Those cuts depend on the words alone, so a passage is also found inside unpunctuated text.
+    ``run_on_words`` words counts as several: every stretch of that many words is cut at a clause
+    mark, or else after the word with the least hash. Those cuts depend on nearby words alone, so
+    copies of a passage are cut alike, even in mid-sentence or in unpunctuated text.
     """
 
     sentences: int = 3
     min_words: int = 20
-    run_on_words: int = 16
+    run_on_words: int = 12
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.run_on_words) < 1:
             raise ValueError("all counts of a span rule must be at least 1")
 
+    @property
+    def assured_words(self) -> int:
+        """The length from which copies of a passage always share a span, whatever surrounds them.
+
+        They are cut alike but for ``run_on_words`` at each end. By default, this is 49 words.
+        """
+        enough_for_a_span = max(self.min_words, (self.sentences - 1) * self.run_on_words + 1)
+        return enough_for_a_span + 2 * self.run_on_words
+
 
 class Sentences(NamedTuple):
     """The sentences of several texts. Each has a word, and lasts until the next one starts.
@@ -74,6 +83,14 @@ class Sentences(NamedTuple):
     wording_before: np.ndarray
 
 
+def _least_per_window(costs: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` costs, the position of the least; of the first, if several are."""
+    least, covered = costs << 32 | np.arange(len(costs)), 1
+    while step := min(covered, width - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least & 0xFFFFFFFF
+
+
 def split_sentences(texts: Sequence[str], run_on_words: int) -> Sentences:
     """A sentence ends at a line break, at a full-width stop, or at a stop that ends its word."""
     offsets = offsets_of([len(text) + 1 for text in texts])
@@ -85,14 +102,14 @@ def split_sentences(texts: Sequence[str], run_on_words: int) -> Sentences:
     firsts = np.flatnonzero(is_solid & np.roll(is_last | ~is_solid, 1))
     wording, word_offsets = points[is_solid], offsets_of(lasts - firsts + 1)
     word_sums = np.add.reduceat(wording, word_offsets[:-1], dtype=np.uint32)
-    is_anchor = word_sums * _ANCHOR_MULTIPLIER < _ANCHOR_LIMIT
+    word_hashes = (word_sums * _WORD_MULTIPLIER >> 32 - _WORD_HASH_BITS).astype(np.int64)
     wording[word_offsets[1:] - 1] |= 1 << 31
 
     mark = np.where(kinds[lasts] == _CLOSER, kinds[lasts - 1], kinds[lasts])
     is_cut = np.r_[True, (mark == _STOP) | (mark == _WIDE_STOP)]
     is_cut[np.searchsorted(lasts, np.flatnonzero(points == ord("\n")))] = True
-    lengths = np.diff(np.flatnonzero(is_cut))
-    is_cut[1:] |= (lengths > run_on_words).repeat(lengths) & (is_anchor | (mark == _CLAUSE_MARK))
+    reluctance = np.select([is_cut[1:], mark == _CLAUSE_MARK], [0, 1], 2)
+    is_cut[1 + _least_per_window(reluctance << _WORD_HASH_BITS | word_hashes, run_on_words)] = True
 
     cuts = np.flatnonzero(is_cut)
     starts = firsts[cuts[:-1]]

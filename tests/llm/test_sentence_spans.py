@@ -5,7 +5,12 @@ import random
 import pytest
 
 from shipgauge.llm.queries import texts_without_repeats
-from shipgauge.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
+from shipgauge.llm.sentence_spans import (
+    SpanRule,
+    hash_spans,
+    remove_repeated_spans,
+    split_sentences,
+)
 from tests.compare import assert_rows
 from tests.llm.corpora import AWKWARD_TEXTS, frame, made_up_words, prose, sample_rows
 
@@ -76,6 +81,30 @@ def test_passage_is_found_inside_unpunctuated_text_and_in_thousands_of_copies(sp
     assert removed.pop(0) == 0 and all(300 < count < 600 for count in removed.values())
 
 
+@pytest.mark.parametrize("marks", [[""], [""] * 12 + [",", "."], [""] * 30 + ["\n"]])
+@pytest.mark.parametrize("letters", ["a", "abcdefghijklmnop"])
+def test_passage_of_the_assured_length_is_found_in_any_surroundings(marks, letters):
+    draw, rule = random.Random(2), SpanRule()
+    assert rule.assured_words <= 50
+
+    def stretch(n_words: int) -> list[str]:
+        return [word + draw.choice(marks) for word in made_up_words(draw, n_words, letters)]
+
+    for _ in range(500):
+        passage = stretch(rule.assured_words)
+        copies = [stretch(draw.randrange(20)) + passage + stretch(draw.randrange(20)) for _ in "ab"]
+        spans = hash_spans([" ".join(words) for words in copies], rule)
+        first, second = (set(spans.hashes["high"][spans.rows == row]) for row in (0, 1))
+        assert first & second
+
+
+def test_run_on_sentence_is_cut_at_its_clause_mark_and_a_short_one_is_not():
+    run_on = "one two three four five six seven, eight nine ten eleven twelve thirteen. "
+    text = run_on + "Short, and whole."
+    assert [start for start, _ in sentences_of(text)] == [0, text.index("eight"), len(run_on)]
+    assert split_sentences([text], run_on_words=10**9).starts.tolist() == [0, len(run_on)]
+
+
 def test_short_and_empty_input_is_left_alone(spark):
     rows = list(enumerate(AWKWARD_TEXTS * 2))
     expected = [(doc_id, text or "", 0, []) for doc_id, text in rows]
