@@ -6,7 +6,7 @@ that supplier figures add up to the totals. Ranks and classes are set before any
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,53 +35,71 @@ SCORECARD = (
     "supplier_complaint_rate",
     "otd_status",
 )
+ACTION_LIST = (
+    "order_items",
+    "revenue_brl",
+    "revenue_rank",
+    "supplier_otd",
+    "late_handovers",
+    "avg_processing_days",
+    "supplier_complaint_rate",
+)
+RISKS = ("revenue_brl", "supplier_otd", "supplier_complaint_rate")
 IS_RED = "otd_status = 3"
 IS_CRITICAL = f"{IS_RED} AND abc_class = 'A'"
 
 
+def _suppliers(data: Slice, measures: Sequence[str]) -> DataFrame:
+    return measure(data, list(dict.fromkeys([*measures, "is_relevant"])), ["seller_id"])
+
+
+def _relevant(suppliers: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return suppliers.where("is_relevant = 1").select("seller_id", *measures)
+
+
 def relevant_suppliers(data: Slice, measures: Sequence[str]) -> DataFrame:
     """The measures of each supplier that has enough items in the slice."""
-    suppliers = measure(data, [*measures, "is_relevant"], ["seller_id"])
-    return suppliers.where("is_relevant = 1").drop("is_relevant")
+    return _relevant(_suppliers(data, measures), measures)
+
+
+def _scorecard(data: Slice, suppliers: DataFrame) -> DataFrame:
+    return data.with_seller(_relevant(suppliers, SCORECARD), "state")
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
     """Each relevant supplier's volume, revenue class, punctuality, speed and complaints."""
     data = open_slice(spark, data_dir, view)
-    return data.with_seller(relevant_suppliers(data, SCORECARD), "state")
+    return _scorecard(data, _suppliers(data, SCORECARD))
+
+
+def _critical(data: Slice, suppliers: DataFrame) -> DataFrame:
+    return data.with_seller(_relevant(suppliers.where(IS_CRITICAL), ACTION_LIST), "state")
 
 
 def critical_suppliers(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
     """The relevant class A suppliers with a red light: where purchasing should act first."""
     data = open_slice(spark, data_dir, view)
-    shown = [
-        "order_items",
-        "revenue_brl",
-        "revenue_rank",
-        "supplier_otd",
-        "late_handovers",
-        "avg_processing_days",
-        "supplier_complaint_rate",
-    ]
-    critical = relevant_suppliers(data, [*shown, "abc_class", "otd_status"]).where(IS_CRITICAL)
-    return data.with_seller(critical.select("seller_id", *shown), "state")
+    return _critical(data, _suppliers(data, [*ACTION_LIST, "abc_class", "otd_status"]))
 
 
-def supplier_risk_matrix(
-    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW
-) -> DataFrame:
-    """Each relevant supplier's quadrant: late, complained about, both (critical) or ok."""
-    data = open_slice(spark, data_dir, view)
-    is_late = F.col("supplier_otd") < view.policy.amber_otd
-    has_complaints = F.col("supplier_complaint_rate") > view.policy.risky_complaint_rate
+def _risk_matrix(data: Slice, suppliers: DataFrame) -> DataFrame:
+    is_late = F.col("supplier_otd") < data.view.policy.amber_otd
+    has_complaints = F.col("supplier_complaint_rate") > data.view.policy.risky_complaint_rate
     quadrant = (
         F.when(is_late & has_complaints, "critical")
         .when(is_late & ~has_complaints, "late")
         .when(~is_late & has_complaints, "complaints")
         .when(~is_late & ~has_complaints, "ok")
     )
-    suppliers = relevant_suppliers(data, ["revenue_brl", "supplier_otd", "supplier_complaint_rate"])
-    return suppliers.withColumn("quadrant", quadrant)
+    return _relevant(suppliers, RISKS).withColumn("quadrant", quadrant)
+
+
+def supplier_risk_matrix(
+    spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW
+) -> DataFrame:
+    """Each relevant supplier's quadrant: late, complained about, both (critical) or ok."""
+    data = open_slice(spark, data_dir, view)
+    return _risk_matrix(data, _suppliers(data, RISKS))
 
 
 def supplier_abc_ranking(
@@ -108,11 +126,14 @@ def supplier_abc_within_state(
     return data.picked(lookup(in_state, overall, "seller_id", nulls_match=True))
 
 
+def _one_level_each(suppliers: DataFrame) -> DataFrame:
+    return suppliers.selectExpr("abc_class", "1L AS suppliers", "revenue_brl AS revenue")
+
+
 def _classed_levels(data: Slice) -> DataFrame:
     """Rows of an ``abc_class`` with a number of ``suppliers`` and their ``revenue``."""
     if data.view.has_picks:
-        suppliers = measure(data, ["revenue_brl", "abc_class"], ["seller_id"])
-        return suppliers.selectExpr("abc_class", "1L AS suppliers", "revenue_brl AS revenue")
+        return _one_level_each(measure(data, ["revenue_brl", "abc_class"], ["seller_id"]))
     # With all suppliers counted, the levels of revenue need not find their way back to them.
     revenues = materialize(tally(data, ["revenue"], ["seller_id"]).select("revenue"))
     levels = ladder(revenues.where("revenue IS NOT NULL"), "revenue").select(
@@ -125,10 +146,12 @@ def _classed_levels(data: Slice) -> DataFrame:
 
 def abc_summary(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
     """How few suppliers earn most of the revenue: count, revenue and both shares per class."""
-    classes = (
-        _classed_levels(open_slice(spark, data_dir, view))
-        .groupBy("abc_class")
-        .agg(F.sum("suppliers").alias("suppliers"), money(F.sum("revenue")).alias("revenue_brl"))
+    return _class_totals(_classed_levels(open_slice(spark, data_dir, view)))
+
+
+def _class_totals(levels: DataFrame) -> DataFrame:
+    classes = levels.groupBy("abc_class").agg(
+        F.sum("suppliers").alias("suppliers"), money(F.sum("revenue")).alias("revenue_brl")
     )
     all_classes = Window.partitionBy()  # at most four rows
     return classes.select(
@@ -140,6 +163,17 @@ def abc_summary(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -
     )
 
 
+def whole_page(data: Slice) -> dict[Callable[..., DataFrame], DataFrame]:
+    """The table of each of the page's four reports, from one scan of the items and one ranking."""
+    suppliers = materialize(_suppliers(data, [*SCORECARD, *ACTION_LIST, *RISKS]))
+    return {
+        supplier_scorecard: _scorecard(data, suppliers),
+        abc_summary: _class_totals(_one_level_each(suppliers)),
+        supplier_risk_matrix: _risk_matrix(data, suppliers),
+        critical_suppliers: _critical(data, suppliers),
+    }
+
+
 def segment_matrix(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
     """Listed suppliers counted by the class and traffic light that they earn in the view.
 

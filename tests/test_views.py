@@ -4,8 +4,9 @@ import inspect
 
 import pytest
 
-from shipgauge import View
+from shipgauge import View, open_slice
 from shipgauge.cli import entry_points
+from shipgauge.reports.scorecard import whole_page
 from tests.compare import assert_rows
 from tests.marketplace import odd_marketplace, write_staging
 
@@ -80,3 +81,12 @@ def test_role_segment_and_year_of_a_view_win_over_the_defaults(spark, odd_mart):
     )
     assert by_month == by_supplier > 0
     assert not REPORTS["otd_change_attribution"](spark, odd_mart, View().in_year(2017)).isEmpty()
+
+
+@pytest.mark.parametrize("view", [View(), View().for_role("SP").in_segment(abc=["A", "B"])])
+def test_whole_scorecard_page_equals_its_reports_and_reads_no_fact_again(spark, odd_mart, view):
+    for report, table in whole_page(open_slice(spark, odd_mart, view)).items():
+        alone = report(spark, odd_mart, view)
+        assert table.dtypes == alone.dtypes
+        assert_rows(table, alone.collect())
+        assert not any("fact_order" in path for path in table.inputFiles())
