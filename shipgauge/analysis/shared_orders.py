@@ -7,6 +7,8 @@ the end, so that they keep the partners that are not picked.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shipgauge.operators.components import connected_components
 from shipgauge.operators.joins import lookup
 from shipgauge.operators.partners import count_partners
 from shipgauge.plans.slicing import Slice, open_slice
-from shipgauge.sources.workspace import materialize
+from shipgauge.sources.workspace import iterate, materialize
 from shipgauge.view import DEFAULT_VIEW, View
 
 
@@ -114,9 +116,8 @@ def late_handover_blame(
     suppliers = materialize(suppliers)
     contested = materialize(lookup(late, _shared(late), "order_id", "left_semi"))
 
-    estimates = suppliers.withColumn("blame_rate", F.lit(1.0))
-    for _ in range(iterations):
-        estimates = materialize(_split_blame(contested, estimates))
+    equal_rates = suppliers.withColumn("blame_rate", F.lit(1.0))
+    estimates = iterate(equal_rates, [partial(_split_blame, contested)] * iterations)
 
     blame = F.coalesce("blame", F.col("late_orders").cast("double"))
     blamed = lookup(data.picked(suppliers), estimates.select("seller_id", "blame"), "seller_id")

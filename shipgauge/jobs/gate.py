@@ -31,7 +31,7 @@ from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
 from shipgauge.sources.upsert_table import UpsertTable
-from shipgauge.sources.workspace import materialize, new_folder
+from shipgauge.sources.workspace import materialize, new_folder, temporary_steps
 
 # A range of purchase dates, or single ones, among which None stands for the undated orders.
 Days = Period | Collection[date | None]
@@ -100,6 +100,7 @@ class GatedFacts:
         self._folder = folder
         self._ledger = UpsertTable(spark, f"{folder}/days", _LEDGER_COLUMNS, ("purchase_date",))
 
+    @temporary_steps()
     def load(self, staging: Staging, days: Days, min_score: Decimal, policy: Policy) -> None:
         """Replace these days with what staging has for them; a day without orders is removed."""
         facts = _checked_facts(Core(staging), days, policy)

@@ -17,7 +17,7 @@ from shipgauge.sources import files
 from shipgauge.sources.csv_export import Manifest, locate_listed, locate_tables
 from shipgauge.sources.csv_text import read_csv
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging, text_schema
-from shipgauge.sources.workspace import materialize, new_folder
+from shipgauge.sources.workspace import materialize, new_folder, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,7 @@ def _store(staging: Staging, table: str, records: DataFrame | None) -> TableLoad
     return TableLoad(table, "loaded", rows, nulls, ",".join(records.columns))
 
 
+@temporary_steps()
 def stage_export(
     spark: SparkSession,
     source: str,

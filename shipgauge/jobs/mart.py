@@ -19,9 +19,10 @@ from shipgauge.plans.star import DerivedStar, Star, StoredStar, next_generation,
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources import files
 from shipgauge.sources.staging import Staging
-from shipgauge.sources.workspace import new_folder
+from shipgauge.sources.workspace import new_folder, temporary_steps
 
 
+@temporary_steps()
 def write_mart(
     staging: Staging, target: str, policy: Policy = DEFAULT_POLICY, trust_keys: bool = True
 ) -> StoredStar:
@@ -107,5 +108,6 @@ def supplier_segments(
     The labels are earned over the whole analysis period. A supplier without sales has none.
     """
     target = target or new_folder(spark, "segments")
-    sellers = open_star(spark, data_dir, policy).labelled_sellers()
-    return files.store(sellers, f"{target}/supplier_segments")
+    with temporary_steps():
+        sellers = open_star(spark, data_dir, policy).labelled_sellers()
+        return files.store(sellers, f"{target}/supplier_segments")

@@ -30,7 +30,7 @@ from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.sources.feed_files import FeedFiles
 from shipgauge.sources.staging import UPDATE_VERSION, Staging
 from shipgauge.sources.upsert_table import UpsertTable
-from shipgauge.sources.workspace import new_folder
+from shipgauge.sources.workspace import new_folder, temporary_steps
 
 
 def _exported_orders(core: Core) -> DataFrame:
@@ -58,6 +58,7 @@ class MergedOrderFact:
         fact = self._fact(_exported_orders(self._core), self._summaries.read())
         self._table.replace(fact, self._table.last_batch() + 1)
 
+    @temporary_steps()
     def apply(self, updates: DataFrame) -> None:
         """Replace all rows of each order that has a newer version by that one, or insert it."""
         batch = self._table.last_batch() + 1
@@ -121,6 +122,7 @@ class MergedSupplierMonths:
         orders = self._orders.read().withColumn("weight", F.lit(1))
         self._counts.replace(self._dated(self._items.read(), orders), batch)
 
+    @temporary_steps()
     def apply(self, updates: DataFrame) -> None:
         """Merge the groups that the updates change, and remove those left without items."""
         batch = self.next_batch()

@@ -13,13 +13,14 @@ from shipgauge.jobs.mart import store_mart
 from shipgauge.jobs.profiling import profile_staging
 from shipgauge.jobs.reconcile import Expectations, compare_totals, control_totals
 from shipgauge.operators.frames import literal_table, stack
+from shipgauge.plans.slicing import Slice
 from shipgauge.plans.star import StoredStar, open_star
 from shipgauge.policy import DEFAULT_POLICY, Policy
 from shipgauge.reports import delivery, detail, overview, quality, scorecard
 from shipgauge.sources import files
 from shipgauge.sources.csv_export import Manifest
 from shipgauge.sources.staging import Staging
-from shipgauge.sources.workspace import new_folder
+from shipgauge.sources.workspace import new_folder, temporary_steps
 from shipgauge.view import DEFAULT_VIEW, View
 
 REPORT_PAGES = {
@@ -104,11 +105,13 @@ def refresh_report_tables(
 
     def store(report: Callable[..., DataFrame]) -> DataFrame:
         name = report.__name__
-        stored = files.store(report(spark, mart.folder, view), f"{target}/reports/{name}")
-        return stored.selectExpr(
+        rows = ranked[report] if report in ranked else report(spark, mart.folder, view)
+        return files.store(rows, f"{target}/reports/{name}").selectExpr(
             f"'{name}' AS result_name", f"'{page_of[report]}' AS page", "count(*) AS row_count"
         )
 
-    summary = stack(map_concurrently(spark, store, page_of))
+    with temporary_steps():
+        ranked = scorecard.whole_page(Slice(mart, view))
+        summary = stack(map_concurrently(spark, store, page_of))
     log = summary.selectExpr("*", "current_timestamp() AS refreshed_at")
     return files.store(log, f"{target}/refresh_log").drop("refreshed_at")

@@ -7,11 +7,13 @@ only ever aggregated or joined, so a node that touches most edges is no problem.
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.operators.joins import lookup
-from shipgauge.sources.workspace import materialize
+from shipgauge.sources.workspace import iterate
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -31,6 +33,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(_large_star(edges)).distinct()
+
+
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, is_high)")
@@ -43,11 +49,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     The least nodes themselves, like nodes without a link, get no row.
     """
-    edges = materialize(
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        .distinct()
+    edges = links.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges.selectExpr("high AS node", "low AS component")
+    passes = chain([lambda first: first.distinct()], repeat(_contract))
+    return iterate(edges, passes, until=_forms_stars).selectExpr("high AS node", "low AS component")

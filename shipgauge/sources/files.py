@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -32,23 +33,23 @@ def is_hidden(name: str) -> bool:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same from any working directory."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def version_of(spark: SparkSession, path: str) -> str | None:
     """The size and modification time of a file, or the size of a folder; None if it is gone."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     status = file_system.getFileStatus(location)
@@ -58,13 +59,13 @@ def version_of(spark: SparkSession, path: str) -> str | None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -72,7 +73,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
-    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
@@ -84,13 +85,13 @@ def count_input_files(frame: DataFrame) -> int:
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file to a path that is not taken yet."""
     keep_source_and_target = False, False, spark._jsc.hadoopConfiguration()
-    ends = *_locate(spark, source), *_locate(spark, target)
+    ends = *locate(spark, source), *locate(spark, target)
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, *keep_source_and_target)
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The files at or below the path that Spark's readers see, listed only as far as needed."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return
     root = file_system.makeQualified(location).toString()
@@ -107,7 +108,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     Raises ``OSError`` if that fails.
     """
     try:
-        file_system, location = _locate(spark, path)
+        file_system, location = locate(spark, path)
         stream = file_system.create(location, True)
         try:
             stream.write(content)
@@ -125,7 +126,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -1,17 +1,29 @@
-"""The shared folder for intermediate results, which outlive the loss of any executor."""
+"""The shared folder for intermediate results, which outlive the loss of any executor.
+
+Such a result is a *step*. Steps are the only thing that the library ever deletes, and only the
+process that named and wrote a step can do so.
+"""
 
 from __future__ import annotations
 
+import logging
 import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+_temporary: ContextVar[list[_Step]] = ContextVar("temporary_steps")
+
 
 @cache
 def _local_folder() -> str:
@@ -34,10 +46,69 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+class _Step:
+    """A table under a new random name, which goes with the block of ``temporary_steps``, if any."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "step")
+        _temporary.get([]).append(self)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        return files.store(frame, self._folder)
+
+    def remove(self) -> None:
+        """A step that cannot be removed only wastes space, which is no reason to fail a job."""
+        try:
+            file_system, location = files.locate(self._spark, self._folder)
+            file_system.delete(location, True)
+        except Py4JJavaError as error:
+            _log.warning("%s is left behind: %s", self._folder, error.java_exception.getMessage())
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a Parquet table in the shared folder, and read it back.
 
     This cuts the lineage like a checkpoint does. It also tells the optimizer the true size, so
     the result is broadcast only when it really is small, and later steps read only their columns.
     """
-    return files.store(frame, new_folder(frame.sparkSession, "step"))
+    return _Step(frame.sparkSession).store(frame)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """A block, or a decorated function, whose steps are removed when it ends or fails.
+
+    Frames that rest on those steps are then unreadable, so write or collect results within it.
+    """
+    steps: list[_Step] = []
+    outer = _temporary.set(steps)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for step in steps:
+            step.remove()
+
+
+def iterate(
+    frame: DataFrame,
+    passes: Iterable[Callable[[DataFrame], DataFrame]],
+    until: Callable[[DataFrame], bool] = lambda _: False,
+) -> DataFrame:
+    """Apply each pass to the stored result of the one before, ``until`` a result is good enough.
+
+    Once a result is complete, its predecessor and the steps that led to it are removed. However
+    many passes there are, no more than two results take up space.
+    """
+    previous = None
+    for apply in passes:
+        step = _Step(frame.sparkSession)
+        with temporary_steps():
+            frame = step.store(apply(frame))
+        if previous:
+            previous.remove()
+        if until(frame):
+            break
+        previous = step
+    return frame

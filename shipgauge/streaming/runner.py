@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from shipgauge.sources import files
 from shipgauge.sources.staging import ParquetTable
+from shipgauge.sources.workspace import temporary_steps
 
 BATCH_ROWS = 500_000_000
 # Even a small backlog is taken in steps, so that it runs and resumes just like a large one.
@@ -91,5 +92,9 @@ def start(writer: DataStreamWriter, target: str, every: str | None) -> Streaming
 def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], target: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``store``, which may see a batch again."""
-    return start(stream.writeStream.outputMode("update").foreachBatch(store), target, every)
+    """Hand each batch of new or changed rows to ``store``, which may see a batch again.
+
+    A batch's intermediate tables go when it ends, so that a stream can run for good.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(temporary_steps()(store))
+    return start(writer, target, every)
