@@ -2,6 +2,9 @@
 
 The grammar works as it is. Labelled documents add two things: the insults that its lexicon lacks,
 in whatever language, and the curve that turns a document's clause weights into a probability.
+
+Insults are learned from *signs*: that a text has a word or stem, or that it keeps using it. The
+second kind finds insults that have a harmless sense too, and so turn up singly in clean texts.
 """
 
 from __future__ import annotations
@@ -10,26 +13,34 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.llm.abuse_grammar import STEM_LENGTHS, STEM_MARK, Lexicon, Word, tokens
+from shipgauge.llm.abuse_grammar import STEM_LENGTHS, STEM_MARK, Lexicon, Word, entries_for, tokens
 from shipgauge.llm.columns import whole_text
 from shipgauge.llm.tasks import map_column, map_partitions
-from shipgauge.sources.workspace import materialize
+from shipgauge.sources.workspace import materialize, temporary_steps
 
-# A word or stem is an insult only if this share of the documents that have it is toxic,
+# A word or stem is an insult only if this share of the documents with a sign of it is toxic,
 MIN_PRECISION = 0.9
 # if that cannot be chance at this many standard deviations,
 MIN_DEVIATIONS = 3.0
 # and if it is the best such sign in this many documents,
 MIN_VOTES = 2
-# or is a whole word that accompanies this many different best signs.
+# or is a whole word that accompanies this many different best signs,
 MIN_COMPANIONS = 5
+# or is in this many unrelated documents, which their copies do not outnumber.
+MIN_SOURCES = 6
+# A text keeps using what it has more than once, and at least once in this many words.
+RECURRENCE_WORDS = 200
+PASSAGE_CHARS = 1000
 
+_RECURRENCE_MARK = "+"
 _COUNTS_PER_FLUSH = 500_000
 _PRIOR_STRENGTH = 0.2
 _NEWTON_STEPS = 100
@@ -37,46 +48,55 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of toxicity are ``intercept + slope * ln(1 + evidence)``.
+    """The log-odds are ``intercept + slope * ln(1 + evidence) + density_slope * ln(1 + density)``.
 
-    Evidence is the total weight of a document's clauses. Without training, it takes one insult
-    with a target, one threat with a target, or two bare insults to reach even odds.
+    Evidence is the total weight of a document's clauses, and density its part in an average passage
+    of ``PASSAGE_CHARS``; all of it, for a shorter text. Without training, it takes one insult with
+    a target, one threat with a target, or two bare insults to reach even odds.
     """
 
     lexicon: Lexicon = field(default_factory=Lexicon)
     intercept: float = -3.0
     slope: float = 3.0
+    density_slope: float = 0.0
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel = ToxicityModel(), keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each row's ``keep`` columns, matched ``clauses``, their total ``evidence`` and the ``score``.
+    """Each row's ``keep`` columns, matched ``clauses``, ``evidence``, ``density`` and ``score``.
 
     Only the whole text counts, so repeated rows and rows without an id are scored like any other.
     A null or empty text has no clauses, and gets the score of a text without evidence.
     """
     lexicon = docs.sparkSession.sparkContext.broadcast(model.lexicon)
 
-    def match(texts: pa.Array) -> list[list]:
+    def match(texts: pa.Array) -> list[Sequence]:
         clauses = [list(lexicon.value.matched_clauses(text)) for text in texts.to_pylist()]
-        return [clauses, [sum(weight for _, _, weight in matched) for matched in clauses]]
+        evidence = np.array([sum(weight for _, _, weight in found) for found in clauses], float)
+        passages = np.maximum(pc.utf8_length(texts).to_numpy() / PASSAGE_CHARS, 1)
+        return [clauses, evidence, evidence / passages]
 
-    schema = "clauses array<struct<start: int, end: int, weight: double>>, evidence double"
+    clause = "struct<start: int, end: int, weight: double>"
+    schema = f"clauses array<{clause}>, evidence double, density double"
     log_odds = model.intercept + model.slope * F.log1p("evidence")
+    log_odds += model.density_slope * F.log1p("density")
     matched = map_column(docs, whole_text(), match, schema, keep)
     return matched.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def _entries_in(text: str) -> set[str]:
-    """All lexicon entries that would match somewhere in a text."""
-    words = set(tokens(text))
-    stems = {word[:length] for length in STEM_LENGTHS for word in words if length <= len(word)}
-    return words | {stem + STEM_MARK for stem in stems}
+def _signs_in(text: str) -> list[str]:
+    """The lexicon entries that would match in a text, and again, marked, those it keeps using."""
+    words = tokens(text)
+    uses = Counter(words)
+    for length in STEM_LENGTHS:
+        uses.update([word[:length] + STEM_MARK for word in words if length <= len(word)])
+    often = max(len(words) / RECURRENCE_WORDS, 2)
+    return [*uses, *(entry + _RECURRENCE_MARK for entry, count in uses.items() if count >= often)]
 
 
-def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Partial counts of the clean and of the toxic documents that have each entry."""
+def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Partial counts of the clean and of the toxic documents that have each sign."""
     counts = Counter(), Counter()
 
     def flush() -> Iterator[list]:
@@ -86,7 +106,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
     for batch in batches:
         for row in batch.to_pylist():
-            counts[row["toxic"]].update(_entries_in(row["text"]))
+            counts[row["toxic"]].update(_signs_in(row["text"]))
         if sum(map(len, counts)) > _COUNTS_PER_FLUSH:
             yield from flush()
     yield from flush()
@@ -99,62 +119,91 @@ def _assured_share(hits: Column, total: Column) -> Column:
     return (hits + z * z / 2 - spread) / (total + z * z)
 
 
+def _is_word(sign: Column) -> Column:
+    return ~(sign.endswith(STEM_MARK) | sign.endswith(_RECURRENCE_MARK))
+
+
 def _suspects(examples: DataFrame, max_entries: int) -> list[str]:
-    """The entries that mark toxic documents, the most assured and then the most specific first."""
-    counts = map_partitions(examples, _count_entries, "entry string, toxic int, docs bigint")
-    totals = counts.groupBy("entry").agg(
+    """The signs that mark toxic documents, the most assured and then the most specific first."""
+    counts = map_partitions(examples, _count_signs, "sign string, toxic int, docs bigint")
+    totals = counts.groupBy("sign").agg(
         F.sum(F.col("docs") * F.col("toxic")).alias("hits"), F.sum("docs").alias("total")
     )
-    hits, total, entry = F.col("hits"), F.col("total"), F.col("entry")
+    hits, total, sign = F.col("hits"), F.col("total"), F.col("sign")
     assured = _assured_share(hits, total)
     base_rate = examples.agg(F.avg("toxic")).first()[0]
     suspects = totals.where((hits >= MIN_PRECISION * total) & (assured > F.lit(base_rate)))
-    ranked = suspects.orderBy(assured.desc(), entry.endswith(STEM_MARK), -F.length(entry), entry)
-    return [row.entry for row in ranked.limit(max_entries).collect()]
+    ranked = suspects.orderBy(assured.desc(), ~_is_word(sign), -F.length(sign), sign)
+    return [row.sign for row in ranked.limit(max_entries).collect()]
+
+
+def _source_of(text: str) -> int:
+    """The least hash of three words in a row, which near copies mostly share."""
+    words = text.split() or [""]
+    return min(crc32(" ".join(words[n : n + 3]).encode()) for n in range(len(words)))
+
+
+def _ranked_signs(texts: pa.Array, ranks: Mapping[str, int]) -> list[list]:
+    """The suspects in each text, best first, and the text's source."""
+    plain = texts.to_pylist()
+    found = (filter(ranks.__contains__, _signs_in(text)) for text in plain)
+    return [[sorted(signs, key=ranks.get) for signs in found], list(map(_source_of, plain))]
 
 
-def _ranked_signs(texts: pa.Array, ranks: Mapping[str, int]) -> list[list[list[str]]]:
-    found = (filter(ranks.__contains__, _entries_in(text)) for text in texts.to_pylist())
-    return [[sorted(entries, key=ranks.get) for entries in found]]
+def _entry_of(sign: str) -> str:
+    return sign.removesuffix(_RECURRENCE_MARK)
 
 
 def _learn_insults(examples: DataFrame, lexicon: Lexicon, max_entries: int) -> Lexicon:
     """Add the suspects that explain toxic documents best, or that turn up in many kinds of them.
 
-    This keeps out innocent words that merely share a much-copied document with an insult.
+    This keeps out innocent words that merely share a much-copied document with an insult. A sign
+    that is only widespread is left out if a better one is a longer or shorter form of it.
     """
-    suspects = _suspects(examples, max_entries)
-    eligible = (one for one in suspects if lexicon.entries.get(one, Word.INSULT) is Word.INSULT)
-    rank = partial(_ranked_signs, ranks={entry: place for place, entry in enumerate(eligible)})
-    signs = map_column(examples.where("toxic = 1"), F.col("text"), rank, "signs array<string>", [])
-    has_varied_company = (F.col("kinds") >= MIN_COMPANIONS) & ~F.col("entry").endswith(STEM_MARK)
+    taken = {entry for entry, kind in lexicon.entries.items() if kind is not Word.INSULT}
+    eligible = (sign for sign in _suspects(examples, max_entries) if _entry_of(sign) not in taken)
+    ranks = {sign: place for place, sign in enumerate(eligible)}
+    rank, schema = partial(_ranked_signs, ranks=ranks), "signs array<string>, source bigint"
+    signs = map_column(examples.where("toxic = 1"), F.col("text"), rank, schema, [])
+    sign, sources = F.col("sign"), F.count_distinct("source")
+    has_varied_company = (F.count_distinct("best") >= MIN_COMPANIONS) & _is_word(sign)
+    is_telling = (F.count_if(sign == F.col("best")) >= MIN_VOTES) | has_varied_company
+    is_widespread = (sources >= MIN_SOURCES) & (2 * sources >= F.count("*"))
     elected = (
-        signs.selectExpr("get(signs, 0) AS best", "explode(signs) AS entry")
-        .groupBy("entry")
-        .agg(F.expr("count_if(entry = best) AS votes"), F.count_distinct("best").alias("kinds"))
-        .where((F.col("votes") >= MIN_VOTES) | has_varied_company)
+        signs.selectExpr("source", "get(signs, 0) AS best", "explode(signs) AS sign")
+        .groupBy("sign")
+        .agg(is_telling.alias("is_telling"), is_widespread.alias("is_widespread"))
+        .where("is_telling OR is_widespread")
     )
-    return Lexicon({**lexicon.entries, **{row.entry: Word.INSULT for row in elected.collect()}})
+    learned, their_forms = {}, set()
+    for row in sorted(elected.collect(), key=lambda row: ranks[row.sign]):
+        entry = _entry_of(row.sign)
+        forms = entries_for(entry.removesuffix(STEM_MARK))
+        if row.is_telling or (entry not in their_forms and learned.keys().isdisjoint(forms)):
+            learned[entry] = Word.INSULT
+            their_forms.update(forms)
+    return Lexicon({**lexicon.entries, **learned})
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """Logistic regression on a histogram of the evidence, drawn towards the model's own curve."""
-    level = F.round(F.log1p("evidence"), 2).alias("level")
-    histogram = score_toxicity(examples, model, ["toxic"]).groupBy(level)
+    """Logistic regression on a histogram of evidence and density, drawn to the model's curve."""
+    cell = [F.round(F.log1p(name), 2).alias(name) for name in ("evidence", "density")]
+    histogram = score_toxicity(examples, model, ["toxic"]).groupBy(*cell)
     rows = histogram.agg(F.sum("toxic"), F.count("*")).collect()
-    levels, toxic, total = np.array(sorted(rows), float).reshape(-1, 3).T
-    inputs = np.column_stack([np.ones(len(levels)), levels])
-    curve = prior = np.array([model.intercept, model.slope])
+    *levels, toxic, total = np.array(sorted(rows), float).reshape(-1, 4).T
+    inputs = np.column_stack([np.ones(len(total)), *levels])
+    curve = prior = np.array([model.intercept, model.slope, model.density_slope])
     for _ in range(_NEWTON_STEPS):
         expected = (1 + np.tanh(inputs @ curve / 2)) / 2
         gradient = inputs.T @ (toxic - total * expected) + _PRIOR_STRENGTH * (prior - curve)
         variances = total * expected * (1 - expected)
-        curvature = inputs.T * variances @ inputs + _PRIOR_STRENGTH * np.eye(2)
+        curvature = inputs.T * variances @ inputs + _PRIOR_STRENGTH * np.eye(len(curve))
         step = np.linalg.solve(curvature, gradient)
         curve = curve + step / max(np.abs(step).max(), 1)
-    return replace(model, intercept=float(curve[0]), slope=float(curve[1]))
+    return ToxicityModel(model.lexicon, *curve.tolist())
 
 
+@temporary_steps()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,

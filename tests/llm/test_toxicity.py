@@ -99,6 +99,31 @@ def test_insult_that_is_never_alone_is_learned_from_its_varied_company(spark):
     assert model.lexicon.entries.keys() - Lexicon().entries.keys() == {*common, "rare"}
 
 
+def test_stem_that_always_comes_second_is_learned_from_unrelated_documents(spark):
+    draw = random.Random(6)
+    texts = [prose(draw, 20, "abc") for _ in range(440)]
+    texts[400:] = [f"{text} zorbl" for text in texts[400:]]
+    texts[430:] = [f"{text} quux{ending}" for text, ending in zip(texts[430:], "defghijklm")]
+    labels = literal_table(spark, [(n, int(n >= 400)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(frame(spark, [*enumerate(texts)]), labels)
+    assert model.lexicon.entries.keys() - Lexicon().entries.keys() == {"zorbl", "quux*"}
+
+
+def test_word_with_a_harmless_sense_counts_only_where_a_text_keeps_using_it(spark):
+    draw = random.Random(5)
+
+    def text(uses: int, words_between: int) -> str:
+        return " snarg ".join(prose(draw, words_between, "abc") for _ in range(uses + 1))
+
+    shapes = [(0, 40)] * 300 + [(1, 20)] * 40 + [(3, 400)] * 20
+    texts = [text(*shape) for shape in shapes + [(3, 10)] * 40]
+    labels = literal_table(spark, [(n, int(n >= len(shapes))) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(frame(spark, [*enumerate(texts)]), labels)
+    unseen = [text(3, 9), text(1, 9), text(3, 500)]
+    scored = score_toxicity(frame(spark, [*enumerate(unseen)]), model)
+    assert_rows(scored.selectExpr("doc_id", "score >= 0.5"), [(0, True), (1, False), (2, False)])
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, sample_dir, tmp_path):
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
     rows = toxicity_scores(spark, sample_dir).collect()
