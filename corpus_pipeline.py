@@ -1,9 +1,9 @@
 """From raw documents to token ids: language filter, deduplication, decontamination, encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-Its result is written to the shared folder and read again, so that no stage is ever recomputed. All
-but the last return the columns that they were given, whatever those are called, and an empty table
-gives an empty table.
+Its result is written to the shared folder as Parquet and read again, so that no stage is ever
+recomputed, and is removed once the next one is complete. All but the last return the columns that
+they were given, whatever those are called, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shipgauge.llm.queries import RANKS_FILE, read_table
 from shipgauge.llm.simhash import drop_near_duplicates
 from shipgauge.llm.vocabularies import vocabulary_path
 from shipgauge.session import create_session
-from shipgauge.sources.workspace import materialize
+from shipgauge.sources.workspace import iterate
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,10 +73,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the documents in a folder that pass all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return iterate(read_table(spark, sf_dir, "documents"), stages)
 
 
 def main() -> None:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from shipgauge.sources import workspace
 from shipgauge.sources.workspace import materialize
 from tests.compare import assert_rows
 from tests.llm import by_definition
@@ -62,6 +63,13 @@ def test_no_documents_give_no_tokens(spark, folder):
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
 
+def test_only_the_last_result_stays_in_the_shared_folder(spark, folder, tmp_path, monkeypatch):
+    pq.write_table(arrow_table([(1, "some words", "xx")], DOCUMENTS), f"{folder}/documents.parquet")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{folder}/shared")
+    assert_rows(corpus_pipeline.run(spark, folder), [encoded(1, "some words")])
+    assert len(list(tmp_path.glob("shared/step-*"))) == 1
+
+
 def test_sample_matches_the_definitions_applied_in_turn(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     texts = dict(zip(dict(rows), map("\n".join, by_definition.kept_lines(rows))))
