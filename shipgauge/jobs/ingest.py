@@ -17,7 +17,7 @@ from shipgauge.sources import files
 from shipgauge.sources.csv_export import Manifest, locate_listed, locate_tables
 from shipgauge.sources.csv_text import read_csv
 from shipgauge.sources.staging import ALL_TABLES, STANDARD_TABLES, Staging, text_schema
-from shipgauge.sources.workspace import materialize, new_folder, temporary_steps
+from shipgauge.sources.workspace import materialize, materialize_rows, new_folder, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -85,11 +85,12 @@ def stage_export(
         paths = locate_tables(spark, source, tables)
     else:
         paths = locate_listed(spark, source, manifest, tables)
-    records = _read_tables(spark, paths, single_line)
-    if lacking := [table for table in required if records[table] is None]:
-        raise FileNotFoundError(f"the export in {source} lacks {', '.join(lacking)}")
-    staging = Staging(spark, target)
-    return map_concurrently(spark, lambda table: _store(staging, table, records[table]), tables)
+    with files.many_small_files(spark):
+        records = _read_tables(spark, paths, single_line)
+        if lacking := [table for table in required if records[table] is None]:
+            raise FileNotFoundError(f"the export in {source} lacks {', '.join(lacking)}")
+        staging = Staging(spark, target)
+        return map_concurrently(spark, lambda table: _store(staging, table, records[table]), tables)
 
 
 def load_report(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
@@ -142,7 +143,6 @@ def load_by_manifest(
     tables = ALL_TABLES if with_geolocation else STANDARD_TABLES
     present = set(files.child_names(spark, source))
     paths = locate_listed(spark, source, manifest, tables)
-    found = _read_tables(spark, paths, single_line, with_file_name=True)
 
     def load(table: str) -> DataFrame:
         values = found[table].drop("file_name")
@@ -158,9 +158,11 @@ def load_by_manifest(
         log.warning("%s: %s, skipped", name, status)
         return name, table, status, None, None
 
-    counts = map_concurrently(spark, load, [name for name in tables if found[name] is not None])
+    with files.many_small_files(spark):
+        found = _read_tables(spark, paths, single_line, with_file_name=True)
+        counts = map_concurrently(spark, load, [name for name in tables if found[name] is not None])
     schema = "file_name string, table_name string, status string, row_count long, null_cells long"
-    entries = literal_table(spark, map(entry, sorted(present | manifest.keys())), schema)
+    entries = materialize_rows(spark, [*map(entry, sorted(present | manifest.keys()))], schema)
     per_file = stack([entries, *counts]).groupBy("file_name")
     return per_file.agg(*(F.max(name).alias(name) for name in entries.columns[1:]))
 

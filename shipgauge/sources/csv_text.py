@@ -19,24 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shipgauge.operators.joins import lookup
-from shipgauge.sources.files import literal
+from shipgauge.sources.files import literal, many_small_files
 from shipgauge.sources.workspace import materialize
 
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+_NAME_FOLDER = "file_name="
 
 
 def _file_name() -> Column:
     """The name in the ``path`` of a file. That of an unpacked file is in the name of its folder."""
 
-    def unescaped(pattern: str, times: int) -> Column:
-        text = F.nullif(F.regexp_extract("path", pattern, 1), F.lit(""))
+    def unescaped(text: Column, times: int) -> Column:
         for _ in range(times):
             text = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
         return text
 
+    # This runs for every record, where a regular expression would cost more than all the parsing.
+    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    is_unpacked = folder.startswith(_NAME_FOLDER) & (folder != _NAME_FOLDER)
     # Such a folder's name was escaped twice: as a partition value, and then as part of a URI.
-    return F.coalesce(unescaped("/file_name=([^/]+)/[^/]+$", 2), unescaped("([^/]+)$", 1))
+    kept_name = unescaped(F.substr(folder, F.lit(len(_NAME_FOLDER) + 1)), 2)
+    own_name = unescaped(F.substring_index("path", "/", -1), 1)
+    return F.when(is_unpacked, kept_name).otherwise(own_name)
 
 
 def _is_filled(line: Column) -> Column:
@@ -153,16 +158,17 @@ def read_csv(
     paths = [paths] if isinstance(paths, str) else paths
     if not paths:
         return None
-    # Where Spark splits a file depends on the executors at hand, so two scans may well differ.
-    lines = materialize(_lines(spark, paths)) if multi_line else _lines(spark, paths)
-    splits = materialize(_splits(lines))
-    header = _common_header(splits, multi_line)
-    if header is None:
-        return None
-    if multi_line:
-        records = _multi_line_records(lines, splits)
-    else:
-        records = _single_line_records(spark, paths)
+    with many_small_files(spark):
+        # Where Spark splits a file depends on the executors at hand, so two scans may well differ.
+        lines = materialize(_lines(spark, paths)) if multi_line else _lines(spark, paths)
+        splits = materialize(_splits(lines))
+        header = _common_header(splits, multi_line)
+        if header is None:
+            return None
+        if multi_line:
+            records = _multi_line_records(lines, splits)
+        else:
+            records = _single_line_records(spark, paths)
     return _columns(records.withColumn("width", F.lit(len(header))), header, with_file_name)
 
 

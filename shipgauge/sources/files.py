@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
+_LISTING_TASKS_PER_CORE = 2
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -68,7 +70,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # The paths are fetched as one text, since each call into the JVM is a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -82,6 +87,28 @@ def count_input_files(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """A block in which the number of tasks follows the bytes read, and not the number of files.
+
+    By default Spark lists each path in a task of its own, and reckons 4 MB for opening a file. No
+    result depends on these settings, and one that the session has made itself is left alone.
+    """
+    tasks = spark.sparkContext.defaultParallelism * _LISTING_TASKS_PER_CORE
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file to a path that is not taken yet."""
     keep_source_and_target = False, False, spark._jsc.hadoopConfiguration()

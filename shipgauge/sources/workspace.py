@@ -6,9 +6,10 @@ process that named and wrote a step can do so.
 
 from __future__ import annotations
 
+import json
 import logging
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -16,10 +17,12 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shipgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ROWS_PER_FILE = 10_000
 
 _log = logging.getLogger(__name__)
 _temporary: ContextVar[list[_Step]] = ContextVar("temporary_steps")
@@ -57,6 +60,15 @@ class _Step:
     def store(self, frame: DataFrame) -> DataFrame:
         return files.store(frame, self._folder)
 
+    def store_rows(self, rows: Sequence[Sequence], schema: str) -> DataFrame:
+        names = StructType.fromDDL(schema).fieldNames()
+        files.make_folder(self._spark, self._folder)
+        for start in range(0, len(rows), _ROWS_PER_FILE):
+            part = rows[start : start + _ROWS_PER_FILE]
+            lines = (json.dumps(dict(zip(names, row, strict=True))) for row in part)
+            files.write_note(self._spark, f"{self._folder}/part-{start}.json", "\n".join(lines))
+        return self._spark.read.json(self._folder, schema, mode="FAILFAST")
+
     def remove(self) -> None:
         """A step that cannot be removed only wastes space, which is no reason to fail a job."""
         try:
@@ -75,6 +87,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _Step(frame.sparkSession).store(frame)
 
 
+def materialize_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Rows of texts and numbers as a step, when they are too many for a literal in a plan."""
+    return _Step(spark).store_rows(rows, schema)
+
+
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """A block, or a decorated function, whose steps are removed when it ends or fails.

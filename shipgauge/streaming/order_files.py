@@ -11,7 +11,7 @@ from shipgauge.operators.frames import ddl
 from shipgauge.plans.core import ORDER_COLUMNS, clean_orders
 from shipgauge.sources.csv_export import ARCHIVE_TABLE, locate_tables
 from shipgauge.sources.csv_text import read_csv_stream, read_header
-from shipgauge.sources.files import count_input_files
+from shipgauge.sources.files import count_input_files, many_small_files
 from shipgauge.sources.staging import STAGING_COLUMNS
 from shipgauge.sources.workspace import new_folder
 from shipgauge.streaming.runner import MIN_BATCHES, file_stream, pin_source, start
@@ -55,7 +55,8 @@ def stream_order_files(
     if len(paths["orders"]) != 1:
         raise FileNotFoundError(f"the orders of {source} must all be in one folder")
     (landing,) = paths["orders"]
-    backlog = count_input_files(spark.read.text(landing, recursiveFileLookup=True))
-    batch_size = min(batch_files, ceil(backlog / MIN_BATCHES)) or batch_files
-    start_order_files(spark, landing, target, batch_size=batch_size).awaitTermination()
+    with many_small_files(spark):
+        backlog = count_input_files(spark.read.text(landing, recursiveFileLookup=True))
+        batch_size = min(batch_files, ceil(backlog / MIN_BATCHES)) or batch_files
+        start_order_files(spark, landing, target, batch_size=batch_size).awaitTermination()
     return read_order_files(spark, target)

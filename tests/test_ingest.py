@@ -6,6 +6,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from shipgauge.jobs.ingest import (
     load_by_manifest,
@@ -14,6 +15,7 @@ from shipgauge.jobs.ingest import (
     scan_review_csv,
     stage_export,
 )
+from shipgauge.sources import files
 from shipgauge.sources.csv_text import read_csv, read_csv_stream
 from shipgauge.sources.staging import ALL_TABLES, Staging
 from shipgauge.streaming.order_files import stream_order_files
@@ -139,6 +141,60 @@ def test_manifest_accounts_for_every_file(spark, tmp_path):
         load_by_manifest(spark, str(source), {"points": "places"})
 
 
+def small_files(folder, count: int) -> list[str]:
+    folder.mkdir()
+    names = [f"{n}.csv" for n in range(count)]
+    for name in names:
+        (folder / name).write_text(f"a,b\n{name},")
+    return names
+
+
+def test_small_files_share_their_tasks_and_stay_out_of_the_plan(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    names = small_files(tmp_path / "in", 40 * context.defaultParallelism)
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        report = load_by_manifest(spark, f"{tmp_path}/in", dict.fromkeys(names, "sellers"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(report, [(name, "sellers", "loaded", 1, 1) for name in names])
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= len(names) / 4
+    assert names[-1] not in report._jdf.queryExecution().analyzed().toString()
+
+
+def test_listing_takes_no_round_trip_per_file(spark, tmp_path, monkeypatch):
+    names = small_files(tmp_path / "in", 500) + ["a, b%20+é\\n\n.csv", "_hidden"]
+    for name in names:
+        (tmp_path / "in" / name).touch()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *args, **options):
+        calls.append(command.startswith(CALL_COMMAND_NAME))
+        return send(command, *args, **options)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    assert sorted(files.child_names(spark, f"{tmp_path}/in")) == sorted(names)
+    assert 0 < sum(calls) < 50
+
+
+def test_reading_leaves_the_settings_as_they_were(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    before = spark.conf.getAll
+    (tmp_path / "1.csv").write_text('a\n"1')
+    with pytest.raises(ValueError, match="unclosed quote"):
+        read_csv(spark, str(tmp_path))
+    assert spark.conf.getAll == before
+
+
+def test_empty_folder_without_a_manifest_has_an_empty_report(spark, tmp_path):
+    assert load_by_manifest(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["plain.csv", "a, [b] {c}*.csv"])
 def test_header_is_found_whatever_the_file_is_called(spark, tmp_path, name):
     (tmp_path / "empty.csv").touch()
